@@ -1,0 +1,76 @@
+"""Who can reach whom through shared movies, and in how many steps. A cast is never expanded into pairs."""
+
+from __future__ import annotations
+
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from facetrank.operators.skew import join_summary
+from facetrank.runtime.scratch import materialize
+
+_LEVELS_PER_UNION = 16
+
+
+def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each distinct `node` with the smallest node, `group_id`, and the `group_size` of its connected group.
+
+    `links` joins a `node` to an `other`. In each pass every node merges into whichever of itself and
+    its neighbours has the least hash, which shrinks even a chain by a constant factor. So the passes
+    are logarithmic in number, and each works on a smaller graph (Lacki, Mirrokni and Wlodarczyk, 2018).
+    """
+    merges = []
+    while not (links := materialize(_without_loops_and_repeats(links))).isEmpty():
+        choices = links.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other"))
+        choices = choices.select("node", F.explode(F.array("node", "other")).alias("label"))
+        priority = F.xxhash64("label", F.lit(len(merges)))
+        merges.append(materialize(choices.groupBy("node").agg(F.min_by("label", priority).alias("label"))))
+        links = _relabel(_relabel(links, "node", merges[-1]), "other", merges[-1])
+
+    labelled = nodes.select("node", F.col("node").alias("label"))
+    for merge in merges:
+        labelled = _relabel(labelled, "label", merge)
+    labelled = materialize(labelled)
+    groups = labelled.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    return join_summary(labelled, groups, "label").drop("label")
+
+
+def collaboration_components(appearances: DataFrame) -> DataFrame:
+    """Each person with the smallest person id and the size of the group that shared movies connect them to."""
+    appearances = materialize(appearances.select(F.col("personId").alias("node"), "movieId"))
+    anchors = appearances.groupBy("movieId").agg(F.min("node").alias("other"))
+    groups = connected_groups(appearances.select("node").distinct(), join_summary(appearances, anchors, "movieId"))
+    return groups.toDF("personId", "component_id", "component_size")
+
+
+def collaboration_distance(appearances: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each person's fewest shared-movie links from any `personId` of `sources`; null if there is no chain.
+
+    People leave the graph once they are reached, so the later levels of the search read very little.
+    """
+    levels: list[DataFrame] = []
+    remaining, reached = appearances, sources
+    for distance in count():
+        flags = reached.select("personId").distinct().withColumn("distance", F.lit(distance))
+        marked = materialize(join_summary(remaining, flags, "personId", "left"))
+        frontier = marked.where(F.isnotnull("distance"))
+        if frontier.isEmpty():
+            break
+        levels.append(frontier.select("personId", "distance"))
+        if len(levels) == _LEVELS_PER_UNION:
+            levels = [materialize(reduce(DataFrame.union, levels).distinct())]
+        remaining = marked.where(F.isnull("distance")).drop("distance")
+        reached = join_summary(remaining, frontier.select("movieId").distinct(), "movieId", "left_semi")
+    return reduce(DataFrame.union, levels, marked.select("personId", "distance")).distinct()
+
+
+def _without_loops_and_repeats(links: DataFrame) -> DataFrame:
+    ends = links.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
+    return ends.where(F.col("node") != F.col("other")).distinct()
+
+
+def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+    merged = rows.join(merge.toDF(column, "merged_into"), column, "left")
+    return merged.withColumn(column, F.coalesce("merged_into", column)).select(rows.columns)
