@@ -1,6 +1,10 @@
 """What the jobs compute, stated by brute force in DuckDB's SQL over views of the input tables.
 
-Each file in the `sql` folder is one SELECT. A line `-- uses: a, b` names the files that it reads as tables.
+Each file in the `sql` folder is one SELECT, and may use three shorthands:
+
+* A line `-- uses: a, b` names the other files that it reads as tables.
+* `@integer(id)` and the like stand for the expressions in `EXPRESSIONS`.
+* `@over(a, raw_movies = b)` is definition `a`, reading `b` in place of the table `raw_movies`.
 """
 
 from __future__ import annotations
@@ -11,6 +15,26 @@ from pathlib import Path
 
 SQL_FOLDER = Path(__file__).with_name("sql")
 
+EXPRESSIONS = {
+    "integer": r"TRY_CAST(regexp_extract(?, '^[\s\v]*([+-]?\d+)(\.\d*){0,1}[\s\v]*$', 1) AS BIGINT)",
+    "decimal": (
+        r"CASE WHEN regexp_full_match(?, '[\s\v]*([+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+){0,1}|Infinity)|NaN)[\s\v]*')"
+        r" THEN TRY_CAST(? AS DOUBLE) END"
+    ),
+    "capitalised": (
+        "array_to_string(list_transform(string_split(trim(?, ' '), ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"
+    ),
+    "name_key": r"lower(trim(regexp_replace(?, '[\s\v\x85\p{Z}]+', ' ', 'g'), ' '))",
+    "comma_list": (
+        r"list_filter(list_transform(string_split(coalesce(?, ''), ','),"
+        r" lambda p: regexp_replace(p, '^[\s\v\x85\p{Z}]+|[\s\v\x85\p{Z}]+$', '', 'g')), lambda p: p <> '')"
+    ),
+    "bare_integer": "CASE WHEN json_type(?) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(? ->> '$' AS BIGINT) END",
+    "rank_within": (
+        "CAST(row_number() OVER (PARTITION BY (?) ORDER BY round(score, 9) DESC, movieId, title, year, vote_count) AS INT)"
+    ),
+}
+
 
 def names(folders: Sequence[Path] = (SQL_FOLDER,)) -> dict[str, Path]:
     """The file of each definition, by name."""
@@ -19,14 +43,22 @@ def names(folders: Sequence[Path] = (SQL_FOLDER,)) -> dict[str, Path]:
 
 def statement(name: str, folders: Sequence[Path] = (SQL_FOLDER,)) -> str:
     """One runnable statement for a definition, with those that it uses in a WITH clause."""
-    paths, ordered = names(folders), {}
+    paths, clauses = names(folders), {}
+
+    def spelt_out(shorthand: re.Match) -> str:
+        kind, argument = shorthand.groups()
+        if kind != "over":
+            return EXPRESSIONS[kind].replace("(?", f"({argument}")
+        definition, *swaps = re.split(r",\s*", argument)
+        inputs = ", ".join("{} AS (FROM {})".format(*swap.split(" = ")) for swap in swaps)
+        return f"(WITH {inputs} FROM ({statement(definition, folders)}))"
 
     def include(part: str) -> None:
         text = paths[part].read_text(encoding="utf-8")
         for used in re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)$", text, re.MULTILINE))):
             include(used)
-        ordered.setdefault(part, text)
+        clauses.setdefault(part, re.sub(r"@(\w+)\(([^()]*)\)", spelt_out, text))
 
     include(name)
-    clauses = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in ordered.items())
-    return f"WITH {clauses}\nSELECT * FROM {name}"
+    tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in clauses.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"
