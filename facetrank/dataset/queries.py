@@ -10,7 +10,6 @@ from facetrank.dataset.store import Dataset
 from facetrank.search import scoring, single
 from facetrank.search.batch import Ranker
 from facetrank.search.catalogue import Catalogue
-from facetrank.search.matcher import Matcher
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
 from facetrank.search.terms import DEFAULT_K, Search, logged_searches
 from facetrank.sources import parquet
@@ -67,5 +66,5 @@ def answer_requests(
     spark: SparkSession, folder: str, requests: DataFrame, answers_path: str, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
     """Store, and read back, what `search_movies` gives for each `query_id` with its `actors`, `genres` and `top_k`."""
-    ranker = Ranker(Matcher(open_catalogue(spark, folder)), weights)
+    ranker = Ranker(open_catalogue(spark, folder), weights)
     return parquet.store(scoring.explained(ranker.rank(logged_searches(requests)), "query_id"), answers_path)

@@ -17,17 +17,15 @@ _SECONDS_PER_DAY = 86_400
 def integer(cell: str) -> Column:
     """A 64-bit integer. `17`, `+17`, ` 0017 ` and `17.9` all give 17; `1e3` and overflow give null."""
     text = F.col(cell)
-    plain = text.try_cast("bigint")
-    # Nearly every cell is already in canonical form and can skip the pattern.
-    return F.when(plain.cast("string") == text, plain).otherwise(
-        F.regexp_extract(text, _INTEGER, 1).try_cast("bigint")
-    )
+    plain = F.when(_has_digits_at_both_ends(text), text.try_cast("bigint"))
+    return F.coalesce(plain, F.when(text.rlike(_INTEGER), F.regexp_extract(text, _INTEGER, 1).try_cast("bigint")))
 
 
 def decimal(cell: str) -> Column:
-    """A double in decimal or exponent form, NaN or Infinity. `6,5` and `6d` give null."""
+    """A double in decimal or exponent form, NaN or Infinity. `6,5`, `6d` and `0x1p3` give null."""
     text = F.col(cell)
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    is_plain = _has_digits_at_both_ends(text) & (F.octet_length(text) < len("0x1p3"))
+    return F.when(is_plain | text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def leading_year(cell: str) -> Column:
@@ -44,3 +42,8 @@ def epoch_time(cell: str) -> Column:
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar day of an instant, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
+def _has_digits_at_both_ends(text: Column) -> Column:
+    """True of nearly every cell, and of none that Spark's cast would read too leniently; these skip the pattern."""
+    return (text >= "0") & (text < ":") & F.substring(text, -1, 1).between("0", "9")

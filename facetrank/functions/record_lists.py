@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Quantifiers are possessive, so a cell of any length is matched in one pass and constant stack.
 _QUOTED = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+\""""
+_NONE_AFTER_KEY = r"': None(?<=\w': None)"
 _HEX_ESCAPE = r"(?s)\G((?:[^\\]++|\\[^x])*+)\\x(?=\p{XDigit}{2})"
 _TEXT_OR_ESCAPE = r"(?s)[^\\]++|\\(?:U\p{XDigit}{8}|[0-7]{1,3}|.|\z)"
 
@@ -24,12 +25,14 @@ def record_list(cell: Column | str, fields: Mapping[str, str]) -> Column:
     """
     text = F.col(cell) if isinstance(cell, str) else cell
     schema = "array<struct<{}>>".format(", ".join(f"`{name}`: {kind}" for name, kind in fields.items()))
-    text = F.when(text.contains(r"\x"), F.regexp_replace(text, _HEX_ESCAPE, r"$1\\u00")).otherwise(text)
-    text = _replace_unquoted(text, "N", r"one\b", "null")
+    repaired = _replace_unquoted(F.regexp_replace(text, _HEX_ESCAPE, r"$1\\u00"), "N", r"one\b", "null")
+    # Where there are only single quotes, one that follows a word closes its string, so no scan is needed.
+    is_simple = ~(text.contains('"') | text.contains(r"\x"))
+    usual = F.when(is_simple, F.regexp_replace(text, _NONE_AFTER_KEY, "': null")).otherwise(repaired)
     # The second reading only runs for the few cells that the first one rejects.
     return F.coalesce(
-        F.from_json(text, schema),
-        F.from_json(_with_rare_spellings_rewritten(text), schema, {"allowUnquotedControlChars": "true"}),
+        F.from_json(usual, schema),
+        F.from_json(_with_rare_spellings_rewritten(repaired), schema, {"allowUnquotedControlChars": "true"}),
     )
 
 

@@ -24,12 +24,10 @@ def training_examples(catalogue: Catalogue, searches: DataFrame, feedback: DataF
     """The score components and `label` of each offer and candidate row; `count` says how many are alike."""
     offers = reactions(feedback).groupBy("query_id", "movieId").agg(F.max("chosen").cast("double").alias("label"))
     offer = ["query_id", "movieId", "label", "n_names", "n_genres"]
-    found = catalogue.postings().withColumn("is_found", F.lit(True))
     matches = (
         join_summary(offers, searches, "query_id")
         .select(*offer, F.inline_outer(requested_terms()))
-        .join(found, [*TERM, "movieId"], "left")
-        .withColumn("term_kind", F.when(F.col("is_found"), F.col("term_kind")))
+        .join(catalogue.postings(), [*TERM, "movieId"], "left")
         .groupBy(*offer)
         .agg(*match_counts())
         .groupBy("movieId", "label", scoring.name_match().alias("name_match"), scoring.genre_match().alias("genre_match"))

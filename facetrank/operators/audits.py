@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetrank import schemas
@@ -16,8 +16,21 @@ from facetrank.sources import csv_files
 from facetrank.sources.literals import literal_table
 
 
-def audit_files(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
-    """For each delivered `file` of a `file_kind`: its records, the ragged ones, and the columns it lacks."""
+def audit_deliveries(export_files: DataFrame) -> DataFrame:
+    """For each CSV file of a table of deliveries: its records, the ragged ones, and the columns its kind lacks."""
+    deliveries = export_files.select(F.col("file_name").alias("file"), "file_kind")
+    return _audit_files(deliveries, csv_files.text_lines(export_files))
+
+
+def audit_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Like `audit_deliveries`, for a folder of files of one kind. Spark does not list files of zero bytes."""
+    listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    deliveries = listed.select(F.col("_metadata.file_path").alias("file"), F.lit(kind).alias("file_kind"))
+    audit = _audit_files(deliveries, csv_files.folder_lines(spark, path))
+    return audit.withColumn("file_name", csv_files.file_name("file_name"))
+
+
+def _audit_files(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     records = csv_files.records(lines)
     widths = records.where(~F.col("is_header")).groupBy("file", F.size("cells").alias("width")).count()
 
@@ -69,11 +82,12 @@ def credit_losses(raw_credits: DataFrame) -> DataFrame:
         .otherwise("valid")
     )
     # Grouped like Roles, so each valid group is one kept role and the cells are parsed only once.
-    groups = entries.groupBy("role", fate.alias("fate"), "movieId", "entry.id", "entry.character").agg(
+    character = F.when(F.col("role") == ACTOR, F.col("entry.character"))
+    groups = entries.groupBy("role", fate.alias("fate"), "movieId", "entry.id", character).agg(
         F.count("*").alias("rows"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("cells")
     )
 
-    def rows_of(*fates: str):
+    def rows_of(*fates: str) -> Column:
         return F.sum(F.when(F.col("fate").isin(*fates), F.col("rows")).otherwise(0))
 
     kept = F.count_if(F.col("fate") == "valid")

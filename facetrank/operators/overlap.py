@@ -91,16 +91,18 @@ def nearly_equal(rows: DataFrame, owner: str, element: str, threshold: float, mi
         .groupBy("owner", "size")
         .agg(prefix_end(threshold).alias("long_end"), prefix_end(2 * threshold / (1 + threshold)).alias("short_end"))
     )
-    long_prefix = materialize(
-        join_summary(graded.where(F.col("holders") > 1), prefixes, "owner").where(F.col("rarity") <= F.col("long_end"))
+    offered = materialize(
+        join_summary(graded.where(F.col("holders") > 1), prefixes, "owner")
+        .where(F.col("rarity") <= F.col("long_end"))
+        .select("owner", "size", "element", (F.col("rarity") <= F.col("short_end")).alias("is_short"))
     )
-    short_prefix = long_prefix.where(F.col("rarity") <= F.col("short_end"))
+    offers = offered.groupBy("element").agg(F.count_if("is_short").alias("in_short"), F.count("*").alias("in_long"))
+    offered = join_summary(offered, offers.where((F.col("in_short") > 0) & (F.col("in_long") > 1)), "element")
 
     a_is_smaller = F.struct("a.size", "a.owner") < F.struct("b.size", "b.owner")
+    sizes_fit = a_is_smaller & (F.col("a.size") / F.col("b.size") >= threshold)
     candidates = (
-        _meet(short_prefix, long_prefix, a_is_smaller & (F.col("a.size") / F.col("b.size") >= threshold))
-        .select(*_pair_columns())
-        .distinct()
+        _meet(offered.where("is_short"), offered, sizes_fit, "in_short", "in_long").select(*_pair_columns()).distinct()
     )
     return (
         candidates.join(held.withColumnRenamed("owner", "a"), "a")
@@ -116,16 +118,21 @@ def _with_holders(held: DataFrame) -> DataFrame:
     return join_summary(held, held.groupBy("element").agg(F.count("*").alias("holders")), "element")
 
 
-def _meet(a: DataFrame, b: DataFrame, condition: Column) -> DataFrame:
-    """Join two sides, as `a` and `b`, on their element. Each element is salted by its number of holders."""
+def _meet(a: DataFrame, b: DataFrame, condition: Column, in_a: str = "holders", in_b: str = "holders") -> DataFrame:
+    """Join two sides, as `a` and `b`, on their element, salted by how many rows it has `in_a` and `in_b`."""
     spark = a.sparkSession
-    tiles = F.ceil(F.col("holders") / _TILE)
-    own_tile, every_tile = F.pmod(F.xxhash64("owner"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+
+    def own_tile(rows: str) -> Column:
+        return F.pmod(F.xxhash64("owner"), F.ceil(F.col(rows) / _TILE))
+
+    def every_tile(rows: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(rows) / _TILE) - 1))
+
     key = ["element", "tile_a", "tile_b"]
     # The join's output far exceeds its input, so its tasks must not be merged by input size.
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    a = a.select("*", own_tile.alias("tile_a"), every_tile.alias("tile_b")).repartition(tasks, *key)
-    b = b.select("*", every_tile.alias("tile_a"), own_tile.alias("tile_b")).repartition(tasks, *key)
+    a = a.select("*", own_tile(in_a).alias("tile_a"), every_tile(in_b).alias("tile_b")).repartition(tasks, *key)
+    b = b.select("*", every_tile(in_a).alias("tile_a"), own_tile(in_b).alias("tile_b")).repartition(tasks, *key)
     return a.alias("a").hint("merge").join(b.alias("b"), key).where(condition)
 
 

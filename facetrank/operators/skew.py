@@ -18,7 +18,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     shuffle. A freshly grouped side would keep its partitioning and pin the key to one task, so that
     partitioning is dissolved first.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.join(summary.repartition(rows.sparkSession.sparkContext.defaultParallelism), on, how)
 
 
 def top_k_per_group(

@@ -33,7 +33,7 @@ class Inputs:
         return spread(self.table("raw_credits"))
 
     def raw_ratings(self) -> DataFrame:
-        return spread(self.table("raw_ratings"))
+        return self.table("raw_ratings")
 
     def movies(self) -> DataFrame:
         return clean_movies(self.raw_movies())

@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from facetrank.operators import audits, credits, movies
 from facetrank.operators.ratings import typed_ratings
 from facetrank.plans.inputs import Inputs, output_path
-from facetrank.sources import csv_files, parquet
+from facetrank.sources import parquet
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered CSV file for missing columns and ragged records before it is loaded."""
-    delivered = Inputs(spark, data_dir).table("export_files")
-    deliveries = delivered.select(F.col("file_name").alias("file"), "file_kind")
-    return audits.audit_files(deliveries, csv_files.text_lines(delivered))
+    return audits.audit_deliveries(Inputs(spark, data_dir).table("export_files"))
 
 
 def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

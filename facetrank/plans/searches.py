@@ -14,7 +14,6 @@ from facetrank.runtime.scratch import materialize
 from facetrank.search import request_log, scoring, shelves, single, standing
 from facetrank.search.batch import Ranker, count_matches
 from facetrank.search.catalogue import Catalogue
-from facetrank.search.matcher import Matcher
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
 from facetrank.search.terms import DEFAULT_K, Search
 
@@ -92,7 +91,7 @@ def search_batch_top_k(spark: SparkSession, data_dir: str, out_dir: str | None =
 def search_batch_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged request, how many movies match some of its terms and how many match all."""
     inputs = Inputs(spark, data_dir)
-    counts = count_matches(Matcher(inputs.catalogue()), inputs.logged_searches())
+    counts = count_matches(inputs.catalogue(), inputs.logged_searches())
     return counts.select("query_id", "any_name", "any_genre", "any_term", "all_terms")
 
 
@@ -111,13 +110,13 @@ def search_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_result_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which movies fill the results of the request log, and how often they appear without matching anything."""
     inputs = Inputs(spark, data_dir)
-    return request_log.result_exposure(Ranker(Matcher(inputs.catalogue())), inputs.logged_searches())
+    return request_log.result_exposure(Ranker(inputs.catalogue()), inputs.logged_searches())
 
 
 def search_relevance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, how well the ranking finds the movies that the searcher chose."""
     inputs = Inputs(spark, data_dir)
-    ranker = Ranker(Matcher(inputs.catalogue()))
+    ranker = Ranker(inputs.catalogue())
     return request_log.relevance_metrics(ranker, inputs.logged_searches(), inputs.table("search_feedback"))
 
 

@@ -15,7 +15,6 @@ from facetrank.dataset.store import Dataset
 from facetrank.plans.inputs import Inputs, output_dataset, output_path
 from facetrank.runtime.concurrency import together
 from facetrank.search.batch import Ranker
-from facetrank.search.matcher import Matcher
 from facetrank.sources.inputs import stream_input
 from facetrank.streaming import catalogue, ratings, searches
 from facetrank.streaming.runner import StreamJob
@@ -61,7 +60,7 @@ def stream_name_index(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_search_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer search requests as they arrive, against a stored dataset."""
     folder = _started_dataset(spark, data_dir, out_dir).folder
-    ranker = Ranker(Matcher(open_catalogue(spark, folder)))
+    ranker = Ranker(open_catalogue(spark, folder))
     return searches.answer_searches(
         _job(spark, folder, "answers"), ranker, stream_input(spark, data_dir, "search_requests")
     )

@@ -9,24 +9,22 @@ from pyspark.sql import functions as F
 
 from facetrank.operators.skew import join_summary, top_k_per_group
 from facetrank.runtime.concurrency import together
-from facetrank.runtime.scratch import materialize
+from facetrank.runtime.scratch import materialize, materialize_all
 from facetrank.search import scoring
-from facetrank.search.matcher import Matcher, combinations, search_key, shared
+from facetrank.search.catalogue import Catalogue
+from facetrank.search.matcher import Matcher, TermSplit, combinations, search_key, shared
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
-from facetrank.search.terms import COUNT_OF_KIND, match_counts
+from facetrank.search.terms import MATCH_COUNTS, match_counts
 
 _SHOWN = ["movieId", "title", "year", "vote_average", "vote_count"]
-_CANDIDATE = ["row_id", *_SHOWN, "rating_z", "recency"]
-_COUNTS = list(COUNT_OF_KIND.values())
-_COMMON_TERMS = ["name_codes", "genre_codes"]
-_COMMON_PART = [*_COMMON_TERMS, "n_names", "n_genres"]
+_COMMON_PART = ["name_codes", "genre_codes", "n_names", "n_genres"]
 
 # Merits further apart than this stay apart when scores are rounded.
 _TIE_MARGIN = 2 * 10.0**-scoring.SCORE_DECIMALS
 
 
 class Ranker:
-    """Gives every search of a table the ranking that it would get on its own.
+    """Gives every search of a table the ranking that it would get on its own, under each of the `weightings`.
 
     Among movies that match the same terms, only merit decides, and merit is the same for all
     searches. So a winner is either found by a rare term, or is among the `k` movies of most merit
@@ -34,15 +32,23 @@ class Ranker:
     Only these few are scored.
     """
 
-    def __init__(self, matcher: Matcher, weights: Weights = STANDARD_WEIGHTS):
-        if min(weights.name_match, weights.genre_match) < 0:
+    def __init__(self, catalogue: Catalogue, *weightings: Weights, term_split: TermSplit | None = None):
+        weightings = weightings or (STANDARD_WEIGHTS,)
+        if any(min(weights.name_match, weights.genre_match) < 0 for weights in weightings):
             raise ValueError("Ranking a table of searches needs match weights that are not negative.")
-        self._matcher = matcher
-        self._weights = weights
-        self._candidates = scoring.with_scaled_columns(matcher.catalogue.candidates.select(_SHOWN)).withColumn(
-            "merit", weights.merit()
+        merits = [
+            F.struct(
+                F.lit(number).alias("weighting"),
+                F.lit(float(weights.name_match)).alias("name_weight"),
+                F.lit(float(weights.genre_match)).alias("genre_weight"),
+                weights.merit().alias("merit"),
+            )
+            for number, weights in enumerate(weightings)
+        ]
+        self._candidates = scoring.with_scaled_columns(catalogue.candidates).select(*_SHOWN, F.inline(F.array(*merits)))
+        self._matcher, self._has_near_ties = together(
+            catalogue.movies.sparkSession, lambda: Matcher(catalogue, term_split), lambda: _has_near_ties(self._candidates)
         )
-        self._has_near_ties = _has_near_ties(self._candidates)
         self._prepared: DataFrame | None = None
         self._prepared_depth = 0
 
@@ -51,7 +57,7 @@ class Ranker:
         self._prepared, self._prepared_depth = self._rows(k), k
 
     def rank(self, searches: DataFrame, rows_per_movie: int | None = None) -> DataFrame:
-        """Each keyed search with its first `k` candidates, their `rank`, `score` and match counts.
+        """Each keyed search with its first `k` candidates per `weighting`: their `rank`, `score` and match counts.
 
         A caller that will keep no more than `rows_per_movie` rows of one movie id can say so. The
         further rows of such an id may then be missing.
@@ -63,16 +69,17 @@ class Ranker:
             lambda: materialize(self._matcher.split_searches(searches)),
             lambda: self._rows(rows_per_movie or depth),
         )
-        found = self._by_common_terms(split, rows, depth).unionByName(self._by_rare_terms(split, rows))
+        found = self._matcher.rare_hits(split).unionByName(
+            self._best_by_common_terms(split, rows, depth), allowMissingColumns=True
+        )
         scored = (
-            found.groupBy("search_key", "n_names", "n_genres", "k", *_CANDIDATE)
-            .agg(*[F.max(count).alias(count) for count in _COUNTS])
-            .withColumn("score", self._weights.score())
+            found.groupBy("search_key", *_COMMON_PART, "k", "movieId")
+            .agg(*match_counts())
+            .join(rows, "movieId")
+            .withColumns({count: F.col(count) + common for count, common in _common_counts().items()})
         )
-        answers = (
-            top_k_per_group(scored, ["search_key"], scoring.result_order(), depth)
-            .where(F.col("rank") <= F.col("k"))
-            .select("search_key", "rank", "score", *_SHOWN, *_COUNTS)
+        answers = _first_k(scored, ["search_key"], depth).select(
+            "search_key", "weighting", "rank", "score", *_SHOWN, *MATCH_COUNTS
         )
         answered = join_summary(searches.withColumn("search_key", search_key()), answers, "search_key")
         return answered.where(F.col("rank") <= F.col("k")).drop("search_key")
@@ -81,62 +88,44 @@ class Ranker:
         """The coded candidates, less those that `depth` better rows of their own id rule out."""
         if depth <= self._prepared_depth:
             return self._prepared
-        contenders = self._best_by_merit(self._candidates, ["movieId"], depth).drop("place")
-        return materialize(self._matcher.with_codes(contenders).withColumn("row_id", F.monotonically_increasing_id()))
+        contenders = self._best_by_merit(self._candidates, "movieId", depth).drop("place")
+        return materialize(self._matcher.with_codes(contenders))
 
-    def _by_common_terms(self, split: DataFrame, rows: DataFrame, depth: int) -> DataFrame:
-        """Each search's top `k` if its rare terms matched nothing; worked out once for searches that share it."""
+    def _best_by_common_terms(self, split: DataFrame, rows: DataFrame, depth: int) -> DataFrame:
+        """Each search's best movies if its rare terms matched nothing; worked out once for searches that agree."""
         parts = split.groupBy(*_COMMON_PART).agg(F.max("k").alias("k")).select("*", combinations())
         holders = self._matcher.holders(parts.select("combination").distinct(), rows)
-        shortlisted = (
-            join_summary(parts, self._best_by_merit(holders, ["combination"], depth), "combination")
-            .withColumns(_common_counts())
-            # A movie is on several of a search's shortlists. Take it from the one that names all it matches.
-            .where(F.col("matched_names") + F.col("matched_genres") == F.size("combination"))
-            .where(F.col("place") <= F.col("k"))
-            .withColumn("score", self._weights.score())
-        )
-        best = top_k_per_group(shortlisted, _COMMON_PART, scoring.result_order(), depth)
-        return (
-            join_summary(split, best.where(F.col("rank") <= F.col("k")).drop("k"), _COMMON_PART)
-            .where(F.col("rank") <= F.col("k"))
-            .select("search_key", "n_names", "n_genres", "k", *_CANDIDATE, *_COUNTS)
-        )
-
-    def _by_rare_terms(self, split: DataFrame, rows: DataFrame) -> DataFrame:
-        """Every candidate that one of a search's rare terms finds, with its full match counts."""
-        hits = self._matcher.rare_hits(split).groupBy("search_key", *_COMMON_PART, "k", "movieId").agg(*match_counts())
-        totals = {count: F.col(count) + common for count, common in _common_counts().items()}
-        return (
-            hits.join(rows, "movieId")
-            .withColumns(totals)
-            .select("search_key", "n_names", "n_genres", "k", *_CANDIDATE, *_COUNTS)
+        other_codes = F.array_except(F.concat("name_codes", "genre_codes"), "combination")
+        parts = parts.withColumns({"other_codes": other_codes, **_common_counts("combination", "combination")})
+        # A movie is on several of a search's shortlists. Take it from the one that names all it matches.
+        shortlisted = join_summary(parts, self._best_by_merit(holders, "combination", depth), "combination").where(
+            (F.col("place") <= F.col("k")) & ~F.arrays_overlap("codes", "other_codes")
         )
+        best = _first_k(shortlisted, _COMMON_PART, depth).select(*_COMMON_PART, "rank", "movieId")
+        return join_summary(split, best, _COMMON_PART).where(F.col("rank") <= F.col("k"))
 
-    def _best_by_merit(self, rows: DataFrame, group: Sequence[str], depth: int) -> DataFrame:
-        """The rows that can make a top `depth` when the whole group matches equally, with their best `place`."""
+    def _best_by_merit(self, rows: DataFrame, key: str, depth: int) -> DataFrame:
+        """The rows that can make a top `depth` when all rows of their key match equally, with their best `place`."""
+        group = [key, "weighting"]
         best = top_k_per_group(rows, group, [F.desc("merit"), *scoring.tie_breaks()], depth, "place")
         if not self._has_near_ties:
             return best
         # Rounding can let a row of marginally less merit tie and then win by its id, so those stay in too.
         lowest = best.groupBy(*group).agg(F.min("merit").alias("lowest_merit"))
-        near = join_summary(rows, lowest, list(group)).where(F.col("merit") >= F.col("lowest_merit") - _TIE_MARGIN)
+        near = join_summary(rows, lowest, group).where(F.col("merit") >= F.col("lowest_merit") - _TIE_MARGIN)
         kept = top_k_per_group(near, [*group, "merit"], scoring.tie_breaks(), depth, "place")
         return kept.select(*rows.columns, F.lit(1).alias("place"))
 
 
-def count_matches(matcher: Matcher, searches: DataFrame) -> DataFrame:
+def count_matches(catalogue: Catalogue, searches: DataFrame, term_split: TermSplit | None = None) -> DataFrame:
     """Add to keyed searches the numbers of candidates with `any_name`, `any_genre`, `any_term` and `all_terms`.
 
     Common terms are counted by inclusion and exclusion over their combinations. Rare terms then add
     the movies that the common ones missed.
     """
-    per_movie = matcher.catalogue.candidates.groupBy("movieId").agg(F.count("*").alias("rows"))
-    split, movies = together(
-        searches.sparkSession,
-        lambda: materialize(matcher.split_searches(searches)),
-        lambda: materialize(matcher.with_codes(per_movie).drop("crew_codes")),
-    )
+    matcher = Matcher(catalogue, term_split)
+    per_movie = catalogue.candidates.groupBy("movieId").agg(F.count("*").alias("rows"))
+    split, movies = materialize_all(matcher.split_searches(searches), matcher.with_codes(per_movie).drop("crew_codes"))
     requested = F.col("n_names") + F.col("n_genres")
 
     def counted(**tests: Column) -> list[Column]:
@@ -184,16 +173,20 @@ def count_matches(matcher: Matcher, searches: DataFrame) -> DataFrame:
     return join_summary(keyed, counts, "search_key", "left").fillna(0, totals).drop("search_key")
 
 
-def _common_counts() -> dict[str, Column]:
-    return {
-        "matched_names": shared("codes", "name_codes"),
-        "matched_genres": shared("codes", "genre_codes"),
-        "matched_crew": shared("crew_codes", "name_codes"),
-    }
+def _common_counts(codes: str = "codes", crew_codes: str = "crew_codes") -> dict[str, Column]:
+    counts = shared(codes, "name_codes"), shared(codes, "genre_codes"), shared(crew_codes, "name_codes")
+    return dict(zip(MATCH_COUNTS, counts))
+
+
+def _first_k(matches: DataFrame, search: Sequence[str], depth: int) -> DataFrame:
+    score = scoring.total_score(F.col("name_weight"), F.col("genre_weight"), F.col("merit"))
+    ranked = top_k_per_group(matches.withColumn("score", score), [*search, "weighting"], scoring.result_order(), depth)
+    return ranked.where(F.col("rank") <= F.col("k"))
 
 
 def _has_near_ties(candidates: DataFrame) -> bool:
-    """Whether two merits may differ by less than the margin: they then share a cell of one of two offset grids."""
-    steps = F.floor(F.col("merit") / _TIE_MARGIN)
-    cells = candidates.select("merit", F.explode(F.array(steps, steps + 1)).alias("cell"))
-    return not cells.groupBy("cell").agg((F.min("merit") < F.max("merit")).alias("mixed")).where("mixed").isEmpty()
+    """Whether two merits may differ by less than the margin: they then lie in one cell of a grid or in neighbours."""
+    cell = F.floor(F.col("merit") / _TIE_MARGIN)
+    cells = candidates.select("weighting", "merit", F.explode(F.array(cell, cell + 1)).alias("cell"))
+    spreads = cells.groupBy("weighting", "cell").agg((F.max("merit") - F.min("merit")).alias("spread"))
+    return not spreads.where(F.col("spread") > 0).isEmpty()

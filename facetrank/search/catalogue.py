@@ -11,7 +11,7 @@ from facetrank.functions.keys import name_key
 from facetrank.operators import indexes, updates
 from facetrank.operators.credits import CREW, flatten_roles
 from facetrank.runtime.scratch import materialize, materialize_all
-from facetrank.search.terms import GENRE, NAME
+from facetrank.search.terms import GENRE, NAME, TERM
 from facetrank.sources.literals import literal_table
 
 _NAME_ENTRY = ["name_norm", "movieId"]
@@ -56,15 +56,16 @@ class Catalogue:
         return self.movies.where(F.isnotnull("movieId"))
 
     def postings(self) -> DataFrame:
-        """One row per `term_kind`, `term` and `movieId`. A crew member's name is under both `name` and `crew`."""
+        """One row per `term_kind`, `term` and `movieId`, and a second one `from_crew` if the name is in the crew."""
 
-        def tagged(index: DataFrame, kind: str, term: str) -> DataFrame:
-            return index.select(F.lit(kind).alias("term_kind"), F.col(term).alias("term"), "movieId")
+        def tagged(index: DataFrame, kind: str, term: str, from_crew: bool = False) -> DataFrame:
+            return index.select(F.lit(kind), term, "movieId", F.lit(from_crew))
 
         return (
             tagged(self.actor_index, NAME, "name_norm")
-            .unionByName(tagged(self.crew_index, CREW, "name_norm"))
-            .unionByName(tagged(indexes.genre_pairs(self.genre_index), GENRE, "genre"))
+            .union(tagged(self.crew_index, NAME, "name_norm", from_crew=True))
+            .union(tagged(indexes.genre_pairs(self.genre_index), GENRE, "genre"))
+            .toDF(*TERM, "movieId", "from_crew")
         )
 
 

@@ -19,8 +19,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetrank.operators.credits import CREW
-from facetrank.operators.skew import join_summary
 from facetrank.runtime.scratch import materialize
 from facetrank.search.catalogue import Catalogue
 from facetrank.search.terms import GENRE, NAME, TERM, requested_terms
@@ -42,13 +40,12 @@ class Matcher:
     """A catalogue's common terms, coded from 1 by falling frequency, and the lookups that build on them."""
 
     def __init__(self, catalogue: Catalogue, split: TermSplit | None = None):
-        self.catalogue = catalogue
         self._split = split or TermSplit()
         self._postings = catalogue.postings()
         by_frequency = [F.desc("count"), *TERM]
         # At most `most_common_terms` rows, which is what makes the single window and the broadcasts safe.
         self._common = materialize(
-            self._postings.where(F.col("term_kind") != CREW)
+            self._postings.where(~F.col("from_crew"))
             .groupBy(*TERM)
             .count()
             .where(F.col("count") > self._split.longest_rare_list)
@@ -62,42 +59,42 @@ class Matcher:
 
         Its common terms are in `name_codes` and `genre_codes`, and all others in `rare_terms`.
         """
-        coded = (
-            searches.groupBy(search_key().alias("search_key"), "n_names", "n_genres")
-            .agg(F.max("k").alias("k"), F.first(requested_terms()).alias("terms"))
-            .select("search_key", "n_names", "n_genres", "k", F.inline_outer("terms"))
-            .join(F.broadcast(self._common), TERM, "left")
-            .groupBy("search_key", "n_names", "n_genres", "k")
-            .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("term"), F.struct("code", *TERM)))).alias("terms"))
-        )
-        common = F.slice(
-            F.filter("terms", lambda term: term["code"].isNotNull()), 1, self._split.most_common_terms_per_search
-        )
+        terms = F.sort_array(F.collect_set(F.when(F.isnotnull("term"), F.struct("code", *TERM))))
+        coded = F.filter("terms", lambda term: term["code"].isNotNull())
 
         def codes_of(kind: str) -> Column:
-            return F.filter(common, lambda term: term["term_kind"] == kind)["code"]
+            return F.filter("common", lambda term: term["term_kind"] == kind)["code"]
 
-        rare = F.transform(F.array_except("terms", common), lambda term: term.dropFields("code"))
-        rare_names = F.filter(rare, lambda term: term["term_kind"] == NAME)
-        rare_crew = F.transform(rare_names, lambda term: term.withField("term_kind", F.lit(CREW)))
-        return coded.withColumns(
-            {"name_codes": codes_of(NAME), "genre_codes": codes_of(GENRE), "rare_terms": F.concat(rare, rare_crew)}
-        ).drop("terms")
+        return (
+            searches.select(search_key().alias("search_key"), "n_names", "n_genres", "k", "name_keys", "genre_keys")
+            .select("*", F.inline_outer(requested_terms()))
+            .join(F.broadcast(self._common), TERM, "left")
+            .groupBy("search_key", "n_names", "n_genres")
+            .agg(F.max("k").alias("k"), terms.alias("terms"))
+            .withColumn("common", F.slice(coded, 1, self._split.most_common_terms_per_search))
+            .withColumns(
+                {
+                    "name_codes": codes_of(NAME),
+                    "genre_codes": codes_of(GENRE),
+                    "rare_terms": F.array_except("terms", "common"),
+                }
+            )
+            .drop("terms", "common")
+        )
 
     def with_codes(self, movies: DataFrame) -> DataFrame:
         """Add the `codes` of each movie's common terms, and the `crew_codes` of the names among them in its crew."""
-        as_crew = self._common.where(F.col("term_kind") == NAME).withColumn("term_kind", F.lit(CREW))
-        in_crew = F.col("term_kind") == CREW
+        from_crew, code = F.col("from_crew"), F.col("code")
         codes = (
-            self._postings.join(F.broadcast(self._common.unionByName(as_crew)), TERM)
+            self._postings.join(F.broadcast(self._common), TERM)
             .groupBy("movieId")
             .agg(
-                F.collect_list(F.when(~in_crew, F.col("code"))).alias("codes"),
-                F.collect_list(F.when(in_crew, F.col("code"))).alias("crew_codes"),
+                F.collect_list(F.when(~from_crew, code)).alias("codes"),
+                F.collect_list(F.when(from_crew, code)).alias("crew_codes"),
             )
         )
         none = F.array().cast("array<int>")
-        return join_summary(movies, codes, "movieId", "left").withColumns(
+        return movies.join(codes, "movieId", "left").withColumns(
             {column: F.coalesce(column, none) for column in ("codes", "crew_codes")}
         )
 
@@ -111,8 +108,8 @@ class Matcher:
         return postings.join(anchored, reduce(and_, holds, F.col("code") == F.col("anchor"))).drop("code", "anchor")
 
     def rare_hits(self, split_searches: DataFrame) -> DataFrame:
-        """One row per split search and posting of one of its rare terms, with `term_kind` and `movieId`."""
-        terms = split_searches.select("*", F.inline("rare_terms")).drop("rare_terms")
+        """One row per split search and posting of one of its rare terms, without the term itself."""
+        terms = split_searches.select("*", F.inline("rare_terms")).drop("rare_terms", "code")
         return terms.join(self._postings, TERM).drop("term")
 
 

@@ -34,8 +34,7 @@ class Weights:
         return self.rating_z * F.col("rating_z") + self.recency * F.col("recency")
 
     def score(self) -> Column:
-        matches = self.name_match * name_match() + self.genre_match * genre_match()
-        return matches + self.rating_z * F.col("rating_z") + self.recency * F.col("recency")
+        return total_score(self.name_match, self.genre_match, self.merit())
 
 
 COMPONENTS = tuple(field.name for field in fields(Weights))
@@ -52,6 +51,10 @@ def genre_match() -> Column:
     return _ratio(F.col("matched_genres"), F.col("n_genres"))
 
 
+def total_score(name_weight: Column | float, genre_weight: Column | float, merit: Column) -> Column:
+    return name_weight * name_match() + genre_weight * genre_match() + merit
+
+
 def scale(rating: str = "vote_average") -> Column:
     """An aggregate of the statistics that `scaled_columns` measures candidates against."""
     return F.struct(

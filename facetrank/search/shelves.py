@@ -14,7 +14,6 @@ from facetrank.operators.unseen import first_unseen
 from facetrank.search import scoring
 from facetrank.search.batch import Ranker
 from facetrank.search.catalogue import Catalogue
-from facetrank.search.matcher import Matcher
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
 from facetrank.search.terms import DEFAULT_K
 
@@ -93,7 +92,7 @@ def _search_for(name_keys: Column, genre_keys: Column) -> list[Column]:
 def _rank_unseen(
     catalogue: Catalogue, searches: DataFrame, reader: str, seen: DataFrame, k: int, weights: Weights
 ) -> DataFrame:
-    ranker = Ranker(Matcher(catalogue), weights)
+    ranker = Ranker(catalogue, weights)
     rows = catalogue.candidates.groupBy("movieId").agg(F.least(F.count("*"), F.lit(k)).alias("rows"))
     return first_unseen(
         searches, reader, join_summary(seen, rows, "movieId"), k, lambda asked: ranker.rank(asked, rows_per_movie=k)

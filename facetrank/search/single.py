@@ -12,7 +12,7 @@ from facetrank.runtime.scratch import materialize
 from facetrank.search import scoring
 from facetrank.search.catalogue import Catalogue
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
-from facetrank.search.terms import COUNT_OF_KIND, DEFAULT_K, GENRE, Search, match_counts
+from facetrank.search.terms import DEFAULT_K, GENRE, MATCH_COUNTS, Search, match_counts
 
 
 def match(catalogue: Catalogue, search: Search) -> DataFrame:
@@ -24,7 +24,7 @@ def match(catalogue: Catalogue, search: Search) -> DataFrame:
     hits = catalogue.postings().where(is_requested).groupBy("movieId").agg(*match_counts())
     return (
         join_summary(catalogue.candidates, hits, "movieId", "left")
-        .fillna(0, list(COUNT_OF_KIND.values()))
+        .fillna(0, MATCH_COUNTS)
         .withColumns(
             {
                 "matched_actors": F.col("matched_names"),

@@ -11,7 +11,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetrank.operators.credits import CREW
 from facetrank.operators.indexes import genre_pairs
 from facetrank.operators.skew import join_summary, top_k_per_group
 from facetrank.runtime.concurrency import together
@@ -19,7 +18,7 @@ from facetrank.runtime.scratch import materialize
 from facetrank.search import scoring
 from facetrank.search.batch import Ranker
 from facetrank.search.catalogue import Catalogue
-from facetrank.search.matcher import Matcher, shared
+from facetrank.search.matcher import shared
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
 from facetrank.search.single import has_all_genres, has_all_names
 from facetrank.search.terms import GENRE, NAME, TERM, match_counts, requested_terms
@@ -35,7 +34,7 @@ def strict_rankings(catalogue: Catalogue, searches: DataFrame, weights: Weights
     search = ["search_id", "n_names", "n_genres", "k"]
     # A search without terms asks for a blank one, which every movie holds.
     blank = {column: "" for column in TERM}
-    terms = searches.select(*search, F.inline_outer(requested_terms(NAME, GENRE, CREW))).fillna(blank)
+    terms = searches.select(*search, F.inline_outer(requested_terms())).fillna(blank)
     every_movie = catalogue.candidates.select("movieId").distinct()
     postings = catalogue.postings().unionByName(every_movie, allowMissingColumns=True).fillna(blank)
 
@@ -73,22 +72,16 @@ def genre_facets(catalogue: Catalogue, searches: DataFrame) -> DataFrame:
 
 def weight_ablation(catalogue: Catalogue, searches: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Each search ranked with all of `weights`, and again with each component `dropped` in turn."""
-    matcher = Matcher(catalogue)
     variants = {"none": weights, **{component: weights.without(component) for component in scoring.COMPONENTS}}
-
-    def ranking(dropped: str) -> DataFrame:
-        ranked = Ranker(matcher, variants[dropped]).rank(searches)
-        return ranked.select("search_id", F.lit(dropped).alias("dropped"), "rank", "score", "movieId")
-
-    rankings = together(searches.sparkSession, *[partial(ranking, dropped) for dropped in variants])
-    return reduce(DataFrame.unionByName, rankings)
+    dropped = F.get(F.lit(list(variants)), "weighting").alias("dropped")
+    return Ranker(catalogue, *variants.values()).rank(searches).select("search_id", dropped, "rank", "score", "movieId")
 
 
 def rank_shift(old: Catalogue, new: Catalogue, searches: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Each movie in a search's top `k` of either catalogue, with its best `old_rank` and `new_rank`."""
 
     def ranking(catalogue: Catalogue, rank: str) -> DataFrame:
-        ranked = Ranker(Matcher(catalogue), weights).rank(searches)
+        ranked = Ranker(catalogue, weights).rank(searches)
         return ranked.select("search_id", "movieId", F.col("rank").alias(rank))
 
     before, after = together(
@@ -127,6 +120,7 @@ def _sketch_scores(catalogue: Catalogue, searches: DataFrame, percents: Sequence
 
     holdings = (
         catalogue.postings()
+        .where(~F.col("from_crew"))
         .join(searches.select(F.inline(requested_terms())), TERM, "left_semi")
         .groupBy("movieId")
         .agg(held(NAME).alias("held_names"), held(GENRE).alias("held_genres"))

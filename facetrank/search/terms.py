@@ -8,16 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetrank.functions import keys
-from facetrank.operators.credits import CREW
 from facetrank.sources.literals import literal_table
 
 NAME, GENRE = "name", "genre"
 TERM = ["term_kind", "term"]
 DEFAULT_K = 10
-
-# Each kind of posting: the list of requested keys that it is looked up by, and the count it adds to.
-KEYS_OF_KIND = {NAME: "name_keys", GENRE: "genre_keys", CREW: "name_keys"}
-COUNT_OF_KIND = {NAME: "matched_names", GENRE: "matched_genres", CREW: "matched_crew"}
+MATCH_COUNTS = ["matched_names", "matched_genres", "matched_crew"]
 
 
 @dataclass(frozen=True)
@@ -52,18 +48,19 @@ def logged_searches(requests: DataFrame, *carried: str) -> DataFrame:
     return keyed_searches(delivered_once, "query_id", *carried)
 
 
-def requested_terms(*kinds: str) -> Column:
-    """A keyed search's distinct terms, as structs of `term_kind` and `term`; by default names and genres."""
+def requested_terms() -> Column:
+    """A keyed search's distinct names and genres, as structs of `term_kind` and `term`."""
 
-    def of_kind(kind: str) -> Column:
+    def of_kind(kind: str, listed: str) -> Column:
         return F.transform(
-            F.array_distinct(KEYS_OF_KIND[kind]),
-            lambda key: F.struct(F.lit(kind).alias("term_kind"), key.alias("term")),
+            F.array_distinct(listed), lambda key: F.struct(F.lit(kind).alias("term_kind"), key.alias("term"))
         )
 
-    return F.concat(*map(of_kind, kinds or (NAME, GENRE)))
+    return F.concat(of_kind(NAME, "name_keys"), of_kind(GENRE, "genre_keys"))
 
 
 def match_counts() -> list[Column]:
-    """Aggregates that count the postings a movie was found by, kind by kind."""
-    return [F.count_if(F.col("term_kind") == kind).alias(count) for kind, count in COUNT_OF_KIND.items()]
+    """Aggregates that turn the postings by which a movie was found into the `MATCH_COUNTS`."""
+    kind, from_crew = F.col("term_kind"), F.col("from_crew")
+    counted = [(kind == NAME) & ~from_crew, (kind == GENRE) & ~from_crew, from_crew]
+    return [F.count_if(test).alias(count) for test, count in zip(counted, MATCH_COUNTS)]

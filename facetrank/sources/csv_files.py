@@ -61,7 +61,7 @@ def records(lines: DataFrame) -> DataFrame:
     )
 
     in_file = Window.partitionBy("file")
-    blocks = (
+    blocks = materialize(
         counted.groupBy("file", "block")
         .agg(F.sum("toggles").alias("toggles"), F.sum("filled").alias("filled"))
         .select(
@@ -122,11 +122,11 @@ def headers(file_records: DataFrame) -> DataFrame:
 def named_cells(file_records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The `file` and the cells under the given headers, renamed. A file that lacks one gives no rows."""
     places = F.array(*[F.array_position("header", header.lower()).cast("int") for header in columns])
-    layouts = headers(file_records).select("file", places.alias("places")).where(F.array_min("places") > 0)
+    layouts = materialize(headers(file_records).select("file", places.alias("places")))
     picked = {name: F.get("cells", F.col("places")[index] - 1) for index, name in enumerate(columns.values())}
     return (
         file_records.where(~F.col("is_header"))
-        .join(layouts, "file")
+        .join(layouts.where(F.array_min("places") > 0), "file")
         .withColumns(picked)
         .select("file", *[_cell_value(F.col(name)).alias(name) for name in picked])
     )

@@ -14,7 +14,6 @@ from facetrank.dataset.store import Dataset
 from facetrank.runtime.concurrency import together
 from facetrank.search import scoring
 from facetrank.search.batch import Ranker
-from facetrank.search.matcher import Matcher
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
 from facetrank.search.terms import keyed_searches
 from facetrank.streaming.runner import StreamJob, each_request_once
@@ -65,7 +64,7 @@ def search_live(
         arrived = {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in streams}
         together(job.spark, *[partial(_take_in, log, merge_every, arrived[name], batch_id) for name, log in logs.items()])
         if not arrived["requests"].isEmpty():
-            ranker = Ranker(Matcher(open_catalogue(job.spark, dataset.folder)), weights)
+            ranker = Ranker(open_catalogue(job.spark, dataset.folder), weights)
             ranked = ranker.rank(keyed_searches(arrived["requests"], "query_id"))
             job.write_batch("Answers", batch_id, scoring.explained(ranked, "query_id"))
 
