@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from facetrank.dataset import store
 from facetrank.dataset.refresh import CREDIT_FEED, MOVIE_FEED, UpdateLog
 from facetrank.dataset.store import Dataset
+from facetrank.runtime.concurrency import together
 from facetrank.search import scoring, single
 from facetrank.search.batch import Ranker
 from facetrank.search.catalogue import Catalogue
@@ -18,10 +19,12 @@ from facetrank.sources import parquet
 def open_catalogue(spark: SparkSession, folder: str) -> Catalogue:
     """The stored Movies and indexes, with any updates that are recorded but not merged yet."""
     dataset = Dataset(spark, folder)
-    return Catalogue(
-        *UpdateLog(dataset, MOVIE_FEED).current(store.MOVIES, store.GENRE_INDEX),
-        *UpdateLog(dataset, CREDIT_FEED).current(store.ACTOR_INDEX, store.CREW_INDEX),
+    by_movie, by_name = together(
+        spark,
+        lambda: UpdateLog(dataset, MOVIE_FEED).current(store.MOVIES, store.GENRE_INDEX),
+        lambda: UpdateLog(dataset, CREDIT_FEED).current(store.ACTOR_INDEX, store.CREW_INDEX),
     )
+    return Catalogue(*by_movie, *by_name)
 
 
 def stored_weights(spark: SparkSession, folder: str) -> Weights:

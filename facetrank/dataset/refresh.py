@@ -42,12 +42,12 @@ class Feed:
 
 
 def _movie_rows(winners: DataFrame) -> dict[Table, DataFrame]:
-    movies = updates.updated_movies(winners)
+    movies = materialize(updates.updated_movies(winners))
     return {store.MOVIES: movies, **store.movie_indexes(movies)}
 
 
 def _credit_rows(winners: DataFrame) -> dict[Table, DataFrame]:
-    roles = flatten_roles(winners)
+    roles = materialize(flatten_roles(winners))
     return {store.ROLES: roles, **store.role_indexes(roles)}
 
 
@@ -77,32 +77,37 @@ class UpdateLog:
         new_rows = self._feed.new_rows(winners)
         return [updates.replace_rows(rows, winners, new_rows[table]) for table, rows in zip(tables, stored)]
 
-    def index_changes(self) -> DataFrame:
-        """The entries that merging would add to the stored indexes or remove from them."""
-        changes = [literal_table(self.dataset.spark, [], schemas.INDEX_CHANGES)]
+    def merge(self) -> None:
+        """Bring whichever of the feed's tables the dataset has in line with the waiting updates."""
         winners = self._winners()
         if winners is not None:
-            for table, rows in self._feed.new_rows(winners).items():
-                if table in _INDEX_TERMS:
-                    changed = updates.index_changes(self.dataset.read(table), winners, rows, _INDEX_TERMS[table])
-                    changes.append(changed.withColumn("index_name", F.lit(table.name)))
-        return materialize(reduce(DataFrame.unionByName, changes))
+            self._merge(winners, self._feed.new_rows(winners))
 
-    def merge(self) -> None:
-        """Bring whichever of the feed's tables the dataset has in line with the waiting updates."""
-        dataset = self.dataset
+    def merge_and_report(self) -> DataFrame:
+        """Merge, and return the entries that this added to the indexes or removed from them."""
+        changes = [literal_table(self.dataset.spark, [], schemas.INDEX_CHANGES)]
         winners = self._winners()
         if winners is None:
-            return
+            return changes[0]
+        new_rows = self._feed.new_rows(winners)
+        for table in new_rows.keys() & _INDEX_TERMS.keys():
+            changed = updates.index_changes(self.dataset.read(table), winners, new_rows[table], _INDEX_TERMS[table])
+            changes.append(changed.withColumn("index_name", F.lit(table.name)))
+        report = materialize(reduce(DataFrame.unionByName, changes))
+        self._merge(winners, new_rows)
+        return report
+
+    def _merge(self, winners: DataFrame, new_rows: dict[Table, DataFrame]) -> None:
+        dataset = self.dataset
         rewrites = [
             partial(dataset.rewrite, table, updates.replace_rows(dataset.read(table), winners, rows))
-            for table, rows in self._feed.new_rows(winners).items()
+            for table, rows in new_rows.items()
             if dataset.has(table)
         ]
         if not rewrites:
             raise FileNotFoundError(f"{dataset.folder} has no table for updates of {self._feed.name}.")
         together(dataset.spark, *rewrites)
-        if store.ROLES in self._feed.tables and dataset.has(store.PEOPLE):
+        if store.ROLES in new_rows and dataset.has(store.PEOPLE):
             dataset.rewrite(store.PEOPLE, people(dataset.read(store.ROLES)))
         # Only now may the log move on. Until it does, a rerun merges the same updates again.
         parquet.write_table(winners.select("movieId", updates.version().alias("merged")), self._merged, mode="append")

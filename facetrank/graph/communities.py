@@ -15,10 +15,15 @@ from facetrank.operators.skew import join_summary
 from facetrank.runtime.scratch import materialize
 
 _PERSON, _MOVIE = "person", "movie"
+_SETTLED_SHARE = 0.75
 
 
 def communities(appearances: DataFrame, min_gain: float = 0.02, most_passes: int = 20) -> DataFrame:
-    """Each person and movie with a `community_id`. Stops once a pass adds less than `min_gain` to modularity."""
+    """Each person and movie with a `community_id`.
+
+    Stops once a pass adds less than `min_gain` to modularity and leaves most communities standing.
+    On a large graph the early passes gain little although they merge a lot, and must not end the run.
+    """
     edges = materialize(appearances.select(F.col("personId").alias(_PERSON), F.col("movieId").alias(_MOVIE)))
     total = edges.count()
     degrees = [edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree")) for side in (_PERSON, _MOVIE)]
@@ -28,12 +33,13 @@ def communities(appearances: DataFrame, min_gain: float = 0.02, most_passes: int
     movies = edges.groupBy(_MOVIE).agg(
         F.count("*").alias("degree"), F.max(F.struct("person_degree", _PERSON))[_PERSON].alias("community")
     )
-    movies, quality = materialize(movies), 0.0
+    movies, quality, count = materialize(movies), 0.0, total
     people = _move(edges, _PERSON, _MOVIE, movies, total)
     for _ in range(most_passes if total else 0):
         ties = _ties(edges, people, movies)
-        previous, quality = quality, _modularity(ties, total)
-        if quality - previous < min_gain:
+        previous_quality, previous_count = quality, count
+        quality, count = _modularity_and_count(ties, total)
+        if quality - previous_quality < min_gain and count > _SETTLED_SHARE * previous_count:
             break
         movies = _move(edges, _MOVIE, _PERSON, _merge(people, ties, total), total)
         people = _move(edges, _PERSON, _MOVIE, movies, total)
@@ -69,23 +75,22 @@ def _ties(edges: DataFrame, people: DataFrame, movies: DataFrame) -> DataFrame:
     return materialize(labelled.select(both_ways).groupBy("community", "other").agg(F.count("*").alias("ends")))
 
 
-def _modularity(ties: DataFrame, total: int) -> float:
+def _modularity_and_count(ties: DataFrame, total: int) -> tuple[float, int]:
     share = F.col("ends") / (2 * total)
     inside = F.sum(F.when(F.col("community") == F.col("other"), share).otherwise(0.0))
     terms = ties.groupBy("community").agg((inside - F.sum(share) ** 2).alias("term"))
-    return terms.agg(F.sum("term")).first()[0]
+    return terms.agg(F.sum("term"), F.count("*")).first()
 
 
 def _merge(labels: DataFrame, ties: DataFrame, total: int) -> DataFrame:
-    """Merge each community into the larger one it gains most with, unless others are merging into it."""
+    """Give each community the label of the larger one that it gains most with."""
     volumes = ties.groupBy("community").agg(F.sum("ends").alias("volume"))
     sized = join_summary(join_summary(ties, volumes, "community"), volumes.toDF("other", "other_volume"), "other")
     gain = F.col("ends") - F.col("volume") * (F.col("other_volume") / (2 * total))
     other_is_larger = F.struct("other_volume", "other") > F.struct("volume", "community")
-    wishes = materialize(
+    moves = materialize(
         sized.where(other_is_larger & (gain > 0))
         .groupBy("community")
         .agg(F.max(F.struct(gain, "other"))["other"].alias("target"))
     )
-    moves = wishes.join(wishes.select(F.col("target").alias("community")).distinct(), "community", "left_anti")
     return labels.join(moves, "community", "left").withColumn("community", F.coalesce("target", "community"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from facetrank.operators.skew import join_summary
 from facetrank.runtime.scratch import materialize
 
 _LEVELS_PER_UNION = 16
+# How many Arrow batches of links a task holds in memory at once.
+_BATCHES_AT_ONCE = 200
 
 
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -20,19 +25,18 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     `links` joins a `node` to an `other`. In each pass every node merges into whichever of itself and
     its neighbours has the least hash, which shrinks even a chain by a constant factor. So the passes
     are logarithmic in number, and each works on a smaller graph (Lacki, Mirrokni and Wlodarczyk, 2018).
+    Tasks shorten the chains within their own links first, which saves most of the passes.
     """
     merges = []
-    while not (links := materialize(_without_loops_and_repeats(links))).isEmpty():
-        choices = links.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other"))
-        choices = choices.select("node", F.explode(F.array("node", "other")).alias("label"))
-        priority = F.xxhash64("label", F.lit(len(merges)))
-        merges.append(materialize(choices.groupBy("node").agg(F.min_by("label", priority).alias("label"))))
+    while not (links := materialize(_as_stars(links, seed=len(merges)))).isEmpty():
+        choices = links.select(F.stack(F.lit(2), "node", "other", "other", "other").alias("node", "other"))
+        least = F.min_by("other", F.xxhash64("other", F.lit(len(merges))))
+        merges.append(materialize(choices.groupBy("node").agg(least.alias("label"))))
         links = _relabel(_relabel(links, "node", merges[-1]), "other", merges[-1])
 
-    labelled = nodes.select("node", F.col("node").alias("label"))
-    for merge in merges:
-        labelled = _relabel(labelled, "label", merge)
-    labelled = materialize(labelled)
+    # The merges are chained from the last and smallest, so that all nodes are joined only once.
+    steps = [*reversed(merges), nodes.select("node", F.col("node").alias("label"))]
+    labelled = materialize(reduce(lambda later, earlier: _relabel(earlier, "label", later), steps))
     groups = labelled.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return join_summary(labelled, groups, "label").drop("label")
 
@@ -66,9 +70,29 @@ def collaboration_distance(appearances: DataFrame, sources: DataFrame) -> DataFr
     return reduce(DataFrame.union, levels, marked.select("personId", "distance")).distinct()
 
 
-def _without_loops_and_repeats(links: DataFrame) -> DataFrame:
+def _as_stars(links: DataFrame, seed: int) -> DataFrame:
+    """Links that connect the same nodes, but lead straight to the node of least hash that their task can reach."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            node, other, node_hash, other_hash = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+            ids, first_seen, ends = np.unique(np.append(node, other), return_index=True, return_inverse=True)
+            by_hash = np.argsort(np.append(node_hash, other_hash)[first_seen], kind="stable")
+            ids, ends = ids[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
+            centre = np.arange(len(ids))
+            while ends.size:
+                np.minimum.at(centre, ends.max(axis=0), ends.min(axis=0))
+                while not np.array_equal(further := centre[centre], centre):
+                    centre = further
+                ends = centre[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            is_leaf = ids != ids[centre]
+            yield pa.record_batch([ids[is_leaf], ids[centre][is_leaf]], names=["node", "other"])
+
     ends = links.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-    return ends.where(F.col("node") != F.col("other")).distinct()
+    distinct = ends.where(F.col("node") != F.col("other")).distinct()
+    hashed = distinct.select("*", *[F.xxhash64(end, F.lit(seed)) for end in ends.columns])
+    return hashed.mapInArrow(shorten, "node bigint, other bigint")
 
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

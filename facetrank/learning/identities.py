@@ -94,7 +94,7 @@ def _clues(rivals: DataFrame, entries: DataFrame, genre_index: DataFrame) -> Dat
     """One row per rival and distinct fact about them, as its `kind` and `value`."""
     directors = entries.where(F.col("job") == "Director").groupBy("movieId").agg(F.min("personId").alias("director"))
     work = entries.select("personId", "movieId", F.coalesce("department", "role").alias("trade")).join(rivals, "personId")
-    work = join_summary(join_summary(work, directors, "movieId", "left"), genre_sets(genre_index), "movieId", "left")
+    work = join_summary(work, directors.join(genre_sets(genre_index), "movieId", "full"), "movieId", "left")
 
     def clue(kind: str, value: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"))

@@ -21,16 +21,17 @@ def taste_circles(ratings: DataFrame, genre_index: DataFrame) -> DataFrame:
     """Each user with their `circle`: the genre in which they are most significantly more active than everyone."""
     interest = (F.col("rating_count") + F.col("liked_count")).alias("interest")
     profiles = materialize(genre_profiles(ratings, genre_index).select("userId", "genre", interest))
-    usual = profiles.groupBy("genre").agg(F.sum("interest").alias("genre_interest"))
-    usual_share = F.col("genre_interest") / profiles.agg(F.sum("interest")).scalar()
+    usual = materialize(profiles.groupBy("genre").agg(F.sum("interest").alias("genre_interest")))
+    usual_share = F.col("genre_interest") / usual.agg(F.sum("genre_interest")).scalar()
     expected = usual_share * F.sum("interest").over(Window.partitionBy("userId"))
     circles = (
-        join_summary(profiles, usual, "genre")
+        profiles.join(usual, "genre")
         .withColumn("excess", (F.col("interest") - expected) / F.sqrt(expected + 1))
         .groupBy("userId")
         .agg(F.max(F.struct("excess", "genre"))["genre"].alias("circle"))
     )
-    return ratings.select("userId").distinct().join(circles, "userId", "left").fillna({"circle": _NO_TASTE})
+    users = ratings.groupBy("userId").agg(F.count("*").alias("rating_count"))
+    return users.join(circles, "userId", "left").fillna({"circle": _NO_TASTE})
 
 
 def recommend(ratings: DataFrame, movies: DataFrame, genre_index: DataFrame, k: int = 10) -> DataFrame:
@@ -59,7 +60,7 @@ def recommend(ratings: DataFrame, movies: DataFrame, genre_index: DataFrame, k:
             .agg(F.max("score").alias("score"))
         )
         ranked = top_k_per_group(entries, ["circle"], [F.desc("score"), F.desc("fame"), F.asc("movieId")], depth)
-        return join_summary(readers, ranked, "circle").where(F.col("rank") <= F.col("k"))
+        return readers.join(materialize(ranked), "circle").where(F.col("rank") <= F.col("k"))
 
-    rated = ratings.select("userId", "movieId", F.lit(1).alias("rows"))
-    return first_unseen(circles, "userId", rated, k, charts).drop("score")
+    users = circles.withColumnRenamed("rating_count", "seen_rows")
+    return first_unseen(users, "userId", ratings.select("userId", "movieId"), k, charts).drop("score")

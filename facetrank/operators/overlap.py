@@ -32,12 +32,11 @@ def sharing_at_least(rows: DataFrame, owner: str, element: str, minimum: int, cr
     eligible = join_summary(held, sizes, "owner")
     held = materialize(_with_holders(eligible).where(F.col("holders") > 1))
 
-    meetings = held.groupBy("owner").agg(F.sum("holders").alias("meetings"))
-    dominant = join_summary(held.where(F.col("holders") > crowd), meetings, "owner").where(
-        F.col("holders") * _DOMINANT_SHARE >= F.col("meetings")
-    )
+    crowded = held.where(F.col("holders") > crowd)
     aside = materialize(
-        top_k_per_group(dominant, ["owner"], [F.desc("holders"), F.desc("element")], minimum - 1)
+        top_k_per_group(crowded, ["owner"], [F.desc("holders"), F.desc("element")], minimum - 1)
+        .join(held.groupBy("owner").agg(F.sum("holders").alias("meetings")), "owner")
+        .where(F.col("holders") * _DOMINANT_SHARE >= F.col("meetings"))
         .groupBy("owner")
         .agg(F.min(F.struct("holders", "element")).alias("start"), F.collect_list("element").alias("elements"))
     )
@@ -54,7 +53,7 @@ def sharing_at_least(rows: DataFrame, owner: str, element: str, minimum: int, cr
         .agg(F.count("*").alias("shared"), F.max(F.greatest("a.unseen", "b.unseen")).alias("unseen"))
         .where(F.col("shared") + F.col("unseen") >= minimum)
     )
-    recovered = _shared_aside(counted.where(F.col("unseen") > 0), aside, held.where(F.col("holders") > crowd))
+    recovered = _shared_aside(counted.where(F.col("unseen") > 0), aside, crowded)
     totals = (
         counted.select(*pair, "shared")
         .unionByName(recovered.select(*pair, F.lit(1).alias("shared")))

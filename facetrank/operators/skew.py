@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from facetrank.runtime.concurrency import spread
 from facetrank.runtime.scratch import materialize
 
+# Spark's own limit gathers its rows in one task.
+_LARGEST_PLAIN_LIMIT = 100_000
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that has just been grouped or ranked by the join key.
@@ -49,4 +52,7 @@ def top_k_per_group(
 
 def take_rows(rows: DataFrame, limit: int) -> DataFrame:
     """Any `limit` rows, stored so that every later step sees the same ones."""
+    if limit > _LARGEST_PLAIN_LIMIT:
+        numbered = materialize(rows.withColumns({"all": F.lit(0), "row": F.monotonically_increasing_id()}))
+        return materialize(top_k_per_group(numbered, ["all"], [F.asc("row")], limit).select(rows.columns))
     return spread(materialize(rows.limit(limit)))

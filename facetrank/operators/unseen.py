@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetrank.operators.skew import top_k_per_group
+from facetrank.runtime.concurrency import spread
 from facetrank.runtime.scratch import materialize
 
 _FIRST_DEPTH = 250
@@ -20,19 +21,16 @@ def first_unseen(
 ) -> DataFrame:
     """Each reader's first `k` ranked rows whose `movieId` is not in `seen`, numbered afresh by `rank`.
 
-    `seen` has one row per `reader` and `movieId`, with the number of `rows` that the movie can fill
-    in a ranking. `ranking` takes readers with a column `k` and gives each that many ranked rows.
+    `readers` is a stored table with the number of ranked rows that each one's seen movies can fill,
+    `seen_rows`. `ranking` takes readers with a column `k` and gives each that many ranked rows.
 
     Looking `k` rows past everything a reader has seen is always enough, but for heavy readers it is
     far more than needed. They start shallow, and only those who come up short look deeper.
     """
-    filled = seen.groupBy(reader).agg(F.sum("rows").alias("filled"))
-    waiting = materialize(
-        readers.join(filled, reader, "left").withColumn("enough", k + F.coalesce("filled", F.lit(0))).drop("filled")
-    )
+    waiting = readers.withColumn("enough", k + F.col("seen_rows"))
     settled, depth = [], max(_FIRST_DEPTH, 2 * k)
     while True:
-        ranked = ranking(waiting.withColumn("k", F.least("enough", F.lit(depth)).cast("int")))
+        ranked = ranking(spread(waiting).withColumn("k", F.least("enough", F.lit(depth)).cast("int")))
         unseen = ranked.join(seen, [reader, "movieId"], "left_anti").withColumnRenamed("rank", "place")
         found = top_k_per_group(unseen, [reader], [F.asc("place")], k).select(reader, "rank", "score", "movieId")
         cut_short = waiting.where(F.col("enough") > depth)

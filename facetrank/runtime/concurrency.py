@@ -22,6 +22,6 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is costly to parse. A scan with enough splits is not shuffled."""
+    """Give every core a share of a scan that leads to much work. A scan with enough splits is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -111,8 +111,8 @@ class Ranker:
         if not self._has_near_ties:
             return best
         # Rounding can let a row of marginally less merit tie and then win by its id, so those stay in too.
-        lowest = best.groupBy(*group).agg(F.min("merit").alias("lowest_merit"))
-        near = join_summary(rows, lowest, group).where(F.col("merit") >= F.col("lowest_merit") - _TIE_MARGIN)
+        lowest = materialize(best.groupBy(*group).agg(F.min("merit").alias("lowest_merit")))
+        near = rows.join(lowest, group).where(F.col("merit") >= F.col("lowest_merit") - _TIE_MARGIN)
         kept = top_k_per_group(near, [*group, "merit"], scoring.tie_breaks(), depth, "place")
         return kept.select(*rows.columns, F.lit(1).alias("place"))
 

@@ -19,6 +19,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from facetrank.runtime.concurrency import spread
 from facetrank.runtime.scratch import materialize
 from facetrank.search.catalogue import Catalogue
 from facetrank.search.terms import GENRE, NAME, TERM, requested_terms
@@ -101,7 +102,7 @@ class Matcher:
     def holders(self, combinations: DataFrame, coded_movies: DataFrame) -> DataFrame:
         """Join each `combination` to the movies that hold all of it, by way of its least frequent term."""
         anchored = combinations.withColumn("anchor", F.coalesce(F.array_max("combination"), F.lit(_ANY_MOVIE)))
-        postings = coded_movies.withColumn("code", F.explode(F.array_append("codes", _ANY_MOVIE)))
+        postings = spread(coded_movies).withColumn("code", F.explode(F.array_append("codes", _ANY_MOVIE)))
         # Written out term by term, because a lambda here would take the join out of generated code.
         members = [F.get("combination", place) for place in range(self._split.most_common_terms_per_search)]
         holds = [member.isNull() | F.array_contains("codes", member) for member in members]

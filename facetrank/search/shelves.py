@@ -11,6 +11,8 @@ from facetrank.operators.indexes import genre_pairs, genre_sets
 from facetrank.operators.ratings import genre_profiles, is_liked
 from facetrank.operators.skew import join_summary, top_k_per_group
 from facetrank.operators.unseen import first_unseen
+from facetrank.runtime.concurrency import together
+from facetrank.runtime.scratch import materialize
 from facetrank.search import scoring
 from facetrank.search.batch import Ranker
 from facetrank.search.catalogue import Catalogue
@@ -40,13 +42,13 @@ def similar_movies(
         .where(F.col("name_norm") != "")
     )
     names = _leading(billed, "movieId", "name_norm", F.asc_nulls_last("billing_order"), leads)
-    sources = catalogue.candidates.select("movieId").distinct()
+    sources = _rows_per_movie(catalogue)
     searches = (
         sources.join(names, "movieId", "left")
         .join(genre_sets(catalogue.genre_index), "movieId", "left")
-        .select(F.col("movieId").alias("source_id"), *_search_for(F.col("leading"), F.col("genre_set")))
+        .select(F.col("movieId").alias("source_id"), "seen_rows", *_search_for(F.col("leading"), F.col("genre_set")))
     )
-    itself = sources.withColumn("source_id", F.col("movieId"))
+    itself = sources.select(F.col("movieId").alias("source_id"), "movieId")
     return _rank_unseen(catalogue, searches, "source_id", itself, k, weights)
 
 
@@ -59,13 +61,16 @@ def personal_lists(
 ) -> DataFrame:
     """For each user who likes anything, the `k` best unrated movies of a search for their most liked genres."""
     liked = genre_profiles(ratings.where(is_liked()), catalogue.genre_index)
-    searches = _leading(liked, "userId", "genre", F.desc("liked_count"), favourites).select(
-        "userId", *_search_for(F.lit(None), F.col("leading"))
+    rated = join_summary(ratings, _rows_per_movie(catalogue), "movieId")
+    searches = (
+        _leading(liked, "userId", "genre", F.desc("liked_count"), favourites)
+        .join(rated.groupBy("userId").agg(F.sum("seen_rows").alias("seen_rows")), "userId")
+        .select("userId", "seen_rows", *_search_for(F.lit(None), F.col("leading")))
     )
     return _rank_unseen(catalogue, searches, "userId", ratings.select("userId", "movieId"), k, weights)
 
 
-def _top_by_term(catalogue: Catalogue, index: DataFrame, term: str, bonus: float, weights: Weights, k: int):
+def _top_by_term(catalogue: Catalogue, index: DataFrame, term: str, bonus: float, weights: Weights, k: int) -> DataFrame:
     scored = scoring.with_scaled_columns(catalogue.candidates).withColumn("score", bonus + weights.merit())
     # An id that is repeated very often would otherwise be multiplied by all of its terms.
     contenders = top_k_per_group(scored, ["movieId"], scoring.result_order(), k).drop("rank")
@@ -89,11 +94,12 @@ def _search_for(name_keys: Column, genre_keys: Column) -> list[Column]:
     ]
 
 
+def _rows_per_movie(catalogue: Catalogue) -> DataFrame:
+    return catalogue.candidates.groupBy("movieId").agg(F.count("*").alias("seen_rows"))
+
+
 def _rank_unseen(
     catalogue: Catalogue, searches: DataFrame, reader: str, seen: DataFrame, k: int, weights: Weights
 ) -> DataFrame:
-    ranker = Ranker(catalogue, weights)
-    rows = catalogue.candidates.groupBy("movieId").agg(F.least(F.count("*"), F.lit(k)).alias("rows"))
-    return first_unseen(
-        searches, reader, join_summary(seen, rows, "movieId"), k, lambda asked: ranker.rank(asked, rows_per_movie=k)
-    )
+    searches, ranker = together(seen.sparkSession, lambda: materialize(searches), lambda: Ranker(catalogue, weights))
+    return first_unseen(searches, reader, seen, k, lambda asked: ranker.rank(asked, rows_per_movie=k))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,10 +82,9 @@ def rank_by_user_ratings(
     catalogue: Catalogue, search: Search, ratings: DataFrame, k: int = DEFAULT_K, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
     """Like `rank`, over the rated candidates only, with their `mean_rating` in place of the vote average."""
-    by_movie = materialize(
-        ratings.groupBy("movieId").agg(F.avg("rating").alias("mean_rating"), F.count("*").alias("rating_count"))
-    )
-    return top_k(score(match(catalogue, search).join(by_movie, "movieId"), weights, "mean_rating"), k)
+    by_movie = ratings.groupBy("movieId").agg(F.avg("rating").alias("mean_rating"), F.count("*").alias("rating_count"))
+    rated = replace(catalogue, movies=materialize(join_summary(catalogue.candidates, by_movie, "movieId")))
+    return top_k(score(match(rated, search), weights, "mean_rating"), k)
 
 
 def movies_crediting_all(movies: DataFrame, roles: DataFrame, search: Search) -> DataFrame:

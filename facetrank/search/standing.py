@@ -50,7 +50,7 @@ def strict_rankings(catalogue: Catalogue, searches: DataFrame, weights: Weights
         lambda: searches.agg(F.max("k")).first()[0] or 1,
     )
     scored = (
-        join_summary(survivors, survivors.groupBy("search_id").agg(scoring.scale()), "search_id")
+        survivors.join(materialize(survivors.groupBy("search_id").agg(scoring.scale())), "search_id")
         .withColumns(scoring.scaled_columns())
         .withColumn("score", weights.score())
     )

@@ -17,8 +17,12 @@ from facetrank.streaming.runner import StreamJob
 _RATING = ["userId", "movieId", "rating", "ts"]
 _VOTER = ["userId", "movieId"]
 _MONTHLY_RATINGS = f"{schemas.RATINGS}, month int"
-_TOTALS = "movieId bigint, vote_count bigint, rating_sum double, last_rated timestamp, last_batch bigint"
-_ACTIVITY = "window_start date, genre string, rating_count bigint, mean_rating double"
+_TOTALS = (
+    "movieId bigint, vote_count bigint, rating_sum double, mean_rating double, last_rated timestamp, last_batch bigint"
+)
+_ACTIVITY = (
+    "window_start date, genre string, rating_count bigint, rating_sum double, mean_rating double, last_batch bigint"
+)
 
 
 def ingest_ratings(job: StreamJob, raw_ratings: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def track_movie_totals(job: StreamJob, raw_ratings: DataFrame) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         totals = job.read_summary("MovieTotals", _TOTALS)
-        if not totals.where(F.col("last_batch") >= batch_id).isEmpty():
+        if _includes(totals, batch_id):
             return
         arrived = materialize(latest_ratings(batch))
         history = job.read_before("Votes", schemas.RATINGS, batch_id).join(arrived, _VOTER, "left_semi")
@@ -71,40 +75,48 @@ def track_movie_totals(job: StreamJob, raw_ratings: DataFrame) -> DataFrame:
             F.isnull("standing").cast("bigint").alias("vote_count"),
             (F.col("rating") - F.zeroifnull("standing.rating")).alias("rating_sum"),
             F.col("ts").alias("last_rated"),
-            F.lit(batch_id).alias("last_batch"),
         )
         sums = [F.sum(column).alias(column) for column in ("vote_count", "rating_sum")]
-        latest = [F.max(column).alias(column) for column in ("last_rated", "last_batch")]
-        job.write_summary("MovieTotals", totals.unionByName(corrections).groupBy("movieId").agg(*sums, *latest))
+        corrected = corrections.unionByName(totals.select(corrections.columns)).groupBy("movieId")
+        corrected = corrected.agg(*sums, F.max("last_rated").alias("last_rated"))
+        job.write_summary("MovieTotals", _finished(corrected, "vote_count", batch_id))
 
     job.run(valid_ratings(raw_ratings), handle)
-    mean = F.col("rating_sum") / F.col("vote_count")
-    return job.read_summary("MovieTotals", _TOTALS).select(
-        "movieId", "vote_count", mean.alias("mean_rating"), "last_rated"
-    )
+    return job.read_summary("MovieTotals", _TOTALS).drop("rating_sum", "last_batch")
 
 
 def track_genre_activity(job: StreamJob, raw_ratings: DataFrame, genre_index: DataFrame, days: int = 7) -> DataFrame:
     """Keep the count and mean of each genre's ratings in `GenreActivity`, for a window of `days` from each midnight.
 
-    The state is one row per UTC day and genre. That is small enough to keep for good, so a late
-    rating still corrects its windows, and windows are summed from days rather than from ratings.
+    A batch is summed by movie and UTC day before it meets the genres, which flattens a much rated
+    movie, and by genre and day before it is spread over windows. The sums are added to the stored
+    ones, so a rating corrects its windows however late it is.
     """
-    daily = (
-        valid_ratings(raw_ratings)
-        .join(materialize(genre_sets(genre_index)), "movieId")
-        .select("rating", utc_date("ts").alias("day"), F.explode("genre_set").alias("genre"))
-        .groupBy("day", "genre")
-        .agg(F.count("*").alias("ratings"), F.sum("rating").alias("rating_sum"))
-    )
-
-    def handle(all_days: DataFrame, _batch_id: int) -> None:
-        windows = (
-            all_days.withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-            .groupBy(F.date_sub("day", "days_back").alias("window_start"), "genre")
-            .agg(F.sum("ratings").alias("rating_count"), (F.sum("rating_sum") / F.sum("ratings")).alias("mean_rating"))
+    genres = materialize(genre_sets(genre_index))
+    sums = [F.sum(column).alias(column) for column in ("rating_count", "rating_sum")]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        windows = job.read_summary("GenreActivity", _ACTIVITY)
+        if _includes(windows, batch_id):
+            return
+        by_movie = batch.groupBy("movieId", utc_date("ts").alias("day")).agg(
+            F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum")
         )
-        job.write_summary("GenreActivity", windows)
+        by_genre = by_movie.join(genres, "movieId").withColumn("genre", F.explode("genre_set"))
+        starts = F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda back: F.date_sub("day", back))
+        added = by_genre.groupBy("day", "genre").agg(*sums).withColumn("window_start", F.explode(starts))
+        totals = added.unionByName(windows, allowMissingColumns=True).groupBy("window_start", "genre").agg(*sums)
+        job.write_summary("GenreActivity", _finished(totals, "rating_count", batch_id))
+
+    job.run(valid_ratings(raw_ratings).drop("userId"), handle)
+    return job.read_summary("GenreActivity", _ACTIVITY).drop("rating_sum", "last_batch")
+
+
+def _finished(sums: DataFrame, count: str, batch_id: int) -> DataFrame:
+    mean = F.col("rating_sum") / F.col(count)
+    return sums.withColumns({"mean_rating": mean, "last_batch": F.lit(batch_id).cast("bigint")})
+
 
-    job.run(daily, handle, "complete")
-    return job.read_summary("GenreActivity", _ACTIVITY)
+def _includes(sums: DataFrame, batch_id: int) -> bool:
+    """Whether stored sums hold a batch already, as they do when it is replayed."""
+    return not sums.where(F.col("last_batch") >= batch_id).isEmpty()
