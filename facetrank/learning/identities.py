@@ -37,7 +37,7 @@ _PLAIN = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED
 
 def loose_name(key: Column | str) -> Column:
     """A name key without accents, punctuation and middle initials: `maëlvi r. o'tarn` gives `maelvi otarn`."""
-    letters = F.regexp_replace(F.translate(key, _ACCENTED, _PLAIN), r"[̀-ͯ'’]", "")
+    letters = F.regexp_replace(F.translate(key, _ACCENTED, _PLAIN), r"[\u0300-\u036f'’]", "")
     words = F.trim(F.regexp_replace(letters, r"[^\p{L}\p{M}\p{N}]+", " "))
     return F.regexp_replace(words, r" \p{Ll}(?= )", "")
 

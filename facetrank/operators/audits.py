@@ -18,44 +18,34 @@ from facetrank.sources.literals import literal_table
 
 def audit_deliveries(export_files: DataFrame) -> DataFrame:
     """For each CSV file of a table of deliveries: its records, the ragged ones, and the columns its kind lacks."""
-    deliveries = export_files.select(F.col("file_name").alias("file"), "file_kind")
-    return _audit_files(deliveries, csv_files.text_lines(export_files))
+    texts = export_files.select(F.col("file_name").alias("file"), "file_kind", F.col("csv_text").alias("text"))
+    return _audit_files(csv_files.text_records(texts))
 
 
 def audit_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Like `audit_deliveries`, for a folder of files of one kind. Spark does not list files of zero bytes."""
-    listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    deliveries = listed.select(F.col("_metadata.file_path").alias("file"), F.lit(kind).alias("file_kind"))
-    audit = _audit_files(deliveries, csv_files.folder_lines(spark, path))
+    audit = _audit_files(csv_files.folder_records(spark, path).withColumn("file_kind", F.lit(kind)))
     return audit.withColumn("file_name", csv_files.file_name("file_name"))
 
 
-def _audit_files(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
-    records = csv_files.records(lines)
-    widths = records.where(~F.col("is_header")).groupBy("file", F.size("cells").alias("width")).count()
-
+def _audit_files(records: DataFrame) -> DataFrame:
     no_columns = F.array().cast("array<string>")
     needed = F.coalesce(
         *[F.when(F.col("file_kind") == kind, F.lit(list(names))) for kind, names in schemas.EXPORT_HEADERS.items()],
         no_columns,
     )
-    header = F.coalesce("header", no_columns)
-    layouts = deliveries.join(csv_files.headers(records), "file", "left").select(
-        "file",
-        F.size(header).alias("header_width"),
-        F.filter(needed, lambda name: ~F.array_contains(header, F.lower(name))).alias("missing_columns"),
-    )
-
-    counted = {
-        "record_count": F.isnotnull("width"),
-        "short_records": F.col("width") < F.col("header_width"),
-        "long_records": F.col("width") > F.col("header_width"),
-    }
+    missing = F.filter(needed, lambda name: ~F.array_contains(F.coalesce("header", no_columns), F.lower(name)))
+    surplus = F.col("surplus")
     return (
-        layouts.join(widths, "file", "left")
-        .groupBy("file", "missing_columns")
-        .agg(*[F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name) for name, test in counted.items()])
-        .select(F.col("file").alias("file_name"), *counted, "missing_columns")
+        records.groupBy("file", "file_kind", "header", (F.array_size("cells") - F.array_size("header")).alias("surplus"))
+        .agg(F.count_if(~F.col("is_header")).alias("records"))
+        .groupBy("file", missing.alias("missing_columns"))
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.sum(F.when(surplus < 0, F.col("records")).otherwise(0)).alias("short_records"),
+            F.sum(F.when(surplus > 0, F.col("records")).otherwise(0)).alias("long_records"),
+        )
+        .select(F.col("file").alias("file_name"), "record_count", "short_records", "long_records", "missing_columns")
     )
 
 

@@ -55,16 +55,20 @@ class Catalogue:
         """The rows that a search can return: all with an id, repeats included."""
         return self.movies.where(F.isnotnull("movieId"))
 
-    def postings(self) -> DataFrame:
-        """One row per `term_kind`, `term` and `movieId`, and a second one `from_crew` if the name is in the crew."""
+    def postings(self, repeats: bool = False) -> DataFrame:
+        """One row per `term_kind`, `term` and `movieId`, and a second one `from_crew` if the name is in the crew.
+
+        A caller that does not mind the genre index's `repeats` and nulls saves a shuffle.
+        """
 
         def tagged(index: DataFrame, kind: str, term: str, from_crew: bool = False) -> DataFrame:
             return index.select(F.lit(kind), term, "movieId", F.lit(from_crew))
 
+        genres = self.genre_index if repeats else indexes.genre_pairs(self.genre_index)
         return (
             tagged(self.actor_index, NAME, "name_norm")
             .union(tagged(self.crew_index, NAME, "name_norm", from_crew=True))
-            .union(tagged(indexes.genre_pairs(self.genre_index), GENRE, "genre"))
+            .union(tagged(genres, GENRE, "genre"))
             .toDF(*TERM, "movieId", "from_crew")
         )
 

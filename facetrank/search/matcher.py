@@ -42,11 +42,12 @@ class Matcher:
 
     def __init__(self, catalogue: Catalogue, split: TermSplit | None = None):
         self._split = split or TermSplit()
-        self._postings = catalogue.postings()
+        self._catalogue = catalogue
         by_frequency = [F.desc("count"), *TERM]
         # At most `most_common_terms` rows, which is what makes the single window and the broadcasts safe.
         self._common = materialize(
-            self._postings.where(~F.col("from_crew"))
+            catalogue.postings(repeats=True)
+            .where(~F.col("from_crew"))
             .groupBy(*TERM)
             .count()
             .where(F.col("count") > self._split.longest_rare_list)
@@ -87,11 +88,12 @@ class Matcher:
         """Add the `codes` of each movie's common terms, and the `crew_codes` of the names among them in its crew."""
         from_crew, code = F.col("from_crew"), F.col("code")
         codes = (
-            self._postings.join(F.broadcast(self._common), TERM)
+            self._catalogue.postings(repeats=True)
+            .join(F.broadcast(self._common), TERM)
             .groupBy("movieId")
             .agg(
-                F.collect_list(F.when(~from_crew, code)).alias("codes"),
-                F.collect_list(F.when(from_crew, code)).alias("crew_codes"),
+                F.collect_set(F.when(~from_crew, code)).alias("codes"),
+                F.collect_set(F.when(from_crew, code)).alias("crew_codes"),
             )
         )
         none = F.array().cast("array<int>")
@@ -111,7 +113,7 @@ class Matcher:
     def rare_hits(self, split_searches: DataFrame) -> DataFrame:
         """One row per split search and posting of one of its rare terms, without the term itself."""
         terms = split_searches.select("*", F.inline("rare_terms")).drop("rare_terms", "code")
-        return terms.join(self._postings, TERM).drop("term")
+        return terms.join(self._catalogue.postings(), TERM).drop("term")
 
 
 def search_key() -> Column:

@@ -1,8 +1,7 @@
 """CSV exports, each file read by its own header.
 
-Spark's CSV source binds every file of a folder to one column order and gives a file with multiline
-cells to a single task. Deliveries vary in column order and one of them can dwarf the rest, so they
-are read as splittable text, and the lines that a quoted cell spans are joined up again.
+Spark's CSV source binds every file of a folder to one column order, but deliveries vary in theirs.
+So files are read as text, and cells are picked by the names in their own file's first record.
 
 Cells are separated by commas. A quoted cell may hold commas, line breaks and doubled quotes; a
 backslash is ordinary. Records end with LF or CRLF. A byte order mark and empty lines are skipped.
@@ -11,132 +10,70 @@ Empty and missing cells are null, surplus cells are ignored, and nothing is trim
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetrank import schemas
+from facetrank.runtime.concurrency import spread
 from facetrank.runtime.scratch import materialize
+from facetrank.sources import csv_splits
 
-_LINES_PER_BLOCK = 10_000
-_BYTE_ORDER_MARK = "\ufeff"
-# Matched against the record with a comma put in front, so that empty cells are found too.
-_CELL = r',((?:"[^"]*+(?:""[^"]*+)*+")?[^,]*+)'
-# A quote opens or closes a cell only at the cell's edge; the one in `a 5" reel` does neither.
-_QUOTE_AT_CELL_EDGE = r'"(?:(?<![^,]")|(?![^,\r]))'
-
-
-def folder_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or glob, ordered within each `file` by `block` and `position`."""
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
-
+# A file of up to this many bytes is read whole by one task; a larger one is split over many.
+LARGEST_WHOLE_FILE = 32 * 2**20
 
-def text_lines(export_files: DataFrame) -> DataFrame:
-    """Like `folder_lines`, for files that arrive as rows of `file_name` and `csv_text`."""
-    text = F.regexp_replace("csv_text", rf"\A{_BYTE_ORDER_MARK}", "")
-    return export_files.select(
-        F.col("file_name").alias("file"), F.posexplode(F.split(text, "\n")).alias("position", "line")
-    ).withColumn("block", F.floor(F.col("position") / _LINES_PER_BLOCK))
+_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+")?(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf"(?!\r?(?:\n|\z)){_CELL}(?:,{_CELL})*+"
 
 
-def records(lines: DataFrame) -> DataFrame:
-    """One row per record: its `file`, whether it `is_header`, and its `cells` as written.
+def text_records(texts: DataFrame) -> DataFrame:
+    """The records of each whole file in the column `text`, beside the other columns.
 
-    A line with an odd number of cell quotes opens or closes a multiline cell. Counting such lines
-    from the top of the file tells which record each line belongs to. The count runs within blocks,
-    offset by the totals of the blocks before, so no task sees more than a block.
+    A row has its file's lower-cased `header`, whether it `is_header`, and its `cells` as written.
+    A file without any record has one header row of nulls.
     """
-    edge_quotes = F.regexp_count(F.replace("line", F.lit('""')), F.lit(_QUOTE_AT_CELL_EDGE))
-    in_block = Window.partitionBy("file", "block").orderBy("position")
-    counted = materialize(
-        lines.withColumns({"toggles": edge_quotes % 2, "filled": _is_filled().cast("int")}).withColumns(
-            {f"{count}_before_line": _total_before(count, in_block) for count in ("toggles", "filled")}
-        )
-    )
-
-    in_file = Window.partitionBy("file")
-    blocks = materialize(
-        counted.groupBy("file", "block")
-        .agg(F.sum("toggles").alias("toggles"), F.sum("filled").alias("filled"))
-        .select(
-            "file",
-            "block",
-            _total_before("toggles", in_file.orderBy("block")).alias("toggles_before_block"),
-            _total_before("filled", in_file.orderBy("block")).alias("filled_before_block"),
-            F.sum("toggles").over(in_file).alias("toggles_in_file"),
-        )
-    )
-
-    toggles_before = F.col("toggles_before_block") + F.col("toggles_before_line")
-    is_spanned = (toggles_before % 2 == 1) | (F.col("toggles") == 1)
-    # A cell that never closes must not swallow the rest of its file.
-    is_closed = toggles_before - toggles_before % 2 + 2 <= F.col("toggles_in_file")
-    placed = counted.join(blocks, ["file", "block"]).withColumns(
-        {
-            "multiline_record": F.when(is_spanned & is_closed, F.floor(toggles_before / 2)),
-            "is_header": (F.col("filled_before_block") == 0) & (F.col("filled_before_line") == 0),
-        }
-    )
-
-    parts = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-    joined_up = (
-        placed.where(F.isnotnull("multiline_record"))
-        .groupBy("file", "multiline_record")
-        .agg(F.max("is_header").alias("is_header"), F.array_join(parts["line"], "\n").alias("line"))
+    text = F.col("text")
+    return (
+        texts.withColumn("text", F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text))
+        .withColumn("header", _column_names(F.regexp_substr("text", F.lit(_RECORD))))
+        .select("*", F.posexplode_outer(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("number", "record"))
+        .withColumns({"is_header": F.coalesce("number", F.lit(0)) == 0, "cells": _cells(F.col("record"))})
+        .drop("text", "number", "record")
     )
-    return _split(placed.where(F.isnull("multiline_record") & _is_filled())).unionByName(_split(joined_up))
 
 
-def single_line_records(lines: DataFrame, header_word: str) -> DataFrame:
-    """Like `records`, without shuffling the text, for files whose cells hold no line breaks.
+def folder_records(spark: SparkSession, path: str, header_word: str | None = None) -> DataFrame:
+    """Like `text_records`, for each `file` of a path, folder or glob.
 
-    Only lines that mention `header_word` are examined for being their file's first. A file whose
-    header does not mention it is reported without one.
+    If no cell holds a line break, give a word that the headers have: large files are then read more cheaply.
     """
-    lines = lines.where(_is_filled())
-    may_be_header = F.lower("line").contains(header_word.lower())
-    is_first = F.col("place") == F.min("place").over(Window.partitionBy("file"))
-    examined = (
-        lines.groupBy("file", F.when(may_be_header, F.col("line")).alias("line"))
-        .agg(F.min(F.struct("block", "position")).alias("place"), F.count("*").alias("copies"))
-        .withColumn("is_first", is_first)
-        .where(F.isnotnull("line"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .withColumn("is_header", F.col("is_first") & (F.col("copy") == 1))
-    )
-    return _split(lines.where(~may_be_header).withColumn("is_header", F.lit(False))).unionByName(_split(examined))
+    is_large = F.col("_metadata.file_size") > LARGEST_WHOLE_FILE
+    small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_large)
+    records = text_records(small.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text")))
 
-
-def headers(file_records: DataFrame) -> DataFrame:
-    """Each `file` that has a record, with its lower-cased column names as `header`."""
-    names = F.transform("cells", lambda cell: F.lower(_unquoted(cell)))
-    return file_records.where("is_header").select("file", names.alias("header"))
-
-
-def named_cells(file_records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """The `file` and the cells under the given headers, renamed. A file that lacks one gives no rows."""
-    places = F.array(*[F.array_position("header", header.lower()).cast("int") for header in columns])
-    layouts = materialize(headers(file_records).select("file", places.alias("places")))
-    picked = {name: F.get("cells", F.col("places")[index] - 1) for index, name in enumerate(columns.values())}
-    return (
-        file_records.where(~F.col("is_header"))
-        .join(layouts.where(F.array_min("places") > 0), "file")
-        .withColumns(picked)
-        .select("file", *[_cell_value(F.col(name)).alias(name) for name in picked])
-    )
+    large = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    if large.isEmpty():
+        return spread(records)
+    lines = csv_splits.numbered_lines(large)
+    found = csv_splits.single_line_records(lines, header_word) if header_word else csv_splits.multiline_records(lines)
+    headers = materialize(found.where("is_header").select("file", _column_names(F.col("line")).alias("header")))
+    return records.unionByName(found.join(headers, "file").withColumn("cells", _cells(F.col("line"))).drop("line"))
 
 
 def read_export(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The raw rows of the `movies`, `credits` or `ratings` files under `path`, each with its `file_name`."""
-    lines, columns = folder_lines(spark, path), schemas.EXPORT_HEADERS[kind]
-    found = single_line_records(lines, "userId") if kind == "ratings" else records(lines)
-    return named_cells(found, columns).select(file_name("file").alias("file_name"), *columns.values())
+    """The raw rows of the `movies`, `credits` or `ratings` files under `path`, each with its `file_name`.
+
+    A file whose header lacks a needed column gives no rows.
+    """
+    columns = {header.lower(): name for header, name in schemas.EXPORT_HEADERS[kind].items()}
+    is_complete = F.size(F.array_intersect("header", F.lit(list(columns)))) == len(columns)
+    picked = [
+        _value(F.get("cells", F.array_position("header", header).cast("int") - 1)).alias(name)
+        for header, name in columns.items()
+    ]
+    # A generator rather than a filter, because later filters would be pushed down and split each record again.
+    row = F.inline(F.when(is_complete & ~F.col("is_header"), F.array(F.struct(*picked))))
+    records = folder_records(spark, path, header_word="userId" if kind == "ratings" else None)
+    return records.select(file_name("file").alias("file_name"), row)
 
 
 def read_escaped_export(spark: SparkSession, path: str, kind: str, escape: str) -> DataFrame:
@@ -154,25 +91,15 @@ def file_name(uri: str) -> Column:
     return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def _is_filled() -> Column:
-    return ~F.col("line").isin("", "\r")
-
-
-def _split(whole_records: DataFrame) -> DataFrame:
-    line = F.col("line")
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
-    return whole_records.select("file", "is_header", cells.alias("cells"))
-
-
-def _total_before(column: str, window: WindowSpec) -> Column:
-    return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
+def _cells(record: Column) -> Column:
+    """A record's cells as written. The comma put in front lets empty cells be found too."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
 
 
-def _unquoted(cell: Column) -> Column:
-    inner = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
+def _column_names(record: Column) -> Column:
+    return F.transform(_cells(record), lambda cell: F.lower(F.coalesce(_value(cell), F.lit(""))))
 
 
-def _cell_value(cell: Column) -> Column:
-    return F.when(~cell.isin("", '""'), _unquoted(cell))
+def _value(cell: Column) -> Column:
+    unquoted = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.isin("", '""'), None).when(cell.startswith('"') & cell.endswith('"'), unquoted).otherwise(cell)

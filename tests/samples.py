@@ -133,7 +133,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         **{name: rows + rng.sample(rows, 5) for name, rows in tables.items()},
         "saved_searches": [(number, *typed()) for number in range(25)],
         "export_files": [
-            ("a b+c%.csv", "movies", "﻿" + MOVIES_CSV.replace("\n", "\r\n\r\n")),
+            ("a b+c%.csv", "movies", "\ufeff" + MOVIES_CSV.replace("\n", "\r\n\r\n")),
             ("_short.csv", "movies", "ID,title\n1\n2,b,c\n"),
             ("2024/credits.csv.gz", "credits", CREDITS_CSV),
             ("ratings.csv", "ratings", '\n"RATING",timestamp,userId,movieId\n4,0,1,2\n4,0,1,2\n,\n \nx,1,2,3,4'),

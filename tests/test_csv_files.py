@@ -14,6 +14,13 @@ from facetrank.sources import csv_files
 from tests.support import assert_same_rows, settings
 
 
+@pytest.fixture(autouse=True, params=[2**20, 25, 0], ids=["whole", "mixed", "split"])
+def largest_whole_file(spark, request, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGEST_WHOLE_FILE", request.param)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 701}):
+        yield
+
+
 def read(spark, folder, kind: str, **texts: str):
     for name, text in texts.items():
         (folder / name).write_bytes(text.encode())
@@ -21,8 +28,7 @@ def read(spark, folder, kind: str, **texts: str):
 
 
 @pytest.mark.parametrize("kind", ["credits", "ratings"])
-@pytest.mark.parametrize("split_bytes", [2**27, 701], ids=["whole", "split"])
-def test_any_cells_survive_in_any_layout(spark, tmp_path, kind, split_bytes):
+def test_any_cells_survive_in_any_layout(spark, tmp_path, kind):
     rng = random.Random(2)
     pieces = [*'",\\ a🎬', '""', '","'] + ([] if kind == "ratings" else ["\n", "\r\n", "\n\n", "\r"])
     headers = list(schemas.EXPORT_HEADERS[kind])
@@ -33,17 +39,15 @@ def test_any_cells_survive_in_any_layout(spark, tmp_path, kind, split_bytes):
         text = io.StringIO()
         writer = csv.writer(text, lineterminator=ending, quoting=csv.QUOTE_ALL if number < 2 else csv.QUOTE_MINIMAL)
         writer.writerows([[], [column.upper() for column in columns], [], *[row.values() for row in rows]])
-        texts[f"file {number}+%.csv"] = "﻿" * (number % 3 == 0) + text.getvalue()
+        texts[f"file {number}+%.csv"] = "\ufeff" * (number % 3 == 0) + text.getvalue()
         expected += [(f"file {number}+%.csv", *[row[header] or None for header in headers]) for row in rows]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        assert_same_rows(read(spark, tmp_path, kind, **texts), expected)
+    assert_same_rows(read(spark, tmp_path, kind, **texts), expected)
 
 
 def test_a_cell_may_span_many_splits(spark, tmp_path):
     long_cell = "line\n" * 500
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
-        rows = read(spark, tmp_path, "credits", a=f'id,"no\nte",cast,crew\n1,,"{long_cell}",x\n2,,y,z')
-        assert_same_rows(rows, [("a", "1", long_cell, "x"), ("a", "2", "y", "z")])
+    rows = read(spark, tmp_path, "credits", a=f'id,"no\nte",cast,crew\n1,,"{long_cell}",x\n2,,y,z')
+    assert_same_rows(rows, [("a", "1", long_cell, "x"), ("a", "2", "y", "z")])
 
 
 def test_ragged_records_and_incomplete_headers(spark, tmp_path):

@@ -59,7 +59,7 @@ def test_epoch_seconds_ignore_the_session_zone(spark):
 
 def test_display_names_and_keys(spark):
     assert_reads(spark, keys.capitalised("cell"), {" o'VARR-mcKel  jr": "O'varr-mckel  Jr", "é\tÉ": "É\té", "": ""})
-    assert_reads(spark, keys.name_key("cell"), {"\tÉva\xa0  LIND\n": "éva lind", " ": "", None: None})
+    assert_reads(spark, keys.name_key("cell"), {"\tÉva\xa0\u2003 LIND\n": "éva lind", " ": "", None: None})
 
 
 def test_typed_lists_keep_order_and_repeats(spark):

@@ -156,7 +156,7 @@ def test_identities_merge_on_evidence_and_namesakes_stay_apart(spark):
     casts = {
         1: [person(1, "Éva Lind", gender=1, profile_path="/a.jpg"), person(5, "Bo Ek"), person(6, "bo  ek")],
         2: [person(1, "Éva Lind", gender=1)],
-        3: [person(2, "Éva R. Lind", gender=0, profile_path="/a.jpg"), person(8, ""), person(9, "")],
+        3: [person(2, "E\u0301va R. Lind", gender=0, profile_path="/a.jpg"), person(8, ""), person(9, "")],
         4: [person(3, "Eva Lind", gender=1, profile_path="/b.jpg"), person(7, "Bo Ek")],
         5: [person(4, "Eva Lind", gender=2), person(1, "Eva Lind")],
     }
