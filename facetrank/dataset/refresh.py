@@ -143,9 +143,7 @@ def refresh_indexes(dataset: Dataset, movie_updates: DataFrame, credit_updates:
     def refresh(feed: Feed, arrived: DataFrame) -> DataFrame:
         log = UpdateLog(dataset, feed)
         log.record(arrived)
-        changes = log.index_changes()
-        log.merge()
-        return changes
+        return log.merge_and_report()
 
     genres, names = together(
         dataset.spark, partial(refresh, MOVIE_FEED, movie_updates), partial(refresh, CREDIT_FEED, credit_updates)

@@ -33,9 +33,8 @@ def leading_year(cell: str) -> Column:
     return F.regexp_substr(cell, F.lit(r"\A\d{4}")).cast("int")
 
 
-def epoch_time(cell: str) -> Column:
+def epoch_time(seconds: Column) -> Column:
     """The instant that a count of seconds since 1970 names, if it lies in the years 1 to 9999."""
-    seconds = integer(cell)
     return F.timestamp_seconds(F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds))
 
 

@@ -30,8 +30,7 @@ def taste_circles(ratings: DataFrame, genre_index: DataFrame) -> DataFrame:
         .groupBy("userId")
         .agg(F.max(F.struct("excess", "genre"))["genre"].alias("circle"))
     )
-    users = ratings.groupBy("userId").agg(F.count("*").alias("rating_count"))
-    return users.join(circles, "userId", "left").fillna({"circle": _NO_TASTE})
+    return ratings.select("userId").distinct().join(circles, "userId", "left").fillna({"circle": _NO_TASTE})
 
 
 def recommend(ratings: DataFrame, movies: DataFrame, genre_index: DataFrame, k: int = 10) -> DataFrame:
@@ -46,21 +45,19 @@ def recommend(ratings: DataFrame, movies: DataFrame, genre_index: DataFrame, k:
     )
     fame = likes.groupBy("movieId").agg(F.sum("score").alias("fame"))
     fame = materialize(known.join(fame, "movieId", "left").fillna(0))
-    # There is one circle per genre, so the list is short.
-    every_circle = circles.agg(F.collect_set("circle")).scalar()
 
-    def charts(readers: DataFrame) -> DataFrame:
-        depth = readers.agg(F.max("k")).first()[0] or 1
+    def ranking(charts: DataFrame, depth: int) -> DataFrame:
+        # There is one circle per genre, so this list is short.
+        wanted = charts.agg(F.collect_list("chart")).scalar()
+        own = likes.withColumnRenamed("circle", "chart").join(fame, "movieId")
         # Where a circle likes too few movies, the most liked of all fill its chart.
-        famous = fame.orderBy(F.desc("fame"), "movieId").limit(depth).withColumn("circles", every_circle)
+        famous = fame.orderBy(F.desc("fame"), "movieId").limit(depth).withColumn("charts", wanted)
         entries = (
-            famous.select(F.explode("circles").alias("circle"), "movieId", "fame", F.lit(0).alias("score"))
-            .unionByName(likes.join(fame, "movieId"))
-            .groupBy("circle", "movieId", "fame")
+            famous.select(F.explode("charts").alias("chart"), "movieId", "fame", F.lit(0).alias("score"))
+            .unionByName(own)
+            .groupBy("chart", "movieId", "fame")
             .agg(F.max("score").alias("score"))
         )
-        ranked = top_k_per_group(entries, ["circle"], [F.desc("score"), F.desc("fame"), F.asc("movieId")], depth)
-        return readers.join(materialize(ranked), "circle").where(F.col("rank") <= F.col("k"))
+        return top_k_per_group(entries, ["chart"], [F.desc("score"), F.desc("fame"), F.asc("movieId")], depth)
 
-    users = circles.withColumnRenamed("rating_count", "seen_rows")
-    return first_unseen(users, "userId", ratings.select("userId", "movieId"), k, charts).drop("score")
+    return first_unseen(circles.toDF("userId", "chart"), ratings.select("userId", "movieId"), k, ranking).drop("score")

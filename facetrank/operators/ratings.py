@@ -22,17 +22,26 @@ def is_liked() -> Column:
 
 def typed_ratings(raw_ratings: DataFrame, *carried: str) -> DataFrame:
     """One typed row per raw row, after the `carried` columns. An unreadable cell is null."""
-    return raw_ratings.select(*carried, *_typed_cells())
+    return raw_ratings.select(*carried, *_numbers()).withColumn("ts", cells.epoch_time(F.col("ts")))
+
+
+def checked_ratings(raw_ratings: DataFrame) -> DataFrame:
+    """Each row both `raw` and typed. It `is_valid` if it has a user, a movie, a time and a rating from 0.5 to 5."""
+    # Filters are not pushed below a generator, so each cell is parsed once rather than once per test.
+    typed = raw_ratings.select(F.struct("*").alias("raw"), F.inline(F.array(F.struct(*_numbers()))))
+    is_complete = F.isnotnull("userId") & F.isnotnull("movieId") & F.isnotnull("rating") & F.isnotnull("ts")
+    is_valid = is_complete & F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
+    return typed.withColumn("ts", cells.epoch_time(F.col("ts"))).withColumn("is_valid", is_valid)
 
 
 def valid_ratings(raw_ratings: DataFrame) -> DataFrame:
-    """The typed rows that have a user, a movie, a time and a rating from 0.5 to 5."""
-    return _with_typed(raw_ratings).where(_is_valid()).select("typed.*")
+    """The valid rows, typed."""
+    return checked_ratings(raw_ratings).where("is_valid").drop("raw", "is_valid")
 
 
 def rejected_ratings(raw_ratings: DataFrame) -> DataFrame:
-    """The raw rows that `valid_ratings` leaves out, unchanged."""
-    return _with_typed(raw_ratings).where(~_is_valid()).drop("typed")
+    """The invalid rows, unchanged."""
+    return checked_ratings(raw_ratings).where(~F.col("is_valid")).select("raw.*")
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -105,20 +114,10 @@ def genre_audience(ratings: DataFrame, genre_index: DataFrame) -> DataFrame:
     )
 
 
-def _typed_cells() -> list[Column]:
+def _numbers() -> list[Column]:
     return [
         cells.integer("user_id").alias("userId"),
         cells.integer("movie_id").alias("movieId"),
         cells.decimal("rating").alias("rating"),
-        cells.epoch_time("rated_epoch").alias("ts"),
+        cells.integer("rated_epoch").alias("ts"),
     ]
-
-
-def _with_typed(raw_ratings: DataFrame) -> DataFrame:
-    # Filters are not pushed below a generator, so each cell is parsed once rather than once per test.
-    return raw_ratings.withColumn("typed", F.explode(F.array(F.struct(*_typed_cells()))))
-
-
-def _is_valid() -> Column:
-    in_range = F.col("typed.rating").between(LOWEST_RATING, HIGHEST_RATING).eqNullSafe(True)
-    return F.isnotnull("typed.userId") & F.isnotnull("typed.movieId") & F.isnotnull("typed.ts") & in_range

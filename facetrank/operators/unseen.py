@@ -1,9 +1,8 @@
-"""The best entries of a ranking that each reader has not met yet."""
+"""The best entries of a shared ranking that each of its readers has not met yet."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,32 +11,55 @@ from facetrank.operators.skew import top_k_per_group
 from facetrank.runtime.concurrency import spread
 from facetrank.runtime.scratch import materialize
 
-_FIRST_DEPTH = 250
+Ranking = Callable[[DataFrame, int], DataFrame]
+
+_HEAD = 200
 _DEEPENING = 4
+_RESULT = ["userId", "rank", "score", "movieId"]
 
 
-def first_unseen(
-    readers: DataFrame, reader: str, seen: DataFrame, k: int, ranking: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Each reader's first `k` ranked rows whose `movieId` is not in `seen`, numbered afresh by `rank`.
+def first_unseen(readers: DataFrame, seen: DataFrame, k: int, ranking: Ranking) -> DataFrame:
+    """Each reader's first `k` entries whose `movieId` they have not `seen`, numbered afresh by `rank`.
 
-    `readers` is a stored table with the number of ranked rows that each one's seen movies can fill,
-    `seen_rows`. `ranking` takes readers with a column `k` and gives each that many ranked rows.
+    `readers` is a stored table of each `userId` and the `chart` they read. `ranking(charts, depth)`
+    gives the first `depth` entries of each chart, with `rank`, `score` and `movieId`.
 
-    Looking `k` rows past everything a reader has seen is always enough, but for heavy readers it is
-    far more than needed. They start shallow, and only those who come up short look deeper.
+    Nearly everyone is served from the head of their chart: the places they have seen are noted, and
+    the first free places are looked up. Only the few who have seen almost all of the head look deeper.
     """
-    waiting = readers.withColumn("enough", k + F.col("seen_rows"))
-    settled, depth = [], max(_FIRST_DEPTH, 2 * k)
-    while True:
-        ranked = ranking(spread(waiting).withColumn("k", F.least("enough", F.lit(depth)).cast("int")))
-        unseen = ranked.join(seen, [reader, "movieId"], "left_anti").withColumnRenamed("rank", "place")
-        found = top_k_per_group(unseen, [reader], [F.asc("place")], k).select(reader, "rank", "score", "movieId")
-        cut_short = waiting.where(F.col("enough") > depth)
-        if not cut_short.isEmpty():
-            found = materialize(found)
-            cut_short = materialize(cut_short.join(found.where(F.col("rank") == k), reader, "left_anti"))
-        if cut_short.isEmpty():
-            return reduce(DataFrame.unionByName, settled, found)
-        settled.append(found.join(cut_short, reader, "left_anti"))
-        waiting, depth = cut_short, depth * _DEEPENING
+    depth = _HEAD + k
+    heads = _entries(readers, ranking, depth)
+    met = (
+        seen.join(heads.select("movieId"), "movieId", "left_semi")
+        .join(readers, "userId")
+        .join(heads, ["chart", "movieId"])
+        .groupBy("userId")
+        .agg(F.collect_list("place").alias("met"))
+    )
+    placed = materialize(readers.join(met, "userId", "left").withColumn("met", F.coalesce("met", F.array())))
+
+    needed = F.size("met") + k
+    free = F.slice(F.array_except(F.sequence(F.lit(1), needed), "met"), 1, k)
+    served = (
+        spread(placed.where(needed <= depth))
+        .select("userId", "chart", F.posexplode(free).alias("before", "place"))
+        .join(heads, ["chart", "place"])
+        .withColumn("rank", F.col("before") + 1)
+        .select(_RESULT)
+    )
+
+    waiting = placed.where(needed > depth).select("userId", "chart")
+    while not waiting.isEmpty():
+        depth *= _DEEPENING
+        entries = _entries(waiting, ranking, depth)
+        unseen = waiting.join(entries, "chart").join(seen, ["userId", "movieId"], "left_anti")
+        found = materialize(top_k_per_group(unseen, ["userId"], [F.asc("place")], k))
+        short = waiting.join(found.where(F.col("rank") == k), "userId", "left_anti")
+        waiting = materialize(short.join(entries.where(F.col("place") == depth), "chart", "left_semi"))
+        served = served.union(found.join(waiting, "userId", "left_anti").select(_RESULT))
+    return served
+
+
+def _entries(readers: DataFrame, ranking: Ranking, depth: int) -> DataFrame:
+    ranked = ranking(readers.select("chart").distinct(), depth)
+    return materialize(ranked.select("chart", F.col("rank").alias("place"), "score", "movieId"))

@@ -52,9 +52,13 @@ class Ranker:
         self._prepared: DataFrame | None = None
         self._prepared_depth = 0
 
-    def prepare(self, k: int) -> None:
-        """Do the catalogue's share of the work now, for all later calls that ask for up to `k` results."""
+    def prepare(self, k: int) -> DataFrame:
+        """Do the catalogue's share of the work now, for all later calls that ask for up to `k` results.
+
+        Returns the `movieId` of each candidate row that those calls can rank.
+        """
         self._prepared, self._prepared_depth = self._rows(k), k
+        return self._prepared.select("movieId")
 
     def rank(self, searches: DataFrame, rows_per_movie: int | None = None) -> DataFrame:
         """Each keyed search with its first `k` candidates per `weighting`: their `rank`, `score` and match counts.

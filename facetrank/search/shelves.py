@@ -11,7 +11,7 @@ from facetrank.operators.indexes import genre_pairs, genre_sets
 from facetrank.operators.ratings import genre_profiles, is_liked
 from facetrank.operators.skew import join_summary, top_k_per_group
 from facetrank.operators.unseen import first_unseen
-from facetrank.runtime.concurrency import together
+from facetrank.runtime.concurrency import spread, together
 from facetrank.runtime.scratch import materialize
 from facetrank.search import scoring
 from facetrank.search.batch import Ranker
@@ -42,14 +42,24 @@ def similar_movies(
         .where(F.col("name_norm") != "")
     )
     names = _leading(billed, "movieId", "name_norm", F.asc_nulls_last("billing_order"), leads)
-    sources = _rows_per_movie(catalogue)
+
+    def prepared() -> tuple[Ranker, DataFrame]:
+        ranker = Ranker(catalogue, weights)
+        return ranker, ranker.prepare(k)
+
+    terms, (ranker, contenders) = together(
+        entries.sparkSession, lambda: materialize(names.join(genre_sets(catalogue.genre_index), "movieId", "full")), prepared
+    )
+    # Each movie looks as far past the first `k` as its own rows could push the others back.
     searches = (
-        sources.join(names, "movieId", "left")
-        .join(genre_sets(catalogue.genre_index), "movieId", "left")
-        .select(F.col("movieId").alias("source_id"), "seen_rows", *_search_for(F.col("leading"), F.col("genre_set")))
+        contenders.groupBy("movieId")
+        .agg((F.count("*") + k).cast("int").alias("k"))
+        .join(terms, "movieId", "left")
+        .select(F.col("movieId").alias("source_id"), "k", *_search_for(F.col("leading"), F.col("genre_set")))
     )
-    itself = sources.select(F.col("movieId").alias("source_id"), "movieId")
-    return _rank_unseen(catalogue, searches, "source_id", itself, k, weights)
+    others = ranker.rank(spread(materialize(searches)), rows_per_movie=k).where(F.col("movieId") != F.col("source_id"))
+    ranked = top_k_per_group(others.withColumnRenamed("rank", "place"), ["source_id"], [F.asc("place")], k)
+    return ranked.select("source_id", "rank", "score", "movieId")
 
 
 def personal_lists(
@@ -61,13 +71,14 @@ def personal_lists(
 ) -> DataFrame:
     """For each user who likes anything, the `k` best unrated movies of a search for their most liked genres."""
     liked = genre_profiles(ratings.where(is_liked()), catalogue.genre_index)
-    rated = join_summary(ratings, _rows_per_movie(catalogue), "movieId")
-    searches = (
-        _leading(liked, "userId", "genre", F.desc("liked_count"), favourites)
-        .join(rated.groupBy("userId").agg(F.sum("seen_rows").alias("seen_rows")), "userId")
-        .select("userId", "seen_rows", *_search_for(F.lit(None), F.col("leading")))
-    )
-    return _rank_unseen(catalogue, searches, "userId", ratings.select("userId", "movieId"), k, weights)
+    tastes = _leading(liked, "userId", "genre", F.desc("liked_count"), favourites).toDF("userId", "chart")
+    readers, ranker = together(ratings.sparkSession, lambda: materialize(tastes), lambda: Ranker(catalogue, weights))
+
+    def ranking(charts: DataFrame, depth: int) -> DataFrame:
+        searches = charts.select("chart", F.lit(depth).alias("k"), *_search_for(F.lit(None), F.col("chart")))
+        return ranker.rank(searches, rows_per_movie=k)
+
+    return first_unseen(readers, ratings.select("userId", "movieId"), k, ranking)
 
 
 def _top_by_term(catalogue: Catalogue, index: DataFrame, term: str, bonus: float, weights: Weights, k: int) -> DataFrame:
@@ -79,9 +90,9 @@ def _top_by_term(catalogue: Catalogue, index: DataFrame, term: str, bonus: float
 
 
 def _leading(rows: DataFrame, owner: str, term: str, order: Column, count: int) -> DataFrame:
-    """Each owner's first `count` terms, as the array `leading`. Ties go to the smaller term."""
+    """Each owner's first `count` terms, as the sorted array `leading`. Ties go to the smaller term."""
     firsts = top_k_per_group(rows, [owner], [order, F.asc(term)], count)
-    return firsts.groupBy(owner).agg(F.collect_list(term).alias("leading"))
+    return firsts.groupBy(owner).agg(F.sort_array(F.collect_list(term)).alias("leading"))
 
 
 def _search_for(name_keys: Column, genre_keys: Column) -> list[Column]:
@@ -92,14 +103,3 @@ def _search_for(name_keys: Column, genre_keys: Column) -> list[Column]:
         F.size(names).alias("n_names"),
         F.size(genres).alias("n_genres"),
     ]
-
-
-def _rows_per_movie(catalogue: Catalogue) -> DataFrame:
-    return catalogue.candidates.groupBy("movieId").agg(F.count("*").alias("seen_rows"))
-
-
-def _rank_unseen(
-    catalogue: Catalogue, searches: DataFrame, reader: str, seen: DataFrame, k: int, weights: Weights
-) -> DataFrame:
-    searches, ranker = together(seen.sparkSession, lambda: materialize(searches), lambda: Ranker(catalogue, weights))
-    return first_unseen(searches, reader, seen, k, lambda asked: ranker.rank(asked, rows_per_movie=k))

@@ -8,12 +8,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetrank.operators.indexes import genre_pairs
 from facetrank.operators.skew import join_summary, top_k_per_group
-from facetrank.runtime.concurrency import together
+from facetrank.runtime.concurrency import spread, together
 from facetrank.runtime.scratch import materialize
 from facetrank.search import scoring
 from facetrank.search.batch import Ranker
@@ -115,7 +115,7 @@ def score_quantiles(
 
 
 def _sketch_scores(catalogue: Catalogue, searches: DataFrame, percents: Sequence[int], weights: Weights) -> DataFrame:
-    def held(kind: str):
+    def held(kind: str) -> Column:
         return F.collect_list(F.when(F.col("term_kind") == kind, F.col("term")))
 
     holdings = (
@@ -128,8 +128,9 @@ def _sketch_scores(catalogue: Catalogue, searches: DataFrame, percents: Sequence
     all_searches = searches.agg(F.collect_list(F.struct(*searches.columns))).scalar()
     nothing = F.array().cast("array<string>")
     fractions = [percent / 100 for percent in percents]
+    candidates = join_summary(scoring.with_scaled_columns(catalogue.candidates), holdings, "movieId", "left")
     return (
-        join_summary(scoring.with_scaled_columns(catalogue.candidates), holdings, "movieId", "left")
+        spread(materialize(candidates.select("rating_z", "recency", "held_names", "held_genres")))
         .withColumns({terms: F.coalesce(terms, nothing) for terms in ("held_names", "held_genres")})
         .withColumn("searches", all_searches)
         .select("rating_z", "recency", "held_names", "held_genres", F.inline("searches"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from facetrank import schemas
 from facetrank.functions.cells import utc_date
 from facetrank.operators.indexes import genre_sets
-from facetrank.operators.ratings import latest_ratings, rejected_ratings, valid_ratings
-from facetrank.runtime.concurrency import spread, together
+from facetrank.operators.ratings import checked_ratings, latest_ratings, valid_ratings
+from facetrank.runtime.concurrency import together
 from facetrank.runtime.scratch import materialize
 from facetrank.sources import parquet
 from facetrank.streaming.runner import StreamJob
@@ -32,23 +32,22 @@ def ingest_ratings(job: StreamJob, raw_ratings: DataFrame) -> DataFrame:
     is caught however late it is. Only the months that a batch touches are read.
     """
 
-    def append_new(batch: DataFrame) -> None:
+    def append_new(valid: DataFrame) -> None:
         day = utc_date("ts")
-        arrived = materialize(valid_ratings(batch).distinct().withColumn("month", F.year(day) * 100 + F.month(day)))
+        arrived = materialize(valid.distinct().withColumn("month", F.year(day) * 100 + F.month(day)))
         months = arrived.agg(F.collect_set("month")).first()[0]
         stored = job.read("Ratings", _MONTHLY_RATINGS).where(F.col("month").isin(months))
         new = arrived.join(stored.join(arrived, _RATING, "left_semi"), _RATING, "left_anti")
         parquet.write_table(new.hint("rebalance", "month"), job.path("Ratings"), ["month"], mode="append")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
         together(
             job.spark,
-            lambda: append_new(batch),
-            lambda: job.write_batch("RejectedRatings", batch_id, rejected_ratings(batch)),
+            lambda: append_new(batch.where("is_valid").select(_RATING)),
+            lambda: job.write_batch("RejectedRatings", batch_id, batch.where(~F.col("is_valid")).select("raw.*")),
         )
 
-    job.run(raw_ratings, handle)
+    job.run(checked_ratings(raw_ratings).withColumn("raw", F.when(~F.col("is_valid"), F.col("raw"))), handle)
     return job.read("Ratings", _MONTHLY_RATINGS).drop("month")
 
 

@@ -53,8 +53,9 @@ def test_epoch_seconds_ignore_the_session_zone(spark):
         "253402300799": datetime(9999, 12, 31, 23, 59, 59),
         **dict.fromkeys(["253402300800", "-62135596801", str(2**63 - 1), "yesterday"]),
     }
-    assert_reads(spark, cells.epoch_time("cell"), times)
-    assert_reads(spark, cells.utc_date(cells.epoch_time("cell")), {"0": date(1970, 1, 1), "-1": date(1969, 12, 31)})
+    instant = cells.epoch_time(cells.integer("cell"))
+    assert_reads(spark, instant, times)
+    assert_reads(spark, cells.utc_date(instant), {"0": date(1970, 1, 1), "-1": date(1969, 12, 31)})
 
 
 def test_display_names_and_keys(spark):
