@@ -18,13 +18,16 @@ _HEX_ESCAPE = r"(?s)\G((?:[^\\]++|\\[^x])*+)\\x(?=\p{XDigit}{2})"
 _TEXT_OR_ESCAPE = r"(?s)[^\\]++|\\(?:U\p{XDigit}{8}|[0-7]{1,3}|.|\z)"
 
 
-def record_list(cell: Column | str, fields: Mapping[str, str]) -> Column:
+def record_list(cell: Column | str, fields: Mapping[str, str], repair: bool = True) -> Column:
     """An array of structs with the given fields, or null if the cell is null, cut off or malformed.
 
-    A lone record is a list of one. A field that is missing or of the wrong type is null.
+    A lone record is a list of one. A field that is missing or of the wrong type is null. Without
+    `repair`, the cell is read as Spark's JSON reader alone would read it.
     """
     text = F.col(cell) if isinstance(cell, str) else cell
     schema = "array<struct<{}>>".format(", ".join(f"`{name}`: {kind}" for name, kind in fields.items()))
+    if not repair:
+        return F.from_json(text, schema)
     repaired = _replace_unquoted(F.regexp_replace(text, _HEX_ESCAPE, r"$1\\u00"), "N", r"one\b", "null")
     # Where there are only single quotes, one that follows a word closes its string, so no scan is needed.
     is_simple = ~(text.contains('"') | text.contains(r"\x"))

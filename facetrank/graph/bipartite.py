@@ -71,9 +71,8 @@ class BipartiteSystem:
         left = (
             self.edges.groupBy("left")
             .agg(F.count("*").alias("degree"), (self.base + F.sum("load")).alias("pull"))
-            .select(
-                "left", (F.col("pull") / self._weight()).alias("alone"), (F.col("degree") / self._weight()).alias("echo")
-            )
+            .withColumns({"alone": F.col("pull") / self._weight(), "echo": F.col("degree") / self._weight()})
+            .select("left", "alone", "echo")
         )
         right = (
             join_summary(self.edges, left, "left")

@@ -36,7 +36,8 @@ def predict_genres(movies: DataFrame, genre_index: DataFrame, appearances: DataF
     def without_own(count: Column, genre: Column) -> Column:
         return count - F.array_contains("own", genre).cast("int")
 
-    sizes = materialize(labelled.select(F.explode("own").alias("genre")).groupBy("genre").agg(F.count("*").alias("size")))
+    labels = labelled.select(F.explode("own").alias("genre"))
+    sizes = materialize(labels.groupBy("genre").agg(F.count("*").alias("size")))
     careers = credited.where(has_genres).groupBy("personId").agg(F.count("*").alias("career"))
     habits = credited.select("personId", F.explode("own").alias("genre")).groupBy("personId", "genre").count()
 
@@ -48,7 +49,8 @@ def predict_genres(movies: DataFrame, genre_index: DataFrame, appearances: DataF
         .agg(F.sum(elsewhere / (F.col("career") - has_genres.cast("int") + _CAREER_PADDING)).alias("votes"))
     )
     strength = F.round(F.col("votes") / (F.col("size") - F.col("is_own")) ** _SIZE_DISCOUNT, 9)
-    elected = votes.join(sizes, "genre").groupBy("movieId").agg(F.min(F.struct(-strength, "genre"))["genre"].alias("genre"))
+    strongest = F.min(F.struct(-strength, "genre"))["genre"]
+    elected = votes.join(sizes, "genre").groupBy("movieId").agg(strongest.alias("genre"))
 
     largest = sizes.orderBy(F.desc("size"), "genre").limit(_FALLBACK_GENRES)
     commonest = F.array_min(

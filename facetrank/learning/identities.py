@@ -63,7 +63,8 @@ def resolve_identities(entries: DataFrame, genre_index: DataFrame) -> DataFrame:
     identities = materialize(groups.select("node", "group_id").toDF("personId", "identity_id"))
 
     def identified(rows: DataFrame) -> DataFrame:
-        return rows.join(identities, "personId", "left").withColumn("identity_id", F.coalesce("identity_id", "personId"))
+        joined = rows.join(identities, "personId", "left")
+        return joined.withColumn("identity_id", F.coalesce("identity_id", "personId"))
 
     names = (
         identified(spellings)
@@ -93,8 +94,9 @@ def _rivals(spellings: DataFrame, persons: DataFrame) -> DataFrame:
 def _clues(rivals: DataFrame, entries: DataFrame, genre_index: DataFrame) -> DataFrame:
     """One row per rival and distinct fact about them, as its `kind` and `value`."""
     directors = entries.where(F.col("job") == "Director").groupBy("movieId").agg(F.min("personId").alias("director"))
-    work = entries.select("personId", "movieId", F.coalesce("department", "role").alias("trade")).join(rivals, "personId")
-    work = join_summary(work, directors.join(genre_sets(genre_index), "movieId", "full"), "movieId", "left")
+    work = entries.select("personId", "movieId", F.coalesce("department", "role").alias("trade"))
+    movies = directors.join(genre_sets(genre_index), "movieId", "full")
+    work = join_summary(work.join(rivals, "personId"), movies, "movieId", "left")
 
     def clue(kind: str, value: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"))

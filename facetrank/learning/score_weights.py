@@ -30,7 +30,8 @@ def training_examples(catalogue: Catalogue, searches: DataFrame, feedback: DataF
         .join(catalogue.postings(), [*TERM, "movieId"], "left")
         .groupBy(*offer)
         .agg(*match_counts())
-        .groupBy("movieId", "label", scoring.name_match().alias("name_match"), scoring.genre_match().alias("genre_match"))
+        .withColumns({"name_match": scoring.name_match(), "genre_match": scoring.genre_match()})
+        .groupBy("movieId", "label", "name_match", "genre_match")
         .agg(F.count("*").alias("offers"))
     )
     rows = scoring.with_scaled_columns(catalogue.candidates).groupBy("movieId", "rating_z", "recency").count()

@@ -37,7 +37,8 @@ def _audit_files(records: DataFrame) -> DataFrame:
     missing = F.filter(needed, lambda name: ~F.array_contains(F.coalesce("header", no_columns), F.lower(name)))
     surplus = F.col("surplus")
     return (
-        records.groupBy("file", "file_kind", "header", (F.array_size("cells") - F.array_size("header")).alias("surplus"))
+        records.withColumn("surplus", F.array_size("cells") - F.array_size("header"))
+        .groupBy("file", "file_kind", "header", "surplus")
         .agg(F.count_if(~F.col("is_header")).alias("records"))
         .groupBy("file", missing.alias("missing_columns"))
         .agg(
@@ -96,6 +97,28 @@ def credit_losses(raw_credits: DataFrame) -> DataFrame:
     return both_roles.join(totals, "role", "left").fillna(0)
 
 
+def list_cell_formats(raw_movies: DataFrame, raw_credits: DataFrame) -> DataFrame:
+    """How many cells of each list column are `missing`, `unreadable`, `plain`, or readable only once `repaired`.
+
+    The entries of the repaired cells are those that a plain JSON reader loses without a word.
+    """
+    listed = raw_credits.unpivot([], ["cast_list", "crew_list"], "list_column", "cell").union(
+        raw_movies.select(F.lit("genres"), "genres")
+    )
+    only_id = {"id": "bigint"}
+    cell_format = (
+        F.when(F.isnull("cell"), "missing")
+        .when(F.isnull("entries"), "unreadable")
+        .when(record_list("cell", only_id, repair=False).isNull(), "repaired")
+        .otherwise("plain")
+    )
+    return (
+        listed.withColumn("entries", F.array_size(record_list("cell", only_id)))
+        .groupBy("list_column", cell_format.alias("cell_format"))
+        .agg(F.count("*").alias("cell_count"), F.zeroifnull(F.sum("entries")).alias("entry_count"))
+    )
+
+
 def orphan_movie_ids(raw_movies: DataFrame, roles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Movie ids that are credited or rated but not in Movies, and movies that have no credits."""
     tables = {

@@ -31,7 +31,8 @@ EXPRESSIONS = {
     ),
     "bare_integer": "CASE WHEN json_type(?) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(? ->> '$' AS BIGINT) END",
     "rank_within": (
-        "CAST(row_number() OVER (PARTITION BY (?) ORDER BY round(score, 9) DESC, movieId, title, year, vote_count) AS INT)"
+        "CAST(row_number() OVER (PARTITION BY (?)"
+        " ORDER BY round(score, 9) DESC, movieId, title, year, vote_count) AS INT)"
     ),
 }
 

@@ -32,6 +32,12 @@ def credits_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.credit_losses(Inputs(spark, data_dir).raw_credits())
 
 
+def list_cell_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the genre, cast and crew cells are written, and how many entries a plain JSON reader would lose."""
+    inputs = Inputs(spark, data_dir)
+    return audits.list_cell_formats(inputs.raw_movies(), inputs.raw_credits())
+
+
 def orphan_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credits and ratings without a movie, and movies without credits."""
     inputs = Inputs(spark, data_dir)

@@ -67,13 +67,16 @@ def search_by_user_ratings(
 
 def evaluation_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the dataset and run the standard timed checks on it: load four tables, match twice, rank once."""
-    checks = standard_evaluation(spark, Inputs(spark, data_dir).stored_catalogue(out_dir).folder)
-    return checks.drop("checked_at", "seconds")
+    folder = Inputs(spark, data_dir).stored_catalogue(out_dir).folder
+    matched = {"q1": Search.parse(spark, LEAD, "Drama"), "q2": Search.parse(spark, LEADS, WIDER_GENRES)}
+    ranked = {"q3": Search.parse(spark, LEADS, GENRES)}
+    return evaluation.evaluate(spark, folder, matched, ranked).drop("checked_at", "seconds")
 
 
-def standard_evaluation(spark: SparkSession, folder: str, log_path: str | None = None) -> DataFrame:
-    matched = {"q1": Search.parse(spark, LEAD, "Drama"), "q2": Search.parse(spark, LEADS, WIDER_GENRES)}
-    return evaluation.evaluate(spark, folder, matched, {"q3": Search.parse(spark, LEADS, GENRES)}, log_path)
+def evaluation_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the dataset and log how long one ranking takes plain, cached, and cached with broadcast joins."""
+    folder = Inputs(spark, data_dir).stored_catalogue(out_dir).folder
+    return evaluation.compare_scenarios(spark, folder, Search.parse(spark, LEADS, GENRES)).drop("checked_at", "seconds")
 
 
 def search_request_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +110,18 @@ def search_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_log.name_suggestions(indexes.actor_index(inputs.roles()), inputs.logged_searches())
 
 
+def search_corrected_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers that logged requests with a misspelt name would get once it is corrected."""
+    inputs = Inputs(spark, data_dir)
+    catalogue = inputs.catalogue()
+    ranker, corrected = together(
+        spark,
+        lambda: Ranker(catalogue),
+        lambda: materialize(request_log.corrected_searches(catalogue.actor_index, inputs.logged_searches())),
+    )
+    return scoring.explained(ranker.rank(corrected), "query_id", "name_keys")
+
+
 def search_result_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which movies fill the results of the request log, and how often they appear without matching anything."""
     inputs = Inputs(spark, data_dir)

@@ -7,6 +7,11 @@ members AS (
     UNION ALL SELECT 'total', NULL, NULL, vote_average FROM dated
 )
 SELECT
-    level, genre, decade, count(*) AS movie_count, avg(vote_average) AS mean_rating, stddev_pop(vote_average) AS rating_stddev
+    level,
+    genre,
+    decade,
+    count(*) AS movie_count,
+    avg(vote_average) AS mean_rating,
+    stddev_pop(vote_average) AS rating_stddev
 FROM members
 GROUP BY ALL

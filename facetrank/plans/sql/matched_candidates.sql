@@ -18,5 +18,7 @@ SELECT
     coalesce(hits.names, 0) AS matched_names,
     coalesce(hits.actors, 0) AS matched_actors,
     coalesce(hits.crew, 0) AS matched_crew
-FROM (SELECT search_id, n_names, n_genres, k, movies_clean.* FROM searches, movies_clean WHERE movieId IS NOT NULL) AS pairs
+FROM (
+    SELECT search_id, n_names, n_genres, k, movies_clean.* FROM searches, movies_clean WHERE movieId IS NOT NULL
+) AS pairs
 LEFT JOIN hits USING (search_id, movieId)

@@ -8,7 +8,8 @@ WITH tastes AS (
 scores AS (
     SELECT * REPLACE (0.35e0 * len(list_intersect(favourites, coalesce(genres, []))) / len(favourites) + score AS score)
     FROM (SELECT DISTINCT favourites FROM tastes), (
-        FROM unmatched_scores LEFT JOIN (SELECT movieId, list(genre) AS genres FROM genre_pairs GROUP BY ALL) USING (movieId)
+        FROM unmatched_scores
+        LEFT JOIN (SELECT movieId, list(genre) AS genres FROM genre_pairs GROUP BY ALL) USING (movieId)
     )
 )
 SELECT userId, @rank_within(userId) AS rank, score, movieId

@@ -1,5 +1,7 @@
 -- uses: logged_terms, actor_index
-WITH known AS (SELECT name_norm AS suggestion, count(*) AS movie_count FROM actor_index WHERE name_norm <> '' GROUP BY ALL),
+WITH known AS (
+    SELECT name_norm AS suggestion, count(*) AS movie_count FROM actor_index WHERE name_norm <> '' GROUP BY ALL
+),
 missed AS (
     SELECT term, count(*) AS request_count
     FROM logged_terms ANTI JOIN known ON term = suggestion

@@ -1,6 +1,8 @@
 -- uses: logged_search_keys, logged_results
 WITH relevant AS (
-    SELECT DISTINCT query_id AS search_id, @integer(movie_id) AS movieId FROM search_feedback WHERE chosen AND movieId IS NOT NULL
+    SELECT DISTINCT query_id AS search_id, @integer(movie_id) AS movieId
+    FROM search_feedback
+    WHERE chosen AND movieId IS NOT NULL
 )
 SELECT
     search_id AS query_id,

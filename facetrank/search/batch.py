@@ -47,7 +47,9 @@ class Ranker:
         ]
         self._candidates = scoring.with_scaled_columns(catalogue.candidates).select(*_SHOWN, F.inline(F.array(*merits)))
         self._matcher, self._has_near_ties = together(
-            catalogue.movies.sparkSession, lambda: Matcher(catalogue, term_split), lambda: _has_near_ties(self._candidates)
+            catalogue.movies.sparkSession,
+            lambda: Matcher(catalogue, term_split),
+            lambda: _has_near_ties(self._candidates),
         )
         self._prepared: DataFrame | None = None
         self._prepared_depth = 0

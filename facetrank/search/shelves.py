@@ -42,14 +42,13 @@ def similar_movies(
         .where(F.col("name_norm") != "")
     )
     names = _leading(billed, "movieId", "name_norm", F.asc_nulls_last("billing_order"), leads)
+    own_terms = names.join(genre_sets(catalogue.genre_index), "movieId", "full")
 
     def prepared() -> tuple[Ranker, DataFrame]:
         ranker = Ranker(catalogue, weights)
         return ranker, ranker.prepare(k)
 
-    terms, (ranker, contenders) = together(
-        entries.sparkSession, lambda: materialize(names.join(genre_sets(catalogue.genre_index), "movieId", "full")), prepared
-    )
+    terms, (ranker, contenders) = together(entries.sparkSession, lambda: materialize(own_terms), prepared)
     # Each movie looks as far past the first `k` as its own rows could push the others back.
     searches = (
         contenders.groupBy("movieId")
@@ -81,7 +80,9 @@ def personal_lists(
     return first_unseen(readers, ratings.select("userId", "movieId"), k, ranking)
 
 
-def _top_by_term(catalogue: Catalogue, index: DataFrame, term: str, bonus: float, weights: Weights, k: int) -> DataFrame:
+def _top_by_term(
+    catalogue: Catalogue, index: DataFrame, term: str, bonus: float, weights: Weights, k: int
+) -> DataFrame:
     scored = scoring.with_scaled_columns(catalogue.candidates).withColumn("score", bonus + weights.merit())
     # An id that is repeated very often would otherwise be multiplied by all of its terms.
     contenders = top_k_per_group(scored, ["movieId"], scoring.result_order(), k).drop("rank")

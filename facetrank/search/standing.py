@@ -66,7 +66,8 @@ def genre_facets(catalogue: Catalogue, searches: DataFrame) -> DataFrame:
         .groupBy("search_id", "genre")
         .agg(F.count("*").alias("movie_count"))
         .join(searches, "search_id")
-        .select("search_id", "genre", "movie_count", F.array_contains("genre_keys", F.col("genre")).alias("is_requested"))
+        .withColumn("is_requested", F.array_contains("genre_keys", F.col("genre")))
+        .select("search_id", "genre", "movie_count", "is_requested")
     )
 
 

@@ -92,7 +92,8 @@ def single_line_records(lines: DataFrame, header_word: str) -> DataFrame:
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .withColumn("is_header", F.col("is_first") & (F.col("copy") == 1))
     )
-    return lines.where(~may_be_header).withColumn("is_header", F.lit(False)).select(_RECORD).union(examined.select(_RECORD))
+    others = lines.where(~may_be_header).withColumn("is_header", F.lit(False))
+    return others.select(_RECORD).union(examined.select(_RECORD))
 
 
 def _is_filled() -> Column:

@@ -62,7 +62,8 @@ def search_live(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in streams}
-        together(job.spark, *[partial(_take_in, log, merge_every, arrived[name], batch_id) for name, log in logs.items()])
+        intake = [partial(_take_in, log, merge_every, arrived[name], batch_id) for name, log in logs.items()]
+        together(job.spark, *intake)
         if not arrived["requests"].isEmpty():
             ranker = Ranker(open_catalogue(job.spark, dataset.folder), weights)
             ranked = ranker.rank(keyed_searches(arrived["requests"], "query_id"))

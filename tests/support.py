@@ -32,8 +32,8 @@ def deliver(spark: SparkSession, data_dir: Path, name: str, rows: Iterable[Seque
 
 
 def without_zones(arrow: pa.Table) -> pa.Table:
-    naive = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in arrow.schema]
-    return arrow.cast(pa.schema(naive))
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in arrow.schema.types]
+    return arrow.cast(pa.schema(zip(arrow.column_names, types)))
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

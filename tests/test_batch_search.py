@@ -37,7 +37,9 @@ class World:
             for movie in [rng.choice([0, rng.randrange(90), rng.randrange(90)])]
         ]
         self.roles = [
-            (movie, name, rng.choice(["actor", "crew"])) for movie in range(95) for name in rng.choices(names, fame, k=3)
+            (movie, name, rng.choice(["actor", "crew"]))
+            for movie in range(95)
+            for name in rng.choices(names, fame, k=3)
         ]
         self.searches = [
             (
@@ -53,7 +55,9 @@ class World:
         return Catalogue.of(literal_table(spark, self.movies, schemas.MOVIES), roles)
 
     def keyed(self, spark):
-        typed = [(number, ",".join(names), ",".join(genres), k) for number, (names, genres, k) in enumerate(self.searches)]
+        typed = [
+            (number, ",".join(names), ",".join(genres), k) for number, (names, genres, k) in enumerate(self.searches)
+        ]
         return keyed_searches(table(spark, "saved_searches", typed), "search_id")
 
     def ranking(self, names: list[str], genres: list[str], weights: Weights) -> list[tuple]:

@@ -136,7 +136,8 @@ def test_estimated_vote_averages_beat_the_mean(spark, data_dir):
 
 
 def test_own_vote_average_does_not_influence_an_estimate(spark):
-    ratings = literal_table(spark, [(user, movie, 1.0 + movie % 5) for user in range(4) for movie in range(30)], RATINGS)
+    rated = [(user, movie, 1.0 + movie % 5) for user in range(4) for movie in range(30)]
+    ratings = literal_table(spark, rated, RATINGS)
 
     def estimate(own: str) -> float:
         others = [(str(movie), "t", "2000", None, str(2 + movie % 5), "10") for movie in range(1, 30)]

@@ -91,10 +91,12 @@ def test_live_answers_see_the_updates_that_arrived_before_them(spark, tmp_path):
 
 def test_a_lateness_bound_drops_only_what_is_later_still(spark, tmp_path):
     def run():
-        requests, feedback = (stream_input(spark, str(tmp_path), name) for name in ("search_requests", "search_feedback"))
-        trending = searches.track_trending_terms(StreamJob(spark, str(tmp_path / "a")), requests, max_lateness="2 days")
-        choices = searches.match_choices(StreamJob(spark, str(tmp_path / "b")), requests, feedback, max_lateness="2 days")
-        return trending, choices
+        requests = stream_input(spark, str(tmp_path), "search_requests")
+        feedback = stream_input(spark, str(tmp_path), "search_feedback")
+        return (
+            searches.track_trending_terms(StreamJob(spark, str(tmp_path / "a")), requests, max_lateness="2 days"),
+            searches.match_choices(StreamJob(spark, str(tmp_path / "b")), requests, feedback, max_lateness="2 days"),
+        )
 
     day = 24 * 60
     deliver(spark, tmp_path, "search_requests", [(1, at(10 * day), "on time")])
