@@ -68,10 +68,12 @@ def compare_scenarios(
     log_path: str | None = None,
 ) -> DataFrame:
     """Time one ranking under each scenario, each in a session of its own, and log it like `evaluate`."""
+    settings = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
     checks = []
     for label, scenario in scenarios.items():
         session = spark.newSession()
-        session.conf.set("spark.sql.autoBroadcastJoinThreshold", scenario.broadcast_threshold)
+        for key, value in (settings | {"spark.sql.autoBroadcastJoinThreshold": scenario.broadcast_threshold}).items():
+            session.conf.set(key, value)
         catalogue = open_catalogue(session, folder)
         checks.append(_timed_ranking(label, catalogue, search, scenario.cached))
     return _logged(spark, checks, log_path or files.join(folder, LOG_TABLE))

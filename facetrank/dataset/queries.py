@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from facetrank.dataset import store
 from facetrank.dataset.refresh import CREDIT_FEED, MOVIE_FEED, UpdateLog
@@ -16,13 +18,13 @@ from facetrank.search.terms import DEFAULT_K, Search, logged_searches
 from facetrank.sources import parquet
 
 
-def open_catalogue(spark: SparkSession, folder: str) -> Catalogue:
-    """The stored Movies and indexes, with any updates that are recorded but not merged yet."""
+def open_catalogue(spark: SparkSession, folder: str, as_of: Column | datetime | None = None) -> Catalogue:
+    """The stored Movies and indexes, with the unmerged updates: all of them, or those made up to `as_of`."""
     dataset = Dataset(spark, folder)
     by_movie, by_name = together(
         spark,
-        lambda: UpdateLog(dataset, MOVIE_FEED).current(store.MOVIES, store.GENRE_INDEX),
-        lambda: UpdateLog(dataset, CREDIT_FEED).current(store.ACTOR_INDEX, store.CREW_INDEX),
+        lambda: UpdateLog(dataset, MOVIE_FEED).current(store.MOVIES, store.GENRE_INDEX, as_of=as_of),
+        lambda: UpdateLog(dataset, CREDIT_FEED).current(store.ACTOR_INDEX, store.CREW_INDEX, as_of=as_of),
     )
     return Catalogue(*by_movie, *by_name)
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetrank import schemas
@@ -68,10 +69,10 @@ class UpdateLog:
         """Add updates in any order. Repeats and outdated ones do no harm."""
         parquet.write_table(arrived, self._waiting, mode="append")
 
-    def current(self, *tables: Table) -> list[DataFrame]:
-        """The given tables as they will be once the waiting updates are merged."""
+    def current(self, *tables: Table, as_of: Column | datetime | None = None) -> list[DataFrame]:
+        """The given tables with the waiting updates applied: all of them, or those made up to `as_of`."""
         stored = [self.dataset.read(table) for table in tables]
-        winners = self._winners()
+        winners = self._winners(as_of)
         if winners is None:
             return stored
         new_rows = self._feed.new_rows(winners)
@@ -113,12 +114,14 @@ class UpdateLog:
         parquet.write_table(winners.select("movieId", updates.version().alias("merged")), self._merged, mode="append")
         parquet.write_table(literal_table(dataset.spark, [], self._feed.schema), self._waiting)
 
-    def _winners(self) -> DataFrame | None:
+    def _winners(self, as_of: Column | datetime | None = None) -> DataFrame | None:
         """Each movie's latest waiting update, unless a later one has been merged; None if nothing waits."""
         spark = self.dataset.spark
         if not files.exists(spark, self._waiting):
             return None
         waiting = parquet.read_table(spark, self._waiting, self._feed.schema)
+        if as_of is not None:
+            waiting = waiting.where(F.col("changed_at") <= as_of)
         if waiting.isEmpty():
             return None
         winners = updates.latest_updates(waiting)

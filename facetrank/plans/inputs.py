@@ -27,13 +27,13 @@ class Inputs:
         return read_input(self.spark, self.data_dir, name)
 
     def raw_movies(self) -> DataFrame:
-        return spread(self.table("raw_movies"))
+        return self._to_parse("raw_movies")
 
     def raw_credits(self) -> DataFrame:
-        return spread(self.table("raw_credits"))
+        return self._to_parse("raw_credits")
 
     def raw_ratings(self) -> DataFrame:
-        return self.table("raw_ratings")
+        return self._to_parse("raw_ratings")
 
     def movies(self) -> DataFrame:
         return clean_movies(self.raw_movies())
@@ -68,6 +68,9 @@ class Inputs:
     def stored_catalogue(self, out_dir: str | None = None) -> Dataset:
         return store_catalogue(output_dataset(self.spark, out_dir), self.raw_movies(), self.raw_credits())
 
+    def _to_parse(self, name: str) -> DataFrame:
+        return spread(self.table(name), "_metadata.row_index")
+
 
 def output_dataset(spark: SparkSession, out_dir: str | None) -> Dataset:
     return Dataset(spark, output_path(spark, out_dir))

@@ -66,18 +66,10 @@ def stream_search_answers(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
-def stream_search_live_catalogue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, feeds_dir: str | None = None
-) -> DataFrame:
-    """Answer a stream of searches while streams of movie and credit changes keep altering the dataset.
-
-    The three streams are read from `feeds_dir` if they arrive outside the data folder.
-    """
+def stream_search_live_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer a stream of searches while streams of movie and credit changes keep altering the dataset."""
     dataset = _started_dataset(spark, data_dir, out_dir)
-    streams = [
-        stream_input(spark, feeds_dir or data_dir, table)
-        for table in ("movie_updates", "credit_updates", "search_requests")
-    ]
+    streams = [stream_input(spark, data_dir, table) for table in ("movie_updates", "credit_updates", "search_requests")]
     return catalogue.search_live(_job(spark, dataset.folder, "live_answers"), dataset, *streams)
 
 

@@ -21,7 +21,10 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [future.result() for future in running]
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that leads to much work. A scan with enough splits is not shuffled."""
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Give every core a share of a scan that leads to much work. A scan with enough splits is not shuffled.
+
+    Rows are dealt out in turn, or more cheaply `by` columns whose values are known to be even.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan

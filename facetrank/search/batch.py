@@ -82,7 +82,13 @@ class Ranker:
             found.groupBy("search_key", *_COMMON_PART, "k", "movieId")
             .agg(*match_counts())
             .join(rows, "movieId")
-            .withColumns({count: F.col(count) + common for count, common in _common_counts().items()})
+            .withColumns(
+                {
+                    "matched_names": F.col("matched_names") + shared("codes", "name_codes"),
+                    "matched_genres": F.col("matched_genres") + shared("codes", "genre_codes"),
+                    "matched_crew": F.col("matched_crew") + shared("crew_codes", "name_codes"),
+                }
+            )
         )
         answers = _first_k(scored, ["search_key"], depth).select(
             "search_key", "weighting", "rank", "score", *_SHOWN, *MATCH_COUNTS
@@ -101,8 +107,13 @@ class Ranker:
         """Each search's best movies if its rare terms matched nothing; worked out once for searches that agree."""
         parts = split.groupBy(*_COMMON_PART).agg(F.max("k").alias("k")).select("*", combinations())
         holders = self._matcher.holders(parts.select("combination").distinct(), rows)
-        other_codes = F.array_except(F.concat("name_codes", "genre_codes"), "combination")
-        parts = parts.withColumns({"other_codes": other_codes, **_common_counts("combination", "combination")})
+        parts = parts.withColumns(
+            {
+                "matched_names": shared("combination", "name_codes"),
+                "matched_genres": shared("combination", "genre_codes"),
+                "other_codes": F.array_except(F.concat("name_codes", "genre_codes"), "combination"),
+            }
+        )
         # A movie is on several of a search's shortlists. Take it from the one that names all it matches.
         shortlisted = join_summary(parts, self._best_by_merit(holders, "combination", depth), "combination").where(
             (F.col("place") <= F.col("k")) & ~F.arrays_overlap("codes", "other_codes")
@@ -179,11 +190,6 @@ def count_matches(catalogue: Catalogue, searches: DataFrame, term_split: TermSpl
     return join_summary(keyed, counts, "search_key", "left").fillna(0, totals).drop("search_key")
 
 
-def _common_counts(codes: str = "codes", crew_codes: str = "crew_codes") -> dict[str, Column]:
-    counts = shared(codes, "name_codes"), shared(codes, "genre_codes"), shared(crew_codes, "name_codes")
-    return dict(zip(MATCH_COUNTS, counts))
-
-
 def _first_k(matches: DataFrame, search: Sequence[str], depth: int) -> DataFrame:
     score = scoring.total_score(F.col("name_weight"), F.col("genre_weight"), F.col("merit"))
     ranked = top_k_per_group(matches.withColumn("score", score), [*search, "weighting"], scoring.result_order(), depth)

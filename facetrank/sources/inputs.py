@@ -26,12 +26,9 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(files.join(data_dir, f"{table}.parquet"))
 
 
-def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table's files as a stream, oldest first. A backlog is cut into batches that suit the cluster."""
-    reader = spark.readStream.schema(TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a lone file only when it is named by a glob.
     return reader.parquet(files.join(data_dir, f"{{{table}.parquet}}"))

@@ -1 +1 @@
-"""Continuous jobs. Each gives the same result whatever the order of arrival, the batch boundaries and the restarts."""
+"""Continuous jobs. Late rows, repeated rows and restarts neither lose nor double anything."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from facetrank.dataset.queries import open_catalogue
 from facetrank.dataset.refresh import CREDIT_FEED, MOVIE_FEED, Feed, UpdateLog
 from facetrank.dataset.store import Dataset
 from facetrank.runtime.concurrency import together
+from facetrank.runtime.scratch import materialize
 from facetrank.search import scoring
 from facetrank.search.batch import Ranker
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
@@ -30,7 +32,13 @@ def follow_updates(
     the dataset. The tables are rewritten after every `merge_every` batches and when the stream ends.
     """
     log = UpdateLog(dataset, feed)
-    job.run(updates, partial(_take_in, log, merge_every))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.record(batch)
+        if (batch_id + 1) % merge_every == 0:
+            log.merge()
+
+    job.run(updates, handle)
     log.merge()
 
 
@@ -41,13 +49,17 @@ def search_live(
     credit_updates: DataFrame,
     requests: DataFrame,
     weights: Weights = STANDARD_WEIGHTS,
+    *,
+    snapshots: int = 3,
+    min_interval: timedelta = timedelta(hours=1),
     merge_every: int = DEFAULT_MERGE_EVERY,
 ) -> DataFrame:
     """Answer each request once into `Answers`, while updates keep changing the dataset.
 
-    The three streams share one checkpoint. A request is ranked against exactly the updates that
-    arrived in its own `batch` or earlier, statistics included, and a replay gives the same answer.
-    Searches read through the update logs, which are merged into the tables every `merge_every` batches.
+    A request is ranked, statistics included, against the dataset `as_of` a moment at or before
+    its own: with every update that has arrived and was made by then, and no later one that is
+    still unmerged. A stream that keeps up needs one such snapshot per batch. A backlog is cut into
+    up to `snapshots` equal periods of at least `min_interval`, each seen as of its first request.
     """
     logs = {feed.name: UpdateLog(dataset, feed) for feed in (MOVIE_FEED, CREDIT_FEED)}
     streams = {
@@ -55,25 +67,39 @@ def search_live(
         CREDIT_FEED.name: credit_updates,
         "requests": each_request_once(requests),
     }
+    # One stream with one checkpoint, so that a replayed batch holds the same rows of all three.
     events = reduce(
         partial(DataFrame.unionByName, allowMissingColumns=True),
         [stream.select(F.struct(*stream.columns).alias(name)) for name, stream in streams.items()],
     )
 
+    def answer(asked: DataFrame, first: int, last: int) -> DataFrame:
+        as_of = F.timestamp_micros(F.lit(first))
+        ranker = Ranker(open_catalogue(job.spark, dataset.folder, as_of), weights)
+        searches = keyed_searches(asked.where(F.unix_micros("requested_at").between(first, last)), "query_id")
+        return materialize(scoring.explained(ranker.rank(searches), "query_id").withColumn("as_of", as_of))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in streams}
-        intake = [partial(_take_in, log, merge_every, arrived[name], batch_id) for name, log in logs.items()]
-        together(job.spark, *intake)
-        if not arrived["requests"].isEmpty():
-            ranker = Ranker(open_catalogue(job.spark, dataset.folder), weights)
-            ranked = ranker.rank(keyed_searches(arrived["requests"], "query_id"))
-            job.write_batch("Answers", batch_id, scoring.explained(ranked, "query_id"))
+        asked = arrived["requests"]
+        recording = [partial(log.record, arrived[name]) for name, log in logs.items()]
+        periods, *_ = together(job.spark, lambda: _periods(asked, snapshots, min_interval), *recording)
+        if periods and not job.has_batch("Answers", batch_id):
+            answers = together(job.spark, *[partial(answer, asked, *period) for period in periods])
+            job.write_batch("Answers", batch_id, reduce(DataFrame.union, answers))
+        if (batch_id + 1) % merge_every == 0:
+            together(job.spark, *[log.merge for log in logs.values()])
 
     job.run(events, handle)
-    return job.read("Answers", f"{schemas.ANSWERS}, batch bigint")
+    return job.read("Answers", f"{schemas.ANSWERS}, as_of timestamp")
 
 
-def _take_in(log: UpdateLog, merge_every: int, batch: DataFrame, batch_id: int) -> None:
-    log.record(batch)
-    if (batch_id + 1) % merge_every == 0:
-        log.merge()
+def _periods(requests: DataFrame, most: int, min_interval: timedelta) -> list[tuple[int, int]]:
+    """The times, in microseconds, of the first and last request in each of at `most` equal periods."""
+    time = F.unix_micros("requested_at")
+    first, last = requests.agg(F.min(time), F.max(time)).first()
+    if first is None:
+        return []
+    length = max((last - first) // most + 1, min_interval // timedelta(microseconds=1))
+    periods = requests.groupBy(F.floor((time - first) / length)).agg(F.min(time), F.max(time))
+    return [(start, end) for _, start, end in periods.collect()]

@@ -47,12 +47,16 @@ class StreamJob:
         finally:
             query.stop()
 
-    def path(self, table: str) -> str:
-        return files.join(self.folder, table)
+    def path(self, *names: str) -> str:
+        return files.join(self.folder, *names)
 
     def write_batch(self, table: str, batch_id: int, rows: DataFrame) -> DataFrame:
         """Append rows and read them back. They get a folder of their own, which a replay overwrites."""
-        return parquet.store(rows, files.join(self.path(table), f"batch={batch_id}"))
+        return parquet.store(rows, self.path(table, f"batch={batch_id}"))
+
+    def has_batch(self, table: str, batch_id: int) -> bool:
+        """Whether `write_batch` ran to its end for this batch."""
+        return parquet.complete_copy(self.spark, self.path(table, f"batch={batch_id}")) is not None
 
     def read(self, table: str, schema: str) -> DataFrame:
         """A table that batches append to; empty before the first one."""

@@ -72,21 +72,37 @@ def test_invalid_ratings_are_set_aside_once(spark, finished):
     assert rejected.count() == raw - valid > 0
 
 
-def test_live_answers_see_the_updates_that_arrived_before_them(spark, tmp_path):
+def test_live_answers_see_earlier_updates_but_not_later_ones(spark, tmp_path):
     data, out = tmp_path / "data", tmp_path / "out"
     movies = [("1", "Old", "2000", genres("Drama"), "5"), ("2", "Other", "2000", genres("War"), "5")]
-    samples.write_data_folder(spark, data, {"raw_movies": movies})
+    retitled = [(1, at(500), False, "1", "New", "2000", genres("Drama"), "5")]
+    samples.write_data_folder(spark, data, {"raw_movies": movies, "movie_updates": retitled})
 
-    def ask(*query_ids: int):
-        deliver(spark, data, "search_requests", [(query_id, at(0), "Di Fox", "Drama", 1) for query_id in query_ids])
+    def ask(minutes_by_id: dict[int, int]):
+        requests = [(query_id, at(minute), "Di Fox", "Drama", 1) for query_id, minute in minutes_by_id.items()]
+        deliver(spark, data, "search_requests", requests)
         return streams.stream_search_live_catalogue(spark, str(data), str(out))
 
-    ask(1)
+    ask({1: 0, 2: 1000})
     lose_last_commit(out)
-    deliver(spark, data, "movie_updates", [(2, at(5), True, "1")])
-    deliver(spark, data, "credit_updates", [(1, at(5), "2", samples.cell(samples.person(3, "Di Fox")))])
-    answers = ask(1, 2)
-    assert_same_rows(answers.select("query_id", "title", "score"), [(1, "Old", 0.35), (2, "Other", 0.45)])
+    deliver(spark, data, "movie_updates", [(2, at(400), True, "1")])
+    deliver(spark, data, "credit_updates", [(1, at(1500), "2", samples.cell(samples.person(3, "Di Fox")))])
+    answers = ask({1: 0, 3: 1100, 4: 2000})
+    expected = [(1, "Old", 0.35), (2, "New", 0.35), (3, "New", 0.35), (4, "Other", 0.45)]
+    assert_same_rows(answers.select("query_id", "title", "score"), expected)
+
+
+def test_live_answers_equal_a_rebuild_as_of_their_snapshot(spark, tmp_path):
+    tables = samples.odd_tables(seed=2)
+    answers = streams.stream_search_live_catalogue(spark, samples.write_data_folder(spark, tmp_path / "all", tables))
+    moments = set(answers.toArrow()["as_of"].to_pylist())
+    assert len(moments) > 1
+    for number, as_of in enumerate(moments):
+        seen = answers.where(answers["as_of"] == as_of).drop("as_of").toArrow()
+        known = {name: [row for row in tables[name] if row[1] <= as_of] for name in ("movie_updates", "credit_updates")}
+        known["search_requests"] = [row for row in tables["search_requests"] if row[0] in seen["query_id"].to_pylist()]
+        rebuilt = samples.write_data_folder(spark, tmp_path / str(number), tables | known)
+        assert_same_rows(seen, defined(rebuilt, "updated_search_answers"))
 
 
 def test_a_lateness_bound_drops_only_what_is_later_still(spark, tmp_path):
