@@ -16,6 +16,7 @@ from facetrank.operators import audits
 from facetrank.plans import searches
 from facetrank.plans.registry import jobs
 from facetrank.runtime import scratch
+from facetrank.runtime.session import session_builder
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
 from facetrank.search.terms import DEFAULT_K, Search
 from facetrank.sources import parquet
@@ -29,13 +30,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:30} {_summary(job)}")
         return
-    builder = SparkSession.builder.appName(f"facetrank {args.command}")
+    builder = session_builder(f"facetrank {args.command}")
     if args.shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", args.shuffle_partitions)
-    spark = builder.config("spark.ui.enabled", args.web_ui).getOrCreate()
-    with scratch.scope(spark):
-        result = args.handler(spark, args)
-        result.show(max(_SHOWN_ROWS, getattr(args, "top_k", 0)), truncate=False)
+    spark = builder.getOrCreate()
+    try:
+        with scratch.scope(spark):
+            args.handler(spark, args).show(max(_SHOWN_ROWS, getattr(args, "top_k", 0)), truncate=False)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"facetrank {args.command}: {error}") from error
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -115,7 +118,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the named jobs on a data folder."""
     job = jobs()[args.job]
     if args.out_dir and "out_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.job} stores no tables of its own; use --save to keep its result.")
+        raise ValueError(f"{args.job} stores no tables of its own; use --save to keep its result.")
     result = job(spark, args.data_dir, **({"out_dir": args.out_dir} if args.out_dir else {}))
     return parquet.store(result, args.save) if args.save else result
 
@@ -139,7 +142,6 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(handler.__name__.lstrip("_"), help=_summary(handler), description=_summary(handler))
         sub.set_defaults(handler=handler)
         sub.add_argument("--shuffle-partitions", type=int, help="override spark.sql.shuffle.partitions")
-        sub.add_argument("--web-ui", action="store_true", help="serve Spark's web UI while the command runs")
         choices = {"kind": list(schemas.EXPORT_HEADERS), "job": list(jobs())}
         for name in positional:
             sub.add_argument(name, choices=choices.get(name), metavar=name)

@@ -13,7 +13,7 @@ from facetrank.operators import credits
 from facetrank.operators.movies import clean_movies
 from facetrank.operators.ratings import typed_ratings
 from facetrank.operators.skew import take_rows
-from facetrank.runtime.concurrency import together
+from facetrank.runtime.concurrency import spread, together
 from facetrank.sources import csv_files, parquet
 
 DEFAULT_PARTITIONS = 8
@@ -54,8 +54,8 @@ def build_dataset(
         if escape:
             records = csv_files.read_escaped_export(spark, path, kind, escape)
         else:
-            records = csv_files.read_export(spark, path, kind)
-        return take_rows(records, limit) if limit else records
+            records = csv_files.read_export(spark, path, kind, strict=True)
+        return take_rows(records, limit) if limit else spread(records)
 
     raw_movies, raw_credits = together(spark, lambda: read(movies_csv, "movies"), lambda: read(credits_csv, "credits"))
     store_catalogue(dataset, raw_movies, raw_credits)
@@ -94,4 +94,4 @@ def ingest_export(spark: SparkSession, kind: str, csv_folder: str, table_path: s
         "credits": credits.flatten_roles,
         "ratings": lambda raw: typed_ratings(raw, "file_name"),
     }
-    return parquet.store(cleaners[kind](csv_files.read_export(spark, csv_folder, kind)), table_path)
+    return parquet.store(cleaners[kind](spread(csv_files.read_export(spark, csv_folder, kind))), table_path)

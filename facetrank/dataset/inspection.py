@@ -53,7 +53,7 @@ def preview(dataset: Dataset, samples: int = 5, tables: Sequence[Table] = store.
             rows = dataset.read(table)
             as_json = rows.limit(samples).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()
             row_count = rows.count()
-        except (PySparkException, Py4JJavaError) as error:
+        except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
             logger.warning("Skipping %s: %s", table.name, str(error).partition("\n")[0])
             return []
         return [(table.name, number, row_count, text) for number, (text,) in enumerate(as_json, start=1)]

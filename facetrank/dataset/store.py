@@ -17,22 +17,22 @@ from facetrank.sources import parquet
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Files are sorted by `lookup_key`, so a lookup skips most of their pages."""
+    """A stored table. Its files are sorted by what it is looked up by, so a lookup skips most of their pages."""
 
     name: str
     schema: str
-    lookup_key: str
+    sort_by: tuple[str, ...] = ()
     folder_by: tuple[str, ...] = ()
 
 
-MOVIES = Table("Movies", schemas.MOVIES, "movieId")
-ROLES = Table("Roles", schemas.ROLES, "movieId")
-GENRE_INDEX = Table("GenreIndex", schemas.GENRE_INDEX, "movieId", folder_by=("genre",))
-ACTOR_INDEX = Table("ActorIndex", schemas.ACTOR_INDEX, "name_norm")
-CREW_INDEX = Table("CrewIndex", schemas.CREW_INDEX, "name_norm")
-PEOPLE = Table("People", schemas.PEOPLE, "personId")
-RATINGS = Table("Ratings", schemas.RATINGS, "movieId")
-SCORE_WEIGHTS = Table("ScoreWeights", schemas.SCORE_WEIGHTS, "feature")
+MOVIES = Table("Movies", schemas.MOVIES, sort_by=("movieId",))
+ROLES = Table("Roles", schemas.ROLES, sort_by=("movieId",))
+GENRE_INDEX = Table("GenreIndex", schemas.GENRE_INDEX, sort_by=("movieId",), folder_by=("genre",))
+ACTOR_INDEX = Table("ActorIndex", schemas.ACTOR_INDEX, sort_by=("name_norm",))
+CREW_INDEX = Table("CrewIndex", schemas.CREW_INDEX, sort_by=("name_norm",))
+PEOPLE = Table("People", schemas.PEOPLE)
+RATINGS = Table("Ratings", schemas.RATINGS)
+SCORE_WEIGHTS = Table("ScoreWeights", schemas.SCORE_WEIGHTS)
 
 CORE_TABLES = (MOVIES, ROLES, GENRE_INDEX, ACTOR_INDEX, CREW_INDEX)
 SEARCH_TABLES = (MOVIES, GENRE_INDEX, ACTOR_INDEX, CREW_INDEX)
@@ -66,8 +66,11 @@ class Dataset:
         return parquet.complete_copy(self.spark, self.path(table)) is not None
 
     def read(self, table: Table) -> DataFrame:
-        path = self.path(table)
-        return parquet.read_table(self.spark, parquet.complete_copy(self.spark, path) or path, table.schema)
+        """A stored table. One that is missing or half written is refused rather than read as too few rows."""
+        path = parquet.complete_copy(self.spark, self.path(table))
+        if path is None:
+            raise FileNotFoundError(f"{self.folder} has no complete {table.name} table.")
+        return parquet.read_table(self.spark, path, table.schema)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store a table in place of any earlier one, and return it as read back."""
@@ -82,7 +85,7 @@ class Dataset:
         parquet.rewrite_table(rows, self.path(table), partial(self._write, table))
 
     def _write(self, table: Table, rows: DataFrame, path: str) -> None:
-        order = [*table.folder_by, table.lookup_key]
+        order = [*table.folder_by, *table.sort_by]
         if self.partitions:
             # Ranges split a large folder over several tasks, yet keep the number of files low.
             rows = (
@@ -92,4 +95,4 @@ class Dataset:
             )
         elif table.folder_by:
             rows = rows.hint("rebalance", *table.folder_by)
-        parquet.write_table(rows.sortWithinPartitions(*order), path, table.folder_by)
+        parquet.write_table(rows.sortWithinPartitions(*order) if order else rows, path, table.folder_by)

@@ -1 +1 @@
-"""What every job needs from its Spark application: shared scratch space, file checks and job overlap."""
+"""What every job needs from its Spark application: a session, scratch space, file checks and job overlap."""

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetrank import schemas
-from facetrank.runtime.concurrency import spread
 from facetrank.runtime.scratch import materialize
 from facetrank.sources import csv_splits
 
@@ -52,17 +51,17 @@ def folder_records(spark: SparkSession, path: str, header_word: str | None = Non
 
     large = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
     if large.isEmpty():
-        return spread(records)
+        return records
     lines = csv_splits.numbered_lines(large)
     found = csv_splits.single_line_records(lines, header_word) if header_word else csv_splits.multiline_records(lines)
     headers = materialize(found.where("is_header").select("file", _column_names(F.col("line")).alias("header")))
     return records.unionByName(found.join(headers, "file").withColumn("cells", _cells(F.col("line"))).drop("line"))
 
 
-def read_export(spark: SparkSession, path: str, kind: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, kind: str, strict: bool = False) -> DataFrame:
     """The raw rows of the `movies`, `credits` or `ratings` files under `path`, each with its `file_name`.
 
-    A file whose header lacks a needed column gives no rows.
+    A file whose header lacks a needed column gives no rows or, if `strict`, fails the job.
     """
     columns = {header.lower(): name for header, name in schemas.EXPORT_HEADERS[kind].items()}
     is_complete = F.size(F.array_intersect("header", F.lit(list(columns)))) == len(columns)
@@ -71,9 +70,12 @@ def read_export(spark: SparkSession, path: str, kind: str) -> DataFrame:
         for header, name in columns.items()
     ]
     # A generator rather than a filter, because later filters would be pushed down and split each record again.
-    row = F.inline(F.when(is_complete & ~F.col("is_header"), F.array(F.struct(*picked))))
+    rows = F.when(is_complete & ~F.col("is_header"), F.array(F.struct(*picked)))
+    if strict:
+        complaint = F.concat("file", F.lit(f" lacks one of the columns {', '.join(columns)}."))
+        rows = rows.when(F.isnotnull("header") & ~is_complete, F.raise_error(complaint))
     records = folder_records(spark, path, header_word="userId" if kind == "ratings" else None)
-    return records.select(file_name("file").alias("file_name"), row)
+    return records.select(file_name("file").alias("file_name"), F.inline(rows))
 
 
 def read_escaped_export(spark: SparkSession, path: str, kind: str, escape: str) -> DataFrame:

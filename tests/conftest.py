@@ -6,23 +6,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from facetrank.runtime.session import session_builder
+
 pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # Not UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/New_York")
-        # The inputs are tiny, so planning and compiling take most of the time.
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -28,7 +28,9 @@ def deliver(spark: SparkSession, data_dir: Path, name: str, rows: Iterable[Seque
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     arrow = without_zones(table(spark, name, rows).toArrow())
-    pq.write_table(arrow, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(arrow, folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def without_zones(arrow: pa.Table) -> pa.Table:

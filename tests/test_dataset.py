@@ -48,6 +48,16 @@ def test_a_capped_rebuild_leaves_nothing_of_the_old_dataset(spark, exports, fold
     assert len(list((tmp_path / "Roles").glob("*.parquet"))) == 1
 
 
+def test_an_export_without_a_needed_column_fails_the_build(spark, exports, tmp_path):
+    (tmp_path / "no_crew.csv").write_text("id,cast\n1,[]\n")
+    out = str(tmp_path / "out")
+    with pytest.raises(Exception, match="no_crew.csv lacks"):
+        build_dataset(spark, exports[0], str(tmp_path / "no_crew.csv"), out)
+    with pytest.raises(FileNotFoundError, match="no complete"):
+        search_movies(spark, out)
+    assert_same_rows(inspection.table_sizes(build_dataset(spark, *exports, out).dataset), SIZES)
+
+
 def test_people_and_ratings_on_request(spark, exports, tmp_path):
     (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,2.0,9,x\n")
     dataset = build_dataset(
@@ -116,6 +126,7 @@ def test_preview_skips_missing_and_unreadable_tables(spark, folder, tmp_path):
         shutil.copytree(Path(folder, name), tmp_path / name)
     (tmp_path / "Roles").mkdir()
     (tmp_path / "Roles" / "part-0.parquet").write_text("made-up bytes that are not Parquet")
+    (tmp_path / "Roles" / "_SUCCESS").touch()
     shown = inspection.preview(Dataset(spark, str(tmp_path))).collect()
     assert [row[:3] for row in shown] == [
         *[("Movies", number, 8) for number in range(1, 6)],

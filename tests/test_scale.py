@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from facetrank.operators.skew import join_summary, top_k_per_group
+from facetrank.operators.skew import join_summary, take_rows, top_k_per_group
 from facetrank.runtime import scratch
 from facetrank.runtime.concurrency import together
 from tests.support import assert_same_rows, executed_plan, settings
@@ -44,6 +44,11 @@ def test_a_large_k_gives_the_same_ranks_without_a_window_over_the_group(spark, s
         assert_same_rows(by_ranges, top_k_per_group(skewed, ["key"], order, 15_000))
 
 
+@pytest.mark.parametrize("limit", [7, 120_000, 10**10])
+def test_any_number_of_rows_can_be_taken(spark, limit):
+    assert take_rows(spark.range(150_000), limit).distinct().count() == min(limit, 150_000)
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
     with scratch.scope(spark):
         (stored,) = together(spark, lambda: scratch.materialize(spark.range(3)))

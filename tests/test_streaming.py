@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from queue import Queue
 
 import pytest
 
@@ -123,3 +124,20 @@ def test_a_lateness_bound_drops_only_what_is_later_still(spark, tmp_path):
     trending, choices = run()
     assert_same_rows(trending.select("term"), [("on time",), ("late",)])
     assert_same_rows(choices, [(1, 7, 60), (2, 8, 0), (3, None, None)])
+
+
+def test_a_polling_job_runs_until_it_is_stopped(spark, tmp_path):
+    deliver(spark, tmp_path, "search_requests", [(1, at(0))])
+    sizes: Queue[int] = Queue()
+    job = StreamJob(spark, str(tmp_path / "out"), poll_interval="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        requests = stream_input(spark, str(tmp_path), "search_requests")
+        running = pool.submit(job.run, requests, lambda batch, _: sizes.put(batch.count()))
+        try:
+            assert sizes.get(timeout=120) == 1
+            deliver(spark, tmp_path, "search_requests", [(2, at(0)), (3, at(0))])
+            assert sizes.get(timeout=120) == 2 and not running.done()
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
