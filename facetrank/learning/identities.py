@@ -1,8 +1,8 @@
 """Deciding which person ids and name spellings are one human, and which equal names are not.
 
 Ids can only be one human if they have a spelling in common once accents, punctuation and middle
-initials are ignored. Beyond that they need evidence, and more of it the commoner the name is. Two
-different portraits or genders keep ids apart whatever else they share.
+initials are ignored. Beyond that they need evidence, and more of it the commoner the name is. Two ids
+with different portraits or genders are never linked to each other, whatever else they share.
 """
 
 from __future__ import annotations
@@ -80,6 +80,13 @@ def resolve_identities(entries: DataFrame, genre_index: DataFrame) -> DataFrame:
     )
 
 
+def with_aliases(roles: DataFrame, identities: DataFrame) -> DataFrame:
+    """Each role once under every spelling of its human. Indexed like this, any spelling finds the whole career."""
+    humans = identities.select("personId", "identity_id").distinct()
+    spellings = identities.select("identity_id", F.col("name_norm").alias("name")).distinct()
+    return roles.drop("name").join(humans, "personId").join(spellings, "identity_id").select(roles.columns)
+
+
 def _usual(column: str) -> Column:
     return F.mode(column, deterministic=True).alias(column)
 

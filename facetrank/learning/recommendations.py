@@ -51,7 +51,7 @@ def recommend(ratings: DataFrame, movies: DataFrame, genre_index: DataFrame, k:
         wanted = charts.agg(F.collect_list("chart")).scalar()
         own = likes.withColumnRenamed("circle", "chart").join(fame, "movieId")
         # Where a circle likes too few movies, the most liked of all fill its chart.
-        famous = fame.orderBy(F.desc("fame"), "movieId").limit(depth).withColumn("charts", wanted)
+        famous = top_k_per_group(fame, [], [F.desc("fame"), F.asc("movieId")], depth).withColumn("charts", wanted)
         entries = (
             famous.select(F.explode("charts").alias("chart"), "movieId", "fame", F.lit(0).alias("score"))
             .unionByName(own)

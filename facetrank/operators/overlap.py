@@ -18,6 +18,8 @@ from facetrank.runtime.scratch import materialize
 _TILE = 256
 # An element is set aside if it would cause at least one in this many of its owner's meetings.
 _DOMINANT_SHARE = 4
+# Equally widely held elements are told apart by hash into this many rarities, to keep prefixes short.
+_RARITY_STEPS = 16
 
 
 def sharing_at_least(rows: DataFrame, owner: str, element: str, minimum: int, crowd: int = _TILE) -> DataFrame:
@@ -33,13 +35,7 @@ def sharing_at_least(rows: DataFrame, owner: str, element: str, minimum: int, cr
     held = materialize(_with_holders(eligible).where(F.col("holders") > 1))
 
     crowded = held.where(F.col("holders") > crowd)
-    aside = materialize(
-        top_k_per_group(crowded, ["owner"], [F.desc("holders"), F.desc("element")], minimum - 1)
-        .join(held.groupBy("owner").agg(F.sum("holders").alias("meetings")), "owner")
-        .where(F.col("holders") * _DOMINANT_SHARE >= F.col("meetings"))
-        .groupBy("owner")
-        .agg(F.min(F.struct("holders", "element")).alias("start"), F.collect_list("element").alias("elements"))
-    )
+    aside = materialize(_set_aside(held, crowded, minimum - 1))
     kept = (
         held.join(aside, "owner", "left")
         .where(F.isnull("start") | (F.struct("holders", "element") < F.col("start")))
@@ -72,26 +68,11 @@ def nearly_equal(rows: DataFrame, owner: str, element: str, threshold: float, mi
         raise ValueError(f"The threshold must be above 0 and at most 1, got {threshold}.")
     held = materialize(rows.select(F.col(owner).alias("owner"), F.col(element).alias("element")))
     # Prefixes end at a rarity, not at an element, so a huge set is measured by counts and never sorted.
-    rarity = F.col("holders") * 16 + F.pmod(F.xxhash64("element"), 16)
+    rarity = F.col("holders") * _RARITY_STEPS + F.pmod(F.xxhash64("element"), _RARITY_STEPS)
     graded = materialize(_with_holders(held).withColumn("rarity", rarity))
 
-    by_owner = Window.partitionBy("owner")
-
-    def prefix_end(needed_share: float) -> Column:
-        spare = F.col("size") - F.ceil(needed_share * F.col("size") - 1e-9)
-        return F.max(F.when(F.col("before") <= spare, F.col("rarity")))
-
-    prefixes = (
-        graded.groupBy("owner", "rarity")
-        .count()
-        .withColumn("before", F.sum("count").over(by_owner.orderBy("rarity")) - F.col("count"))
-        .withColumn("size", F.sum("count").over(by_owner))
-        .where(F.col("size") >= min_size)
-        .groupBy("owner", "size")
-        .agg(prefix_end(threshold).alias("long_end"), prefix_end(2 * threshold / (1 + threshold)).alias("short_end"))
-    )
     offered = materialize(
-        join_summary(graded.where(F.col("holders") > 1), prefixes, "owner")
+        join_summary(graded.where(F.col("holders") > 1), _prefix_ends(graded, threshold, min_size), "owner")
         .where(F.col("rarity") <= F.col("long_end"))
         .select("owner", "size", "element", (F.col("rarity") <= F.col("short_end")).alias("is_short"))
     )
@@ -113,6 +94,36 @@ def nearly_equal(rows: DataFrame, owner: str, element: str, threshold: float, mi
     )
 
 
+def _set_aside(held: DataFrame, crowded: DataFrame, most: int) -> DataFrame:
+    """For each owner that sets any aside, those `elements` and where they `start` in the order of all elements."""
+    return (
+        top_k_per_group(crowded, ["owner"], [F.desc("holders"), F.desc("element")], most)
+        .join(held.groupBy("owner").agg(F.sum("holders").alias("meetings")), "owner")
+        .where(F.col("holders") * _DOMINANT_SHARE >= F.col("meetings"))
+        .groupBy("owner")
+        .agg(F.min(F.struct("holders", "element")).alias("start"), F.collect_list("element").alias("elements"))
+    )
+
+
+def _prefix_ends(graded: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    """Each owner's `size`, and the rarities at which its long and its short prefix end."""
+    by_owner = Window.partitionBy("owner")
+
+    def prefix_end(needed_share: float) -> Column:
+        spare = F.col("size") - F.ceil(needed_share * F.col("size") - 1e-9)
+        return F.max(F.when(F.col("before") <= spare, F.col("rarity")))
+
+    return (
+        graded.groupBy("owner", "rarity")
+        .count()
+        .withColumn("before", F.sum("count").over(by_owner.orderBy("rarity")) - F.col("count"))
+        .withColumn("size", F.sum("count").over(by_owner))
+        .where(F.col("size") >= min_size)
+        .groupBy("owner", "size")
+        .agg(prefix_end(threshold).alias("long_end"), prefix_end(2 * threshold / (1 + threshold)).alias("short_end"))
+    )
+
+
 def _with_holders(held: DataFrame) -> DataFrame:
     return join_summary(held, held.groupBy("element").agg(F.count("*").alias("holders")), "element")
 

@@ -24,20 +24,25 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     return rows.join(summary.repartition(rows.sparkSession.sparkContext.defaultParallelism), on, how)
 
 
+def map_side_limit(rows: DataFrame) -> int:
+    """The largest `k` for which Spark trims each group to its first `k` rows in every task, before the shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_k_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank"
 ) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in the column `rank`.
 
-    Up to the session's window limit, Spark trims each group to `k` rows in every task before the
-    shuffle. A larger `k` takes a range sort instead. Either way no group passes whole through a task.
+    Beyond the `map_side_limit`, rows are sorted into ranges and numbered range by range. Either way
+    no group passes whole through a task. An empty `group` ranks all rows together.
     """
-    if k <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if k <= map_side_limit(rows):
         numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
         return numbered.where(F.col(rank) <= k)
 
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("range", F.spark_partition_id()))
-    ranged = ranged.withColumn("group_key", F.struct(*group))
+    ranged = ranged.withColumn("group_key", F.struct(*group or [F.lit(0)]))
     rows_so_far = F.sum("count").over(Window.partitionBy("group_key").orderBy("range"))
     offsets = (
         ranged.groupBy("group_key", "range")
@@ -53,6 +58,6 @@ def top_k_per_group(
 def take_rows(rows: DataFrame, limit: int) -> DataFrame:
     """Any `limit` rows, stored so that every later step sees the same ones."""
     if limit > _LARGEST_PLAIN_LIMIT:
-        numbered = materialize(rows.withColumns({"all": F.lit(0), "row": F.monotonically_increasing_id()}))
-        return materialize(top_k_per_group(numbered, ["all"], [F.asc("row")], limit).select(rows.columns))
+        numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+        return materialize(top_k_per_group(numbered, [], [F.asc("row")], limit).select(rows.columns))
     return spread(materialize(rows.limit(limit)))

@@ -12,8 +12,9 @@ from facetrank.runtime import files
 from facetrank.runtime.concurrency import together
 from facetrank.runtime.scratch import materialize
 from facetrank.search import request_log, scoring, shelves, single, standing
-from facetrank.search.batch import Ranker, count_matches
+from facetrank.search.batch import Ranker
 from facetrank.search.catalogue import Catalogue
+from facetrank.search.counting import count_matches
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
 from facetrank.search.terms import DEFAULT_K, Search
 

@@ -1,23 +1,22 @@
-"""Exact rankings and match counts for a whole table of searches."""
+"""Exact rankings for a whole table of searches."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetrank.operators.skew import join_summary, top_k_per_group
+from facetrank.operators.skew import join_summary, map_side_limit, top_k_per_group
 from facetrank.runtime.concurrency import together
-from facetrank.runtime.scratch import materialize, materialize_all
+from facetrank.runtime.scratch import materialize
 from facetrank.search import scoring
 from facetrank.search.catalogue import Catalogue
-from facetrank.search.matcher import Matcher, TermSplit, combinations, search_key, shared
+from facetrank.search.matcher import COMMON_PART, Matcher, TermSplit, combinations, search_key, shared
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
 from facetrank.search.terms import MATCH_COUNTS, match_counts
 
 _SHOWN = ["movieId", "title", "year", "vote_average", "vote_count"]
-_COMMON_PART = ["name_codes", "genre_codes", "n_names", "n_genres"]
 
 # Merits further apart than this stay apart when scores are rounded.
 _TIE_MARGIN = 2 * 10.0**-scoring.SCORE_DECIMALS
@@ -36,20 +35,10 @@ class Ranker:
         weightings = weightings or (STANDARD_WEIGHTS,)
         if any(min(weights.name_match, weights.genre_match) < 0 for weights in weightings):
             raise ValueError("Ranking a table of searches needs match weights that are not negative.")
-        merits = [
-            F.struct(
-                F.lit(number).alias("weighting"),
-                F.lit(float(weights.name_match)).alias("name_weight"),
-                F.lit(float(weights.genre_match)).alias("genre_weight"),
-                weights.merit().alias("merit"),
-            )
-            for number, weights in enumerate(weightings)
-        ]
-        self._candidates = scoring.with_scaled_columns(catalogue.candidates).select(*_SHOWN, F.inline(F.array(*merits)))
-        self._matcher, self._has_near_ties = together(
+        self._matcher, (self._candidates, self._has_near_ties) = together(
             catalogue.movies.sparkSession,
             lambda: Matcher(catalogue, term_split),
-            lambda: _has_near_ties(self._candidates),
+            lambda: _with_merits(catalogue.candidates, weightings),
         )
         self._prepared: DataFrame | None = None
         self._prepared_depth = 0
@@ -68,8 +57,15 @@ class Ranker:
         A caller that will keep no more than `rows_per_movie` rows of one movie id can say so. The
         further rows of such an id may then be missing.
         """
-        searches = searches.where(F.col("k") > 0)
-        depth = searches.agg(F.max("k")).first()[0] or 1
+        # Very long rankings take a pass of their own, so that one of them cannot lengthen everyone's shortlists.
+        k = F.col("k")
+        is_long = k > map_side_limit(searches)
+        classes = [(k > 0) & ~is_long, is_long]
+        usual_depth, long_depth = searches.agg(*[F.max(F.when(member, k)) for member in classes]).first()
+        ranked = self._rank(searches.where(classes[0]), usual_depth or 1, rows_per_movie)
+        return ranked.union(self._rank(searches.where(is_long), long_depth, rows_per_movie)) if long_depth else ranked
+
+    def _rank(self, searches: DataFrame, depth: int, rows_per_movie: int | None) -> DataFrame:
         split, rows = together(
             searches.sparkSession,
             lambda: materialize(self._matcher.split_searches(searches)),
@@ -79,7 +75,7 @@ class Ranker:
             self._best_by_common_terms(split, rows, depth), allowMissingColumns=True
         )
         scored = (
-            found.groupBy("search_key", *_COMMON_PART, "k", "movieId")
+            found.groupBy("search_key", *COMMON_PART, "k", "movieId")
             .agg(*match_counts())
             .join(rows, "movieId")
             .withColumns(
@@ -105,7 +101,7 @@ class Ranker:
 
     def _best_by_common_terms(self, split: DataFrame, rows: DataFrame, depth: int) -> DataFrame:
         """Each search's best movies if its rare terms matched nothing; worked out once for searches that agree."""
-        parts = split.groupBy(*_COMMON_PART).agg(F.max("k").alias("k")).select("*", combinations())
+        parts = split.groupBy(*COMMON_PART).agg(F.max("k").alias("k")).select("*", combinations())
         holders = self._matcher.holders(parts.select("combination").distinct(), rows)
         parts = parts.withColumns(
             {
@@ -118,8 +114,8 @@ class Ranker:
         shortlisted = join_summary(parts, self._best_by_merit(holders, "combination", depth), "combination").where(
             (F.col("place") <= F.col("k")) & ~F.arrays_overlap("codes", "other_codes")
         )
-        best = _first_k(shortlisted, _COMMON_PART, depth).select(*_COMMON_PART, "rank", "movieId")
-        return join_summary(split, best, _COMMON_PART).where(F.col("rank") <= F.col("k"))
+        best = _first_k(shortlisted, COMMON_PART, depth).select(*COMMON_PART, "rank", "movieId")
+        return join_summary(split, best, COMMON_PART).where(F.col("rank") <= F.col("k"))
 
     def _best_by_merit(self, rows: DataFrame, key: str, depth: int) -> DataFrame:
         """The rows that can make a top `depth` when all rows of their key match equally, with their best `place`."""
@@ -134,71 +130,31 @@ class Ranker:
         return kept.select(*rows.columns, F.lit(1).alias("place"))
 
 
-def count_matches(catalogue: Catalogue, searches: DataFrame, term_split: TermSplit | None = None) -> DataFrame:
-    """Add to keyed searches the numbers of candidates with `any_name`, `any_genre`, `any_term` and `all_terms`.
-
-    Common terms are counted by inclusion and exclusion over their combinations. Rare terms then add
-    the movies that the common ones missed.
-    """
-    matcher = Matcher(catalogue, term_split)
-    per_movie = catalogue.candidates.groupBy("movieId").agg(F.count("*").alias("rows"))
-    split, movies = materialize_all(matcher.split_searches(searches), matcher.with_codes(per_movie).drop("crew_codes"))
-    requested = F.col("n_names") + F.col("n_genres")
-
-    def counted(**tests: Column) -> list[Column]:
-        return [F.when(test, F.col("rows")).otherwise(0).alias(name) for name, test in tests.items()]
-
-    parts = split.select(*_COMMON_PART).distinct().select("*", combinations())
-    supports = (
-        matcher.holders(parts.select("combination").distinct(), movies)
-        .groupBy("combination")
-        .agg(F.sum("rows").alias("support"))
-    )
-    size, names = F.size("combination"), shared("combination", "name_codes")
-    signed = (
-        join_summary(parts, supports, "combination")
-        .withColumn("rows", F.col("support") * F.when(size == 0, 0).when(size % 2 == 1, 1).otherwise(-1))
-        .select(
-            *_COMMON_PART,
-            *counted(any_name=names == size, any_genre=names == 0, any_term=F.lit(True)),
-            F.when(size == requested, F.col("support")).otherwise(0).alias("all_terms"),
-        )
-    )
-    totals = ["any_name", "any_genre", "any_term", "all_terms"]
-    sums = [F.sum(total).alias(total) for total in totals]
-    by_common = join_summary(split, signed.groupBy(*_COMMON_PART).agg(*sums), _COMMON_PART)
-
-    common_names, common_genres = shared("codes", "name_codes"), shared("codes", "genre_codes")
-    rare_names, rare_genres = F.col("matched_names"), F.col("matched_genres")
-    by_rare = (
-        matcher.rare_hits(split)
-        .groupBy("search_key", *_COMMON_PART, "movieId")
-        .agg(*match_counts())
-        .join(movies, "movieId")
-        .select(
-            "search_key",
-            *counted(
-                any_name=(rare_names > 0) & (common_names == 0),
-                any_genre=(rare_genres > 0) & (common_genres == 0),
-                any_term=common_names + common_genres == 0,
-                all_terms=rare_names + rare_genres + common_names + common_genres == requested,
-            ),
-        )
-    )
-    counts = by_common.select("search_key", *totals).unionByName(by_rare).groupBy("search_key").agg(*sums)
-    keyed = searches.withColumn("search_key", search_key())
-    return join_summary(keyed, counts, "search_key", "left").fillna(0, totals).drop("search_key")
-
-
 def _first_k(matches: DataFrame, search: Sequence[str], depth: int) -> DataFrame:
     score = scoring.total_score(F.col("name_weight"), F.col("genre_weight"), F.col("merit"))
     ranked = top_k_per_group(matches.withColumn("score", score), [*search, "weighting"], scoring.result_order(), depth)
     return ranked.where(F.col("rank") <= F.col("k"))
 
 
-def _has_near_ties(candidates: DataFrame) -> bool:
-    """Whether two merits may differ by less than the margin: they then lie in one cell of a grid or in neighbours."""
+def _with_merits(candidates: DataFrame, weightings: Sequence[Weights]) -> tuple[DataFrame, bool]:
+    """One row per candidate and `weighting` with its `merit`, and whether any two merits may nearly tie."""
+    merits = [
+        F.struct(
+            F.lit(number).alias("weighting"),
+            F.lit(float(weights.name_match)).alias("name_weight"),
+            F.lit(float(weights.genre_match)).alias("genre_weight"),
+            weights.merit().alias("merit"),
+        )
+        for number, weights in enumerate(weightings)
+    ]
+    # The statistics are fixed here, so that every later job computes the very same merits.
+    statistics = candidates.agg(scoring.scale()).first()["scale"].asDict()
+    scale = F.struct(*[F.lit(value).cast("double").alias(name) for name, value in statistics.items()])
+    scaled = candidates.withColumn("scale", scale).withColumns(scoring.scaled_columns())
+    rows = scaled.select(*_SHOWN, F.inline(F.array(*merits)))
+
+    # Merits within the margin of each other lie in one cell of a grid, or in neighbouring cells.
     cell = F.floor(F.col("merit") / _TIE_MARGIN)
-    cells = candidates.select("weighting", "merit", F.explode(F.array(cell, cell + 1)).alias("cell"))
+    cells = rows.select("weighting", "merit", F.explode(F.array(cell, cell + 1)).alias("cell"))
     spreads = cells.groupBy("weighting", "cell").agg((F.max("merit") - F.min("merit")).alias("spread"))
-    return not spreads.where(F.col("spread") > 0).isEmpty()
+    return rows, not spreads.where(F.col("spread") > 0).isEmpty()

@@ -24,6 +24,8 @@ from facetrank.runtime.scratch import materialize
 from facetrank.search.catalogue import Catalogue
 from facetrank.search.terms import GENRE, NAME, TERM, requested_terms
 
+# The columns of a split search that decide how its common terms score.
+COMMON_PART = ["name_codes", "genre_codes", "n_names", "n_genres"]
 # The code that every movie holds, so that the empty combination finds them all.
 _ANY_MOVIE = 0
 

@@ -9,8 +9,9 @@ import pytest
 
 from facetrank import Weights, schemas
 from facetrank.search import shelves, standing
-from facetrank.search.batch import Ranker, count_matches
+from facetrank.search.batch import Ranker
 from facetrank.search.catalogue import Catalogue
+from facetrank.search.counting import count_matches
 from facetrank.search.matcher import TermSplit
 from facetrank.search.terms import keyed_searches
 from facetrank.sources.literals import literal_table

@@ -116,9 +116,10 @@ def test_a_search_reads_only_its_terms(spark, folder):
 
 
 def test_a_table_of_requests_gets_the_single_answers(spark, folder, tmp_path):
-    requests = table(spark, "search_requests", [(1, samples.at(0), NAMES, GENRES)] * 2)
-    answers = answer_requests(spark, folder, requests, str(tmp_path))
-    assert_same_rows(answers.drop("query_id"), search_movies(spark, folder, NAMES, GENRES))
+    asked = [(1, samples.at(0), NAMES, GENRES), (2, samples.at(0), NAMES, GENRES, 2**31 - 1)]
+    answers = answer_requests(spark, folder, table(spark, "search_requests", asked * 2), str(tmp_path))
+    single = search_movies(spark, folder, NAMES, GENRES).collect()
+    assert_same_rows(answers, [(query_id, *row) for query_id in (1, 2) for row in single])
 
 
 def test_preview_skips_missing_and_unreadable_tables(spark, folder, tmp_path):

@@ -163,7 +163,11 @@ def test_identities_merge_on_evidence_and_namesakes_stay_apart(spark):
     }
     raw = table(spark, "raw_credits", [(str(movie), cell(*cast)) for movie, cast in casts.items()])
     index = literal_table(spark, [("Drama", movie) for movie in casts], schemas.GENRE_INDEX)
-    resolved = identities.resolve_identities(credit_entries(raw, identities.ENTRY_DETAILS), index).collect()
+    entries = credit_entries(raw, identities.ENTRY_DETAILS)
+    humans = identities.resolve_identities(entries, index)
+    resolved = humans.collect()
     assert {row.personId: row.identity_id for row in resolved} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7, 8: 8, 9: 9}
     assert {(row.identity_name, row.movie_count) for row in resolved if row.identity_id == 1} == {("Éva Lind", 4)}
     assert "portrait" in next(row.evidence for row in resolved if row.personId == 2)
+    career = identities.with_aliases(entries, humans).where("name = 'eva lind' AND personId < 3").select("movieId")
+    assert_same_rows(career, [(1,), (2,), (3,), (5,)])
