@@ -27,7 +27,6 @@ from facetrank.runtime.scratch import materialize
 from facetrank.sources import parquet
 from facetrank.sources.literals import literal_table
 
-_UPDATES_FOLDER = "Updates"
 _VERSIONS = "movieId bigint, merged struct<changed_at: timestamp, update_id: bigint>"
 _INDEX_TERMS = {store.GENRE_INDEX: "genre", store.ACTOR_INDEX: "name_norm", store.CREW_INDEX: "name_norm"}
 
@@ -57,17 +56,21 @@ CREDIT_FEED = Feed("credits", schemas.CREDIT_UPDATES, (store.ROLES, store.ACTOR_
 
 
 class UpdateLog:
-    """One feed's updates that are waiting to be merged into a dataset, and the versions already merged."""
+    """One feed's updates that are waiting to be merged into a dataset, and the versions already merged.
+
+    Nothing in the log is ever changed. Updates collect in `waiting-<n>` until the versions that won
+    among them are written to `merged-<n>`, and each rebuild of the tables opens a new log.
+    """
 
     def __init__(self, dataset: Dataset, feed: Feed):
         self.dataset = dataset
         self._feed = feed
-        self._waiting = files.join(dataset.folder, _UPDATES_FOLDER, feed.name, "waiting")
-        self._merged = files.join(dataset.folder, _UPDATES_FOLDER, feed.name, "merged")
+        prefix = _log_prefix(dataset, feed)
+        self._folder = f"{prefix}{parquet.latest_number(dataset.spark, prefix)}"
 
     def record(self, arrived: DataFrame) -> None:
         """Add updates in any order. Repeats and outdated ones do no harm."""
-        parquet.write_table(arrived, self._waiting, mode="append")
+        parquet.write_table(arrived, self._open("waiting"), mode="append")
 
     def current(self, *tables: Table, as_of: Column | datetime | None = None) -> list[DataFrame]:
         """The given tables with the waiting updates applied: all of them, or those made up to `as_of`."""
@@ -111,22 +114,27 @@ class UpdateLog:
         if store.ROLES in new_rows and dataset.has(store.PEOPLE):
             dataset.rewrite(store.PEOPLE, people(dataset.read(store.ROLES)))
         # Only now may the log move on. Until it does, a rerun merges the same updates again.
-        parquet.write_table(winners.select("movieId", updates.version().alias("merged")), self._merged, mode="append")
-        parquet.write_table(literal_table(dataset.spark, [], self._feed.schema), self._waiting)
+        parquet.write_table(winners.select("movieId", updates.version().alias("merged")), self._open("merged"))
+
+    def _merges(self) -> int:
+        return parquet.latest_number(self.dataset.spark, files.join(self._folder, "merged-"))
+
+    def _open(self, part: str) -> str:
+        return files.join(self._folder, f"{part}-{self._merges() + 1}")
 
     def _winners(self, as_of: Column | datetime | None = None) -> DataFrame | None:
         """Each movie's latest waiting update, unless a later one has been merged; None if nothing waits."""
-        spark = self.dataset.spark
-        if not files.exists(spark, self._waiting):
+        spark, path = self.dataset.spark, self._open("waiting")
+        if not files.exists(spark, path):
             return None
-        waiting = parquet.read_table(spark, self._waiting, self._feed.schema)
+        waiting = parquet.read_table(spark, path, self._feed.schema)
         if as_of is not None:
             waiting = waiting.where(F.col("changed_at") <= as_of)
         if waiting.isEmpty():
             return None
         winners = updates.latest_updates(waiting)
-        if files.exists(spark, self._merged):
-            versions = parquet.read_table(spark, self._merged, _VERSIONS)
+        if merged := [files.join(self._folder, f"merged-{number + 1}") for number in range(self._merges())]:
+            versions = spark.read.schema(_VERSIONS).parquet(*merged).join(winners, "movieId", "left_semi")
             latest = versions.groupBy("movieId").agg(F.max("merged").alias("merged"))
             is_newer = F.isnull("merged") | (updates.version() > F.col("merged"))
             winners = winners.join(latest, "movieId", "left").where(is_newer).drop("merged")
@@ -155,7 +163,12 @@ def refresh_indexes(dataset: Dataset, movie_updates: DataFrame, credit_updates:
 
 
 def forget_updates(dataset: Dataset, feed: Feed) -> None:
-    """Start a feed's log afresh, as a rebuild of its tables must."""
-    folder = files.join(dataset.folder, _UPDATES_FOLDER, feed.name)
-    if files.exists(dataset.spark, folder):
-        parquet.write_table(literal_table(dataset.spark, [], _VERSIONS), folder)
+    """Open a new log for a feed that has one, as a rebuild of its tables must."""
+    prefix = _log_prefix(dataset, feed)
+    latest = parquet.latest_number(dataset.spark, prefix)
+    if files.matching(dataset.spark, files.join(f"{prefix}{latest}", "{waiting,merged}-*")):
+        parquet.write_table(literal_table(dataset.spark, [], _VERSIONS), f"{prefix}{latest + 1}")
+
+
+def _log_prefix(dataset: Dataset, feed: Feed) -> str:
+    return files.join(dataset.folder, "Updates", f"{feed.name}-")

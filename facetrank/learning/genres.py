@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from facetrank.operators.indexes import genre_sets
 from facetrank.operators.skew import join_summary
-from facetrank.runtime.scratch import materialize
+from facetrank.runtime.scratch import materialize, materialize_all
 
+# A movie deals this many points out among its genres. Whole points can be taken back without a trace.
+_POINTS_PER_MOVIE = 1_000_000
 # A person's genre shares are taken as if they had this many more movies, so short careers count for less.
 _CAREER_PADDING = 2
 # Votes are divided by this power of the genre's size, since a large genre collects votes by chance.
@@ -30,37 +32,45 @@ def predict_genres(movies: DataFrame, genre_index: DataFrame, appearances: DataF
         .join(genre_sets(genre_index), "movieId", "left")
         .select("movieId", F.coalesce("genre_set", F.array().cast("array<string>")).alias("own"))
     )
-    credited = materialize(appearances.join(labelled, "movieId"))
-    has_genres = F.size("own") > 0
-
-    def without_own(count: Column, genre: Column) -> Column:
-        return count - F.array_contains("own", genre).cast("int")
-
     labels = labelled.select(F.explode("own").alias("genre"))
-    sizes = materialize(labels.groupBy("genre").agg(F.count("*").alias("size")))
-    careers = credited.where(has_genres).groupBy("personId").agg(F.count("*").alias("career"))
-    habits = credited.select("personId", F.explode("own").alias("genre")).groupBy("personId", "genre").count()
-
-    elsewhere = without_own(F.col("count"), F.col("genre"))
-    votes = (
-        join_summary(credited, habits.join(careers, "personId"), "personId")
-        .where(elsewhere > 0)
-        .groupBy("movieId", "genre", F.array_contains("own", F.col("genre")).cast("int").alias("is_own"))
-        .agg(F.sum(elsewhere / (F.col("career") - has_genres.cast("int") + _CAREER_PADDING)).alias("votes"))
+    credited, sizes = materialize_all(
+        appearances.join(labelled, "movieId"), labels.groupBy("genre").agg(F.count("*").alias("size"))
     )
-    strength = F.round(F.col("votes") / (F.col("size") - F.col("is_own")) ** _SIZE_DISCOUNT, 9)
-    strongest = F.min(F.struct(-strength, "genre"))["genre"]
-    elected = votes.join(sizes, "genre").groupBy("movieId").agg(strongest.alias("genre"))
+
+    other_movies = F.col("size") - F.col("is_own").cast("int")
+    strongest = F.min(F.struct(-F.round(F.col("votes") / other_movies**_SIZE_DISCOUNT, 9), "genre"))["genre"]
+    elected = _votes(credited).join(sizes, "genre").groupBy("movieId").agg(strongest.alias("genre"))
 
     largest = sizes.orderBy(F.desc("size"), "genre").limit(_FALLBACK_GENRES)
-    commonest = F.array_min(
-        F.transform(
-            "largest", lambda it: F.struct(-without_own(it["size"], it["genre"]), it["genre"].alias("genre"))
-        )
-    )["genre"]
+    predicted = F.coalesce("genre", F.array_min(F.transform("largest", _by_size_without_own))["genre"])
     return (
         labelled.join(credited.select("movieId").distinct(), "movieId")
         .join(elected, "movieId", "left")
         .withColumn("largest", largest.agg(F.collect_list(F.struct("size", "genre"))).scalar())
-        .select("movieId", has_genres.alias("has_genres"), F.coalesce("genre", commonest).alias("predicted_genre"))
+        .select("movieId", (F.size("own") > 0).alias("has_genres"), predicted.alias("predicted_genre"))
     )
+
+
+def _votes(credited: DataFrame) -> DataFrame:
+    """The `votes` that each movie's people give each `genre`, and whether that genre `is_own`."""
+    has_genres, is_own = F.size("own") > 0, F.array_contains("own", F.col("genre"))
+    points = F.ceil(F.try_divide(F.lit(_POINTS_PER_MOVIE), F.size("own")))
+    careers = credited.where(has_genres).groupBy("personId").agg(F.count("*").alias("career"))
+    habits = (
+        credited.select("personId", points.alias("points"), F.explode("own").alias("genre"))
+        .groupBy("personId", "genre")
+        .agg(F.sum("points").alias("points"))
+    )
+    points_elsewhere = F.col("points") - F.when(is_own, points).otherwise(0)
+    movies_elsewhere = F.col("career") - has_genres.cast("int")
+    return (
+        join_summary(credited, habits.join(careers, "personId"), "personId")
+        .where(points_elsewhere > 0)
+        .groupBy("movieId", "genre", is_own.alias("is_own"))
+        .agg(F.sum(points_elsewhere / _POINTS_PER_MOVIE / (movies_elsewhere + _CAREER_PADDING)).alias("votes"))
+    )
+
+
+def _by_size_without_own(entry: Column) -> Column:
+    is_own = F.array_contains("own", entry["genre"]).cast("int")
+    return F.struct(is_own - entry["size"], entry["genre"].alias("genre"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetrank.operators.skew import join_summary, top_k_per_group
+from facetrank.runtime.concurrency import parallelism
 from facetrank.runtime.scratch import materialize
 
 # Owners of one element meet in tiles of about this many by this many, each of which can go to its own task.
@@ -130,7 +131,6 @@ def _with_holders(held: DataFrame) -> DataFrame:
 
 def _meet(a: DataFrame, b: DataFrame, condition: Column, in_a: str = "holders", in_b: str = "holders") -> DataFrame:
     """Join two sides, as `a` and `b`, on their element, salted by how many rows it has `in_a` and `in_b`."""
-    spark = a.sparkSession
 
     def own_tile(rows: str) -> Column:
         return F.pmod(F.xxhash64("owner"), F.ceil(F.col(rows) / _TILE))
@@ -140,7 +140,7 @@ def _meet(a: DataFrame, b: DataFrame, condition: Column, in_a: str = "holders",
 
     key = ["element", "tile_a", "tile_b"]
     # The join's output far exceeds its input, so its tasks must not be merged by input size.
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = parallelism(a.sparkSession)
     a = a.select("*", own_tile(in_a).alias("tile_a"), every_tile(in_b).alias("tile_b")).repartition(tasks, *key)
     b = b.select("*", every_tile(in_a).alias("tile_a"), own_tile(in_b).alias("tile_b")).repartition(tasks, *key)
     return a.alias("a").hint("merge").join(b.alias("b"), key).where(condition)

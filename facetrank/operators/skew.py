@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetrank.runtime.concurrency import spread
+from facetrank.runtime.concurrency import parallelism, spread
 from facetrank.runtime.scratch import materialize
 
 # Spark's own limit gathers its rows in one task.
@@ -21,7 +21,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     shuffle. A freshly grouped side would keep its partitioning and pin the key to one task, so that
     partitioning is dissolved first.
     """
-    return rows.join(summary.repartition(rows.sparkSession.sparkContext.defaultParallelism), on, how)
+    return rows.join(summary.repartition(parallelism(rows.sparkSession)), on, how)
 
 
 def map_side_limit(rows: DataFrame) -> int:

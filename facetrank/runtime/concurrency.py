@@ -21,6 +21,14 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [future.result() for future in running]
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks fill the cluster. Its executors may still be starting, so the shuffle width counts too."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of a scan that leads to much work. A scan with enough splits is not shuffled.
 

@@ -19,3 +19,9 @@ def locate(spark: SparkSession, path: str):
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob matches."""
+    file_system, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from facetrank import schemas
 from facetrank.runtime import files
+from facetrank.runtime.concurrency import parallelism
 
 TABLES = {
     "raw_movies": schemas.RAW_MOVIES,
@@ -28,7 +29,7 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table's files as a stream, oldest first. A backlog is cut into batches that suit the cluster."""
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = _BATCH_BYTES_PER_CORE * parallelism(spark)
     reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a lone file only when it is named by a glob.
     return reader.parquet(files.join(data_dir, f"{{{table}.parquet}}"))

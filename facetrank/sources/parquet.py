@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Sequence
 
@@ -43,9 +44,14 @@ def complete_copy(spark: SparkSession, path: str) -> str | None:
     """Where the table can be read whole: at `path`, or in the spare copy of an interrupted rewrite."""
     if files.exists(spark, files.join(path, _DONE_MARKER)):
         return path
-    file_system, markers = files.locate(spark, files.join(f"{path}.spare-*", _DONE_MARKER))
-    spares = [marker.getPath().getParent().toString() for marker in file_system.globStatus(markers) or ()]
-    return max(spares, default=None)
+    spare = latest_number(spark, f"{path}.spare-")
+    return f"{path}.spare-{spare}" if spare else None
+
+
+def latest_number(spark: SparkSession, prefix: str) -> int:
+    """The highest number of the complete tables whose path is `prefix` and a number; 0 if there are none."""
+    markers = files.matching(spark, files.join(f"{prefix}[0-9]*", _DONE_MARKER))
+    return max((int(re.search(r"(\d+)/[^/]*$", marker)[1]) for marker in markers), default=0)
 
 
 def rewrite_table(rows: DataFrame, path: str, write=write_table) -> None:
