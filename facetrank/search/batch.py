@@ -25,10 +25,10 @@ _TIE_MARGIN = 2 * 10.0**-scoring.SCORE_DECIMALS
 class Ranker:
     """Gives every search of a table the ranking that it would get on its own, under each of the `weightings`.
 
-    Among movies that match the same terms, only merit decides, and merit is the same for all
-    searches. So a winner is either found by a rare term, or is among the `k` movies of most merit
-    that hold its combination of common terms: any `k` before it there match at least as much.
-    Only these few are scored.
+    Among movies that match the same terms, only *merit* decides: the rating and recency part of the
+    score, which is the same for all searches. So a winner is either found by a rare term, or is among
+    the `k` movies of most merit that hold its combination of common terms, because any `k` before it
+    there would match at least as much and beat it. Only these few are scored.
     """
 
     def __init__(self, catalogue: Catalogue, *weightings: Weights, term_split: TermSplit | None = None):
@@ -43,12 +43,14 @@ class Ranker:
         self._prepared: DataFrame | None = None
         self._prepared_depth = 0
 
-    def prepare(self, k: int) -> DataFrame:
-        """Do the catalogue's share of the work now, for all later calls that ask for up to `k` results.
-
-        Returns the `movieId` of each candidate row that those calls can rank.
-        """
+    def prepare(self, k: int) -> Ranker:
+        """Do the catalogue's share of the work now, for all later calls that ask for up to `k` results."""
         self._prepared, self._prepared_depth = self._rows(k), k
+        return self
+
+    @property
+    def prepared_ids(self) -> DataFrame:
+        """The `movieId` of each candidate row that `prepare` has kept."""
         return self._prepared.select("movieId")
 
     def rank(self, searches: DataFrame, rows_per_movie: int | None = None) -> DataFrame:

@@ -43,15 +43,10 @@ def similar_movies(
     )
     names = _leading(billed, "movieId", "name_norm", F.asc_nulls_last("billing_order"), leads)
     own_terms = names.join(genre_sets(catalogue.genre_index), "movieId", "full")
-
-    def prepared() -> tuple[Ranker, DataFrame]:
-        ranker = Ranker(catalogue, weights)
-        return ranker, ranker.prepare(k)
-
-    terms, (ranker, contenders) = together(entries.sparkSession, lambda: materialize(own_terms), prepared)
+    terms, ranker = _stored_beside_ranker(own_terms, catalogue, weights, k)
     # Each movie looks as far past the first `k` as its own rows could push the others back.
     searches = (
-        contenders.groupBy("movieId")
+        ranker.prepared_ids.groupBy("movieId")
         .agg((F.count("*") + k).cast("int").alias("k"))
         .join(terms, "movieId", "left")
         .select(F.col("movieId").alias("source_id"), "k", *_search_for(F.col("leading"), F.col("genre_set")))
@@ -71,7 +66,7 @@ def personal_lists(
     """For each user who likes anything, the `k` best unrated movies of a search for their most liked genres."""
     liked = genre_profiles(ratings.where(is_liked()), catalogue.genre_index)
     tastes = _leading(liked, "userId", "genre", F.desc("liked_count"), favourites).toDF("userId", "chart")
-    readers, ranker = together(ratings.sparkSession, lambda: materialize(tastes), lambda: Ranker(catalogue, weights))
+    readers, ranker = _stored_beside_ranker(tastes, catalogue, weights, k)
 
     def ranking(charts: DataFrame, depth: int) -> DataFrame:
         searches = charts.select("chart", F.lit(depth).alias("k"), *_search_for(F.lit(None), F.col("chart")))
@@ -80,6 +75,11 @@ def personal_lists(
     return first_unseen(readers, ratings.select("userId", "movieId"), k, ranking)
 
 
+def _stored_beside_ranker(rows: DataFrame, catalogue: Catalogue, weights: Weights, k: int) -> list:
+    """Materialize rows and, meanwhile, prepare a ranker."""
+    return together(rows.sparkSession, lambda: materialize(rows), lambda: Ranker(catalogue, weights).prepare(k))
+
+
 def _top_by_term(
     catalogue: Catalogue, index: DataFrame, term: str, bonus: float, weights: Weights, k: int
 ) -> DataFrame:

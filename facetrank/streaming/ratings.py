@@ -55,7 +55,8 @@ def track_movie_totals(job: StreamJob, raw_ratings: DataFrame) -> DataFrame:
     """Keep each movie's number of votes, mean rating and latest vote in `MovieTotals`.
 
     A user has one vote per movie. `Votes` logs each rating that became that vote, so a batch can
-    correct the totals by differences instead of regrouping all ratings.
+    correct the totals by differences: it scans the log for the votes that it replaces, and never
+    regroups the others.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
