@@ -1,10 +1,10 @@
-"""Who can reach whom through shared movies, and in how many steps. A cast is never expanded into pairs."""
+"""Who can reach whom through shared movies. A cast is never expanded into pairs."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from facetrank.operators.skew import join_summary
 from facetrank.runtime.scratch import materialize
 
-_LEVELS_PER_UNION = 16
 # How many Arrow batches of links a task holds in memory at once.
 _BATCHES_AT_ONCE = 200
 
@@ -49,27 +48,6 @@ def collaboration_components(appearances: DataFrame) -> DataFrame:
     return groups.toDF("personId", "component_id", "component_size")
 
 
-def collaboration_distance(appearances: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each person's fewest shared-movie links from any `personId` of `sources`; null if there is no chain.
-
-    People leave the graph once they are reached, so the later levels of the search read very little.
-    """
-    levels: list[DataFrame] = []
-    remaining, reached = appearances, sources
-    for distance in count():
-        flags = reached.select("personId").distinct().withColumn("distance", F.lit(distance))
-        marked = materialize(join_summary(remaining, flags, "personId", "left"))
-        frontier = marked.where(F.isnotnull("distance"))
-        if frontier.isEmpty():
-            break
-        levels.append(frontier.select("personId", "distance"))
-        if len(levels) == _LEVELS_PER_UNION:
-            levels = [materialize(reduce(DataFrame.union, levels).distinct())]
-        remaining = marked.where(F.isnull("distance")).drop("distance")
-        reached = join_summary(remaining, frontier.select("movieId").distinct(), "movieId", "left_semi")
-    return reduce(DataFrame.union, levels, marked.select("personId", "distance")).distinct()
-
-
 def _as_stars(links: DataFrame, seed: int) -> DataFrame:
     """Links that connect the same nodes, but lead straight to the node of least hash that their task can reach."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetrank.functions.keys import name_key
-from facetrank.graph.reach import connected_groups
+from facetrank.graph.components import connected_groups
 from facetrank.operators.indexes import genre_sets
 from facetrank.operators.skew import join_summary
 from facetrank.runtime.scratch import materialize, materialize_all

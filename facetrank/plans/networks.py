@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetrank.functions.keys import name_key
-from facetrank.graph import neighbours, reach
+from facetrank.graph import components, distance, neighbours
 from facetrank.graph.communities import communities
 from facetrank.graph.prominence import prominence
 from facetrank.operators.credits import role_names
@@ -32,14 +32,14 @@ def co_liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of people connected through shared movies, to find the isolated corners of the catalogue."""
-    return reach.collaboration_components(Inputs(spark, data_dir).appearances())
+    return components.collaboration_components(Inputs(spark, data_dir).appearances())
 
 
 def collaboration_distance(spark: SparkSession, data_dir: str, name: str = LEAD) -> DataFrame:
     """How many shared movies separate every person from the people who bear a name."""
     roles = materialize(role_names(Inputs(spark, data_dir).entries("character")).select("personId", "movieId", "name"))
     sources = roles.where(name_key("name") == name_key(F.lit(name)))
-    return reach.collaboration_distance(roles.drop("name"), sources)
+    return distance.collaboration_distance(roles.drop("name"), sources)
 
 
 def credit_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:

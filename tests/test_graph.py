@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from facetrank.graph import reach
+from facetrank.graph import components, distance
 from facetrank.graph.communities import communities
 from facetrank.graph.prominence import prominence
 from facetrank.operators import overlap
@@ -84,13 +84,15 @@ def test_components_follow_long_chains(spark):
         if person not in expected:
             group = distances(edges, [person])
             expected |= dict.fromkeys(group, (min(group), len(group)))
-    found = reach.collaboration_components(frame(spark, edges))
+    found = components.collaboration_components(frame(spark, edges))
     assert_same_rows(found, [(person, *group) for person, group in expected.items()])
 
 
-def test_distances_from_several_sources(spark):
-    edges, sources = tangle(chain=18), [0, 100]
-    found = reach.collaboration_distance(frame(spark, edges), literal_table(spark, zip(sources), "personId bigint"))
+@pytest.mark.parametrize(("chain", "edges_per_task"), [(18, 0), (2000, 10_000)], ids=["by levels", "walked"])
+def test_distances_from_several_sources(spark, monkeypatch, chain, edges_per_task):
+    monkeypatch.setattr(distance, "_MOST_EDGES_PER_TASK", edges_per_task)
+    edges, sources = tangle(chain), [0, 100, 900]
+    found = distance.collaboration_distance(frame(spark, edges), literal_table(spark, zip(sources), "personId bigint"))
     expected = distances(edges, sources)
     assert_same_rows(found, {(person, expected.get(person)) for person, _ in edges})
 
