@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
 def chat_digests(turns: DataFrame, template: chat.ChatTemplate = chat.ChatTemplate()) -> DataFrame:
@@ -81,7 +81,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document how much of it earlier documents already have, and a digest of the rest."""
-    return suffix_dedup.remove_repeats(read_texts(spark, data_dir)).select(
+    return suffix_dedup.remove_repeats(spread(read_texts(spark, data_dir))).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -107,7 +107,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its number of tokens, and digests of their ids and of the text that they decode to."""
-    return bpe.decode_documents(bpe.encode_documents(read_texts(spark, data_dir))).select(
+    return bpe.decode_documents(bpe.encode_documents(spread(read_texts(spark, data_dir)))).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -117,7 +117,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the class of its near copies, and how many documents it is directly linked to."""
-    return jaccard_join.similarity_classes(read_texts(spark, data_dir))
+    return jaccard_join.similarity_classes(spread(read_texts(spark, data_dir)))
 
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
