@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from facetrank.llm import bpe, jaccard_join, mixing, quality, secret_scan
 from facetrank.llm.frames import settled
 from facetrank.llm.jobs import read_table
-from facetrank.runtime.concurrency import spread
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that are not prose, and the documents that fail. Null and empty texts fail."""
-    return _recounted(quality.keep_clean(spread(docs)))
+    return _recounted(quality.keep_clean(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
