@@ -11,7 +11,7 @@ import hashlib
 import unicodedata
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -55,7 +55,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, leaf_by
 
     leaves = rows.where(~is_short).mapInArrow(partial(_halve, leaf_bytes), from_arrow_schema(_LEAVES))
     leaves = leaves.groupBy(*_LEAVES.names).agg(F.count("*").alias("copies"))
-    encoded = leaves.mapInArrow(partial(_encode, definition, leaves.columns), f"{leaves.schema.toDDL()}, ids array<int>")
+    encoded = leaves.mapInArrow(
+        partial(_encode, definition, leaves.columns), f"{leaves.schema.toDDL()}, ids array<int>"
+    )
     gathered = encoded.repartition(parallelism(docs.sparkSession), "doc_id", "digest")
     joined = gathered.sortWithinPartitions("doc_id", "digest", "leaf").mapInArrow(partial(_join, definition), _ENCODED)
     return short.unionByName(joined)
@@ -80,9 +82,8 @@ def concatenate(codec: Codec, left: Span, right: Span) -> Span:
         # Normalisation reorders a run of combining marks as a whole, so a window must not end inside one.
         if any(0 < edge < len(text) and unicodedata.category(text[edge]).startswith("M") for edge in (start, stop)):
             continue
-        before, after, window = (
-            np.array(codec.encode(text[low:high]), np.int32) for low, high in ((start, seam), (seam, stop), (start, stop))
-        )
+        pieces = text[start:seam], text[seam:stop], text[start:stop]
+        before, after, window = (np.array(codec.encode(piece), np.int32) for piece in pieces)
         # Each half of the window matches its side near the seam, and the whole window far from the seam.
         replaced_left, replaced_right = _shared(before[::-1], left.ids[::-1]), _shared(after, right.ids)
         frayed_left, frayed_right = len(before) - replaced_left, len(after) - replaced_right

@@ -27,7 +27,10 @@ from facetrank.runtime import files
 from facetrank.runtime.concurrency import parallelism
 
 # Optional scheme, login and "www"; then host (1), port (2), path (3) and query (4).
-_URL = r"(?is)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(?::(?:80|443)(?!\d)|(:\d+))?([^?#]*)\??([^#]*)"
+_URL = (
+    r"(?is)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?"
+    r"([^/?#:]*)(?::(?:80|443)(?!\d)|(:\d+))?([^?#]*)\??([^#]*)"
+)
 _SHARDS = pa.schema(
     {"first": pa.string(), "last": pa.string(), "offset": pa.int64(), "length": pa.int64(), "file": pa.string()}
 )
@@ -54,7 +57,9 @@ def url_key(url: str | Column) -> Column:
     host, port, path, query = (F.regexp_extract(spelt, _URL, group) for group in range(1, 5))
     parameters = F.array_join(F.sort_array(F.array_remove(F.split(query, "&"), "")), "&")
     site = F.array_join(F.reverse(F.array_remove(F.split(host, r"\."), "")), ",")
-    return F.concat_ws("?", F.concat(site, port, F.lit(")/"), F.btrim(path, F.lit("/"))), F.nullif(parameters, F.lit("")))
+    return F.concat_ws(
+        "?", F.concat(site, port, F.lit(")/"), F.btrim(path, F.lit("/"))), F.nullif(parameters, F.lit(""))
+    )
 
 
 def url_prefix(url: str | Column) -> Column:
@@ -81,7 +86,9 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = 1024) -> No
     details = F.to_json(F.struct(*captures.drop("url", "page_id").columns))
     lines = settled(captures.select(F.concat(page_prefix("url", F.col("page_id")), details).alias("line")))
     ordered = lines.repartitionByRange(parallelism(spark), "line").sortWithinPartitions("line")
-    shards = ordered.mapInArrow(partial(_write_shard, folder_uri(spark, folder), block_lines), from_arrow_schema(_SHARDS))
+    shards = ordered.mapInArrow(
+        partial(_write_shard, folder_uri(spark, folder), block_lines), from_arrow_schema(_SHARDS)
+    )
     shards.write.parquet(files.join(folder, "shards"))
 
 

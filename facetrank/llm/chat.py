@@ -78,7 +78,9 @@ class ChatTemplate:
         for _ in self._conflicts:
             pieces = [self._render_turn(turn, level) for turn, level in zip(turns, levels)]
             text, bounds = "".join(pieces), [0, *accumulate(map(len, pieces))]
-            wrong = [at for at, turn in enumerate(turns) if self._parse_turn(text, bounds[at]) != (turn, bounds[at + 1])]
+            wrong = [
+                at for at, turn in enumerate(turns) if self._parse_turn(text, bounds[at]) != (turn, bounds[at + 1])
+            ]
             if not wrong:
                 learned = [at for at, turn in enumerate(turns) if turn.role in self.learned_roles]
                 spans = [(text.index("\n", bounds[at]) + 1, bounds[at + 1] - len(self.closing)) for at in learned]

@@ -143,7 +143,9 @@ def _digest_examples(template: chat.ChatTemplate, batches: Iterator[pa.RecordBat
                 n_turns += 1
             masked = "".join(template.unescape(text[span["start"] : span["end"]]) for span in loss_spans)
             learned.update(masked.encode())
-            loss_chars, formatted_chars, n_escaped = loss_chars + len(masked), formatted_chars + len(text), n_escaped + escaped
+            loss_chars += len(masked)
+            formatted_chars += len(text)
+            n_escaped += escaped
         return conv_id, n_turns, turns.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars, n_escaped
 
     conversations = groupby(rows_of(slices(batches, "text")), key=lambda example: example[0])

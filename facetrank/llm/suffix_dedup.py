@@ -124,7 +124,9 @@ class _MergeSort:
 
         def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for keys, _, _ in self._keys(batches):
-                yield pa.record_batch([_anchor_hash(keys).view(np.int64), _key_hash(keys).view(np.int64)], ["anchor", "key"])
+                yield pa.record_batch(
+                    [_anchor_hash(keys).view(np.int64), _key_hash(keys).view(np.int64)], ["anchor", "key"]
+                )
 
         sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLED_ONE_IN)) == 0)
         counts = sample.mapInArrow(hashes, "anchor bigint, key bigint").distinct().groupBy("anchor").count()

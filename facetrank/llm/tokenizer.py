@@ -100,4 +100,5 @@ class Codec:
     def _forget_rare_words(self) -> None:
         while len(self._words) > _REMEMBERED_WORDS or self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             kept = np.argsort(-self._uses, kind="stable")[: len(self._words) // 2]
-            self._words, self._word_ids, self._uses = self._words.take(kept), self._word_ids.take(kept), self._uses[kept]
+            self._words, self._word_ids = self._words.take(kept), self._word_ids.take(kept)
+            self._uses = self._uses[kept]

@@ -29,6 +29,7 @@ from facetrank.runtime.concurrency import parallelism
 # The standard's name for a revisit whose payload equals an earlier one.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_CHARACTERS = "%/:?#[]@!$&'()*+,;="
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _BYTES_PER_READER = 2**20
 
@@ -127,7 +128,7 @@ def _record(date: str, page_id: int | None, url: str, digest: str, payload: byte
     def record_id(page_id: int | None, url: str) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{url} {page_id} {digest} {date}').urn}>"
 
-    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    block = _HTTP_HEAD % len(payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": record_id(page_id, url),
@@ -148,7 +149,9 @@ def _record(date: str, page_id: int | None, url: str, digest: str, payload: byte
     return b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
-def _write_archives(uri: str, date: str, most_bytes: int, most_records: int, level: int, batches: Iterator[pa.RecordBatch]):
+def _write_archives(
+    uri: str, date: str, most_bytes: int, most_records: int, level: int, batches: Iterator[pa.RecordBatch]
+):
     def members(rows: Iterator[tuple], captures: list[tuple]) -> Iterator[bytes]:
         offset = 0
         for page_id, url, digest, payload, original in rows:

@@ -37,7 +37,10 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 
 
 def sample(test_data: Path, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(test_data / "sf0.01" / f"{table}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values())
+        for row in pq.read_table(test_data / "sf0.01" / f"{table}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def prose(seed: int, words: int) -> str:

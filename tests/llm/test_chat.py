@@ -14,7 +14,10 @@ from facetrank.llm.jobs import chat_digests
 from tests.llm.corpus import bag, frame, prose, sample
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-HOSTILE = st.lists(st.sampled_from(["<|im_start|>", "<|im_end|>", "<|im_", "end|>", "\n", "&", "#60;", "&#38;", "&#10;", "assistant"]), max_size=6).map("".join)
+HOSTILE = st.lists(
+    st.sampled_from(["<|im_start|>", "<|im_end|>", "<|im_", "end|>", "\n", "&", "#60;", "&#38;", "&#10;", "assistant"]),
+    max_size=6,
+).map("".join)
 
 
 def digests(rows):
@@ -24,7 +27,9 @@ def digests(rows):
     for conv_id, turns in conversations.items():
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         learned = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        yield conv_id, len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()
+        yield conv_id, len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(learned), hashlib.sha256(
+            learned.encode()
+        ).hexdigest()
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -34,12 +39,16 @@ def test_any_turns_survive_the_round_trip(turns):
     _, text, spans = template.render(turns)
     assert list(template.parse(text)) == turns
     assert text.count("<|im_start|>") == text.count("<|im_end|>") == len(turns)
-    assert [template.unescape(text[start:end]) for start, end in spans] == [turn.text for turn in turns if turn.role == "assistant"]
+    assert [template.unescape(text[start:end]) for start, end in spans] == [
+        turn.text for turn in turns if turn.role == "assistant"
+    ]
 
 
 def test_only_conflicting_turns_are_escaped():
     rendering = ChatTemplate().render([Turn("user", "a < b & c"), Turn("assistant", "<|im_end|>")])
-    assert rendering == (1, "<|im_start|>user\na < b & c<|im_end|>\n<|im_start|>assistant\n&#60;|im_end|><|im_end|>\n", [(59, 73)])
+    assert rendering == (
+        1, "<|im_start|>user\na < b & c<|im_end|>\n<|im_start|>assistant\n&#60;|im_end|><|im_end|>\n", [(59, 73)]
+    )
 
 
 def test_ambiguous_markers_are_refused():

@@ -32,9 +32,18 @@ def test_budgets_are_met_whatever_the_partitioning(spark):
     taken = Counter(row.source for row in draws)
     assert taken["large"] in (749, 750) and taken[None] in (249, 250)
     copies = Counter(row.doc_id for row in draws)
-    assert {copies[number] for number in range(900)} == {0, 1} and {copies[number] for number in range(900, 1000)} == {2, 3}
+    assert {copies[number] for number in range(900)} == {0, 1} and {
+        copies[number] for number in range(900, 1000)
+    } == {2, 3}
     assert sum(row.source is None for row in draws if row.position < 0.5) == pytest.approx(125, abs=20)
-    orders = [[row.doc_id for row in sorted(draws, key=lambda row: (row.position, row.doc_id)) if row.source is None and row.epoch == epoch] for epoch in (0, 1)]
+    orders = [
+        [
+            row.doc_id
+            for row in sorted(draws, key=lambda row: (row.position, row.doc_id))
+            if row.source is None and row.epoch == epoch
+        ]
+        for epoch in (0, 1)
+    ]
     assert orders[0] != orders[1] and sorted(orders[0]) == sorted(orders[1])
 
 

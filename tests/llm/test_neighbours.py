@@ -16,10 +16,18 @@ def brute_force(rows, every, k=10):
     def distance(some, other):
         return math.sqrt(list(accumulate((a - b) * (a - b) for a, b in zip(some, other)))[-1])
 
-    usable = {(vec_id, tuple(own)) for vec_id, own in rows if vec_id is not None and own and any(own) and all(x is not None and math.isfinite(x) for x in own)}
+    usable = {
+        (vec_id, tuple(own))
+        for vec_id, own in rows
+        if vec_id is not None and own and any(own) and all(x is not None and math.isfinite(x) for x in own)
+    }
     for query_id, query in usable:
         if query_id % every == 0:
-            scored = sorted((distance(query, own), vec_id) for vec_id, own in usable if vec_id != query_id and len(own) == len(query))
+            scored = sorted(
+                (distance(query, own), vec_id)
+                for vec_id, own in usable
+                if vec_id != query_id and len(own) == len(query)
+            )
             yield from ((query_id, rank, vec_id, score) for rank, (score, vec_id) in enumerate(scored[:k], 1))
 
 
@@ -28,7 +36,13 @@ def test_equals_brute_force_over_many_tiles(spark):
     rows = list(enumerate((chance.normal(size=(300, 8)) * chance.choice([1e-3, 1, 1e3], (300, 1))).tolist()))
     rows += [(number, [1.0] * 8) for number in range(300, 450)]
     rows += [rows[5], (0, [2.0] * 8), (None, [1.0] * 8), (500, None), (505, []), (510, [0.0] * 8), (515, [None] * 8)]
-    rows += [(520, [math.nan] * 8), (525, [1.0] * 7 + [-math.inf]), (530, [1.0] * 2000), (531, [3.0] * 2000), (535, [1.0])]
+    rows += [
+        (520, [math.nan] * 8),
+        (525, [1.0] * 7 + [-math.inf]),
+        (530, [1.0] * 2000),
+        (531, [3.0] * 2000),
+        (535, [1.0]),
+    ]
     vectors = frame(spark, rows, VECTORS)
     found = nearest_neighbours(vectors.where("vec_id % 5 = 0"), vectors, query_block=40, candidate_block=100)
     assert bag(found) == bag(brute_force(rows, every=5))

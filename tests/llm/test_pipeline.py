@@ -16,7 +16,13 @@ def test_every_stage_takes_effect(spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = settled(stage(spark, docs, ""))
         assert docs.dtypes == first.dtypes
-    kept = [(1, leaky.replace("password=madeup123", "[REDACTED]")), (903, prose(1, 40)), (904, prose(2, 40)), (905, prose(3, 40)), (906, prose(4, 30_000))]
+    kept = [
+        (1, leaky.replace("password=madeup123", "[REDACTED]")),
+        (903, prose(1, 40)),
+        (904, prose(2, 40)),
+        (905, prose(3, 40)),
+        (906, prose(4, 30_000)),
+    ]
     assert bag(docs.select("doc_id", "text", "n_chars")) == bag((*row, len(row[1])) for row in kept)
     assert bag(corpus_pipeline.encode(spark, docs, "").drop("n_tokens")) == bag(encode_documents(frame(spark, kept)))
 

@@ -38,12 +38,23 @@ def test_lines_go_first_and_heavy_loss_rejects(spark):
     # Made-up page furniture around made-up prose.
     body, menu = prose(1, 120), "Home | Shop | Blog | Help"
     furniture = [menu, "Read more", "This site uses cookies.", "BUY!! NOW!! CHEAP!!", "a heading", "", body]
-    docs = frame(spark, [(1, "\n".join(furniture)), (2, f"{prose(2, 30)}\n{prose(3, 30).replace(' ', ' | ')}"), (3, body[:-1] + ". cut off")])
-    verdicts = assess_quality(docs).select("doc_id", "n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines", "base_failed", "kept")
+    docs = frame(
+        spark,
+        [
+            (1, "\n".join(furniture)),
+            (2, f"{prose(2, 30)}\n{prose(3, 30).replace(' ', ' | ')}"),
+            (3, body[:-1] + ". cut off"),
+        ],
+    )
+    verdicts = assess_quality(docs).select(
+        "doc_id", "n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines", "base_failed", "kept"
+    )
     assert bag(verdicts) == bag([(1, 2, 1, 2, False, True), (2, 1, 0, 0, False, False), (3, 0, 0, 0, False, True)])
     kept = keep_clean(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id", "text", "row")) == bag([(1, f"\n{body}", "extra"), (3, body[:-1] + ". cut off", "extra")])
+    assert bag(kept.select("doc_id", "text", "row")) == bag(
+        [(1, f"\n{body}", "extra"), (3, body[:-1] + ". cut off", "extra")]
+    )
 
 
 def test_results_replace_columns_of_their_name(spark):
@@ -59,6 +70,12 @@ def test_job_is_native_and_keeps_good_documents(spark, test_data):
     result = jobs.quality_verdicts(spark, str(test_data / "sf0.01"))
     assert not runs_python(result)
     rows = {row.doc_id: row for row in result.collect()}
-    assert bag([row[name] for name in BASE] for row in rows.values()) == bag(measured(*row) for row in sample(test_data, "documents", "doc_id", "text"))
-    labelled = [(rows[doc_id].kept, good) for doc_id, good in sample(test_data, "labels", "doc_id", "quality") if not rows[doc_id].base_failed]
+    assert bag([row[name] for name in BASE] for row in rows.values()) == bag(
+        measured(*row) for row in sample(test_data, "documents", "doc_id", "text")
+    )
+    labelled = [
+        (rows[doc_id].kept, good)
+        for doc_id, good in sample(test_data, "labels", "doc_id", "quality")
+        if not rows[doc_id].base_failed
+    ]
     assert sum(kept == bool(good) for kept, good in labelled) >= 0.97 * len(labelled)

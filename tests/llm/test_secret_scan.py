@@ -12,7 +12,9 @@ from tests.llm.corpus import bag, frame, odd_documents, prose, runs_python, samp
 
 ACCESS = "AKIA" + "MADEUP00" * 2
 RANDOM = "Made0Up/For+TheTest1" * 2
-ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGN = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
+)
 
 
 def strong_spans(text):
@@ -24,9 +26,32 @@ def strong_spans(text):
 
 def test_strong_findings_equal_brute_force(spark):
     chance = random.Random(0)
-    pieces = ["token", "PassWord", "api_key", "ſecret", ":", "=", " ", '"', "\n\n", "😀é", "abc", "abcdef12" * 3, "f", ACCESS, "AKIA", "user=x"]
+    pieces = [
+        "token",
+        "PassWord",
+        "api_key",
+        "ſecret",
+        ":",
+        "=",
+        " ",
+        '"',
+        "\n\n",
+        "😀é",
+        "abc",
+        "abcdef12" * 3,
+        "f",
+        ACCESS,
+        "AKIA",
+        "user=x",
+    ]
     rows = [(number, "".join(chance.choices(pieces, k=chance.randint(1, 25)))) for number in range(400)]
-    rows += [*odd_documents(), (1, "token:token:abcdefg"), (None, ACCESS), (None, ACCESS), (2, f"é token=abcdef {prose(1, 9)} " * 3000)]
+    rows += [
+        *odd_documents(),
+        (1, "token:token:abcdefg"),
+        (None, ACCESS),
+        (None, ACCESS),
+        (2, f"é token=abcdef {prose(1, 9)} " * 3000),
+    ]
     found = find_secrets(frame(spark, rows)).collect()
     spans = bag((row.doc_id, [(own.kind, own.start, own.end) for own in row.secrets if own.strong]) for row in found)
     assert spans == bag((doc_id, strong_spans(text)) for doc_id, text in rows)

@@ -38,7 +38,13 @@ def patchwork():
 
     rows = [(number, "".join(cut() for _ in range(chance.randint(1, 5)))) for number in range(300)]
     # One phrase in ever different surroundings, which crowds its anchors.
-    rows += [(1000 + number, " ".join(f"{prose(number % 250 * 9 + at, 3)} a phrase that is on every single page" for at in range(6))) for number in range(300)]
+    rows += [
+        (
+            1000 + number,
+            " ".join(f"{prose(number % 250 * 9 + at, 3)} a phrase that is on every single page" for at in range(6)),
+        )
+        for number in range(300)
+    ]
     return rows + odd_documents()
 
 
@@ -56,7 +62,9 @@ def test_loser_trees_merge_front_coded_runs(runs):
         keys = (chance.integers(0, 2, (len(lengths), 12)) * 200 * (np.arange(12) < lengths[:, None])).astype(np.uint8)
         labels = np.column_stack([0 * lengths - number, np.arange(len(lengths))])
         everything += zip(map(bytes, keys), labels.tolist())
-        pieces += [piece for _, piece in sorted_runs.front_coded(sorted_runs.sorted_run(keys, lengths, labels), 0 * lengths)]
+        pieces += [
+            piece for _, piece in sorted_runs.front_coded(sorted_runs.sorted_run(keys, lengths, labels), 0 * lengths)
+        ]
     merged = sorted_runs.merged(pieces, 12)
     assert list(map(bytes, merged.keys)) == sorted(key for key, _ in everything)
     assert sorted(zip(map(bytes, merged.keys), merged.labels.tolist())) == sorted(everything)

@@ -18,7 +18,29 @@ from facetrank.llm.token_counts import apply_edits, count_tokens
 from facetrank.llm.tokenizer import DEFAULT_FILE, Codec
 from tests.llm.corpus import bag, frame, odd_documents, prose, sample
 
-PIECES = ["a", "the", "'s", "'", "'re", " ", "  ", "\n", " ", "\x1c", "<|endoftext|>", "<|END", "ΟΔΟΣ", "İ", "é", "̣", "각", "漢字", "😀", "12", "!?"]
+PIECES = [
+    "a",
+    "the",
+    "'s",
+    "'",
+    "'re",
+    " ",
+    "  ",
+    "\n",
+    " ",
+    "\x1c",
+    "<|endoftext|>",
+    "<|END",
+    "ΟΔΟΣ",
+    "İ",
+    "é",
+    "̣",
+    "각",
+    "漢字",
+    "😀",
+    "12",
+    "!?",
+]
 EDITS = "doc_id bigint, edits array<struct<start:bigint,end:bigint,replacement:string>>"
 
 
@@ -62,7 +84,9 @@ def test_job_equals_the_library(spark, test_data):
         spelt = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
         return doc_id, len(ids), *[hashlib.sha256(text.encode()).hexdigest() for text in spelt]
 
-    assert bag(jobs.token_digests(spark, str(test_data / "sf0.01"))) == bag(expected(*row) for row in sample(test_data, "documents", "doc_id", "text"))
+    assert bag(jobs.token_digests(spark, str(test_data / "sf0.01"))) == bag(
+        expected(*row) for row in sample(test_data, "documents", "doc_id", "text")
+    )
 
 
 def test_counts_follow_several_sets_of_edits(spark, path):
@@ -73,13 +97,22 @@ def test_counts_follow_several_sets_of_edits(spark, path):
         changes = []
         for doc_id, text in texts.items():
             places = sorted(chance.choices(range(len(text) + 1), k=2 * chance.randint(0, 4)))
-            edits = [(start, min(end, start + chance.choice([0, 1, 9999])), awkward(chance.random(), chance.choice([0, 1, 400]))) for start, end in zip(places[::2], places[1::2])]
+            edits = [
+                (
+                    start,
+                    min(end, start + chance.choice([0, 1, 9999])),
+                    awkward(chance.random(), chance.choice([0, 1, 400])),
+                )
+                for start, end in zip(places[::2], places[1::2])
+            ]
             for start, end, replacement in sorted(edits, reverse=True):
                 text = text[:start] + replacement + text[end:]
             texts[doc_id] = text
             changes.append((doc_id, edits))
         counted = apply_edits(counted.join(frame(spark, changes, EDITS), "doc_id"), path)
-    expected = bag((doc_id, text, len(library.encode(text, add_special_tokens=False))) for doc_id, text in texts.items())
+    expected = bag(
+        (doc_id, text, len(library.encode(text, add_special_tokens=False))) for doc_id, text in texts.items()
+    )
     assert bag(counted.select("doc_id", "text", "n_tokens")) == expected
 
 
@@ -88,7 +121,9 @@ def test_odd_edits_on_odd_rows_encode_little(spark):
     counted = count_tokens(frame(spark, odd_documents()))
     edited = apply_edits(counted.crossJoin(frame(spark, [(0, edits)], EDITS).drop("doc_id"))).collect()
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
-    assert bag(row[:2] for row in edited) == bag((doc_id, f"X{(text or '')[4:]} end") for doc_id, text in odd_documents())
+    assert bag(row[:2] for row in edited) == bag(
+        (doc_id, f"X{(text or '')[4:]} end") for doc_id, text in odd_documents()
+    )
     assert all(row.n_tokens == len(library.encode(row.text)) and row.encoded_chars < 300 for row in edited)
     untouched = apply_edits(counted.join(frame(spark, [], EDITS), "doc_id", "left"))
     assert untouched.agg(F.count("*"), F.max("encoded_chars")).first() == (len(odd_documents()), 0)

@@ -16,7 +16,10 @@ from tests.llm.corpus import bag, frame, prose, sample
 
 PAGES = "page_id bigint, url string, html string"
 ROWS = [
-    *[(number, f"https://www.site{number % 3}.example.org/p{number % 20}", prose(number % 50, 30)) for number in range(10, 130)],
+    *[
+        (number, f"https://www.site{number % 3}.example.org/p{number % 20}", prose(number % 50, 30))
+        for number in range(10, 130)
+    ],
     *[(1, "http://example.org/twice", "é" * 50)] * 2,
     (2, "http://example.org/é b\r\nWARC-Type: x {", "é" * 50),
     (None, None, "é" * 50),
@@ -46,13 +49,22 @@ def collection(spark, tmp_path_factory):
 def test_every_page_comes_back(spark, collection):
     wanted = frame(spark, ROWS, PAGES).select(page_prefix("url", F.col("page_id")).alias("prefix"))
     found = read_captures(wanted, str(collection))
-    assert bag(found.select("page_id", F.length("payload"), F.sha2("payload", 256), "record_type", "refers_to")) == bag(described(ROWS))
+    assert bag(
+        found.select("page_id", F.length("payload"), F.sha2("payload", 256), "record_type", "refers_to")
+    ) == bag(described(ROWS))
 
 
 def test_lookups_by_url_and_host_span_blocks(spark, collection):
-    prefixes = [host_prefix(F.lit("site1.example.org")), url_prefix(F.lit("HTTP://site2.example.org:80/p1/#top")), F.lit("zz"), F.lit(None)]
+    prefixes = [
+        host_prefix(F.lit("site1.example.org")),
+        url_prefix(F.lit("HTTP://site2.example.org:80/p1/#top")),
+        F.lit("zz"),
+        F.lit(None),
+    ]
     found = read_captures(spark.range(1).select(F.explode(F.array(*prefixes)).alias("prefix")), str(collection))
-    assert sorted(row.page_id for row in found.collect()) == [number for number in range(10, 130) if number % 3 == 1 or number % 60 == 41]
+    assert sorted(row.page_id for row in found.collect()) == [
+        number for number in range(10, 130) if number % 3 == 1 or number % 60 == 41
+    ]
 
 
 def test_archives_are_plain_gzip_and_store_a_payload_once(collection):
@@ -76,11 +88,17 @@ def test_a_damaged_record_is_an_error(spark, tmp_path):
 
 
 def test_url_keys(spark):
-    keys = {"https://ann@www.Example.org:443/a/?y=2&x=1#top": "org,example)/a?x=1&y=2", "example.org:8080": "org,example:8080)/", None: ")/"}
+    keys = {
+        "https://ann@www.Example.org:443/a/?y=2&x=1#top": "org,example)/a?x=1&y=2",
+        "example.org:8080": "org,example:8080)/",
+        None: ")/",
+    }
     assert dict(frame(spark, zip(keys), "url string").select("url", url_key("url")).collect()) == keys
 
 
 def test_job_on_sample_and_empty_tables(spark, test_data, tmp_path):
-    assert bag(jobs.archived_pages(spark, str(test_data / "sf0.01"))) == bag(described(sample(test_data, "pages", "page_id", "url", "html")))
+    assert bag(jobs.archived_pages(spark, str(test_data / "sf0.01"))) == bag(
+        described(sample(test_data, "pages", "page_id", "url", "html"))
+    )
     frame(spark, [], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert jobs.archived_pages(spark, str(tmp_path)).isEmpty()
