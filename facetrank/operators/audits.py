@@ -25,7 +25,7 @@ def audit_deliveries(export_files: DataFrame) -> DataFrame:
 def audit_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Like `audit_deliveries`, for a folder of files of one kind. Spark does not list files of zero bytes."""
     audit = _audit_files(csv_files.folder_records(spark, path).withColumn("file_kind", F.lit(kind)))
-    return audit.withColumn("file_name", csv_files.file_name("file_name"))
+    return audit.withColumn("file_name", csv_files.file_name(spark, path, "file_name"))
 
 
 def _audit_files(records: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 Spark's CSV source binds every file of a folder to one column order, but deliveries vary in theirs.
 So files are read as text, and cells are picked by the names in their own file's first record.
 
-Cells are separated by commas. A quoted cell may hold commas, line breaks and doubled quotes; a
-backslash is ordinary. Records end with LF or CRLF. A byte order mark and empty lines are skipped.
+Cells are separated by commas. A quoted cell may hold commas, line breaks and doubled quotes. A
+quote opens a cell only at the cell's start, and only if it is ever closed. Any other quote is
+ordinary, as a backslash is. Records end with LF or CRLF. A byte order mark and empty lines are skipped.
 Empty and missing cells are null, surplus cells are ignored, and nothing is trimmed.
 """
 
@@ -14,12 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetrank import schemas
-from facetrank.runtime.scratch import materialize
+from facetrank.runtime import files
 from facetrank.sources import csv_splits
 
-# A file of up to this many bytes is read whole by one task; a larger one is split over many.
-LARGEST_WHOLE_FILE = 32 * 2**20
-
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+")?(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"(?!\r?(?:\n|\z)){_CELL}(?:,{_CELL})*+"
 
@@ -40,22 +38,11 @@ def text_records(texts: DataFrame) -> DataFrame:
     )
 
 
-def folder_records(spark: SparkSession, path: str, header_word: str | None = None) -> DataFrame:
-    """Like `text_records`, for each `file` of a path, folder or glob.
-
-    If no cell holds a line break, give a word that the headers have: large files are then read more cheaply.
-    """
-    is_large = F.col("_metadata.file_size") > LARGEST_WHOLE_FILE
-    small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_large)
-    records = text_records(small.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text")))
-
-    large = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    if large.isEmpty():
-        return records
-    lines = csv_splits.numbered_lines(large)
-    found = csv_splits.single_line_records(lines, header_word) if header_word else csv_splits.multiline_records(lines)
-    headers = materialize(found.where("is_header").select("file", _column_names(F.col("line")).alias("header")))
-    return records.unionByName(found.join(headers, "file").withColumn("cells", _cells(F.col("line"))).drop("line"))
+def folder_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like `text_records`, for each `file` of a path, folder or glob, whatever its size."""
+    records, first_records = csv_splits.file_records(spark, path)
+    headers = first_records.select("file", _column_names(F.col("record")).alias("header"))
+    return records.join(headers, "file").withColumn("cells", _cells(F.col("record"))).drop("record")
 
 
 def read_export(spark: SparkSession, path: str, kind: str, strict: bool = False) -> DataFrame:
@@ -74,8 +61,7 @@ def read_export(spark: SparkSession, path: str, kind: str, strict: bool = False)
     if strict:
         complaint = F.concat("file", F.lit(f" lacks one of the columns {', '.join(columns)}."))
         rows = rows.when(F.isnotnull("header") & ~is_complete, F.raise_error(complaint))
-    records = folder_records(spark, path, header_word="userId" if kind == "ratings" else None)
-    return records.select(file_name("file").alias("file_name"), F.inline(rows))
+    return folder_records(spark, path).select(file_name(spark, path, "file").alias("file_name"), F.inline(rows))
 
 
 def read_escaped_export(spark: SparkSession, path: str, kind: str, escape: str) -> DataFrame:
@@ -85,12 +71,16 @@ def read_escaped_export(spark: SparkSession, path: str, kind: str, escape: str)
     """
     cells = spark.read.csv(path, header=True, multiLine=True, escape=escape, enforceSchema=False)
     renamed = [F.col(header).alias(name) for header, name in schemas.EXPORT_HEADERS[kind].items()]
-    return cells.select(file_name("_metadata.file_path").alias("file_name"), *renamed)
+    return cells.select(file_name(spark, path, "_metadata.file_path").alias("file_name"), *renamed)
 
 
-def file_name(uri: str) -> Column:
-    """The last part of a file's URI, decoded."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+def file_name(spark: SparkSession, path: str, uri: str) -> Column:
+    """A file's path below the folder `path`, decoded from its URI; just its name if `path` is a file or a glob."""
+    file_system, location = files.locate(spark, path)
+    folder = files.join(file_system.makeQualified(location).toUri().getRawPath(), "")
+    start = F.instr(uri, folder)
+    name = F.when(start > 0, F.substr(F.col(uri), start + len(folder))).otherwise(F.substring_index(uri, "/", -1))
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def _cells(record: Column) -> Column:

@@ -1,104 +1,153 @@
-"""Finding the records of CSV files that are too large for one task.
+"""Finding the records of CSV files of any size, in parallel.
 
 Spark cannot split a file whose cells may hold line breaks, because a split cannot know whether it
-starts inside quotes. So the files are split as plain lines, and the lines of a record are rejoined.
+starts inside quotes. So files are split as plain lines. What a line does to being inside quotes can be
+told from the line alone, and one pass sums that up per split. Knowing how it starts, each split then
+rejoins its own lines. Only the summaries and the records that are cut in two are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facetrank.runtime.scratch import materialize
 
-_RECORD = ["file", "is_header", "line"]
-# A quote opens or closes a cell only at the cell's edge; the one in `a 5" reel` does neither.
-_QUOTE_AT_CELL_EDGE = r'"(?:(?<![^,]")|(?![^,\r]))'
-
-
-def numbered_lines(text_scan: DataFrame) -> DataFrame:
-    """Each `line` of a text scan, ordered within its `file` by `block` and `position`."""
-    return text_scan.select(
+# A longer record comes from a stray quote. It fails the job, which is better than swallowing other records.
+LONGEST_RECORD = 64 * 2**20
+
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_ENDS_INSIDE = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+# A line's effect: 1 if it ends inside quotes when it starts outside, plus 2 if it does when it starts inside.
+_ENDS_OUTSIDE_ALWAYS, _FLIPS, _CHANGES_NOTHING, _ENDS_INSIDE_ALWAYS = range(4)
+_RECORD = ["file", "is_header", "record"]
+
+
+def file_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Each `record` with its `file` and whether it `is_header`; and each `file` with its first `record`, if any."""
+    lines = _lines(spark, path)
+    splits = materialize(_splits(lines))
+    facts = splits.select("split", "starts_inside", "last_lone_quote", "header_at")
+    place = F.struct("block", "position")
+    # A few numbers per split, which is less than the plan holds about it anyway.
+    lines = lines.join(F.broadcast(facts), "split").withColumn("is_header", place.eqNullSafe(F.col("header_at")))
+    blank = splits.where(F.isnull("header_at") & (F.col("block") == 0)).select("file", F.lit(True), "first.line")
+    if splits.where("opens").isEmpty():
+        records = lines.withColumnRenamed("line", "record").where(_is_filled("record")).select(_RECORD)
+        headers = splits.where(F.col("block") == F.col("header_at.block")).select("file", F.lit(True), "first.line")
+    else:
+        # A cell that never closes must not swallow the rest of its file.
+        effect = F.when(place < F.col("last_lone_quote"), F.col("effect")).otherwise(_ENDS_OUTSIDE_ALWAYS)
+        starts_inside = F.when(F.col("block") <= F.col("last_lone_quote.block"), F.col("starts_inside")).otherwise(0)
+        pieces = _rejoined(lines.withColumns({"effect": effect, "starts_inside": starts_inside}))
+        is_cut = F.col("continues") | F.col("is_unfinished")
+        edges = materialize(pieces.where(is_cut | F.col("is_header")))
+        records, headers = pieces.where(
+            ~is_cut & _is_filled("record")
+        ).select(_RECORD), edges.where(~is_cut).select(_RECORD)
+        if not edges.where(is_cut).isEmpty():
+            mended = materialize(_mended(edges.where(is_cut)))
+            records, headers = records.union(mended), headers.union(mended.where("is_header"))
+    checked = records.withColumn("record", _unless_too_long(F.octet_length("record"), F.col("record")))
+    return checked.union(blank), headers.union(blank).toDF(*_RECORD).drop("is_header")
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` with its `effect`, ordered within its `file` by `block` and `position`."""
+    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
+    # Spark sizes splits by the cores that it has at the time. Planned once, they are the same in every pass.
+    planned = DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+    line = F.col("line")
+    has_lone_quote = F.replace(line, F.lit('""')).contains('"')
+    from_outside, from_inside = (text.rlike(_ENDS_INSIDE).cast("int") for text in (line, F.concat(F.lit('"'), line)))
+    effect = F.when(has_lone_quote, from_outside + 2 * from_inside).otherwise(_CHANGES_NOTHING)
+    return planned.withColumns(
+        {"split": F.xxhash64("file", "block"), "has_lone_quote": has_lone_quote, "effect": effect}
+    )
 
 
-def multiline_records(lines: DataFrame) -> DataFrame:
-    """One row per record: its `file`, whether it `is_header`, and its text as `line`.
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split whether it `starts_inside` quotes, and where its file has its header and its last lone quote.
 
-    A line with an odd number of cell quotes opens or closes a multiline cell. Counting such lines
-    from the top of the file tells which record each line belongs to. The count runs within blocks,
-    offset by the totals of the blocks before, so no task sees more than a block.
+    The state after a line is that of the last line which forces one, flipped by each flipping line since.
     """
-    edge_quotes = F.regexp_count(F.replace("line", F.lit('""')), F.lit(_QUOTE_AT_CELL_EDGE))
-    in_block = Window.partitionBy("file", "block").orderBy("position")
-    counted = materialize(
-        lines.withColumns({"toggles": edge_quotes % 2, "filled": _is_filled().cast("int")}).withColumns(
-            {f"{count}_before_line": _total_before(count, in_block) for count in ("toggles", "filled")}
-        )
+    effect, position = F.col("effect"), F.col("position")
+    forces = effect.isin(_ENDS_OUTSIDE_ALWAYS, _ENDS_INSIDE_ALWAYS)
+    summaries = lines.groupBy("file", "block", "split").agg(
+        F.max(F.when(forces, F.struct(position, (effect % 2).alias("state")))).alias("forced"),
+        F.collect_list(F.when(effect == _FLIPS, position)).alias("flips"),
+        F.max(F.when(F.col("has_lone_quote"), F.struct("block", position))).alias("lone_quote"),
+        F.min(F.when(_is_filled("line"), F.struct(position, "line"))).alias("first"),
+        F.max(effect % 2 == 1).alias("opens"),
     )
-
     in_file = Window.partitionBy("file")
-    blocks = materialize(
-        counted.groupBy("file", "block")
-        .agg(F.sum("toggles").alias("toggles"), F.sum("filled").alias("filled"))
-        .select(
-            "file",
-            "block",
-            _total_before("toggles", in_file.orderBy("block")).alias("toggles_before_block"),
-            _total_before("filled", in_file.orderBy("block")).alias("filled_before_block"),
-            F.sum("toggles").over(in_file).alias("toggles_in_file"),
-        )
-    )
-
-    toggles_before = F.col("toggles_before_block") + F.col("toggles_before_line")
-    is_spanned = (toggles_before % 2 == 1) | (F.col("toggles") == 1)
-    # A cell that never closes must not swallow the rest of its file.
-    is_closed = toggles_before - toggles_before % 2 + 2 <= F.col("toggles_in_file")
-    placed = counted.join(blocks, ["file", "block"]).withColumns(
-        {
-            "multiline_record": F.when(is_spanned & is_closed, F.floor(toggles_before / 2)),
-            "is_header": (F.col("filled_before_block") == 0) & (F.col("filled_before_line") == 0),
-        }
-    )
-
-    parts = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-    joined_up = materialize(
-        placed.where(F.isnotnull("multiline_record"))
-        .groupBy("file", "multiline_record")
-        .agg(F.max("is_header").alias("is_header"), F.array_join(parts["line"], "\n").alias("line"))
-    )
-    whole = placed.where(F.isnull("multiline_record") & _is_filled())
-    return whole.select(_RECORD).union(joined_up.select(_RECORD))
-
-
-def single_line_records(lines: DataFrame, header_word: str) -> DataFrame:
-    """Like `multiline_records`, without shuffling the text, for files whose cells hold no line breaks.
-
-    Only lines that mention `header_word` are examined for being their file's first. A file whose
-    header does not mention it is reported without one.
-    """
-    lines = lines.where(_is_filled())
-    may_be_header = F.lower("line").contains(header_word.lower())
-    is_first = F.col("place") == F.min("place").over(Window.partitionBy("file"))
-    examined = materialize(
-        lines.groupBy("file", F.when(may_be_header, F.col("line")).alias("line"))
-        .agg(F.min(F.struct("block", "position")).alias("place"), F.count("*").alias("copies"))
-        .withColumn("is_first", is_first)
-        .where(F.isnotnull("line"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .withColumn("is_header", F.col("is_first") & (F.col("copy") == 1))
+    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.size(F.filter("flips", lambda flip: flip > F.coalesce("forced.position", F.lit(-1))))
+    base = F.last(F.col("forced.state") - F.col("earlier_flips"), ignorenulls=True).over(earlier)
+    first = F.when(F.isnotnull("first"), F.struct("block", F.col("first.position").alias("position")))
+    return (
+        summaries.withColumn("flips", flips)
+        .withColumn("earlier_flips", F.zeroifnull(F.sum("flips").over(earlier)))
+        .withColumn("starts_inside", F.pmod(F.zeroifnull(base) + F.col("earlier_flips"), F.lit(2)))
+        .withColumns({"last_lone_quote": F.max("lone_quote").over(in_file), "header_at": F.min(first).over(in_file)})
     )
-    others = lines.where(~may_be_header).withColumn("is_header", F.lit(False))
-    return others.select(_RECORD).union(examined.select(_RECORD))
-
-
-def _is_filled() -> Column:
-    return ~F.col("line").isin("", "\r")
 
 
-def _total_before(column: str, window: WindowSpec) -> Column:
-    return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Records, and pieces of one that `continues` from before a batch or `is_unfinished` at its end."""
+    carried = ["file", "block", "position", "is_header"]
+
+    def rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inside, split = 0, None
+        for batch in batches:
+            splits = batch["split"].to_numpy()
+            for start, stop in pairwise([0, *np.flatnonzero(splits[1:] != splits[:-1]) + 1, len(batch)]):
+                own = batch.slice(start, stop - start)
+                if splits[start] != split:
+                    inside, split = own["starts_inside"][0].as_py(), splits[start]
+                effects = np.append(inside * _ENDS_INSIDE_ALWAYS, own["effect"].to_numpy())
+                flips, forces = np.cumsum(effects == _FLIPS), np.isin(
+                    effects, (_ENDS_OUTSIDE_ALWAYS, _ENDS_INSIDE_ALWAYS)
+                )
+                forced = np.maximum.accumulate(np.arange(len(effects)) * forces)
+                states = (effects[forced] + flips - flips[forced]) % 2 == 1
+                cuts = np.concatenate([[0], np.flatnonzero(~states[1:-1]) + 1, [len(own)]])
+                inside = int(states[-1])
+                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), own["line"]), "\n")
+                columns = [*own.select(carried).take(cuts[:-1]).columns, states[cuts[:-1]], states[cuts[1:]], texts]
+                yield pa.record_batch(columns, [*carried, "continues", "is_unfinished", "record"])
+
+    schema = f"{lines.select(carried).schema.toDDL()}, continues boolean, is_unfinished boolean, record string"
+    return lines.select(*carried, "split", "starts_inside", "effect", "line").mapInArrow(rejoin, schema)
+
+
+def _mended(pieces: DataFrame) -> DataFrame:
+    """The records that pieces make. Their lengths are checked before any text is brought together."""
+    place = ["file", "block", "position"]
+    number = F.count_if(~F.col("continues")).over(Window.partitionBy("file").orderBy("block", "position"))
+    length = F.sum(F.col("length") + 1).over(Window.partitionBy("file", "number")) - 1
+    measured = pieces.select(*place, "continues", F.octet_length("record").alias("length")).withColumn("number", number)
+    numbered = materialize(measured.select(*place, _unless_too_long(length, F.col("number")).alias("number")))
+    texts = F.sort_array(F.collect_list(F.struct("block", "position", "record")))["record"]
+    gathered = pieces.join(numbered, place).groupBy("file", "number")
+    return gathered.agg(F.max("is_header").alias("is_header"), F.array_join(texts, "\n").alias("record")).drop("number")
+
+
+def _unless_too_long(length: Column, value: Column) -> Column:
+    complaint = F.concat("file", F.lit(f" has a record of over {LONGEST_RECORD} bytes. Is a quote missing?"))
+    return F.when(length > LONGEST_RECORD, F.raise_error(complaint)).otherwise(value)
+
+
+def _is_filled(column: str) -> Column:
+    return ~F.col(column).isin("", "\r")

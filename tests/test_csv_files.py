@@ -10,14 +10,14 @@ import pytest
 
 from facetrank import schemas
 from facetrank.operators.audits import audit_folder
-from facetrank.sources import csv_files
+from facetrank.sources import csv_files, csv_splits
+from facetrank.sources.literals import literal_table
 from tests.support import assert_same_rows, settings
 
 
-@pytest.fixture(autouse=True, params=[2**20, 25, 0], ids=["whole", "mixed", "split"])
-def largest_whole_file(spark, request, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGEST_WHOLE_FILE", request.param)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 701}):
+@pytest.fixture(autouse=True, params=[2**20, 61], ids=["whole", "split"])
+def split_bytes(spark, request):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
         yield
 
 
@@ -72,3 +72,35 @@ def test_backslash_escaped_exports(spark, tmp_path):
     (tmp_path / "a").write_text('crew,id,cast\n"say \\"go\\", then",1,x\n')
     rows = csv_files.read_escaped_export(spark, str(tmp_path), "credits", "\\")
     assert_same_rows(rows, [("a", "1", "x", 'say "go", then')])
+
+
+def test_a_quote_that_ends_an_unquoted_cell_opens_nothing(spark, tmp_path):
+    rows = [(str(number), 'Vinyl 12"' if number in (3, 40) else "a", "b") for number in range(50)]
+    found = read(spark, tmp_path, "credits", a="\n".join(["id,cast,crew", *map(",".join, rows)]))
+    assert_same_rows(found.drop("file_name"), rows)
+
+
+def test_any_text_gives_the_records_that_it_gives_when_read_whole(spark, tmp_path):
+    rng = random.Random(8)
+    texts = {
+        str(name): "".join(rng.choices([*'",,a\n\n', '""', "\r\n"], k=rng.randrange(1, 150))) for name in range(40)
+    }
+    for name, text in (texts := texts | {"blank": "\n\r\n"}).items():
+        (tmp_path / name).write_bytes(text.encode())
+    found = csv_files.folder_records(spark, str(tmp_path))
+    whole = csv_files.text_records(literal_table(spark, texts.items(), "file string, text string"))
+    assert_same_rows(
+        found.withColumn("file", csv_files.file_name(spark, str(tmp_path), "file")).select(whole.columns), whole
+    )
+
+
+def test_a_strict_read_refuses_ratings_without_a_user(spark, tmp_path):
+    (tmp_path / "a").write_text("who,movieId,rating,timestamp\n" + "1,2,3,4\n" * 30)
+    with pytest.raises(Exception, match="lacks one of the columns"):
+        csv_files.read_export(spark, str(tmp_path), "ratings", strict=True).collect()
+
+
+def test_a_runaway_cell_fails_instead_of_being_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_splits, "LONGEST_RECORD", 200)
+    with pytest.raises(Exception, match="Is a quote missing"):
+        read(spark, tmp_path, "credits", a='id,cast,crew\n1,"a,b\n' + "2,c,d\n" * 50 + '3,e",f\n').collect()
