@@ -1,69 +1,90 @@
-"""How many shared movies lie between people."""
+"""How many shared movies lie between people.
+
+People and movies are the nodes of a graph that shrinks with every pass. A pass settles the nodes
+nearest to the sources, as a breadth-first search would, and bypasses a third or more of the nodes that
+have at most two neighbours (Miller and Reif, 1985). So a dense graph takes as many passes as it is
+deep, and a chain as many as the logarithm of its length. Bypassed nodes get their distances last.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
 from functools import reduce
 from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetrank.graph.components import collaboration_components
-from facetrank.operators.skew import join_summary
 from facetrank.runtime.scratch import materialize
 
-_LEVELS_PER_STRETCH = 10
-_MOST_EDGES_PER_TASK = 1_000_000
-
 
 def collaboration_distance(appearances: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each person's fewest shared-movie links from any `personId` of `sources`; null if there is no chain.
-
-    The search goes level by level, and people leave the graph once they are reached. What is left
-    after a stretch of levels is mostly thin chains, which would cost a pass per link, so each small
-    leftover part is then walked to its end by one task.
-    """
-    levels: list[DataFrame] = []
-    remaining, reached = appearances, sources
-    for distance in count():
-        flags = reached.select("personId").distinct().withColumn("distance", F.lit(distance))
-        marked = materialize(join_summary(remaining, flags, "personId", "left"))
-        if len(levels) == _LEVELS_PER_STRETCH:
-            walked, marked = _walk_small_parts(marked)
-            levels = [materialize(reduce(DataFrame.union, levels, walked).distinct())]
-        frontier = marked.where(F.isnotnull("distance"))
-        if frontier.isEmpty():
+    """Each person's fewest shared-movie links from any `personId` of `sources`; null if there is no chain."""
+    person, movie = _node("personId", is_person=True), _node("movieId", is_person=False)
+    both_ways = F.stack(F.lit(2), person, movie, movie, person).alias("node", "other")
+    # An edge without an `other` is the shortest way to the sources known so far.
+    starts = sources.select(person.alias("node"), F.lit(0).alias("length"))
+    edges = appearances.select(both_ways, F.lit(1).alias("length")).unionByName(starts, allowMissingColumns=True)
+
+    edges, settled, bypassed = _shortest(edges), [starts.limit(0)], []
+    for seed in count():
+        ways = edges.where(F.isnull("other")).drop("other")
+        if (nearest := ways.agg(F.min("length")).first()[0]) is None:
             break
-        levels.append(frontier.select("personId", "distance"))
-        remaining = marked.where(F.isnull("distance")).drop("distance")
-        reached = join_summary(remaining, frontier.select("movieId").distinct(), "movieId", "left_semi")
-    return reduce(DataFrame.union, levels, marked.select("personId", "distance")).distinct()
-
-
-def _walk_small_parts(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distances within each small connected part that the frontier touches, and the edges of all other parts."""
-
-    def walk(edges: pa.Table) -> pa.Table:
-        movies_of, people_of, found = defaultdict(list), defaultdict(list), {}
-        for person, movie, distance in zip(*edges.select(["personId", "movieId", "distance"]).to_pydict().values()):
-            movies_of[person].append(movie)
-            people_of[movie].append(person)
-            if distance is not None:
-                found[person] = distance
-        queue = deque(found)
-        while queue:
-            person = queue.popleft()
-            for other in (other for movie in movies_of[person] for other in people_of.pop(movie, ())):
-                if other not in found:
-                    found[other] = found[person] + 1
-                    queue.append(other)
-        return pa.table({"personId": pa.array(found, pa.int64()), "distance": pa.array(found.values(), pa.int32())})
-
-    parts = materialize(marked.join(collaboration_components(marked), "personId"))
-    is_walked = (F.count("*") <= _MOST_EDGES_PER_TASK) & (F.count("distance") > 0)
-    choice = parts.groupBy("component_id").agg(is_walked.alias("is_walked"))
-    parts = materialize(join_summary(parts, choice, "component_id"))
-    walked = parts.where("is_walked").groupBy("component_id").applyInArrow(walk, "personId bigint, distance int")
-    return walked, parts.where(~F.col("is_walked")).select(marked.columns)
+        # Any other way leads through a nearest node and one more edge at least.
+        settled.append(ways.where(F.col("length") <= nearest + 1))
+        bypassed.append(materialize(_thin_nodes(edges, nearest + 1, seed)))
+        edges = _shortest(_without_settled(_without_thin(edges, bypassed[-1]), settled[-1]))
+
+    known = [materialize(reduce(DataFrame.union, settled))]
+    for thin in reversed(bypassed):
+        exits = thin.select("node", F.inline("edges"))
+        reached = exits.join(reduce(DataFrame.union, known).toDF("other", "further"), "other", "left")
+        length = F.min(F.col("length") + F.when(F.isnull("other"), 0).otherwise(F.col("further")))
+        known.append(materialize(reached.groupBy("node").agg(length.alias("length"))))
+    people = reduce(DataFrame.union, known).where("node.is_person")
+    distances = people.select(F.col("node.id").alias("personId"), (F.col("length") / 2).cast("int").alias("distance"))
+    return appearances.select("personId").distinct().join(distances, "personId", "left")
+
+
+def _node(column: str, is_person: bool) -> Column:
+    return F.struct(F.lit(is_person).alias("is_person"), F.col(column).alias("id"))
+
+
+def _shortest(edges: DataFrame) -> DataFrame:
+    return materialize(edges.groupBy("node", "other").agg(F.min("length").alias("length")))
+
+
+def _thin_nodes(edges: DataFrame, settled_length: int, seed: int) -> DataFrame:
+    """Unsettled nodes of at most two neighbours, no two of them adjacent, each with its `edges`."""
+    way = F.min(F.when(F.isnull("other"), F.col("length")))
+    degrees = edges.groupBy("node").agg(F.count("other").alias("degree"), way.alias("way"))
+    thin = degrees.where((F.col("degree") <= 2) & (F.isnull("way") | (F.col("way") > settled_length))).select("node")
+    rivals = thin.select(F.col("node").alias("other"), F.lit(True).alias("is_rival"))
+    own_lot, other_lot = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("end")) for end in ("node", "other"))
+    return (
+        edges.join(thin, "node")
+        .join(rivals, "other", "left")
+        .groupBy("node")
+        .agg(
+            F.collect_list(F.struct("other", "length")).alias("edges"),
+            F.count_if(F.col("is_rival") & (other_lot < own_lot)).alias("defeats"),
+        )
+        .where(F.col("defeats") == 0)
+    )
+
+
+def _without_thin(edges: DataFrame, thin: DataFrame) -> DataFrame:
+    """Each two edges of a thin node become one edge that passes it by."""
+    pairs = thin.select(F.explode("edges").alias("inward"), "edges").withColumn("onward", F.explode("edges"))
+    length = F.col("inward.length") + F.col("onward.length")
+    shortcuts = pairs.select("inward.other", "onward.other", length).toDF("node", "other", "length")
+    shortcuts = shortcuts.where(F.isnotnull("node") & ~F.col("node").eqNullSafe(F.col("other")))
+    gone = thin.select("node")
+    return edges.join(gone, "node", "left_anti").join(gone.toDF("other"), "other", "left_anti").unionByName(shortcuts)
+
+
+def _without_settled(edges: DataFrame, settled: DataFrame) -> DataFrame:
+    """Each edge to a settled node becomes a way to the sources."""
+    rest = edges.join(settled, "node", "left_anti").join(settled.toDF("other", "further"), "other", "left")
+    other = F.when(F.isnull("further"), F.col("other"))
+    return rest.select("node", other.alias("other"), (F.col("length") + F.zeroifnull("further")).alias("length"))

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from facetrank.operators.overlap import nearly_equal, sharing_at_least
+from facetrank.operators.overlap import most_similar, nearly_equal, sharing_at_least
 from facetrank.operators.ratings import is_liked
-from facetrank.operators.skew import top_k_per_group
 
 
 def frequent_collaborators(appearances: DataFrame, min_movies: int = 3) -> DataFrame:
@@ -24,11 +22,5 @@ def similar_credits(appearances: DataFrame, threshold: float = 0.6, min_people:
 
 def co_liked_movies(ratings: DataFrame, k: int = 10, min_fans: int = 3) -> DataFrame:
     """For each movie, the `k` others whose fans overlap most with its own, of those sharing `min_fans`."""
-    pairs = sharing_at_least(ratings.where(is_liked()), "movieId", "userId", min_fans)
-    both_ways = pairs.select(
-        F.stack(F.lit(2), "a", "b", "b", "a").alias("movieId", "other_id"),
-        F.col("shared").alias("shared_fans"),
-        "similarity",
-    )
-    ranked = top_k_per_group(both_ways, ["movieId"], [F.desc("similarity"), F.asc("other_id")], k)
-    return ranked.select("movieId", "rank", "other_id", "shared_fans", "similarity")
+    partners = most_similar(ratings.where(is_liked()), "movieId", "userId", k, min_fans)
+    return partners.toDF("movieId", "rank", "other_id", "shared_fans", "similarity")

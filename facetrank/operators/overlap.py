@@ -1,6 +1,6 @@
 """Exact joins of sets by what they share: people by movies, movies by fans, movies by people.
 
-Sets are given as distinct rows of (owner, element) and are never collected. Both joins rest on the
+Sets are given as distinct rows of (owner, element) and are never collected. The joins rest on the
 prefix filter of Chaudhuri, Ganti and Kaushik (2006): with all elements in one order, two sets that
 share enough must share an early one. So the most widely held elements, which would pair almost
 everyone, only serve to confirm pairs that rarer elements have found.
@@ -21,6 +21,8 @@ _TILE = 256
 _DOMINANT_SHARE = 4
 # Equally widely held elements are told apart by hash into this many rarities, to keep prefixes short.
 _RARITY_STEPS = 16
+# Bounds an owner's list of crowded elements. Any further ones pair their owners like ordinary elements.
+_MOST_CROWDED = 4096
 
 
 def sharing_at_least(rows: DataFrame, owner: str, element: str, minimum: int, crowd: int = _TILE) -> DataFrame:
@@ -60,6 +62,46 @@ def sharing_at_least(rows: DataFrame, owner: str, element: str, minimum: int, cr
     return totals.where(F.col("shared") >= minimum).select("a", "b", "shared", _jaccard().alias("similarity"))
 
 
+def most_similar(rows: DataFrame, owner: str, element: str, k: int, minimum: int, crowd: int = _TILE) -> DataFrame:
+    """Each owner `a` with its `k` most similar others `b` of those sharing `minimum` elements; ties go to the smaller.
+
+    Elements with more than `crowd` owners are never paired out. Only the others bring owners together,
+    and `contenders` adds the few that can win without sharing one of those.
+    """
+    pairs = contenders(rows.select(F.col(owner).alias("owner"), F.col(element).alias("element")), k, minimum, crowd)
+    scored = pairs.groupBy("a", "b", "size_a", "size_b").agg(F.max("shared").alias("shared"))
+    ranked = top_k_per_group(scored.withColumn("similarity", _jaccard()), ["a"], [F.desc("similarity"), F.asc("b")], k)
+    return ranked.select("a", "rank", "b", "shared", "similarity")
+
+
+def contenders(held: DataFrame, k: int, minimum: int, crowd: int = _TILE) -> DataFrame:
+    """Ordered pairs that include each owner's `k` most similar. Of a pair's rows, that with most `shared` is right.
+
+    Owners with the same crowded elements form a class. Among the partners that share the same number of
+    crowded elements with an owner and nothing else, the smallest sets are the most similar. So a class
+    needs only the first `k` + 1 partners for each such number, one of which may be the owner itself.
+    """
+    held = materialize(held)
+    sizes = materialize(held.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= minimum))
+    held = materialize(_with_holders(held.join(sizes, "owner")).where(F.col("holders") > 1))
+    crowds = held.where(F.col("holders") > crowd).select("element", "holders").distinct()
+    crowds = materialize(crowds.orderBy(F.desc("holders"), "element").limit(_MOST_CROWDED).drop("holders"))
+    listed = F.sort_array(F.collect_list("element")).alias("crowded")
+    members = materialize(held.join(crowds, "element").groupBy("owner", "size").agg(listed))
+
+    plain = held.join(crowds, "element", "left_anti")
+    met = _meet(plain, plain, F.col("a.owner") < F.col("b.owner")).groupBy(*_pair_columns()).count()
+    for side in ("a", "b"):
+        met = met.join(members.select("owner", "crowded").toDF(side, f"crowded_{side}"), side, "left")
+    met = met.withColumn(
+        "shared", F.col("count") + F.zeroifnull(F.array_size(F.array_intersect("crowded_a", "crowded_b")))
+    )
+    both_ways = F.stack(F.lit(2), "a", "b", "size_a", "size_b", "b", "a", "size_b", "size_a")
+    met = met.where(F.col("shared") >= minimum).select(both_ways.alias("a", "b", "size_a", "size_b"), "shared")
+    members = members.where(F.size("crowded") >= minimum)
+    return met if members.isEmpty() else met.unionByName(_by_crowded_elements(members, k, minimum))
+
+
 def nearly_equal(rows: DataFrame, owner: str, element: str, threshold: float, min_size: int = 1) -> DataFrame:
     """All owners `a` < `b` of at least `min_size` elements whose Jaccard `similarity` reaches `threshold`.
 
@@ -95,6 +137,20 @@ def nearly_equal(rows: DataFrame, owner: str, element: str, threshold: float, mi
     )
 
 
+def _by_crowded_elements(members: DataFrame, k: int, minimum: int) -> DataFrame:
+    classes = materialize(members.groupBy("crowded").agg(F.min("owner").alias("class")))
+    members = materialize(members.join(classes, "crowded").select("class", "owner", "size"))
+    related = sharing_at_least(classes.withColumn("element", F.explode("crowded")), "class", "element", minimum)
+    related = related.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("class", "other"), "shared").union(
+        classes.select("class", "class", F.size("crowded"))
+    )
+    smallest = [F.asc("size_b"), F.asc("b")]
+    leaders = top_k_per_group(members.toDF("other", "b", "size_b"), ["other"], smallest, k + 1).drop("rank")
+    partners = top_k_per_group(join_summary(related, leaders, "other"), ["class", "shared"], smallest, k + 1)
+    paired = join_summary(members.toDF("class", "a", "size_a"), partners, "class")
+    return paired.where(F.col("a") != F.col("b")).select("a", "b", "size_a", "size_b", "shared")
+
+
 def _set_aside(held: DataFrame, crowded: DataFrame, most: int) -> DataFrame:
     """For each owner that sets any aside, those `elements` and where they `start` in the order of all elements."""
     return (

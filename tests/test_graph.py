@@ -78,6 +78,25 @@ def test_an_element_that_everyone_holds_makes_no_pairs(spark):
     assert overlap.nearly_equal(rows, "owner", "element", 0.6).count() == 100_000
 
 
+@pytest.mark.parametrize(("crowd", "most_crowded"), [(256, 4096), (20, 4096), (0, 5)])
+def test_most_similar_is_exact(spark, crowded, monkeypatch, crowd, most_crowded):
+    monkeypatch.setattr(overlap, "_MOST_CROWDED", most_crowded)
+    partners = defaultdict(list)
+    for a, b, shared, similarity, _ in all_pairs(crowded):
+        if shared >= 3:
+            partners[a].append((-similarity, b, shared))
+            partners[b].append((-similarity, a, shared))
+    best = [(a, *entry) for a, own in partners.items() for entry in enumerate(sorted(own)[:4], 1)]
+    found = overlap.most_similar(frame(spark, crowded), "personId", "movieId", k=4, minimum=3, crowd=crowd)
+    assert_same_rows(found, [(a, rank, b, shared, -similarity) for a, rank, (similarity, b, shared) in best])
+
+
+@pytest.mark.parametrize("movies", [1000, 4000])
+def test_three_users_who_like_everything_make_few_pairs(spark, movies):
+    likes = spark.range(movies).selectExpr("id AS owner", "explode(array(1, 2, 3)) AS element")
+    assert overlap.contenders(likes, k=10, minimum=3).count() <= 11 * movies
+
+
 def test_components_follow_long_chains(spark):
     edges, expected = tangle(chain=150), {}
     for person, _ in edges:
@@ -88,9 +107,8 @@ def test_components_follow_long_chains(spark):
     assert_same_rows(found, [(person, *group) for person, group in expected.items()])
 
 
-@pytest.mark.parametrize(("chain", "edges_per_task"), [(18, 0), (2000, 10_000)], ids=["by levels", "walked"])
-def test_distances_from_several_sources(spark, monkeypatch, chain, edges_per_task):
-    monkeypatch.setattr(distance, "_MOST_EDGES_PER_TASK", edges_per_task)
+@pytest.mark.parametrize("chain", [18, 2000])
+def test_distances_from_several_sources(spark, chain):
     edges, sources = tangle(chain), [0, 100, 900]
     found = distance.collaboration_distance(frame(spark, edges), literal_table(spark, zip(sources), "personId bigint"))
     expected = distances(edges, sources)
