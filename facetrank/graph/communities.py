@@ -18,11 +18,12 @@ _PERSON, _MOVIE = "person", "movie"
 _SETTLED_SHARE = 0.75
 
 
-def communities(appearances: DataFrame, min_gain: float = 0.02, most_passes: int = 20) -> DataFrame:
+def communities(appearances: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """Each person and movie with a `community_id`.
 
     Stops once a pass adds less than `min_gain` to modularity and leaves most communities standing.
     On a large graph the early passes gain little although they merge a lot, and must not end the run.
+    Modularity is bounded and communities never multiply, so such a pass always comes.
     """
     edges = materialize(appearances.select(F.col("personId").alias(_PERSON), F.col("movieId").alias(_MOVIE)))
     total = edges.count()
@@ -35,7 +36,7 @@ def communities(appearances: DataFrame, min_gain: float = 0.02, most_passes: int
     )
     movies, quality, count = materialize(movies), 0.0, total
     people = _move(edges, _PERSON, _MOVIE, movies, total)
-    for _ in range(most_passes if total else 0):
+    while total:
         ties = _ties(edges, people, movies)
         previous_quality, previous_count = quality, count
         quality, count = _modularity_and_count(ties, total)

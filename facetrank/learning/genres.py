@@ -15,7 +15,6 @@ _POINTS_PER_MOVIE = 1_000_000
 _CAREER_PADDING = 2
 # Votes are divided by this power of the genre's size, since a large genre collects votes by chance.
 _SIZE_DISCOUNT = 0.25
-_FALLBACK_GENRES = 64
 
 
 def predict_genres(movies: DataFrame, genre_index: DataFrame, appearances: DataFrame) -> DataFrame:
@@ -41,7 +40,9 @@ def predict_genres(movies: DataFrame, genre_index: DataFrame, appearances: DataF
     strongest = F.min(F.struct(-F.round(F.col("votes") / other_movies**_SIZE_DISCOUNT, 9), "genre"))["genre"]
     elected = _votes(credited).join(sizes, "genre").groupBy("movieId").agg(strongest.alias("genre"))
 
-    largest = sizes.orderBy(F.desc("size"), "genre").limit(_FALLBACK_GENRES)
+    # A movie lowers only its own genres, so the commonest of the rest is within one more than it has.
+    most_own = labelled.agg(F.max(F.size("own"))).first()[0] or 0
+    largest = sizes.orderBy(F.desc("size"), "genre").limit(most_own + 1)
     predicted = F.coalesce("genre", F.array_min(F.transform("largest", _by_size_without_own))["genre"])
     return (
         labelled.join(credited.select("movieId").distinct(), "movieId")

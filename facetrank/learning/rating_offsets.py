@@ -9,6 +9,9 @@ from facetrank.graph.bipartite import BipartiteSystem
 from facetrank.operators.ratings import HIGHEST_RATING, LOWEST_RATING
 from facetrank.operators.skew import join_summary
 
+# A thousandth of the lowest rating, so every adjusted rating is good to 0.1%.
+_TOLERANCE = LOWEST_RATING / 1000
+
 
 class RatingOffsets:
     """The offsets of least squared error plus `ridge` times the squared offsets, each within `tolerance`.
@@ -17,7 +20,7 @@ class RatingOffsets:
     with one rating per user and movie.
     """
 
-    def __init__(self, ratings: DataFrame, ridge: float, tolerance: float):
+    def __init__(self, ratings: DataFrame, ridge: float, tolerance: float = _TOLERANCE):
         self.mean = ratings.agg(F.avg("rating")).first()[0] or (LOWEST_RATING + HIGHEST_RATING) / 2
         edges = ratings.select("userId", "movieId", F.col("rating") - self.mean).toDF("left", "right", "load")
         self._system = BipartiteSystem(edges, coupling=-1.0, ridge=ridge)
@@ -42,12 +45,10 @@ class RatingOffsets:
 
 def debiased_ratings(ratings: DataFrame, ridge: float = 10.0) -> DataFrame:
     """Each movie's rating, corrected for harsh and generous raters and for having few votes."""
-    # A thousandth of the lowest rating, so every adjusted rating is good to 0.1%.
-    model = RatingOffsets(ratings, ridge, tolerance=LOWEST_RATING / 1000)
+    model = RatingOffsets(ratings, ridge)
     return model.movies.select("movieId", "rating_count", (model.mean + F.col("movie_offset")).alias("adjusted_rating"))
 
 
 def predict_ratings(training: DataFrame, pairs: DataFrame, ridge: float = 3.0) -> DataFrame:
     """Add to `pairs` the rating that the `training` ratings alone predict."""
-    # Single ratings scatter by most of a star, so finer offsets would not predict any better.
-    return RatingOffsets(training, ridge, tolerance=0.5).predict(pairs)
+    return RatingOffsets(training, ridge).predict(pairs)
