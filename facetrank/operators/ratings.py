@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from facetrank.functions import cells
 from facetrank.operators.indexes import genre_sets
 from facetrank.operators.skew import join_summary
+from facetrank.runtime.scratch import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 LOWEST_LIKED_RATING = 4.0
@@ -39,9 +40,11 @@ def valid_ratings(raw_ratings: DataFrame) -> DataFrame:
     return checked_ratings(raw_ratings).where("is_valid").drop("raw", "is_valid")
 
 
-def rejected_ratings(raw_ratings: DataFrame) -> DataFrame:
-    """The invalid rows, unchanged."""
-    return checked_ratings(raw_ratings).where(~F.col("is_valid")).select("raw.*")
+def sorted_out(raw_ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid rows, typed, and the invalid rows, unchanged, from one pass over the cells."""
+    is_valid = F.col("is_valid")
+    checked = materialize(checked_ratings(raw_ratings).withColumn("raw", F.when(~is_valid, F.col("raw"))))
+    return checked.where(is_valid).drop("raw", "is_valid"), checked.where(~is_valid).select("raw.*")
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:

@@ -59,11 +59,12 @@ def ratings_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def ratings_current(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each user's latest valid rating of each movie, and set the invalid raw rows aside."""
-    raw, folder = Inputs(spark, data_dir).raw_ratings(), output_path(spark, out_dir)
+    folder = output_path(spark, out_dir)
+    valid, rejected = ratings.sorted_out(Inputs(spark, data_dir).raw_ratings())
     current, _ = together(
         spark,
-        lambda: parquet.store(ratings.current_ratings(raw), files.join(folder, "CurrentRatings")),
-        lambda: parquet.write_table(ratings.rejected_ratings(raw), files.join(folder, "RejectedRatings")),
+        lambda: parquet.store(ratings.latest_ratings(valid), files.join(folder, "CurrentRatings")),
+        lambda: parquet.write_table(rejected, files.join(folder, "RejectedRatings")),
     )
     return current
 
