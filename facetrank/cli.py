@@ -13,7 +13,6 @@ from facetrank import schemas
 from facetrank.dataset import build, evaluation, inspection, queries, refresh
 from facetrank.dataset.store import Dataset
 from facetrank.operators import audits
-from facetrank.plans import searches
 from facetrank.plans.registry import jobs
 from facetrank.runtime import scratch
 from facetrank.runtime.session import session_builder
@@ -22,6 +21,12 @@ from facetrank.search.terms import DEFAULT_K, Search
 from facetrank.sources import parquet
 
 _SHOWN_ROWS = 30
+_SEARCH_OPTIONS = {
+    "all_names": "only movies that credit every name",
+    "all_genres": "only movies that have every genre",
+    "cast_only": "in explanations, count as actors only the names that act",
+    "aliases": "let every spelling in the stored Identities find the whole career",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -64,35 +69,32 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find the movies that best fit people and genres."""
-    return queries.search_movies(
-        spark,
-        args.dataset,
-        args.names,
-        args.genres,
-        args.top_k,
-        _weights(spark, args),
-        all_names=args.all_names,
-        all_genres=args.all_genres,
-    )
+    weights = _weights(spark, args)
+    return queries.search_movies(spark, args.dataset, args.names, args.genres, args.top_k, weights, **_options(args))
 
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a Parquet table of requests (query_id, actors, genres, top_k) in one job."""
     requests = spark.read.parquet(args.requests)
-    return queries.answer_requests(spark, args.dataset, requests, args.answers, _weights(spark, args))
+    return queries.answer_requests(spark, args.dataset, requests, args.answers, _weights(spark, args), **_options(args))
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Merge Parquet tables of movie and credit updates, and any that are still waiting, into a dataset."""
+    """Apply Parquet tables of movie and credit updates to a dataset."""
     dataset = Dataset(spark, args.dataset)
     for feed, path in ((refresh.MOVIE_FEED, args.movies), (refresh.CREDIT_FEED, args.credits)):
-        log = refresh.UpdateLog(dataset, feed)
         if path:
-            log.record(parquet.read_table(spark, path, feed.schema))
-        log.merge()
+            refresh.apply_updates(dataset, feed, parquet.read_table(spark, path, feed.schema))
     return inspection.table_sizes(dataset)
 
 
+def _copy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a dataset to a new folder as plain Parquet tables, with its updates folded in."""
+    copy = Dataset(spark, args.target)
+    Dataset(spark, args.dataset).copy_to(copy)
+    return inspection.table_sizes(copy)
+
+
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Time loading, matching and ranking, also with caching and broadcasts, and log the timings."""
     search = Search.parse(spark, args.names, args.genres)
@@ -129,6 +131,10 @@ def _weights(spark: SparkSession, args: argparse.Namespace) -> Weights:
     return Weights(*args.weights) if args.weights else STANDARD_WEIGHTS
 
 
+def _options(args: argparse.Namespace) -> dict[str, bool]:
+    return {option: getattr(args, option) for option in _SEARCH_OPTIONS}
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -147,7 +153,9 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(name, choices=choices.get(name), metavar=name)
         return sub
 
-    def add_weights(sub: argparse.ArgumentParser) -> None:
+    def add_search_options(sub: argparse.ArgumentParser) -> None:
+        for option, meaning in _SEARCH_OPTIONS.items():
+            sub.add_argument(f"--{option.replace('_', '-')}", action="store_true", help=meaning)
         group = sub.add_mutually_exclusive_group()
         group.add_argument("--weights", type=float, nargs=4, metavar=("NAME", "GENRE", "RATING", "RECENCY"))
         group.add_argument("--learned-weights", action="store_true", help="use the weights stored in the dataset")
@@ -165,19 +173,19 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--names", default="", help="cast or crew, separated by commas")
     sub.add_argument("--genres", default="", help="genres, separated by commas")
     sub.add_argument("--top-k", type=int, default=DEFAULT_K)
-    sub.add_argument("--all-names", action="store_true", help="only movies that credit every name")
-    sub.add_argument("--all-genres", action="store_true", help="only movies that have every genre")
-    add_weights(sub)
+    add_search_options(sub)
 
-    add_weights(command(_answer, "dataset", "requests", "answers"))
+    add_search_options(command(_answer, "dataset", "requests", "answers"))
 
     sub = command(_update, "dataset")
     sub.add_argument("--movies", help="path of the movie updates")
     sub.add_argument("--credits", help="path of the credit updates")
 
+    command(_copy, "dataset", "target")
+
     sub = command(_evaluate, "dataset")
-    sub.add_argument("--names", default=searches.LEADS)
-    sub.add_argument("--genres", default=searches.GENRES)
+    sub.add_argument("--names", default="", help="cast or crew, separated by commas")
+    sub.add_argument("--genres", default="", help="genres, separated by commas")
     sub.add_argument("--repeats", type=int, default=1)
     sub.add_argument("--log", help="the Parquet log to append to; by default inside the dataset")
 

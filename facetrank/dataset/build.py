@@ -42,9 +42,9 @@ def build_dataset(
 ) -> Build:
     """Store Movies, Roles and the three indexes under `folder`, replacing whatever an earlier run left.
 
-    Each export is a CSV file or a folder of them. Ratings and People are stored on request. A
-    `limit` makes a trial dataset from that many raw records of each export; 0 means all. `escape`
-    is for exports that escape quotes instead of doubling them.
+    Each export is a CSV file or a folder of them. Ratings and People are stored on request, and
+    earlier ones are withdrawn. A `limit` makes a trial dataset from that many raw records of each
+    export; 0 means all. `escape` is for exports that escape quotes instead of doubling them.
     """
     if limit is not None and limit < 0:
         raise ValueError(f"The limit cannot be negative, got {limit}.")
@@ -58,6 +58,7 @@ def build_dataset(
         return take_rows(records, limit) if limit else spread(records)
 
     raw_movies, raw_credits = together(spark, lambda: read(movies_csv, "movies"), lambda: read(credits_csv, "credits"))
+    dataset.withdraw(*store.CORE_TABLES, store.RATINGS)
     store_catalogue(dataset, raw_movies, raw_credits)
     if with_people:
         dataset.write(store.PEOPLE, credits.people(dataset.read(store.ROLES)))
@@ -80,6 +81,7 @@ def store_movies(dataset: Dataset, raw_movies: DataFrame) -> None:
 
 def store_credits(dataset: Dataset, raw_credits: DataFrame) -> None:
     """Store Roles, and index it as stored so that no cell is parsed twice."""
+    dataset.withdraw(store.PEOPLE, store.IDENTITIES)
     forget_updates(dataset, CREDIT_FEED)
     dataset.write_all(store.role_indexes(dataset.write(store.ROLES, credits.flatten_roles(raw_credits))))
 

@@ -22,7 +22,7 @@ from facetrank.sources.literals import literal_table
 LOG_TABLE = "EvaluationLog"
 LOG_SCHEMA = (
     "checked_at timestamp, test string, detail string, row_count bigint, name_hits bigint, genre_hits bigint, "
-    "seconds double"
+    "ranking string, seconds double"
 )
 
 
@@ -67,7 +67,10 @@ def compare_scenarios(
     scenarios: Mapping[str, Scenario] = SCENARIOS,
     log_path: str | None = None,
 ) -> DataFrame:
-    """Time one ranking under each scenario, each in a session of its own, and log it like `evaluate`."""
+    """Time one ranking under each scenario, each in a session of its own, and log it like `evaluate`.
+
+    The `ranking` column spells out ids and scores, so scenarios that disagree are plain to see.
+    """
     settings = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
     checks = []
     for label, scenario in scenarios.items():
@@ -95,8 +98,10 @@ def _timed(test: str, detail: str, rows: DataFrame) -> tuple:
         F.coalesce(F.sum(count), F.lit(0)) if count in rows.columns else F.lit(None)
         for count in ("matched_names", "matched_genres")
     ]
+    entry = F.struct("rank", F.format_string("%d:%.9f", "movieId", "score").alias("text"))
+    ranking = F.array_join(F.sort_array(F.collect_list(entry))["text"], " ") if "rank" in rows.columns else F.lit(None)
     checked_at, started = datetime.now(UTC), time.perf_counter()
-    outcome = rows.agg(F.count("*"), *hits).first()
+    outcome = rows.agg(F.count("*"), *hits, ranking).first()
     return (checked_at, test, detail, *outcome, time.perf_counter() - started)
 
 

@@ -4,29 +4,33 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from facetrank import schemas
 from facetrank.dataset import store
-from facetrank.dataset.refresh import CREDIT_FEED, MOVIE_FEED, UpdateLog
 from facetrank.dataset.store import Dataset
-from facetrank.runtime.concurrency import together
+from facetrank.learning.identities import with_aliases
+from facetrank.operators import updates
 from facetrank.search import scoring, single
-from facetrank.search.batch import Ranker
+from facetrank.search.batch import Ranker, with_cast_counts
 from facetrank.search.catalogue import Catalogue
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
+from facetrank.search.strict import rank_strictly
 from facetrank.search.terms import DEFAULT_K, Search, logged_searches
 from facetrank.sources import parquet
 
 
-def open_catalogue(spark: SparkSession, folder: str, as_of: Column | datetime | None = None) -> Catalogue:
-    """The stored Movies and indexes, with the unmerged updates: all of them, or those made up to `as_of`."""
+def open_catalogue(spark: SparkSession, folder: str, aliases: bool = False) -> Catalogue:
+    """The stored Movies and indexes. With `aliases`, each spelling in the stored Identities finds a whole career."""
     dataset = Dataset(spark, folder)
-    by_movie, by_name = together(
-        spark,
-        lambda: UpdateLog(dataset, MOVIE_FEED).current(store.MOVIES, store.GENRE_INDEX, as_of=as_of),
-        lambda: UpdateLog(dataset, CREDIT_FEED).current(store.ACTOR_INDEX, store.CREW_INDEX, as_of=as_of),
-    )
-    return Catalogue(*by_movie, *by_name)
+    catalogue = Catalogue(*dataset.read_all(*store.SEARCH_TABLES))
+    return catalogue.naming(with_aliases(*dataset.read_all(store.ROLES, store.IDENTITIES))) if aliases else catalogue
+
+
+def movies_as_of(spark: SparkSession, history_path: str, moment: datetime) -> DataFrame:
+    """Movies as it was at a moment, from a stored table of its versions."""
+    return updates.valid_at(parquet.read_table(spark, history_path, schemas.MOVIE_VERSIONS), moment)
 
 
 def stored_weights(spark: SparkSession, folder: str) -> Weights:
@@ -61,15 +65,53 @@ def search_movies(
     *,
     all_names: bool = False,
     all_genres: bool = False,
+    cast_only: bool = False,
+    aliases: bool = False,
 ) -> DataFrame:
-    """The `k` movies that best fit the comma-separated `names` and `genres`, each with an explanation."""
-    catalogue, search = open_catalogue(spark, folder), Search.parse(spark, names, genres)
-    return scoring.explained(single.rank(catalogue, search, k, weights, all_names=all_names, all_genres=all_genres))
+    """The `k` movies that best fit the comma-separated `names` and `genres`, each with an explanation.
+
+    With `cast_only`, the explanation counts as actors only the names that act; no score changes.
+    """
+    catalogue, search = open_catalogue(spark, folder, aliases), Search.parse(spark, names, genres)
+    ranked = single.rank(catalogue, search, k, weights, all_names=all_names, all_genres=all_genres)
+    if cast_only:
+        ranked = ranked.withColumn("name_keys", F.lit(list(search.name_keys)).cast("array<string>"))
+        ranked = with_cast_counts(ranked, Dataset(spark, folder).read(store.ROLES)).orderBy("rank")
+    return scoring.explained(ranked)
+
+
+def rank_searches(
+    spark: SparkSession,
+    folder: str,
+    searches: DataFrame,
+    weights: Weights = STANDARD_WEIGHTS,
+    *,
+    all_names: bool = False,
+    all_genres: bool = False,
+    cast_only: bool = False,
+    aliases: bool = False,
+) -> DataFrame:
+    """Each keyed search with the ranked candidates that `search_movies` would explain for it."""
+    catalogue = open_catalogue(spark, folder, aliases)
+    if all_names or all_genres:
+        demands = {"all_names": F.lit(all_names), "all_genres": F.lit(all_genres)}
+        ranked = rank_strictly(catalogue, searches.withColumns(demands), weights)
+    else:
+        ranked = Ranker(catalogue, weights).rank(searches)
+    return with_cast_counts(ranked, Dataset(spark, folder).read(store.ROLES)) if cast_only else ranked
 
 
 def answer_requests(
-    spark: SparkSession, folder: str, requests: DataFrame, answers_path: str, weights: Weights = STANDARD_WEIGHTS
+    spark: SparkSession,
+    folder: str,
+    requests: DataFrame,
+    answers_path: str,
+    weights: Weights = STANDARD_WEIGHTS,
+    **options: bool,
 ) -> DataFrame:
-    """Store, and read back, what `search_movies` gives for each `query_id` with its `actors`, `genres` and `top_k`."""
-    ranker = Ranker(open_catalogue(spark, folder), weights)
-    return parquet.store(scoring.explained(ranker.rank(logged_searches(requests)), "query_id"), answers_path)
+    """Store, and read back, what `search_movies` gives for each `query_id` with its `actors`, `genres` and `top_k`.
+
+    The `options` are the same too: `all_names`, `all_genres`, `cast_only` and `aliases`.
+    """
+    ranked = rank_searches(spark, folder, logged_searches(requests), weights, **options)
+    return parquet.store(scoring.explained(ranked, "query_id"), answers_path)

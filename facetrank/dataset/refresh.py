@@ -1,33 +1,29 @@
-"""Keeping a stored dataset current without rebuilding it.
+"""Keeping a stored dataset current without rebuilding it, and looking back at what it held.
 
-Updates are first *recorded* in a log, which costs no more than their own size and makes them
-visible to searches at once. They are later *merged* into the tables, which rewrites those without
-parsing any unchanged movie again. Every step can be repeated, so a stopped run is simply run again.
-A dataset has one writer at a time.
+Applying updates reads and writes only the buckets of their movies, and changes a feed's tables and its
+log of updates in one step. Repeated and outdated updates change no table, so a stopped run is simply
+run again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetrank import schemas
 from facetrank.dataset import store
 from facetrank.dataset.store import Dataset, Table
 from facetrank.operators import updates
-from facetrank.operators.credits import flatten_roles, people
-from facetrank.runtime import files
+from facetrank.operators.credits import flatten_roles
 from facetrank.runtime.concurrency import together
 from facetrank.runtime.scratch import materialize
-from facetrank.sources import parquet
-from facetrank.sources.literals import literal_table
+from facetrank.search.live import History
+from facetrank.sources.versions import KeyedTable
 
-_VERSIONS = "movieId bigint, merged struct<changed_at: timestamp, update_id: bigint>"
 _INDEX_TERMS = {store.GENRE_INDEX: "genre", store.ACTOR_INDEX: "name_norm", store.CREW_INDEX: "name_norm"}
 
 
@@ -37,6 +33,7 @@ class Feed:
 
     name: str
     schema: str
+    log: KeyedTable
     tables: tuple[Table, ...]
     new_rows: Callable[[DataFrame], dict[Table, DataFrame]]
 
@@ -51,124 +48,58 @@ def _credit_rows(winners: DataFrame) -> dict[Table, DataFrame]:
     return {store.ROLES: roles, **store.role_indexes(roles)}
 
 
-MOVIE_FEED = Feed("movies", schemas.MOVIE_UPDATES, (store.MOVIES, store.GENRE_INDEX), _movie_rows)
-CREDIT_FEED = Feed("credits", schemas.CREDIT_UPDATES, (store.ROLES, store.ACTOR_INDEX, store.CREW_INDEX), _credit_rows)
-
-
-class UpdateLog:
-    """One feed's updates that are waiting to be merged into a dataset, and the versions already merged.
-
-    Nothing in the log is ever changed. Updates collect in `waiting-<n>` until the versions that won
-    among them are written to `merged-<n>`, and each rebuild of the tables opens a new log.
-    """
-
-    def __init__(self, dataset: Dataset, feed: Feed):
-        self.dataset = dataset
-        self._feed = feed
-        prefix = _log_prefix(dataset, feed)
-        self._folder = f"{prefix}{parquet.latest_number(dataset.spark, prefix)}"
-
-    def record(self, arrived: DataFrame) -> None:
-        """Add updates in any order. Repeats and outdated ones do no harm."""
-        parquet.write_table(arrived, self._open("waiting"), mode="append")
-
-    def current(self, *tables: Table, as_of: Column | datetime | None = None) -> list[DataFrame]:
-        """The given tables with the waiting updates applied: all of them, or those made up to `as_of`."""
-        stored = [self.dataset.read(table) for table in tables]
-        winners = self._winners(as_of)
-        if winners is None:
-            return stored
-        new_rows = self._feed.new_rows(winners)
-        return [updates.replace_rows(rows, winners, new_rows[table]) for table, rows in zip(tables, stored)]
-
-    def merge(self) -> None:
-        """Bring whichever of the feed's tables the dataset has in line with the waiting updates."""
-        winners = self._winners()
-        if winners is not None:
-            self._merge(winners, self._feed.new_rows(winners))
-
-    def merge_and_report(self) -> DataFrame:
-        """Merge, and return the entries that this added to the indexes or removed from them."""
-        changes = [literal_table(self.dataset.spark, [], schemas.INDEX_CHANGES)]
-        winners = self._winners()
-        if winners is None:
-            return changes[0]
-        new_rows = self._feed.new_rows(winners)
-        for table in new_rows.keys() & _INDEX_TERMS.keys():
-            changed = updates.index_changes(self.dataset.read(table), winners, new_rows[table], _INDEX_TERMS[table])
-            changes.append(changed.withColumn("index_name", F.lit(table.name)))
-        report = materialize(reduce(DataFrame.unionByName, changes))
-        self._merge(winners, new_rows)
-        return report
-
-    def _merge(self, winners: DataFrame, new_rows: dict[Table, DataFrame]) -> None:
-        dataset = self.dataset
-        rewrites = [
-            partial(dataset.rewrite, table, updates.replace_rows(dataset.read(table), winners, rows))
-            for table, rows in new_rows.items()
-            if dataset.has(table)
-        ]
-        if not rewrites:
-            raise FileNotFoundError(f"{dataset.folder} has no table for updates of {self._feed.name}.")
-        together(dataset.spark, *rewrites)
-        if store.ROLES in new_rows and dataset.has(store.PEOPLE):
-            dataset.rewrite(store.PEOPLE, people(dataset.read(store.ROLES)))
-        # Only now may the log move on. Until it does, a rerun merges the same updates again.
-        parquet.write_table(winners.select("movieId", updates.version().alias("merged")), self._open("merged"))
-
-    def _merges(self) -> int:
-        return parquet.latest_number(self.dataset.spark, files.join(self._folder, "merged-"))
-
-    def _open(self, part: str) -> str:
-        return files.join(self._folder, f"{part}-{self._merges() + 1}")
-
-    def _winners(self, as_of: Column | datetime | None = None) -> DataFrame | None:
-        """Each movie's latest waiting update, unless a later one has been merged; None if nothing waits."""
-        spark, path = self.dataset.spark, self._open("waiting")
-        if not files.exists(spark, path):
-            return None
-        waiting = parquet.read_table(spark, path, self._feed.schema)
-        if as_of is not None:
-            waiting = waiting.where(F.col("changed_at") <= as_of)
-        if waiting.isEmpty():
-            return None
-        winners = updates.latest_updates(waiting)
-        if merged := [files.join(self._folder, f"merged-{number + 1}") for number in range(self._merges())]:
-            versions = spark.read.schema(_VERSIONS).parquet(*merged).join(winners, "movieId", "left_semi")
-            latest = versions.groupBy("movieId").agg(F.max("merged").alias("merged"))
-            is_newer = F.isnull("merged") | (updates.version() > F.col("merged"))
-            winners = winners.join(latest, "movieId", "left").where(is_newer).drop("merged")
-        return materialize(winners)
+MOVIE_FEED = Feed("movies", schemas.MOVIE_UPDATES, store.MOVIE_LOG, (store.MOVIES, store.GENRE_INDEX), _movie_rows)
+CREDIT_FEED = Feed(
+    "credits", schemas.CREDIT_UPDATES, store.CREDIT_LOG, (
+        store.ROLES, store.ACTOR_INDEX, store.CREW_INDEX
+    ), _credit_rows
+)
 
 
 def apply_updates(dataset: Dataset, feed: Feed, arrived: DataFrame) -> None:
-    """Record updates and merge them straight away."""
-    log = UpdateLog(dataset, feed)
-    log.record(arrived)
-    log.merge()
+    """Bring whichever of the feed's tables the dataset has in line with updates, which may come in any order."""
+    tables = [table for table in feed.tables if dataset.has(table)]
+    if not tables:
+        raise FileNotFoundError(f"{dataset.folder} has no table for updates of {feed.name}.")
+    arrived = updates.identified(arrived)
+    if arrived.isEmpty():
+        return
+    logged = materialize(dataset.versions.look_up(feed.log, arrived).unionByName(arrived).distinct())
+    winners = materialize(updates.latest_updates(logged))
+    new_rows = feed.new_rows(winners)
+    changes = {table.changes: new_rows[table] for table in tables}
+    dataset.versions.replace(winners.select("movieId"), {feed.log: logged, **changes})
 
 
 def refresh_indexes(dataset: Dataset, movie_updates: DataFrame, credit_updates: DataFrame) -> DataFrame:
     """Apply both kinds of update, and return the index entries that this added or removed."""
 
-    def refresh(feed: Feed, arrived: DataFrame) -> DataFrame:
-        log = UpdateLog(dataset, feed)
-        log.record(arrived)
-        return log.merge_and_report()
+    def refresh(feed: Feed, arrived: DataFrame) -> list[DataFrame]:
+        indexes = [table for table in feed.tables if table in _INDEX_TERMS]
+        before = dataset.read_all(*indexes)
+        apply_updates(dataset, feed, arrived)
+        movies = updates.identified(arrived)
+        return [
+            updates.index_changes(old, new, movies, _INDEX_TERMS[table]).select(
+                F.lit(table.name).alias("index_name"), "*"
+            )
+            for table, old, new in zip(indexes, before, dataset.read_all(*indexes))
+        ]
 
     genres, names = together(
         dataset.spark, partial(refresh, MOVIE_FEED, movie_updates), partial(refresh, CREDIT_FEED, credit_updates)
     )
-    return genres.unionByName(names)
+    return reduce(DataFrame.union, genres + names)
 
 
 def forget_updates(dataset: Dataset, feed: Feed) -> None:
-    """Open a new log for a feed that has one, as a rebuild of its tables must."""
-    prefix = _log_prefix(dataset, feed)
-    latest = parquet.latest_number(dataset.spark, prefix)
-    if files.matching(dataset.spark, files.join(f"{prefix}{latest}", "{waiting,merged}-*")):
-        parquet.write_table(literal_table(dataset.spark, [], _VERSIONS), f"{prefix}{latest + 1}")
+    """Withdraw a feed's tables and empty its log, as building them anew must."""
+    dataset.withdraw(*feed.tables)
+    dataset.versions.commit({feed.log.name: None})
 
 
-def _log_prefix(dataset: Dataset, feed: Feed) -> str:
-    return files.join(dataset.folder, "Updates", f"{feed.name}-")
+def history(dataset: Dataset) -> History:
+    """Every version of the searched tables since they were built."""
+    manifest = dataset.versions.manifest()
+    logs = [dataset.versions.read(feed.log, manifest) for feed in (MOVIE_FEED, CREDIT_FEED)]
+    return History.of(*map(dataset.as_built, (store.MOVIES, store.ACTOR_INDEX, store.CREW_INDEX)), *logs)

@@ -1,35 +1,59 @@
-"""A dataset is a folder of plain Parquet tables with fixed names."""
+"""A dataset is a folder of plain Parquet tables with fixed names, whichever tool wrote them.
+
+Updates never touch those files. The rows of the movies that have changed since the build are kept in
+versioned buckets under `_versions`, and are read in place of those movies' built rows.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from facetrank import schemas
-from facetrank.operators import indexes
+from facetrank.operators import credits, indexes
+from facetrank.operators.updates import replace_rows
 from facetrank.runtime import files
 from facetrank.runtime.concurrency import together
 from facetrank.sources import parquet
+from facetrank.sources.versions import KeyedTable, Versions
+
+_WITHDRAWN = "withdrawn"
+
+# Every distinct update since the build.
+MOVIE_LOG = KeyedTable("MovieUpdates", f"movieId bigint, {schemas.MOVIE_UPDATES}", ("movieId",))
+CREDIT_LOG = KeyedTable("CreditUpdates", f"movieId bigint, {schemas.CREDIT_UPDATES}", ("movieId",))
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Its files are sorted by what it is looked up by, so a lookup skips most of their pages."""
+    """A stored table, and the `log` of the updates that change it.
+
+    Its files are sorted by what it is looked up by. Those of an index also cover separate ranges of
+    that, so a lookup can skip nearly all of them.
+    """
 
     name: str
     schema: str
+    log: KeyedTable | None = None
     sort_by: tuple[str, ...] = ()
     folder_by: tuple[str, ...] = ()
+    is_index: bool = False
+
+    @property
+    def changes(self) -> KeyedTable:
+        """The current rows of the movies in the log."""
+        return KeyedTable(f"Changed{self.name}", self.schema, ("movieId",), (*self.folder_by, *self.sort_by))
 
 
-MOVIES = Table("Movies", schemas.MOVIES, sort_by=("movieId",))
-ROLES = Table("Roles", schemas.ROLES, sort_by=("movieId",))
-GENRE_INDEX = Table("GenreIndex", schemas.GENRE_INDEX, sort_by=("movieId",), folder_by=("genre",))
-ACTOR_INDEX = Table("ActorIndex", schemas.ACTOR_INDEX, sort_by=("name_norm",))
-CREW_INDEX = Table("CrewIndex", schemas.CREW_INDEX, sort_by=("name_norm",))
+MOVIES = Table("Movies", schemas.MOVIES, MOVIE_LOG, ("movieId",))
+ROLES = Table("Roles", schemas.ROLES, CREDIT_LOG, ("movieId",))
+GENRE_INDEX = Table("GenreIndex", schemas.GENRE_INDEX, MOVIE_LOG, ("movieId",), folder_by=("genre",), is_index=True)
+ACTOR_INDEX = Table("ActorIndex", schemas.ACTOR_INDEX, CREDIT_LOG, ("name_norm", "movieId"), is_index=True)
+CREW_INDEX = Table("CrewIndex", schemas.CREW_INDEX, CREDIT_LOG, ("name_norm", "movieId"), is_index=True)
+IDENTITIES = Table("Identities", schemas.IDENTITIES)
 PEOPLE = Table("People", schemas.PEOPLE)
 RATINGS = Table("Ratings", schemas.RATINGS)
 SCORE_WEIGHTS = Table("ScoreWeights", schemas.SCORE_WEIGHTS)
@@ -61,38 +85,69 @@ class Dataset:
     def path(self, table: Table) -> str:
         return files.join(self.folder, table.name)
 
+    @cached_property
+    def versions(self) -> Versions:
+        return Versions(self.spark, files.join(self.folder, "_versions"))
+
     def has(self, table: Table) -> bool:
-        """Whether the table has been written to the end."""
-        return parquet.complete_copy(self.spark, self.path(table)) is not None
+        """Whether the table has been written to the end, and belongs to the latest build."""
+        return self._has(table, self.versions.manifest())
 
     def read(self, table: Table) -> DataFrame:
-        """A stored table. One that is missing or half written is refused rather than read as too few rows."""
-        path = parquet.complete_copy(self.spark, self.path(table))
-        if path is None:
-            raise FileNotFoundError(f"{self.folder} has no complete {table.name} table.")
-        return parquet.read_table(self.spark, path, table.schema)
+        """A table with all updates applied. One that is missing or half written is refused."""
+        return self._read(table, self.versions.manifest())
+
+    def read_all(self, *tables: Table) -> list[DataFrame]:
+        """Several tables as of the same updates."""
+        manifest = self.versions.manifest()
+        return [self._read(table, manifest) for table in tables]
+
+    def as_built(self, table: Table) -> DataFrame:
+        """A table without the updates."""
+        return self._as_built(table, self.versions.manifest())
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store a table in place of any earlier one, and return it as read back."""
-        self._write(table, rows, self.path(table))
+        """Store a table in place of any earlier one and its changes, and return it as read back."""
+        order = [*table.folder_by, *table.sort_by]
+        tasks = [self.partitions] if self.partitions else []
+        if table.is_index:
+            # Ranges split a frequent term over several tasks, yet keep the number of files low.
+            rows = rows.repartitionByRange(*tasks, *order)
+        elif tasks:
+            rows = rows.repartition(*tasks)
+        self.withdraw(table)
+        parquet.write_table(rows.sortWithinPartitions(*order) if order else rows, self.path(table), table.folder_by)
+        self.versions.commit({table.name: None})
         return self.read(table)
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> None:
         together(self.spark, *[partial(self.write, table, rows) for table, rows in tables.items()])
 
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Like `write`, for rows that are computed from the stored table itself."""
-        parquet.rewrite_table(rows, self.path(table), partial(self._write, table))
+    def withdraw(self, *tables: Table) -> None:
+        """Take tables out of the dataset until they are written again."""
+        changes = dict.fromkeys(table.changes.name for table in tables)
+        self.versions.commit({table.name: _WITHDRAWN for table in tables} | changes)
 
-    def _write(self, table: Table, rows: DataFrame, path: str) -> None:
-        order = [*table.folder_by, *table.sort_by]
-        if self.partitions:
-            # Ranges split a large folder over several tasks, yet keep the number of files low.
-            rows = (
-                rows.repartitionByRange(self.partitions, *order)
-                if table.folder_by
-                else rows.repartition(self.partitions)
-            )
-        elif table.folder_by:
-            rows = rows.hint("rebalance", *table.folder_by)
-        parquet.write_table(rows.sortWithinPartitions(*order) if order else rows, path, table.folder_by)
+    def copy_to(self, other: Dataset) -> None:
+        """Store the core tables elsewhere with their updates folded in, for tools that read plain Parquet."""
+        if any(files.exists(self.spark, other.path(table)) for table in CORE_TABLES):
+            raise ValueError(f"{other.folder} already holds tables.")
+        other.write_all(dict(zip(CORE_TABLES, self.read_all(*CORE_TABLES))))
+
+    def _has(self, table: Table, manifest: Mapping) -> bool:
+        path = self.path(table)
+        is_being_written = files.exists(self.spark, files.join(path, "_temporary"))
+        return manifest.get(table.name) != _WITHDRAWN and files.exists(self.spark, path) and not is_being_written
+
+    def _as_built(self, table: Table, manifest: Mapping) -> DataFrame:
+        if not self._has(table, manifest):
+            raise FileNotFoundError(f"{self.folder} has no complete {table.name} table.")
+        return parquet.read_table(self.spark, self.path(table), table.schema)
+
+    def _read(self, table: Table, manifest: Mapping) -> DataFrame:
+        built = self._as_built(table, manifest)
+        if table == PEOPLE and ROLES.changes.name in manifest:
+            return credits.people(self._read(ROLES, manifest))
+        if table.changes.name not in manifest:
+            return built
+        return replace_rows(built, self.versions.read(table.log, manifest), self.versions.read(table.changes, manifest))

@@ -1,13 +1,16 @@
 """Deciding which person ids and name spellings are one human, and which equal names are not.
 
 Ids can only be one human if they have a spelling in common once accents, punctuation and middle
-initials are ignored. Beyond that they need evidence, and more of it the commoner the name is. Two ids
-with different portraits or genders are never linked to each other, whatever else they share.
+initials are ignored. Beyond that they need evidence: shared clues, each worth more the fewer people
+have it, and more of them the commoner the name is. One clue must be specific, since trade, genre and
+gender also fit strangers. No human has two genders or two portraits, however the ids are chained.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +23,14 @@ from facetrank.runtime.scratch import materialize, materialize_all
 
 ENTRY_DETAILS = ("job", "department", "gender", "profile_path")
 
-# Roughly how many bits likelier two ids are to share each thing if they are one human.
-EVIDENCE_BITS = {"portrait": 20.0, "movie": 8.0, "director": 2.5, "trade": 1.5, "genre": 1.5, "gender": 1.0}
+_SPECIFIC_CLUES = ("portrait", "movie", "director")
+# A clue that one in 2^n people has is worth n bits. A stock portrait or a director of everything is not specific.
+_SPECIFIC_BITS = 4.0
 # The evidence needed when only two ids bear a name. Each doubling of the rivals adds a bit.
-_NEEDED_BITS = 4.0
+_NEEDED_BITS = 8.0
+# A small catalogue is taken as part of a trade with at least this many people.
+_SMALLEST_POPULATION = 1000
+_TRAITS = ("gender", "portrait")
 _UNKNOWN_GENDER = 0
 
 # Latin letters that are a plain letter with accents, and those plain letters.
@@ -57,10 +64,8 @@ def resolve_identities(entries: DataFrame, genre_index: DataFrame) -> DataFrame:
             F.min(F.nullif("profile_path", F.lit(""))).alias("portrait"),
         ),
     )
-    links = materialize(_links(_clues(_rivals(spellings, persons), entries, genre_index)))
-    linked = links.select(F.explode(F.array("personId", "better_known")).alias("node")).distinct()
-    groups = connected_groups(linked, links.select("personId", "better_known").toDF("node", "other"))
-    identities = materialize(groups.select("node", "group_id").toDF("personId", "identity_id"))
+    clues = _clues(entries, persons, genre_index)
+    links, identities = _consistent_groups(materialize(_links(_rivals(spellings, persons), clues)), persons)
 
     def identified(rows: DataFrame) -> DataFrame:
         joined = rows.join(identities, "personId", "left")
@@ -81,10 +86,11 @@ def resolve_identities(entries: DataFrame, genre_index: DataFrame) -> DataFrame:
 
 
 def with_aliases(roles: DataFrame, identities: DataFrame) -> DataFrame:
-    """Each role once under every spelling of its human. Indexed like this, any spelling finds the whole career."""
+    """Each role also under every spelling of its human. Indexed like this, any spelling finds the whole career."""
     humans = identities.select("personId", "identity_id").distinct()
     spellings = identities.select("identity_id", F.col("name_norm").alias("name")).distinct()
-    return roles.drop("name").join(humans, "personId").join(spellings, "identity_id").select(roles.columns)
+    aliased = roles.drop("name").join(humans, "personId").join(spellings, "identity_id")
+    return roles.union(aliased.select(roles.columns))
 
 
 def _usual(column: str) -> Column:
@@ -98,12 +104,17 @@ def _rivals(spellings: DataFrame, persons: DataFrame) -> DataFrame:
     return join_summary(named, shared, "loose").join(persons, "personId")
 
 
-def _clues(rivals: DataFrame, entries: DataFrame, genre_index: DataFrame) -> DataFrame:
-    """One row per rival and distinct fact about them, as its `kind` and `value`."""
+def _standing() -> Column:
+    """Orders ids by how well known they are."""
+    return F.struct("credits", F.bitwise_not("personId").alias("seniority"), "personId", *_TRAITS)
+
+
+def _clues(entries: DataFrame, persons: DataFrame, genre_index: DataFrame) -> DataFrame:
+    """One row per person and distinct fact about them: its `kind` and `value`, and the `bits` that it is worth."""
     directors = entries.where(F.col("job") == "Director").groupBy("movieId").agg(F.min("personId").alias("director"))
     work = entries.select("personId", "movieId", F.coalesce("department", "role").alias("trade"))
     movies = directors.join(genre_sets(genre_index), "movieId", "full")
-    work = join_summary(work.join(rivals, "personId"), movies, "movieId", "left")
+    work = join_summary(work.join(persons, "personId"), movies, "movieId", "left")
 
     def clue(kind: str, value: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"))
@@ -111,30 +122,57 @@ def _clues(rivals: DataFrame, entries: DataFrame, genre_index: DataFrame) -> Dat
     own = [clue(kind, F.col(kind)) for kind in ("portrait", "director", "trade", "gender")]
     genres = F.transform(F.coalesce("genre_set", F.array().cast("array<string>")), lambda genre: clue("genre", genre))
     facts = F.inline(F.concat(F.array(clue("movie", F.col("movieId")), *own), genres))
-    return materialize(work.select(*rivals.columns, facts).where(F.isnotnull("value")).distinct())
+    clues = materialize(work.select("personId", facts).where(F.isnotnull("value")).distinct())
+    population = max(persons.count(), _SMALLEST_POPULATION)
+    worth = clues.groupBy("kind", "value").agg(F.log2(population / F.count("*")).alias("bits"))
+    return join_summary(clues, worth, ["kind", "value"])
 
 
-def _links(clues: DataFrame) -> DataFrame:
-    """Each id that is the same human as a `better_known` one, with the `evidence`.
+def _links(rivals: DataFrame, clues: DataFrame) -> DataFrame:
+    """Each id that seems the same human as a `better_known` one, with the `evidence`.
 
     An id is only compared with the best known holder of each of its clues, never with all its rivals.
+    Clues of one kind go together, so only the rarest of each kind counts.
     """
-    fact = ["loose", "kind", "value"]
-    standing = F.struct("credits", F.bitwise_not("personId").alias("seniority"), "personId", "gender", "portrait")
-    best_known = clues.groupBy(*fact).agg(F.max(standing).alias("best"))
-
-    def agrees(trait: str) -> Column:
-        return F.coalesce(F.col(trait) == F.col(f"best.{trait}"), F.lit(True))
-
-    bits = sum(F.array_contains("kinds", kind).cast("int") * worth for kind, worth in EVIDENCE_BITS.items())
+    fact, pair = ["loose", "kind", "value"], ["personId", "bearers", "better_known"]
+    clues = materialize(clues.join(rivals, "personId"))
+    best_known = clues.groupBy(*fact).agg(F.max(_standing()).alias("best"))
+    agreements = [F.coalesce(F.col(trait) == F.col(f"best.{trait}"), F.lit(True)) for trait in _TRAITS]
+    is_specific = F.col("kind").isin(*_SPECIFIC_CLUES) & (F.col("bits") >= _SPECIFIC_BITS)
+    margin = F.round(F.sum("bits") - _NEEDED_BITS - F.log2(F.col("bearers") - 1), 9)
     return (
         join_summary(clues, best_known, fact)
-        .where((F.col("personId") != F.col("best.personId")) & agrees("gender") & agrees("portrait"))
-        .groupBy("personId", "bearers", F.col("best.personId").alias("better_known"))
-        .agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
-        .withColumn("margin", bits - _NEEDED_BITS - F.log2(F.col("bearers") - 1))
-        .where(F.col("margin") >= 0)
+        .withColumn("better_known", F.col("best.personId"))
+        .where(reduce(and_, agreements, F.col("personId") != F.col("better_known")))
+        .groupBy(*pair, "kind")
+        .agg(F.max("bits").alias("bits"))
+        .groupBy(*pair)
+        .agg(margin.alias("margin"), F.max(is_specific).alias("is_specific"), F.collect_set("kind").alias("kinds"))
+        .where(F.col("is_specific") & (F.col("margin") >= 0))
         .groupBy("personId")
-        .agg(F.max(F.struct("margin", "better_known", "kinds")).alias("link"))
+        .agg(F.max(F.struct("margin", "better_known", F.sort_array("kinds").alias("kinds"))).alias("link"))
         .select("personId", "link.better_known", F.array_join("link.kinds", ", ").alias("evidence"))
     )
+
+
+def _consistent_groups(links: DataFrame, persons: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links that remain once no group holds two values of a trait, and each linked id's `identity_id`.
+
+    A group's trait is that of its best known member who has one. Those who differ are cut loose.
+    """
+    while True:
+        ends = links.select("personId", "better_known").toDF("node", "other")
+        groups = connected_groups(ends.select(F.explode(F.array("node", "other")).alias("node")).distinct(), ends)
+        identities = materialize(groups.select("node", "group_id").toDF("personId", "identity_id"))
+        members = identities.join(persons, "personId")
+        usual = [F.max(F.when(F.isnotnull(trait), _standing()))[trait].alias(f"usual_{trait}") for trait in _TRAITS]
+        differences = [F.when(F.col(trait) != F.col(f"usual_{trait}"), trait) for trait in _TRAITS]
+        compared = join_summary(members, members.groupBy("identity_id").agg(*usual), "identity_id")
+        dissent = compared.select("personId", F.concat_ws(",", *differences).alias("dissent"))
+        dissent = materialize(dissent.where(F.col("dissent") != ""))
+        if dissent.isEmpty():
+            return links, identities
+        marked = links.join(dissent, "personId", "left").join(
+            dissent.toDF("better_known", "other"), "better_known", "left"
+        )
+        links = materialize(marked.where(F.col("dissent").eqNullSafe(F.col("other"))).select(links.columns))

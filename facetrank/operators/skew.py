@@ -52,7 +52,7 @@ def top_k_per_group(
     )
     place = F.col("offset") + F.row_number().over(Window.partitionBy("group_key", "range").orderBy(*order))
     numbered = ranged.join(offsets, ["group_key", "range"]).select(*rows.columns, place.alias(rank))
-    return numbered.where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("int"))
+    return numbered.where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("int" if k < 2**31 else "bigint"))
 
 
 def take_rows(rows: DataFrame, limit: int) -> DataFrame:

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetrank.functions import cells
 from facetrank.operators.movies import clean_movies
+from facetrank.operators.skew import join_summary
+from facetrank.operators.timelines import running
+from facetrank.runtime.scratch import materialize
+
+_VALIDITY = ("update_id", "valid_from", "valid_to")
 
 
 def version() -> Column:
@@ -14,20 +21,44 @@ def version() -> Column:
     return F.struct("changed_at", "update_id")
 
 
+def identified(updates: DataFrame) -> DataFrame:
+    """The updates whose id is readable, with it as `movieId`."""
+    return updates.withColumn("movieId", cells.integer("id")).where(F.isnotnull("movieId"))
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
-    """The winning update of each `movieId`, whatever the order of arrival. Unreadable ids are ignored."""
-    return (
-        updates.withColumn("movieId", cells.integer("id"))
-        .where(F.isnotnull("movieId"))
-        .groupBy("movieId")
-        .agg(F.max_by(F.struct(*updates.columns), version()).alias("update"))
-        .select("movieId", "update.*")
-    )
+    """The winning update of each `movieId`, whatever the order of arrival."""
+    return _winners(updates, "movieId")
+
+
+def effective_updates(updates: DataFrame) -> DataFrame:
+    """The updates that won at some time: one per `movieId` and `changed_at`."""
+    return _winners(updates, "movieId", "changed_at")
 
 
-def updated_movies(winners: DataFrame) -> DataFrame:
+def updated_movies(winners: DataFrame, *carried: str) -> DataFrame:
     """The Movies rows that winning updates bring. A deletion or an invalid rating brings none."""
-    return clean_movies(winners.where(~F.col("is_deleted")))
+    return clean_movies(winners.where(~F.col("is_deleted")), *carried)
+
+
+def movie_versions(movies: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every row that Movies has held, with the `update_id` that brought it, `valid_from` and `valid_to`.
+
+    A row holds until its movie's next update of any kind. Bounds that are open are null.
+    """
+    changes = materialize(effective_updates(updates).withColumnRenamed("changed_at", "valid_from"))
+    ended = running(changes, ["movieId"], -F.unix_micros("valid_from"), inclusive=False, valid_to=("min", "valid_from"))
+    first_changes = changes.groupBy("movieId").agg(F.min("valid_from").alias("valid_to"))
+    later = updated_movies(ended, *_VALIDITY)
+    versions = join_summary(movies, first_changes, "movieId", "left").unionByName(later, allowMissingColumns=True)
+    return versions.select(*movies.columns, *_VALIDITY)
+
+
+def valid_at(versions: DataFrame, moment: datetime) -> DataFrame:
+    """Movies as it was at a moment, from its `movie_versions`."""
+    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= moment)
+    has_ended = F.isnotnull("valid_to") & (F.col("valid_to") <= moment)
+    return versions.where(has_begun & ~has_ended).drop(*_VALIDITY)
 
 
 def replace_rows(stored: DataFrame, winners: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -36,16 +67,21 @@ def replace_rows(stored: DataFrame, winners: DataFrame, new_rows: DataFrame) ->
     return kept.select(stored.columns).unionByName(new_rows.select(stored.columns))
 
 
-def index_changes(stored: DataFrame, winners: DataFrame, new_rows: DataFrame, term: str) -> DataFrame:
-    """The pairs of `term` and movie that `replace_rows` would add to an index or remove from it."""
-    old_rows = stored.join(winners.select("movieId"), "movieId", "left_semi")
-    old_pairs = old_rows.select(F.col(term).alias("term"), "movieId", F.lit(False).alias("is_new"))
-    new_pairs = new_rows.select(F.col(term).alias("term"), "movieId", F.lit(True).alias("is_new"))
+def index_changes(old: DataFrame, new: DataFrame, movies: DataFrame, term: str) -> DataFrame:
+    """The pairs of `term` and one of the `movies` that only one of two versions of an index has."""
+    old_pairs = old.select(F.col(term).alias("term"), "movieId", F.lit(False).alias("is_new"))
+    new_pairs = new.select(F.col(term).alias("term"), "movieId", F.lit(True).alias("is_new"))
     return (
         old_pairs.unionByName(new_pairs)
+        .join(movies, "movieId", "left_semi")
         .where(F.isnotnull("term"))
         .groupBy("term", "movieId")
         .agg(F.min("is_new").alias("only_new"), F.max("is_new").alias("any_new"))
         .where(F.col("only_new") == F.col("any_new"))
         .select("term", "movieId", F.when(F.col("only_new"), "added").otherwise("removed").alias("change_kind"))
     )
+
+
+def _winners(updates: DataFrame, *within: str) -> DataFrame:
+    rows = identified(updates)
+    return rows.groupBy(*within).agg(F.max_by(F.struct(*rows.columns), version()).alias("update")).select("update.*")

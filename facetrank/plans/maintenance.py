@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from facetrank.dataset import refresh, store
-from facetrank.plans.inputs import Inputs, output_dataset
+from facetrank.operators.updates import movie_versions
+from facetrank.plans.inputs import Inputs, output_dataset, output_path
+from facetrank.sources import parquet
 
 
 def movies_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,3 +33,10 @@ def index_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None
     inputs = Inputs(spark, data_dir)
     dataset = inputs.stored_catalogue(out_dir)
     return refresh.refresh_indexes(dataset, inputs.table("movie_updates"), inputs.table("credit_updates"))
+
+
+def movies_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every version of each movie with the period in which it held, so that any past moment can be read."""
+    inputs = Inputs(spark, data_dir)
+    versions = movie_versions(inputs.movies(), inputs.table("movie_updates"))
+    return parquet.store(versions, output_path(spark, out_dir, "MoviesHistory"))

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetrank.dataset import store
+from facetrank.dataset import queries, store
 from facetrank.learning import identities, rating_offsets, score_weights
 from facetrank.learning.genres import predict_genres
 from facetrank.learning.recommendations import recommend
@@ -15,6 +15,8 @@ from facetrank.learning.vote_average import estimate_vote_averages
 from facetrank.operators.indexes import genre_index
 from facetrank.plans.inputs import Inputs, output_dataset, output_path
 from facetrank.runtime.scratch import materialize, materialize_all
+from facetrank.search import scoring, standing
+from facetrank.search.catalogue import Catalogue
 from facetrank.sources import parquet
 
 # Ratings from this moment on are held out of training, so that the models can be judged on them.
@@ -48,10 +50,7 @@ def learn_user_recommendations(
 def learn_score_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn the four score weights from what searchers chose, and store them where searches can load them."""
     inputs = Inputs(spark, data_dir)
-    examples = score_weights.training_examples(
-        inputs.catalogue(), inputs.logged_searches(), inputs.table("search_feedback")
-    )
-    return output_dataset(spark, out_dir).write(store.SCORE_WEIGHTS, score_weights.fit_weights(examples).coalesce(1))
+    return _store_weights(inputs, inputs.catalogue(), output_dataset(spark, out_dir))
 
 
 def learn_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,30 @@ def learn_missing_vote_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_vote_averages(inputs.table("raw_movies"), materialize(inputs.ratings().drop("ts")))
 
 
-def person_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which person ids and spellings are one human and which equal names are not, so searches find whole careers."""
+def search_learned_top_k(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the dataset, learn its weights, and rank the saved searches with them beside their standard ranks."""
     inputs = Inputs(spark, data_dir)
-    return identities.resolve_identities(inputs.entries(*identities.ENTRY_DETAILS), inputs.genre_index())
+    dataset = inputs.stored_catalogue(out_dir)
+    catalogue = queries.open_catalogue(spark, dataset.folder)
+    learned = dict(_store_weights(inputs, catalogue, dataset).collect())
+    weights = queries.stored_weights(spark, dataset.folder)
+    labels = zip([*scoring.COMPONENTS, "intercept"], ["w_name", "w_genre", "w_rating", "w_recency", "intercept"])
+    return standing.beside_standard_ranks(catalogue, inputs.saved_searches(), weights).select(
+        "search_id",
+        *scoring.RESULT_COLUMNS,
+        "standard_score",
+        "standard_rank",
+        *[F.lit(learned[feature]).alias(label) for feature, label in labels],
+    )
+
+
+def person_identity_resolution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store which person ids and spellings are one human, so that searches with aliases find whole careers."""
+    inputs = Inputs(spark, data_dir)
+    humans = identities.resolve_identities(inputs.entries(*identities.ENTRY_DETAILS), inputs.genre_index())
+    return output_dataset(spark, out_dir).write(store.IDENTITIES, humans)
+
+
+def _store_weights(inputs: Inputs, catalogue: Catalogue, dataset: store.Dataset) -> DataFrame:
+    examples = score_weights.training_examples(catalogue, inputs.logged_searches(), inputs.table("search_feedback"))
+    return dataset.write(store.SCORE_WEIGHTS, score_weights.fit_weights(examples).coalesce(1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from facetrank.dataset import evaluation, queries
 from facetrank.operators import indexes, updates
@@ -16,7 +17,9 @@ from facetrank.search.batch import Ranker
 from facetrank.search.catalogue import Catalogue
 from facetrank.search.counting import count_matches
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
+from facetrank.search.strict import rank_strictly
 from facetrank.search.terms import DEFAULT_K, Search
+from facetrank.sources import parquet
 
 # The search that a job runs unless it is given another.
 LEAD = "Ilvane Quarrowen"
@@ -71,7 +74,7 @@ def evaluation_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     folder = Inputs(spark, data_dir).stored_catalogue(out_dir).folder
     matched = {"q1": Search.parse(spark, LEAD, "Drama"), "q2": Search.parse(spark, LEADS, WIDER_GENRES)}
     ranked = {"q3": Search.parse(spark, LEADS, GENRES)}
-    return evaluation.evaluate(spark, folder, matched, ranked).drop("checked_at", "seconds")
+    return evaluation.evaluate(spark, folder, matched, ranked).drop("checked_at", "ranking", "seconds")
 
 
 def evaluation_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,6 +95,16 @@ def search_batch_top_k(spark: SparkSession, data_dir: str, out_dir: str | None =
     return queries.answer_requests(spark, folder, inputs.table("search_requests"), files.join(folder, "Answers"))
 
 
+def search_batch_strict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the dataset and answer each logged request thrice: demanding all its names, all its genres, and both."""
+    inputs, must_match = Inputs(spark, data_dir), F.col("must_match")
+    folder = inputs.stored_catalogue(out_dir).folder
+    searches = inputs.logged_searches().withColumn("must_match", F.explode(F.lit(["names", "genres", "both"])))
+    searches = searches.withColumns({"all_names": must_match != "genres", "all_genres": must_match != "names"})
+    ranked = rank_strictly(queries.open_catalogue(spark, folder), searches)
+    return parquet.store(scoring.explained(ranked, "query_id", "must_match"), files.join(folder, "StrictAnswers"))
+
+
 def search_batch_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged request, how many movies match some of its terms and how many match all."""
     inputs = Inputs(spark, data_dir)

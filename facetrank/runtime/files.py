@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -25,3 +28,19 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob matches."""
     file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file so that it appears whole or not at all."""
+    file_system, location = locate(spark, path)
+    draft = location.suffix(f".draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"Another process has written {path}.")

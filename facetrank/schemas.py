@@ -54,4 +54,7 @@ ACTOR_INDEX = "name string, name_norm string, movieId bigint, character string"
 CREW_INDEX = "name string, name_norm string, movieId bigint, job string, department string"
 SCORE_WEIGHTS = "feature string, weight double"
 ANSWERS = "query_id bigint, rank int, score double, movieId bigint, title string, year int, explanation string"
-INDEX_CHANGES = "index_name string, term string, movieId bigint, change_kind string"
+MOVIE_VERSIONS = f"{MOVIES}, update_id bigint, valid_from timestamp, valid_to timestamp"
+IDENTITIES = (
+    "personId bigint, name_norm string, identity_id bigint, identity_name string, movie_count bigint, evidence string"
+)

@@ -3,47 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from facetrank.functions.keys import name_key
+from facetrank.operators.credits import ACTOR
 from facetrank.operators.skew import join_summary, map_side_limit, top_k_per_group
 from facetrank.runtime.concurrency import together
 from facetrank.runtime.scratch import materialize
 from facetrank.search import scoring
 from facetrank.search.catalogue import Catalogue
-from facetrank.search.matcher import COMMON_PART, Matcher, TermSplit, combinations, search_key, shared
+from facetrank.search.matcher import COMMON_PART, Matcher, TermSplit, search_key, shared, with_common_matches
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
 from facetrank.search.terms import MATCH_COUNTS, match_counts
 
-_SHOWN = ["movieId", "title", "year", "vote_average", "vote_count"]
+SHOWN = ["movieId", "title", "year", "vote_average", "vote_count"]
 
 # Merits further apart than this stay apart when scores are rounded.
-_TIE_MARGIN = 2 * 10.0**-scoring.SCORE_DECIMALS
+TIE_MARGIN = 2 * 10.0**-scoring.SCORE_DECIMALS
 
 
-class Ranker:
-    """Gives every search of a table the ranking that it would get on its own, under each of the `weightings`.
+class PoolRanker:
+    """Ranks every search of a table within its `pool`: a set of candidates that have been `weighted`.
 
     Among movies that match the same terms, only *merit* decides: the rating and recency part of the
-    score, which is the same for all searches. So a winner is either found by a rare term, or is among
+    score, which no search can change. So a winner is either found by a rare term, or is among
     the `k` movies of most merit that hold its combination of common terms, because any `k` before it
     there would match at least as much and beat it. Only these few are scored.
     """
 
-    def __init__(self, catalogue: Catalogue, *weightings: Weights, term_split: TermSplit | None = None):
-        weightings = weightings or (STANDARD_WEIGHTS,)
-        if any(min(weights.name_match, weights.genre_match) < 0 for weights in weightings):
-            raise ValueError("Ranking a table of searches needs match weights that are not negative.")
-        self._matcher, (self._candidates, self._has_near_ties) = together(
-            catalogue.movies.sparkSession,
-            lambda: Matcher(catalogue, term_split),
-            lambda: _with_merits(catalogue.candidates, weightings),
-        )
+    def __init__(self, matcher: Matcher, pools: DataFrame, near_ties: bool):
+        self._matcher, self._candidates, self._has_near_ties = matcher, pools, near_ties
         self._prepared: DataFrame | None = None
         self._prepared_depth = 0
 
-    def prepare(self, k: int) -> Ranker:
+    def prepare(self, k: int) -> Self:
         """Do the catalogue's share of the work now, for all later calls that ask for up to `k` results."""
         self._prepared, self._prepared_depth = self._rows(k), k
         return self
@@ -54,7 +50,7 @@ class Ranker:
         return self._prepared.select("movieId")
 
     def rank(self, searches: DataFrame, rows_per_movie: int | None = None) -> DataFrame:
-        """Each keyed search with its first `k` candidates per `weighting`: their `rank`, `score` and match counts.
+        """Each keyed search with its first `k` candidates: their `rank`, `score` and match counts.
 
         A caller that will keep no more than `rows_per_movie` rows of one movie id can say so. The
         further rows of such an id may then be missing.
@@ -70,28 +66,17 @@ class Ranker:
     def _rank(self, searches: DataFrame, depth: int, rows_per_movie: int | None) -> DataFrame:
         split, rows = together(
             searches.sparkSession,
-            lambda: materialize(self._matcher.split_searches(searches)),
+            lambda: materialize(self._matcher.split_searches(searches, "pool")),
             lambda: self._rows(rows_per_movie or depth),
         )
         found = self._matcher.rare_hits(split).unionByName(
             self._best_by_common_terms(split, rows, depth), allowMissingColumns=True
         )
-        scored = (
-            found.groupBy("search_key", *COMMON_PART, "k", "movieId")
-            .agg(*match_counts())
-            .join(rows, "movieId")
-            .withColumns(
-                {
-                    "matched_names": F.col("matched_names") + shared("codes", "name_codes"),
-                    "matched_genres": F.col("matched_genres") + shared("codes", "genre_codes"),
-                    "matched_crew": F.col("matched_crew") + shared("crew_codes", "name_codes"),
-                }
-            )
-        )
-        answers = _first_k(scored, ["search_key"], depth).select(
-            "search_key", "weighting", "rank", "score", *_SHOWN, *MATCH_COUNTS
-        )
-        answered = join_summary(searches.withColumn("search_key", search_key()), answers, "search_key")
+        hits = found.groupBy("search_key", "pool", *COMMON_PART, "k", "movieId").agg(*match_counts())
+        search = ["search_key", "pool"]
+        best = _first_k(with_common_matches(hits.join(rows, ["pool", "movieId"])), search, depth)
+        answers = best.select(*search, "rank", "score", *SHOWN, *MATCH_COUNTS)
+        answered = join_summary(searches.withColumn("search_key", search_key()), answers, search)
         return answered.where(F.col("rank") <= F.col("k")).drop("search_key")
 
     def _rows(self, depth: int) -> DataFrame:
@@ -103,8 +88,9 @@ class Ranker:
 
     def _best_by_common_terms(self, split: DataFrame, rows: DataFrame, depth: int) -> DataFrame:
         """Each search's best movies if its rare terms matched nothing; worked out once for searches that agree."""
-        parts = split.groupBy(*COMMON_PART).agg(F.max("k").alias("k")).select("*", combinations())
-        holders = self._matcher.holders(parts.select("combination").distinct(), rows)
+        part, shortlist = [*COMMON_PART, "pool"], ["combination", "pool"]
+        parts = self._matcher.with_combinations(split.groupBy(*part).agg(F.max("k").alias("k")))
+        holders = self._matcher.holders(parts.select(shortlist).distinct(), rows, "pool")
         parts = parts.withColumns(
             {
                 "matched_names": shared("combination", "name_codes"),
@@ -113,50 +99,87 @@ class Ranker:
             }
         )
         # A movie is on several of a search's shortlists. Take it from the one that names all it matches.
-        shortlisted = join_summary(parts, self._best_by_merit(holders, "combination", depth), "combination").where(
+        shortlisted = join_summary(parts, self._best_by_merit(holders, "combination", depth), shortlist).where(
             (F.col("place") <= F.col("k")) & ~F.arrays_overlap("codes", "other_codes")
         )
-        best = _first_k(shortlisted, COMMON_PART, depth).select(*COMMON_PART, "rank", "movieId")
-        return join_summary(split, best, COMMON_PART).where(F.col("rank") <= F.col("k"))
+        best = _first_k(shortlisted, part, depth).select(*part, "rank", "movieId")
+        return join_summary(split, best, part).where(F.col("rank") <= F.col("k"))
 
     def _best_by_merit(self, rows: DataFrame, key: str, depth: int) -> DataFrame:
         """The rows that can make a top `depth` when all rows of their key match equally, with their best `place`."""
-        group = [key, "weighting"]
+        group = [key, "pool"]
         best = top_k_per_group(rows, group, [F.desc("merit"), *scoring.tie_breaks()], depth, "place")
         if not self._has_near_ties:
             return best
         # Rounding can let a row of marginally less merit tie and then win by its id, so those stay in too.
         lowest = materialize(best.groupBy(*group).agg(F.min("merit").alias("lowest_merit")))
-        near = rows.join(lowest, group).where(F.col("merit") >= F.col("lowest_merit") - _TIE_MARGIN)
+        near = rows.join(lowest, group).where(F.col("merit") >= F.col("lowest_merit") - TIE_MARGIN)
         kept = top_k_per_group(near, [*group, "merit"], scoring.tie_breaks(), depth, "place")
         return kept.select(*rows.columns, F.lit(1).alias("place"))
 
 
+class Ranker(PoolRanker):
+    """Gives every search of a table the ranking that it would get on its own, under each of the `weightings`."""
+
+    def __init__(self, catalogue: Catalogue, *weightings: Weights, term_split: TermSplit | None = None):
+        self._weightings = weightings or (STANDARD_WEIGHTS,)
+        check_weights(*weightings)
+        matcher, (pools, near_ties) = together(
+            catalogue.movies.sparkSession,
+            lambda: Matcher(catalogue, term_split),
+            lambda: _pool_per_weighting(catalogue.candidates, self._weightings),
+        )
+        super().__init__(matcher, pools, near_ties)
+
+    def rank(self, searches: DataFrame, rows_per_movie: int | None = None) -> DataFrame:
+        """The rankings, numbered from 0 by their `weighting`."""
+        pooled = searches.withColumn("pool", F.explode(F.lit(list(range(len(self._weightings))))))
+        return super().rank(pooled, rows_per_movie).withColumnRenamed("pool", "weighting")
+
+
+def check_weights(*weightings: Weights) -> None:
+    if any(min(weights.name_match, weights.genre_match) < 0 for weights in weightings):
+        raise ValueError("Ranking a table of searches needs match weights that are not negative.")
+
+
+def weighted(weights: Weights) -> list[Column]:
+    """What a pool holds about a scaled candidate besides the `SHOWN` columns."""
+    return [
+        F.lit(float(weights.name_match)).alias("name_weight"),
+        F.lit(float(weights.genre_match)).alias("genre_weight"),
+        weights.merit().alias("merit"),
+    ]
+
+
+def has_near_ties(pools: DataFrame) -> bool:
+    """Whether two merits of a pool may nearly tie. Such merits lie in one cell of a grid, or in neighbouring cells."""
+    cell = F.floor(F.col("merit") / TIE_MARGIN)
+    cells = pools.select("pool", "merit", F.explode(F.array(cell, cell + 1)).alias("cell"))
+    spreads = cells.groupBy("pool", "cell").agg((F.max("merit") - F.min("merit")).alias("spread"))
+    return not spreads.where(F.col("spread") > 0).isEmpty()
+
+
+def with_cast_counts(results: DataFrame, roles: DataFrame) -> DataFrame:
+    """Set `matched_actors` to the number of a result's `name_keys` that act in its movie."""
+    results, result = materialize(results.drop("matched_actors")), ["name_keys", "movieId"]
+    cast = roles.where(F.col("role") == ACTOR).select("movieId", name_key("name").alias("name_norm"))
+    asked = results.select(result).distinct().withColumn("name_norm", F.explode(F.array_distinct("name_keys")))
+    acting = asked.join(cast, ["movieId", "name_norm"], "left_semi")
+    counts = acting.groupBy(*result).agg(F.count("*").alias("matched_actors"))
+    return join_summary(results, counts, result, "left").fillna(0, ["matched_actors"])
+
+
 def _first_k(matches: DataFrame, search: Sequence[str], depth: int) -> DataFrame:
     score = scoring.total_score(F.col("name_weight"), F.col("genre_weight"), F.col("merit"))
-    ranked = top_k_per_group(matches.withColumn("score", score), [*search, "weighting"], scoring.result_order(), depth)
+    ranked = top_k_per_group(matches.withColumn("score", score), search, scoring.result_order(), depth)
     return ranked.where(F.col("rank") <= F.col("k"))
 
 
-def _with_merits(candidates: DataFrame, weightings: Sequence[Weights]) -> tuple[DataFrame, bool]:
-    """One row per candidate and `weighting` with its `merit`, and whether any two merits may nearly tie."""
-    merits = [
-        F.struct(
-            F.lit(number).alias("weighting"),
-            F.lit(float(weights.name_match)).alias("name_weight"),
-            F.lit(float(weights.genre_match)).alias("genre_weight"),
-            weights.merit().alias("merit"),
-        )
-        for number, weights in enumerate(weightings)
-    ]
+def _pool_per_weighting(candidates: DataFrame, weightings: Sequence[Weights]) -> tuple[DataFrame, bool]:
     # The statistics are fixed here, so that every later job computes the very same merits.
     statistics = candidates.agg(scoring.scale()).first()["scale"].asDict()
     scale = F.struct(*[F.lit(value).cast("double").alias(name) for name, value in statistics.items()])
     scaled = candidates.withColumn("scale", scale).withColumns(scoring.scaled_columns())
-    rows = scaled.select(*_SHOWN, F.inline(F.array(*merits)))
-
-    # Merits within the margin of each other lie in one cell of a grid, or in neighbouring cells.
-    cell = F.floor(F.col("merit") / _TIE_MARGIN)
-    cells = rows.select("weighting", "merit", F.explode(F.array(cell, cell + 1)).alias("cell"))
-    spreads = cells.groupBy("weighting", "cell").agg((F.max("merit") - F.min("merit")).alias("spread"))
-    return rows, not spreads.where(F.col("spread") > 0).isEmpty()
+    merits = [F.struct(F.lit(number).alias("pool"), *weighted(weights)) for number, weights in enumerate(weightings)]
+    pools = scaled.select(*SHOWN, F.inline(F.array(*merits)))
+    return pools, has_near_ties(pools)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,11 @@ class Catalogue:
         )
         return Catalogue(movies, indexes.genre_index(movies), actor_index, crew_index)
 
+    def naming(self, roles: DataFrame) -> Catalogue:
+        """The same movies, found by the names in other roles."""
+        names = _names(roles)
+        return replace(self, actor_index=names, crew_index=names.where("in_crew"))
+
     @property
     def tables(self) -> tuple[DataFrame, ...]:
         return self.movies, self.genre_index, self.actor_index, self.crew_index

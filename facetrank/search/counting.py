@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from facetrank.operators.skew import join_summary
 from facetrank.runtime.scratch import materialize_all
 from facetrank.search.catalogue import Catalogue
-from facetrank.search.matcher import COMMON_PART, Matcher, TermSplit, combinations, search_key, shared
+from facetrank.search.matcher import COMMON_PART, Matcher, TermSplit, search_key, shared
 from facetrank.search.terms import match_counts
 
 _TOTALS = ["any_name", "any_genre", "any_term", "all_terms"]
@@ -27,12 +27,12 @@ def count_matches(catalogue: Catalogue, searches: DataFrame, term_split: TermSpl
 
 def _by_common_terms(matcher: Matcher, split: DataFrame, movies: DataFrame) -> DataFrame:
     """Each search's totals if its rare terms matched nothing, by inclusion and exclusion over combinations."""
-    parts = split.select(*COMMON_PART).distinct().select("*", combinations())
+    parts = matcher.with_combinations(split.select(*COMMON_PART).distinct())
     holders = matcher.holders(parts.select("combination").distinct(), movies)
     supports = holders.groupBy("combination").agg(F.sum("rows").alias("rows"))
 
     size, names = F.size("combination"), shared("combination", "name_codes")
-    signed_rows = F.col("rows") * F.when(size == 0, 0).when(size % 2 == 1, 1).otherwise(-1)
+    signed_rows = F.col("rows") * F.when(size == 0, 0).otherwise(-F.col("sign"))
     terms = join_summary(parts, supports, "combination").select(
         *COMMON_PART,
         *_counted(signed_rows, any_name=names == size, any_genre=names == 0, any_term=F.lit(True)),

@@ -7,7 +7,7 @@ movies. Terms are therefore treated in two ways:
 * *Common* terms are looked up in combinations. Each distinct combination is resolved once, however
   many searches contain it, and callers reduce its movies to a count or to the best few at once.
 
-Which way a term takes changes the cost, never the result.
+Which way a term takes depends only on the length of its list, and never changes the result.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetrank.runtime.concurrency import spread
@@ -26,40 +26,41 @@ from facetrank.search.terms import GENRE, NAME, TERM, requested_terms
 
 # The columns of a split search that decide how its common terms score.
 COMMON_PART = ["name_codes", "genre_codes", "n_names", "n_genres"]
-# The code that every movie holds, so that the empty combination finds them all.
-_ANY_MOVIE = 0
+
+# Above these bits, a term's code holds the length of its list, in steps of which so many double it.
+_SERIAL_BITS = 55
+_STEPS_PER_DOUBLING = 4
+_MOVIES_PER_SALT = 2**16
+_SPELT_OUT_MEMBERS = 6
+_TERM_SETS = "array<struct<codes:array<bigint>,sign:bigint>>"
 
 
 @dataclass(frozen=True)
 class TermSplit:
-    """Where common terms end and rare terms begin."""
+    """Where common terms begin, and up to how many names or genres of a search all subsets are simply listed."""
 
     longest_rare_list: int = 100
-    most_common_terms: int = 4096
-    most_common_terms_per_search: int = 8
+    most_terms_listed_out: int = 5
 
 
 class Matcher:
-    """A catalogue's common terms, coded from 1 by falling frequency, and the lookups that build on them."""
+    """A catalogue's common terms, with codes that rise with their frequency, and the lookups that build on them."""
 
     def __init__(self, catalogue: Catalogue, split: TermSplit | None = None):
         self._split = split or TermSplit()
         self._catalogue = catalogue
-        by_frequency = [F.desc("count"), *TERM]
-        # At most `most_common_terms` rows, which is what makes the single window and the broadcasts safe.
+        steps = F.ceil(_STEPS_PER_DOUBLING * F.log2("count"))
         self._common = materialize(
             catalogue.postings(repeats=True)
             .where(~F.col("from_crew"))
             .groupBy(*TERM)
             .count()
             .where(F.col("count") > self._split.longest_rare_list)
-            .orderBy(*by_frequency)
-            .limit(self._split.most_common_terms)
-            .select(*TERM, F.row_number().over(Window.orderBy(*by_frequency)).alias("code"))
+            .select(*TERM, (F.shiftleft(steps, _SERIAL_BITS) + F.monotonically_increasing_id()).alias("code"))
         )
 
-    def split_searches(self, searches: DataFrame) -> DataFrame:
-        """One row per distinct `search_key` of keyed searches, with the largest `k` asked of it.
+    def split_searches(self, searches: DataFrame, *within: str) -> DataFrame:
+        """One row per distinct `search_key` and `within` columns of keyed searches, with the largest `k` asked of it.
 
         Its common terms are in `name_codes` and `genre_codes`, and all others in `rare_terms`.
         """
@@ -70,12 +71,12 @@ class Matcher:
             return F.filter("common", lambda term: term["term_kind"] == kind)["code"]
 
         return (
-            searches.select(search_key().alias("search_key"), "n_names", "n_genres", "k", "name_keys", "genre_keys")
-            .select("*", F.inline_outer(requested_terms()))
-            .join(F.broadcast(self._common), TERM, "left")
-            .groupBy("search_key", "n_names", "n_genres")
+            searches.withColumn("search_key", search_key())
+            .select("search_key", *within, "n_names", "n_genres", "k", F.inline_outer(requested_terms()))
+            .join(self._common, TERM, "left")
+            .groupBy("search_key", *within, "n_names", "n_genres")
             .agg(F.max("k").alias("k"), terms.alias("terms"))
-            .withColumn("common", F.slice(coded, 1, self._split.most_common_terms_per_search))
+            .withColumn("common", coded)
             .withColumns(
                 {
                     "name_codes": codes_of(NAME),
@@ -91,46 +92,109 @@ class Matcher:
         from_crew, code = F.col("from_crew"), F.col("code")
         codes = (
             self._catalogue.postings(repeats=True)
-            .join(F.broadcast(self._common), TERM)
+            .join(self._common, TERM)
             .groupBy("movieId")
             .agg(
                 F.collect_set(F.when(~from_crew, code)).alias("codes"),
                 F.collect_set(F.when(from_crew, code)).alias("crew_codes"),
             )
         )
-        none = F.array().cast("array<int>")
+        none = F.array().cast("array<bigint>")
         return movies.join(codes, "movieId", "left").withColumns(
             {column: F.coalesce(column, none) for column in ("codes", "crew_codes")}
         )
 
-    def holders(self, combinations: DataFrame, coded_movies: DataFrame) -> DataFrame:
-        """Join each `combination` to the movies that hold all of it, by way of its least frequent term."""
-        anchored = combinations.withColumn("anchor", F.coalesce(F.array_max("combination"), F.lit(_ANY_MOVIE)))
-        postings = spread(coded_movies).withColumn("code", F.explode(F.array_append("codes", _ANY_MOVIE)))
+    def with_combinations(self, parts: DataFrame) -> DataFrame:
+        """Each split search once per `combination` of its common terms that may be just what a movie has of them.
+
+        Over the combinations within what a movie has, the `sign`s add up to 1 if that is nothing, and
+        else to 0; also for names or genres alone. So movies can be counted by inclusion and exclusion.
+        """
+        most = self._split.most_terms_listed_out
+        lists = parts.select(F.explode(F.array("name_codes", "genre_codes")).alias("list"))
+        long_lists = lists.where(F.size("list") > most)
+        held = None if long_lists.isEmpty() else materialize(self._held_sets(long_lists.distinct()))
+        for codes in ("name_codes", "genre_codes"):
+            sets = _all_subsets(F.col(codes))
+            if held is not None:
+                parts = parts.join(held.toDF(codes, "held"), codes, "left")
+                sets = F.when(F.size(codes) <= most, sets).otherwise(F.col("held"))
+            parts = parts.withColumn(f"of_{codes}", F.explode(sets)).drop("held")
+        names, genres = F.col("of_name_codes"), F.col("of_genre_codes")
+        combined = {"combination": F.sort_array(F.concat(names.codes, genres.codes)), "sign": names.sign * genres.sign}
+        return parts.withColumns(combined).drop("of_name_codes", "of_genre_codes")
+
+    def holders(self, combinations: DataFrame, coded_movies: DataFrame, *within: str) -> DataFrame:
+        """Join each `combination` to the movies that hold all of it, by way of its least frequent term.
+
+        A long list is salted by its length. The empty combination always comes back, with every movie.
+        """
+        length = F.pow(2, F.shiftright("code", _SERIAL_BITS) / _STEPS_PER_DOUBLING)
+        salts = F.ceil(length / _MOVIES_PER_SALT)
+        anchored = combinations.where(F.size("combination") > 0).withColumn("code", F.get("combination", 0))
+        anchored = anchored.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        postings = spread(coded_movies).withColumn("code", F.explode("codes"))
+        postings = postings.withColumn("salt", F.pmod(F.xxhash64("movieId"), salts))
         # Written out term by term, because a lambda here would take the join out of generated code.
-        members = [F.get("combination", place) for place in range(self._split.most_common_terms_per_search)]
+        members = [F.get("combination", place) for place in range(1, _SPELT_OUT_MEMBERS)]
         holds = [member.isNull() | F.array_contains("codes", member) for member in members]
-        return postings.join(anchored, reduce(and_, holds, F.col("code") == F.col("anchor"))).drop("code", "anchor")
+        holds.append(
+            (F.size("combination") <= _SPELT_OUT_MEMBERS) | (F.size(F.array_except("combination", "codes")) == 0)
+        )
+        found = postings.join(anchored, ["code", "salt", *within]).where(reduce(and_, holds)).drop("code", "salt")
+        return found.unionByName(coded_movies.withColumn("combination", F.array().cast("array<bigint>")))
 
     def rare_hits(self, split_searches: DataFrame) -> DataFrame:
         """One row per split search and posting of one of its rare terms, without the term itself."""
         terms = split_searches.select("*", F.inline("rare_terms")).drop("rare_terms", "code")
         return terms.join(self._catalogue.postings(), TERM).drop("term")
 
+    def _held_sets(self, lists: DataFrame) -> DataFrame:
+        """Each `list` of names or genres with the subsets that movies really have. Movies that agree count once."""
+
+        @F.udf(_TERM_SETS, useArrow=True)
+        def signed(sets):
+            signs = {frozenset(): 1}
+            for held in sorted((frozenset(map(int, codes)) for codes in sets), key=len):
+                signs[held] = -sum(sign for other, sign in signs.items() if other < held)
+            return [{"codes": sorted(held), "sign": sign} for held, sign in signs.items()]
 
-def search_key() -> Column:
+        members = lists.withColumn("code", F.explode("list"))
+        holdings = (
+            self._catalogue.postings(repeats=True)
+            .join(self._common.join(members, "code", "left_semi"), TERM)
+            .groupBy("movieId", "term_kind")
+            .agg(F.sort_array(F.collect_set("code")).alias("held"))
+        )
+        met = holdings.select("held").distinct().withColumn("code", F.explode("held")).join(members, "code")
+        sets = met.groupBy("list").agg(F.collect_set(F.array_intersect("held", "list")).alias("sets"))
+        return sets.select("list", signed("sets").alias("held"))
+
+
+def search_key(names: Column | str = "name_keys", genres: Column | str = "genre_keys") -> Column:
     """A digest that keyed searches share if they differ only in the order of their terms, or in `k`."""
-    return F.unhex(F.sha1(F.to_json(F.array(F.sort_array("name_keys"), F.sort_array("genre_keys")))))
+    return F.unhex(F.sha1(F.to_json(F.array(F.sort_array(names), F.sort_array(genres)))))
 
 
-def combinations() -> Column:
-    """A generator of every subset of a split search's common terms, as `combination`, the empty one included."""
-    codes = F.sort_array(F.concat("name_codes", "genre_codes"))
-    masks = F.sequence(F.lit(0), F.pow(F.lit(2), F.size(codes)).cast("int") - 1)
-    subsets = F.transform(masks, lambda mask: F.filter(codes, lambda _, place: F.bit_get(mask, place) == 1))
-    return F.explode(subsets).alias("combination")
+def with_common_matches(rows: DataFrame) -> DataFrame:
+    """Add what a coded movie has of a split search's common terms to its match counts for the rare ones."""
+    return rows.withColumns(
+        {
+            "matched_names": F.col("matched_names") + shared("codes", "name_codes"),
+            "matched_genres": F.col("matched_genres") + shared("codes", "genre_codes"),
+            "matched_crew": F.col("matched_crew") + shared("crew_codes", "name_codes"),
+        }
+    )
 
 
 def shared(codes: str, other_codes: str) -> Column:
     """How many codes two lists have in common."""
     return F.size(F.array_intersect(codes, other_codes))
+
+
+def _all_subsets(codes: Column) -> Column:
+    def subset(mask: Column) -> Column:
+        chosen = F.filter(codes, lambda _, place: F.bit_get(mask, place) == 1)
+        return F.struct(chosen, 1 - 2 * (F.bit_count(mask) % 2))
+
+    return F.transform(F.sequence(F.lit(0), F.pow(2, F.size(codes)).cast("int") - 1), subset).cast(_TERM_SETS)

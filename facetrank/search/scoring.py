@@ -98,8 +98,8 @@ def explained(results: DataFrame, *carried: str) -> DataFrame:
         F.round("vote_average", 1),
         "vote_count",
         "year",
-        # The actor index holds the crew as well, so its hits are all the matched names.
-        "matched_names",
+        # The actor index holds the crew as well, so unless they were counted apart its hits are all the matched names.
+        "matched_actors" if "matched_actors" in results.columns else "matched_names",
         "matched_crew",
     )
     return results.select(*carried, *RESULT_COLUMNS, explanation.alias("explanation"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from facetrank.functions.keys import name_key
 from facetrank.operators.credits import ACTOR, CREW
-from facetrank.operators.skew import join_summary
+from facetrank.operators.skew import join_summary, map_side_limit, top_k_per_group
 from facetrank.runtime.scratch import materialize
 from facetrank.search import scoring
 from facetrank.search.catalogue import Catalogue
@@ -23,9 +23,13 @@ def match(catalogue: Catalogue, search: Search) -> DataFrame:
     is_requested = F.when(F.col("term_kind") == GENRE, term.isin(*search.genre_keys)).otherwise(
         term.isin(*search.name_keys)
     )
-    hits = catalogue.postings().where(is_requested).groupBy("movieId").agg(*match_counts())
+    # Asking for each genre whether it is there ignores the index's repeats without a shuffle to remove them.
+    genres = [F.max((F.col("term_kind") == GENRE) & (term == genre)).cast("bigint") for genre in set(search.genre_keys)]
+    names, _, crew = match_counts()
+    postings = catalogue.postings(repeats=True).where(is_requested)
+    hits = postings.groupBy("movieId").agg(names, sum(genres, F.lit(0).cast("bigint")).alias("matched_genres"), crew)
     return (
-        join_summary(catalogue.candidates, hits, "movieId", "left")
+        catalogue.candidates.join(hits, "movieId", "left")
         .fillna(0, MATCH_COUNTS)
         .withColumns(
             {
@@ -57,6 +61,8 @@ def top_k(scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     if k < 0:
         raise ValueError(f"The number of results cannot be negative, got {k}.")
     order = scoring.result_order()
+    if k > map_side_limit(scored):
+        return top_k_per_group(scored, [], order, k).orderBy("rank")
     return scored.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 

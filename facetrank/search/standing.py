@@ -16,12 +16,12 @@ from facetrank.operators.skew import join_summary, top_k_per_group
 from facetrank.runtime.concurrency import spread, together
 from facetrank.runtime.scratch import materialize
 from facetrank.search import scoring
-from facetrank.search.batch import Ranker
+from facetrank.search.batch import SHOWN, Ranker
 from facetrank.search.catalogue import Catalogue
 from facetrank.search.matcher import shared
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
-from facetrank.search.single import has_all_genres, has_all_names
-from facetrank.search.terms import GENRE, NAME, TERM, match_counts, requested_terms
+from facetrank.search.strict import rank_strictly
+from facetrank.search.terms import GENRE, NAME, TERM, requested_terms
 
 # The rank error of the quantile sketch is the number of candidates divided by this.
 _QUANTILE_ACCURACY = 2_000
@@ -30,31 +30,28 @@ _SEARCHES_PER_PASS = 1_000
 
 def strict_rankings(catalogue: Catalogue, searches: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Each search's first `k` of the candidates that match all its terms, scored against those survivors only."""
+    demands = {"all_names": F.lit(True), "all_genres": F.lit(True)}
+    return rank_strictly(catalogue, searches.withColumns(demands), weights)
+
+
+def beside_standard_ranks(catalogue: Catalogue, searches: DataFrame, weights: Weights) -> DataFrame:
+    """Each search's first `k` under weights of any sign, with their `standard_score` and best `standard_rank`.
+
+    The standard ranking is numbered only down to the lowest of those results.
+    """
     searches = searches.where(F.col("k") > 0)
-    search = ["search_id", "n_names", "n_genres", "k"]
-    # A search without terms asks for a blank one, which every movie holds.
-    blank = {column: "" for column in TERM}
-    terms = searches.select(*search, F.inline_outer(requested_terms())).fillna(blank)
-    every_movie = catalogue.candidates.select("movieId").distinct()
-    postings = catalogue.postings().unionByName(every_movie, allowMissingColumns=True).fillna(blank)
-
-    complete = (
-        terms.join(postings, TERM)
-        .groupBy(*search, "movieId")
-        .agg(*match_counts())
-        .where(has_all_names() & has_all_genres())
-    )
-    survivors, depth = together(
-        searches.sparkSession,
-        lambda: materialize(complete.join(catalogue.candidates.drop("genres"), "movieId")),
-        lambda: searches.agg(F.max("k")).first()[0] or 1,
-    )
-    scored = (
-        survivors.join(materialize(survivors.groupBy("search_id").agg(scoring.scale())), "search_id")
-        .withColumns(scoring.scaled_columns())
-        .withColumn("score", weights.score())
-    )
-    return top_k_per_group(scored, ["search_id"], scoring.result_order(), depth).where(F.col("rank") <= F.col("k"))
+    scores = {"score": weights.score(), "standard_score": STANDARD_WEIGHTS.score()}
+    scored = _all_matches(catalogue, searches, *SHOWN).withColumns(scores).select("search_id", "k", *SHOWN, *scores)
+    ranked = top_k_per_group(scored, ["search_id"], scoring.result_order(), searches.agg(F.max("k")).first()[0] or 1)
+    results = materialize(ranked.where(F.col("rank") <= F.col("k")))
+
+    standard = F.round("standard_score", scoring.SCORE_DECIMALS)
+    lowest = materialize(results.groupBy("search_id").agg(F.min(standard).alias("lowest")))
+    rivals = scored.join(lowest, "search_id").where(standard >= F.col("lowest"))
+    rivals = materialize(rivals.select("search_id", "movieId", standard.alias("score")))
+    places = top_k_per_group(rivals, ["search_id"], [F.desc("score"), F.asc("movieId")], max(rivals.count(), 1))
+    best = places.groupBy("search_id", "movieId").agg(F.min("rank").cast("bigint").alias("standard_rank"))
+    return results.join(best, ["search_id", "movieId"])
 
 
 def genre_facets(catalogue: Catalogue, searches: DataFrame) -> DataFrame:
@@ -103,19 +100,21 @@ def score_quantiles(
 ) -> DataFrame:
     """Estimated percentiles `pct` of each search's `score` over all candidates.
 
-    Scores go into one quantile sketch per search as they are computed, and only the sketches are
-    shuffled. The searches are counted first, and take one pass over the candidates per thousand.
+    Scores go into one quantile sketch per search as they are computed, and only the sketches are shuffled.
     """
+    sketch = F.percentile_approx(weights.score(), [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    quantiles = _all_matches(catalogue, searches).groupBy("search_id").agg(sketch.alias("score"))
+    return quantiles.select("search_id", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "score")))
+
+
+def _all_matches(catalogue: Catalogue, searches: DataFrame, *carried: str) -> DataFrame:
+    """Every scaled candidate for every search. The searches are counted first, and take one pass per thousand."""
     passes = searches.count() // _SEARCHES_PER_PASS + 1
-    sketches = [
-        _sketch_scores(catalogue, searches.where(F.pmod(F.xxhash64("search_id"), passes) == turn), percents, weights)
-        for turn in range(passes)
-    ]
-    labelled = F.arrays_zip(F.lit(list(percents)).alias("pct"), "score")
-    return reduce(DataFrame.unionByName, sketches).select("search_id", F.inline(labelled))
+    turns = [searches.where(F.pmod(F.xxhash64("search_id"), passes) == turn) for turn in range(passes)]
+    return reduce(DataFrame.union, [_match_few(catalogue, few, carried) for few in turns])
 
 
-def _sketch_scores(catalogue: Catalogue, searches: DataFrame, percents: Sequence[int], weights: Weights) -> DataFrame:
+def _match_few(catalogue: Catalogue, searches: DataFrame, carried: Sequence[str]) -> DataFrame:
     def held(kind: str) -> Column:
         return F.collect_list(F.when(F.col("term_kind") == kind, F.col("term")))
 
@@ -128,16 +127,14 @@ def _sketch_scores(catalogue: Catalogue, searches: DataFrame, percents: Sequence
     )
     all_searches = searches.agg(F.collect_list(F.struct(*searches.columns))).scalar()
     nothing = F.array().cast("array<string>")
-    fractions = [percent / 100 for percent in percents]
+    kept = [*carried, "rating_z", "recency", "held_names", "held_genres"]
     candidates = join_summary(scoring.with_scaled_columns(catalogue.candidates), holdings, "movieId", "left")
     return (
-        spread(materialize(candidates.select("rating_z", "recency", "held_names", "held_genres")))
+        spread(materialize(candidates.select(kept)))
         .withColumns({terms: F.coalesce(terms, nothing) for terms in ("held_names", "held_genres")})
         .withColumn("searches", all_searches)
-        .select("rating_z", "recency", "held_names", "held_genres", F.inline("searches"))
+        .select(*kept, F.inline("searches"))
         .withColumns(
             {"matched_names": shared("held_names", "name_keys"), "matched_genres": shared("held_genres", "genre_keys")}
         )
-        .groupBy("search_id")
-        .agg(F.percentile_approx(weights.score(), fractions, _QUANTILE_ACCURACY).alias("score"))
     )

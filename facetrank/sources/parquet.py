@@ -1,9 +1,7 @@
-"""Parquet tables that stay readable when a job stops halfway through changing them."""
+"""Plain Parquet tables."""
 
 from __future__ import annotations
 
-import re
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,28 +38,6 @@ def store(rows: DataFrame, path: str, folder_by: Sequence[str] = (), mode: str =
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def complete_copy(spark: SparkSession, path: str) -> str | None:
-    """Where the table can be read whole: at `path`, or in the spare copy of an interrupted rewrite."""
-    if files.exists(spark, files.join(path, _DONE_MARKER)):
-        return path
-    spare = latest_number(spark, f"{path}.spare-")
-    return f"{path}.spare-{spare}" if spare else None
-
-
-def latest_number(spark: SparkSession, prefix: str) -> int:
-    """The highest number of the complete tables whose path is `prefix` and a number; 0 if there are none."""
-    markers = files.matching(spark, files.join(f"{prefix}[0-9]*", _DONE_MARKER))
-    return max((int(re.search(r"(\d+)/[^/]*$", marker)[1]) for marker in markers), default=0)
-
-
-def rewrite_table(rows: DataFrame, path: str, write=write_table) -> None:
-    """Replace a table with rows that may be computed from that same table.
-
-    The rows go to a spare copy beside it first, so `complete_copy` finds a whole table at any moment.
-    """
-    spark = rows.sparkSession
-    spare = f"{path}.spare-{time.time_ns()}"
-    write_table(rows, spare, mode="errorifexists")
-    write(read_table(spark, spare, rows.schema), path)
-    file_system, location = files.locate(spark, spare)
-    file_system.delete(location, True)
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether `write_table` ran to its end."""
+    return files.exists(spark, files.join(path, _DONE_MARKER))

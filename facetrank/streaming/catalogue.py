@@ -2,44 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetrank import schemas
-from facetrank.dataset.queries import open_catalogue
-from facetrank.dataset.refresh import CREDIT_FEED, MOVIE_FEED, Feed, UpdateLog
+from facetrank.dataset.refresh import CREDIT_FEED, MOVIE_FEED, Feed, apply_updates, history
 from facetrank.dataset.store import Dataset
 from facetrank.runtime.concurrency import together
-from facetrank.runtime.scratch import materialize
 from facetrank.search import scoring
-from facetrank.search.batch import Ranker
+from facetrank.search.live import rank_as_of
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
 from facetrank.search.terms import keyed_searches
 from facetrank.streaming.runner import StreamJob, each_request_once
 
-DEFAULT_MERGE_EVERY = 50
 
-
-def follow_updates(
-    job: StreamJob, dataset: Dataset, feed: Feed, updates: DataFrame, merge_every: int = DEFAULT_MERGE_EVERY
-) -> None:
-    """Keep a dataset current from a stream of one feed's updates.
-
-    Each batch is recorded, and so seen by searches, at a cost that does not depend on the size of
-    the dataset. The tables are rewritten after every `merge_every` batches and when the stream ends.
-    """
-    log = UpdateLog(dataset, feed)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.record(batch)
-        if (batch_id + 1) % merge_every == 0:
-            log.merge()
-
-    job.run(updates, handle)
-    log.merge()
+def follow_updates(job: StreamJob, dataset: Dataset, feed: Feed, updates: DataFrame) -> None:
+    """Apply a stream of one feed's updates to a dataset, whose tables are current after every batch."""
+    job.run(updates, lambda batch, _: apply_updates(dataset, feed, batch))
 
 
 def search_live(
@@ -49,19 +30,12 @@ def search_live(
     credit_updates: DataFrame,
     requests: DataFrame,
     weights: Weights = STANDARD_WEIGHTS,
-    *,
-    snapshots: int = 3,
-    min_interval: timedelta = timedelta(hours=1),
-    merge_every: int = DEFAULT_MERGE_EVERY,
 ) -> DataFrame:
     """Answer each request once into `Answers`, while updates keep changing the dataset.
 
-    A request is ranked, statistics included, against the dataset `as_of` a moment at or before
-    its own: with every update that has arrived and was made by then, and no later one that is
-    still unmerged. A stream that keeps up needs one such snapshot per batch. A backlog is cut into
-    up to `snapshots` equal periods of at least `min_interval`, each seen as of its first request.
+    A request is ranked, statistics included, against the dataset as of its own `requested_at`: with
+    every update that has arrived and was made by then, and with no later one, however late it comes.
     """
-    logs = {feed.name: UpdateLog(dataset, feed) for feed in (MOVIE_FEED, CREDIT_FEED)}
     streams = {
         MOVIE_FEED.name: movie_updates,
         CREDIT_FEED.name: credit_updates,
@@ -73,33 +47,14 @@ def search_live(
         [stream.select(F.struct(*stream.columns).alias(name)) for name, stream in streams.items()],
     )
 
-    def answer(asked: DataFrame, first: int, last: int) -> DataFrame:
-        as_of = F.timestamp_micros(F.lit(first))
-        ranker = Ranker(open_catalogue(job.spark, dataset.folder, as_of), weights)
-        searches = keyed_searches(asked.where(F.unix_micros("requested_at").between(first, last)), "query_id")
-        return materialize(scoring.explained(ranker.rank(searches), "query_id").withColumn("as_of", as_of))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in streams}
-        asked = arrived["requests"]
-        recording = [partial(log.record, arrived[name]) for name, log in logs.items()]
-        periods, *_ = together(job.spark, lambda: _periods(asked, snapshots, min_interval), *recording)
-        if periods and not job.has_batch("Answers", batch_id):
-            answers = together(job.spark, *[partial(answer, asked, *period) for period in periods])
-            job.write_batch("Answers", batch_id, reduce(DataFrame.union, answers))
-        if (batch_id + 1) % merge_every == 0:
-            together(job.spark, *[log.merge for log in logs.values()])
+        feeds = (MOVIE_FEED, CREDIT_FEED)
+        together(job.spark, *[partial(apply_updates, dataset, feed, arrived[feed.name]) for feed in feeds])
+        if not (arrived["requests"].isEmpty() or job.has_batch("Answers", batch_id)):
+            searches = keyed_searches(arrived["requests"], "query_id", "requested_at")
+            ranked = rank_as_of(history(dataset), searches, weights)
+            job.write_batch("Answers", batch_id, scoring.explained(ranked, "query_id", "requested_at"))
 
     job.run(events, handle)
-    return job.read("Answers", f"{schemas.ANSWERS}, as_of timestamp")
-
-
-def _periods(requests: DataFrame, most: int, min_interval: timedelta) -> list[tuple[int, int]]:
-    """The times, in microseconds, of the first and last request in each of at `most` equal periods."""
-    time = F.unix_micros("requested_at")
-    first, last = requests.agg(F.min(time), F.max(time)).first()
-    if first is None:
-        return []
-    length = max((last - first) // most + 1, min_interval // timedelta(microseconds=1))
-    periods = requests.groupBy(F.floor((time - first) / length)).agg(F.min(time), F.max(time))
-    return [(start, end) for _, start, end in periods.collect()]
+    return job.read("Answers", f"{schemas.ANSWERS}, requested_at timestamp")

@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 from facetrank import schemas
 from facetrank.functions.cells import utc_date
 from facetrank.operators.indexes import genre_sets
-from facetrank.operators.ratings import checked_ratings, latest_ratings, valid_ratings
+from facetrank.operators.ratings import checked_ratings, valid_ratings
 from facetrank.runtime.concurrency import together
 from facetrank.runtime.scratch import materialize
 from facetrank.sources import parquet
+from facetrank.sources.versions import KeyedTable
 from facetrank.streaming.runner import StreamJob
 
 _RATING = ["userId", "movieId", "rating", "ts"]
-_VOTER = ["userId", "movieId"]
 _MONTHLY_RATINGS = f"{schemas.RATINGS}, month int"
-_TOTALS = (
-    "movieId bigint, vote_count bigint, rating_sum double, mean_rating double, last_rated timestamp, last_batch bigint"
+
+MOVIE_TOTALS = KeyedTable(
+    "MovieTotals",
+    "movieId bigint, vote_count bigint, rating_sum double, mean_rating double, last_rated timestamp",
+    key=("movieId",),
 )
-_ACTIVITY = (
-    "window_start date, genre string, rating_count bigint, rating_sum double, mean_rating double, last_batch bigint"
+GENRE_ACTIVITY = KeyedTable(
+    "GenreActivity",
+    "window_start date, genre string, rating_count bigint, rating_sum double, mean_rating double",
+    key=("window_start",),
 )
 
 
@@ -54,35 +59,38 @@ def ingest_ratings(job: StreamJob, raw_ratings: DataFrame) -> DataFrame:
 def track_movie_totals(job: StreamJob, raw_ratings: DataFrame) -> DataFrame:
     """Keep each movie's number of votes, mean rating and latest vote in `MovieTotals`.
 
-    A user has one vote per movie. `Votes` logs each rating that became that vote, so a batch can
-    correct the totals by differences: it scans the log for the votes that it replaces, and never
-    regroups the others.
+    A user has one vote per movie. The stream's state holds what each user has said of each movie and in
+    which batch, so a batch learns which votes it replaces by looking up just its own keys. The totals
+    of just its movies are then corrected by the differences.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        totals = job.read_summary("MovieTotals", _TOTALS)
-        if _includes(totals, batch_id):
-            return
-        arrived = materialize(latest_ratings(batch))
-        history = job.read_before("Votes", schemas.RATINGS, batch_id).join(arrived, _VOTER, "left_semi")
-        vote = F.struct("ts", "rating")
-        standing = history.groupBy(*_VOTER).agg(F.max(vote).alias("standing"))
-        accepted = arrived.join(standing, _VOTER, "left").where(F.isnull("standing") | (vote > F.col("standing")))
-        accepted = job.write_batch("Votes", batch_id, accepted)
-
-        corrections = accepted.select(
+    # In a stream this is the time of the batch, which a replay keeps.
+    batch_time = F.current_timestamp()
+    votes = (
+        valid_ratings(raw_ratings)
+        .withColumn("arrived", batch_time)
+        .groupBy("userId", "movieId")
+        .agg(F.collect_set(F.struct("ts", "rating", "arrived")).alias("given"))
+        .withColumn("now", batch_time)
+        .select(
             "movieId",
-            F.isnull("standing").cast("bigint").alias("vote_count"),
-            (F.col("rating") - F.zeroifnull("standing.rating")).alias("rating_sum"),
-            F.col("ts").alias("last_rated"),
+            F.array_max("given").alias("vote"),
+            F.array_max(F.filter("given", lambda rating: rating.arrived != F.col("now"))).alias("replaced"),
         )
+    )
+
+    def totalled(rows: DataFrame) -> DataFrame:
         sums = [F.sum(column).alias(column) for column in ("vote_count", "rating_sum")]
-        corrected = corrections.unionByName(totals.select(corrections.columns)).groupBy("movieId")
-        corrected = corrected.agg(*sums, F.max("last_rated").alias("last_rated"))
-        job.write_summary("MovieTotals", _finished(corrected, "vote_count", batch_id))
+        return _with_mean(rows.groupBy("movieId").agg(*sums, F.max("last_rated").alias("last_rated")), "vote_count")
+
+    def corrections(batch: DataFrame) -> DataFrame:
+        differences = {
+            "vote_count": F.isnull("replaced").cast("bigint"),
+            "rating_sum": F.col("vote.rating") - F.zeroifnull("replaced.rating"),
+            "last_rated": F.col("vote.ts"),
+        }
+        return totalled(batch.withColumns(differences))
 
-    job.run(valid_ratings(raw_ratings), handle)
-    return job.read_summary("MovieTotals", _TOTALS).drop("rating_sum", "last_batch")
+    return job.keep_current(MOVIE_TOTALS, votes, corrections, totalled, "update").drop("rating_sum")
 
 
 def track_genre_activity(job: StreamJob, raw_ratings: DataFrame, genre_index: DataFrame, days: int = 7) -> DataFrame:
@@ -95,28 +103,20 @@ def track_genre_activity(job: StreamJob, raw_ratings: DataFrame, genre_index: Da
     genres = materialize(genre_sets(genre_index))
     sums = [F.sum(column).alias(column) for column in ("rating_count", "rating_sum")]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        windows = job.read_summary("GenreActivity", _ACTIVITY)
-        if _includes(windows, batch_id):
-            return
+    def totalled(rows: DataFrame) -> DataFrame:
+        return _with_mean(rows.groupBy("window_start", "genre").agg(*sums), "rating_count")
+
+    def additions(batch: DataFrame) -> DataFrame:
         by_movie = batch.groupBy("movieId", utc_date("ts").alias("day")).agg(
             F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum")
         )
         by_genre = by_movie.join(genres, "movieId").withColumn("genre", F.explode("genre_set"))
         starts = F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda back: F.date_sub("day", back))
-        added = by_genre.groupBy("day", "genre").agg(*sums).withColumn("window_start", F.explode(starts))
-        totals = added.unionByName(windows, allowMissingColumns=True).groupBy("window_start", "genre").agg(*sums)
-        job.write_summary("GenreActivity", _finished(totals, "rating_count", batch_id))
-
-    job.run(valid_ratings(raw_ratings).drop("userId"), handle)
-    return job.read_summary("GenreActivity", _ACTIVITY).drop("rating_sum", "last_batch")
-
+        return totalled(by_genre.groupBy("day", "genre").agg(*sums).withColumn("window_start", F.explode(starts)))
 
-def _finished(sums: DataFrame, count: str, batch_id: int) -> DataFrame:
-    mean = F.col("rating_sum") / F.col(count)
-    return sums.withColumns({"mean_rating": mean, "last_batch": F.lit(batch_id).cast("bigint")})
+    ratings = valid_ratings(raw_ratings).drop("userId")
+    return job.keep_current(GENRE_ACTIVITY, ratings, additions, totalled).drop("rating_sum")
 
 
-def _includes(sums: DataFrame, batch_id: int) -> bool:
-    """Whether stored sums hold a batch already, as they do when it is replayed."""
-    return not sums.where(F.col("last_batch") >= batch_id).isEmpty()
+def _with_mean(sums: DataFrame, count: str) -> DataFrame:
+    return sums.withColumn("mean_rating", F.try_divide("rating_sum", count))

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from facetrank.runtime import files, scratch
 from facetrank.sources import parquet
 from facetrank.sources.literals import literal_table
+from facetrank.sources.versions import BUCKET_ROWS, KeyedTable, Versions
+
+# No row is dropped for being late, so state only grows. RocksDB keeps it on disk and reads only the keys of a batch.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -24,6 +37,12 @@ class StreamJob:
     spark: SparkSession
     folder: str
     poll_interval: str | None = None
+    bucket_rows: int = BUCKET_ROWS
+
+    @cached_property
+    def summaries(self) -> Versions:
+        """The tables that batches change by key."""
+        return Versions(self.spark, self.folder, self.bucket_rows)
 
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
         """Pass each micro-batch and its number to `handle`. After a stop, the last one may be passed again."""
@@ -35,18 +54,37 @@ class StreamJob:
                 handle(scratch.materialize(batch, self.spark), batch_id)
 
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
-        query = (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", self.path("checkpoint"))
-            .trigger(**trigger)
-            .foreachBatch(on_batch)
-            .start()
-        )
+        writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.path("checkpoint"))
+        with _state_on_disk(self.spark):
+            query = writer.trigger(**trigger).foreachBatch(on_batch).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def keep_current(
+        self,
+        table: KeyedTable,
+        stream: DataFrame,
+        news_of: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame],
+        output_mode: str = "append",
+    ) -> DataFrame:
+        """Fold a stream into a table, and return that.
+
+        `merge` gets the `news_of` a batch together with the stored rows of the same keys, and gives
+        those keys' new rows. The table's manifest names its last batch, so a replay changes nothing.
+        """
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if batch_id > self.summaries.manifest().get("last_batch", -1):
+                news = scratch.materialize(news_of(batch))
+                both = news.unionByName(self.summaries.look_up(table, news).select(news.columns))
+                self.summaries.replace(news, {table: scratch.materialize(merge(both))}, last_batch=batch_id)
+
+        self.run(stream, handle, output_mode)
+        return self.summaries.read(table)
+
     def path(self, *names: str) -> str:
         return files.join(self.folder, *names)
 
@@ -56,7 +94,7 @@ class StreamJob:
 
     def has_batch(self, table: str, batch_id: int) -> bool:
         """Whether `write_batch` ran to its end for this batch."""
-        return parquet.complete_copy(self.spark, self.path(table, f"batch={batch_id}")) is not None
+        return parquet.is_complete(self.spark, self.path(table, f"batch={batch_id}"))
 
     def read(self, table: str, schema: str) -> DataFrame:
         """A table that batches append to; empty before the first one."""
@@ -64,25 +102,21 @@ class StreamJob:
             return literal_table(self.spark, [], schema)
         return parquet.read_table(self.spark, self.path(table), schema)
 
-    def read_before(self, table: str, schema: str, batch_id: int) -> DataFrame:
-        """What the earlier batches wrote with `write_batch`."""
-        return self.read(table, f"{schema}, batch bigint").where(F.col("batch") < batch_id).drop("batch")
-
-    def read_summary(self, table: str, schema: str) -> DataFrame:
-        """A table that each batch replaces with `write_summary`; empty before the first one."""
-        path = parquet.complete_copy(self.spark, self.path(table))
-        return parquet.read_table(self.spark, path, schema) if path else literal_table(self.spark, [], schema)
 
-    def write_summary(self, table: str, rows: DataFrame) -> None:
-        parquet.rewrite_table(rows, self.path(table))
+def each_request_once(requests: DataFrame) -> DataFrame:
+    """Drop redelivered requests. Every `query_id` is remembered, so none is lost or doubled however late it is."""
+    return requests.dropDuplicates(["query_id"])
 
 
-def each_request_once(requests: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """Drop redelivered requests.
-
-    By default every `query_id` is remembered, so no request is lost or doubled however late it is.
-    A `max_lateness` such as "30 days" bounds that state, and drops requests that come later still.
-    """
-    if max_lateness:
-        requests = requests.withWatermark("requested_at", max_lateness)
-    return requests.dropDuplicates(["query_id", "requested_at"])
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts. Those that the user has made are left alone."""
+    with _STARTING:
+        unset = _STATE_ON_DISK.keys() - spark.conf.getAll.keys()
+        for key in unset:
+            spark.conf.set(key, _STATE_ON_DISK[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -14,15 +14,17 @@ from facetrank.search import scoring
 from facetrank.search.batch import Ranker
 from facetrank.search.request_log import reactions
 from facetrank.search.terms import TERM, keyed_searches, requested_terms
+from facetrank.sources.versions import KeyedTable
 from facetrank.streaming.runner import StreamJob, each_request_once
 
-_TRENDING = "request_day date, term_kind string, rank int, term string, request_count bigint"
+TRENDING_TERMS = KeyedTable(
+    "TrendingTerms", "request_day date, term_kind string, rank int, term string, request_count bigint", ("request_day",)
+)
+
 _MATCHES = "query_id bigint, movieId bigint, wait_seconds bigint"
 
 
-def answer_searches(
-    job: StreamJob, ranker: Ranker, requests: DataFrame, usual_k: int = 100, max_lateness: str | None = None
-) -> DataFrame:
+def answer_searches(job: StreamJob, ranker: Ranker, requests: DataFrame, usual_k: int = 100) -> DataFrame:
     """Append each request's explained ranking to `Answers`, once.
 
     The candidates are prepared once for all batches whose requests want up to `usual_k` results.
@@ -33,35 +35,27 @@ def answer_searches(
         ranked = ranker.rank(keyed_searches(batch, "query_id"))
         job.write_batch("Answers", batch_id, scoring.explained(ranked, "query_id"))
 
-    job.run(each_request_once(requests, max_lateness), handle)
+    job.run(each_request_once(requests), handle)
     return job.read("Answers", schemas.ANSWERS)
 
 
-def track_trending_terms(job: StreamJob, requests: DataFrame, k: int = 5, max_lateness: str | None = None) -> DataFrame:
+def track_trending_terms(job: StreamJob, requests: DataFrame, k: int = 5) -> DataFrame:
     """Keep each UTC day's `k` most requested names and `k` most requested genres in `TrendingTerms`.
 
     Counts only grow, so the new leaders are among the old leaders and the terms that a batch touched.
     """
     counts = (
-        keyed_searches(each_request_once(requests, max_lateness), "requested_at")
+        keyed_searches(each_request_once(requests), "requested_at")
         .select("requested_at", F.inline(requested_terms()))
-        .groupBy(F.window("requested_at", "1 day"), *TERM)
+        .groupBy(utc_date("requested_at").alias("request_day"), *TERM)
         .agg(F.count("*").alias("request_count"))
     )
 
-    def handle(touched: DataFrame, _batch_id: int) -> None:
-        leaders = job.read_summary("TrendingTerms", _TRENDING)
-        contenders = (
-            touched.select(utc_date("window.start").alias("request_day"), *TERM, "request_count")
-            .unionByName(leaders.drop("rank"))
-            .groupBy("request_day", *TERM)
-            .agg(F.max("request_count").alias("request_count"))
-        )
-        ranked = top_k_per_group(contenders, ["request_day", "term_kind"], [F.desc("request_count"), F.asc("term")], k)
-        job.write_summary("TrendingTerms", ranked.select(leaders.columns))
+    def leaders(rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy("request_day", *TERM).agg(F.max("request_count").alias("request_count"))
+        return top_k_per_group(latest, ["request_day", "term_kind"], [F.desc("request_count"), F.asc("term")], k)
 
-    job.run(counts, handle, "update")
-    return job.read_summary("TrendingTerms", _TRENDING)
+    return job.keep_current(TRENDING_TERMS, counts, leaders, leaders, "update")
 
 
 def match_choices(
@@ -69,7 +63,6 @@ def match_choices(
     requests: DataFrame,
     feedback: DataFrame,
     within: timedelta = timedelta(minutes=30),
-    max_lateness: str | None = None,
     salts: int = 8,
 ) -> DataFrame:
     """Each request with the movies chosen `within` a time of it and the wait until then, or with nulls if none.
@@ -77,12 +70,10 @@ def match_choices(
     Either side may arrive first. An outer join would have to give up on a request before reporting
     it as unanswered, so `Matches` gets every request with nulls and every match, and a request's
     null row is hidden once it has a match. The reactions to one request are spread over `salts`
-    state partitions. A `max_lateness` bounds the state, as in `each_request_once`.
+    state partitions.
     """
-    asked = each_request_once(requests.select("query_id", "requested_at"), max_lateness)
+    asked = each_request_once(requests.select("query_id", "requested_at"))
     chosen = reactions(feedback).where("chosen").select(F.col("query_id").alias("answers"), "movieId", "reacted_at")
-    if max_lateness:
-        chosen = chosen.withWatermark("reacted_at", max_lateness)
 
     requested_at, reacted_at = F.col("requested_at"), F.col("reacted_at")
     matches = asked.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).join(

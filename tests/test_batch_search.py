@@ -12,16 +12,19 @@ from facetrank.search import shelves, standing
 from facetrank.search.batch import Ranker
 from facetrank.search.catalogue import Catalogue
 from facetrank.search.counting import count_matches
-from facetrank.search.matcher import TermSplit
+from facetrank.search.live import History, rank_as_of
+from facetrank.search.matcher import Matcher, TermSplit
+from facetrank.search.strict import rank_strictly
 from facetrank.search.terms import keyed_searches
 from facetrank.sources.literals import literal_table
+from tests import samples
 from tests.support import assert_same_rows, settings, table
 
 SPLITS = {
     "all rare": TermSplit(longest_rare_list=10**6),
     "all common": TermSplit(longest_rare_list=0),
     "mixed": TermSplit(longest_rare_list=12),
-    "over both bounds": TermSplit(longest_rare_list=0, most_common_terms=7, most_common_terms_per_search=2),
+    "held sets only": TermSplit(longest_rare_list=0, most_terms_listed_out=1),
 }
 
 
@@ -126,6 +129,81 @@ def test_match_counts_are_exact(spark, world, split):
     assert_same_rows(counts.select("search_id", "any_name", "any_genre", "any_term", "all_terms"), expected)
 
 
+@pytest.mark.parametrize("split", ["all common", "mixed"])
+def test_strict_rankings_do_not_depend_on_the_term_split(spark, world, split):
+    searches = world.keyed(spark).selectExpr("*", "search_id % 3 > 0 AS all_names", "search_id % 3 < 2 AS all_genres")
+    ranked, joined_out = (
+        rank_strictly(world.catalogue(spark), searches, term_split=SPLITS[way]) for way in (split, "all rare")
+    )
+    assert_same_rows(ranked, joined_out)
+
+
+def test_no_long_list_is_joined_out(spark):
+    # 5,000 names with lists too long to be rare, and searches for nine genres.
+    genres = "filter(transform(sequence(0, 8), g -> concat('G', g)), (g, at) -> id % (at + 2) = 0) AS genres"
+    movies = spark.range(3000).selectExpr("id AS movieId", genres)
+    roles = spark.range(20_000).selectExpr("id % 2999 AS movieId", "concat('n', id % 5000) AS name", "'actor' AS role")
+    matcher = Matcher(Catalogue.of(movies, roles), TermSplit(longest_rare_list=3))
+    typed = [(number, f"n{number}", ",".join(f"G{genre}" for genre in range(9))) for number in range(5000)]
+    split = matcher.split_searches(keyed_searches(table(spark, "saved_searches", typed)))
+    assert matcher.rare_hits(split).count() == 0
+    assert matcher.with_combinations(split).count() == 5000 * 2 * movies.select("genres").distinct().count()
+
+
+@pytest.mark.parametrize(("updates", "weights"), [(60, Weights()), (900, Weights(0.4, 0.3, -0.2, 0.5))])
+def test_rankings_follow_a_changing_catalogue(spark, updates, weights):
+    rng = random.Random(updates)
+
+    def record() -> tuple:
+        year = rng.choices([rng.randrange(1990, 1996), rng.randrange(1000, 3000), None], [60, 1, 3])[0]
+        return year, rng.sample("ABC", rng.randrange(3)), rng.randrange(12) / 2
+
+    built = {movie: record() for movie in range(400)}
+    changes = [
+        (rng.randrange(900), number, rng.choice([0, *rng.sample(range(420), 2)]), record()) for number in range(updates)
+    ]
+    asked = [
+        (number, rng.randrange(900), rng.sample("ABC", rng.randrange(3)), rng.choice([1, 3, 7])) for number in range(80)
+    ]
+
+    expected = []
+    for query_id, minute, wanted, k in asked:
+        movies = built | {movie: number % 9 and row for made, number, movie, row in sorted(changes) if made <= minute}
+        movies = {movie: row for movie, row in movies.items() if row}
+        years, votes = [row[0] for row in movies.values() if row[0]], [row[2] for row in movies.values()]
+        mean, deviation, first, span = fmean(votes), pstdev(votes), min(years), max(years) - min(years)
+        scores = {
+            movie: weights.genre_match * len({*held} & {*wanted}) / max(len(wanted), 1)
+            + weights.rating_z * (vote - mean) / deviation
+            + weights.recency * ((year or first) - first) / span
+            for movie, (year, held, vote) in movies.items()
+        }
+        best = sorted(scores, key=lambda movie: (-round(scores[movie], 9), movie))[:k]
+        expected += [(query_id, rank, movie, scores[movie]) for rank, movie in enumerate(best, 1)]
+
+    rows = [(movie, "t", *row, 1) for movie, row in built.items()]
+    raw = [
+        (number, samples.at(made), number % 9 == 0, str(movie), "t", str(year), samples.genres(*held), str(vote))
+        for made, number, movie, (year, held, vote) in changes
+    ]
+    names = literal_table(spark, [], "name_norm string, movieId bigint")
+    feeds = table(spark, "movie_updates", raw), table(spark, "credit_updates", [])
+    history = History.of(literal_table(spark, rows, schemas.MOVIES), names, names, *feeds)
+    requests = [(number, samples.at(minute), None, ",".join(wanted), k) for number, minute, wanted, k in asked]
+    searches = keyed_searches(table(spark, "search_requests", requests), "query_id", "requested_at")
+    assert_same_rows(rank_as_of(history, searches, weights).select("query_id", "rank", "movieId", "score"), expected)
+
+
+def test_results_of_other_weights_get_their_standard_ranks(spark, world):
+    weights, expected = Weights(-0.2, 0.1, -1.0, 0.0), []
+    for number, (names, genres, k) in enumerate(world.searches[:30]):
+        standard = [row[1] for row in world.ranking(names, genres, Weights())]
+        best = enumerate(world.ranking(names, genres, weights)[:k], 1)
+        expected += [(number, rank, score, movie, standard.index(movie) + 1) for rank, (score, movie, *_) in best]
+    ranked = standing.beside_standard_ranks(world.catalogue(spark), world.keyed(spark).where("search_id < 30"), weights)
+    assert_same_rows(ranked.select("search_id", "rank", "score", "movieId", "standard_rank"), expected)
+
+
 def test_score_quantiles_are_real_scores_near_their_rank(spark, world, monkeypatch):
     monkeypatch.setattr(standing, "_SEARCHES_PER_PASS", 200)
     quantiles = standing.score_quantiles(world.catalogue(spark), world.keyed(spark)).collect()

@@ -7,12 +7,13 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from facetrank import Dataset, Weights, answer_requests, build_dataset, cli, list_candidates, search_movies
 from facetrank.dataset import evaluation, inspection, store
 from facetrank.search.terms import Search
 from tests import samples
-from tests.support import assert_same_rows, executed_plan, table
+from tests.support import assert_same_rows, executed_plan, settings, table
 
 NAMES, GENRES = "Ada Stone, Ben Cole", "Drama, Romance"
 SIZES = [("Movies", 8, 7), ("Roles", 8, 4), ("GenreIndex", 11, 7), ("ActorIndex", 6, 4), ("CrewIndex", 3, 3)]
@@ -67,6 +68,38 @@ def test_people_and_ratings_on_request(spark, exports, tmp_path):
     assert_same_rows(dataset.read(store.RATINGS), [(1, 2, 9.0, None)])
     people = [(10, "Ada Stone", 1, 3), (11, "Ben Cole", 1, 2), (20, "Cy Park", 1, 1)]
     assert_same_rows(dataset.read(store.PEOPLE), people)
+    build_dataset(spark, *exports, dataset.folder)
+    assert not dataset.has(store.PEOPLE) and not dataset.has(store.RATINGS)
+
+
+def test_plain_parquet_folders_can_be_searched(spark, folder, tmp_path):
+    shutil.copytree(folder, tmp_path, dirs_exist_ok=True, ignore=shutil.ignore_patterns("_*", ".*"))
+    before = set(tmp_path.rglob("*"))
+    results = search_movies(spark, str(tmp_path), NAMES, GENRES, k=3, cast_only=True).collect()
+    assert [row.explanation[-15:] for row in results] == ["actors=2 crew=0", "actors=1 crew=1", "actors=0 crew=1"]
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_a_name_lies_in_the_range_of_few_files(spark, tmp_path):
+    entries = spark.range(5000).selectExpr("'' AS name", "md5(string(id % 900)) AS name_norm", "id AS movieId")
+    stored = Dataset(spark, str(tmp_path), partitions=8).write(store.ACTOR_INDEX, entries)
+    ranges = stored.groupBy("_metadata.file_name").agg(F.min("name_norm"), F.max("name_norm")).collect()
+    assert len(ranges) == 8 and max(sum(low <= name <= high for _, low, high in ranges) for _, name, _ in ranges) <= 2
+
+
+def test_matching_shuffles_each_side_once(spark, folder):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}):
+        assert executed_plan(list_candidates(spark, folder, NAMES, GENRES)).count("Exchange") == 2
+
+
+@pytest.mark.parametrize(
+    ("names", "genres", "demand"), [("Ben Cole", GENRES, "all_names"), (NAMES, "Comedy", "all_genres")]
+)
+def test_a_table_of_requests_can_be_strict(spark, folder, tmp_path, names, genres, demand):
+    asked = table(spark, "search_requests", [(1, samples.at(0), names, genres)])
+    answers = answer_requests(spark, folder, asked, str(tmp_path), **{demand: True}).drop("query_id")
+    assert answers.count() == 2
+    assert_same_rows(answers, search_movies(spark, folder, names, genres, **{demand: True}))
 
 
 def test_ranking_and_explanations(spark, folder):
@@ -139,10 +172,12 @@ def test_preview_skips_missing_and_unreadable_tables(spark, folder, tmp_path):
 def test_evaluation_appends_to_its_log(spark, folder, tmp_path):
     search, log = Search.parse(spark, NAMES, GENRES), str(tmp_path / "log")
     checks = evaluation.evaluate(spark, folder, {"a": search}, {"b": search}, log)
-    searched = checks.where("test != 'load'").drop("checked_at", "seconds")
+    searched = checks.where("test != 'load'").drop("checked_at", "ranking", "seconds")
     assert_same_rows(searched, [("candidates", "a", 7, 4, 4), ("ranking", "b", 7, 4, 4)])
     scenarios = evaluation.compare_scenarios(spark, folder, search, log_path=log)
     assert_same_rows(scenarios.select("detail", "name_hits"), [(label, 4) for label in evaluation.SCENARIOS])
+    (ranking,) = {row.ranking for row in scenarios.collect()}
+    assert [entry[:7] for entry in ranking.split()[:3]] == ["1:0.930", "2:0.439", "3:0.349"]
     assert spark.read.parquet(log).where("seconds > 0").count() == 9
 
 
@@ -156,6 +191,7 @@ def test_command_line(spark, exports, test_data, tmp_path, capsys):
         (["audit", "movies", exports[0]], "movies.csv"),
         (["ingest", "movies", exports[0], str(tmp_path / "movies")], "Night Ferry"),
         (["update", dataset, "--movies", str(test_data / "sf0.001" / "movie_updates.parquet")], "Movies"),
+        (["copy", dataset, str(tmp_path / "copy")], "ActorIndex"),
         (["run", "genre_vocabulary", str(test_data / "sf0.001"), "--save", str(tmp_path / "genres")], "Drama"),
     ]
     for arguments, expected in commands:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from facetrank import schemas
-from facetrank.dataset.queries import stored_weights
+from facetrank.dataset.queries import search_movies, stored_weights
 from facetrank.learning import identities
 from facetrank.learning.genres import predict_genres
 from facetrank.learning.rating_offsets import debiased_ratings
@@ -19,9 +19,10 @@ from facetrank.learning.vote_average import estimate_vote_averages
 from facetrank.operators.credits import credit_entries
 from facetrank.operators.indexes import genre_index
 from facetrank.plans import models, reports
+from facetrank.plans.inputs import Inputs
 from facetrank.search.scoring import COMPONENTS
 from facetrank.sources.literals import literal_table
-from tests.samples import cell, person
+from tests.samples import cell, odd_tables, person, write_data_folder
 from tests.support import assert_same_rows, defined, rows_of, table
 
 RATINGS = "userId bigint, movieId bigint, rating double"
@@ -170,4 +171,38 @@ def test_identities_merge_on_evidence_and_namesakes_stay_apart(spark):
     assert {(row.identity_name, row.movie_count) for row in resolved if row.identity_id == 1} == {("Éva Lind", 4)}
     assert "portrait" in next(row.evidence for row in resolved if row.personId == 2)
     career = identities.with_aliases(entries, humans).where("name = 'eva lind' AND personId < 3").select("movieId")
-    assert_same_rows(career, [(1,), (2,), (3,), (5,)])
+    assert_same_rows(career.distinct(), [(1,), (2,), (3,), (5,)])
+
+
+def test_strangers_stay_apart_and_either_spelling_finds_a_career(spark, tmp_path):
+    casts = {
+        1: [person(1, "John Smith", gender=2), person(10, "Zoë Hart", profile_path="/z.jpg")],
+        2: [person(2, "John Smith", gender=2), person(11, "Zoe K. Hart", profile_path="/z.jpg")],
+        # The id without gender or portrait shares a movie with each of two ids that cannot be one human.
+        3: [person(3, "Kim Lee"), person(4, "Kim Lee", gender=1, profile_path="/a.jpg")],
+        4: [person(3, "Kim Lee"), person(5, "Kim Lee", gender=2, profile_path="/b.jpg")],
+    }
+    tables = {
+        "raw_credits": [(str(movie), cell(*cast)) for movie, cast in casts.items()],
+        "raw_movies": [(str(movie), "t", "2000", cell({"id": 1, "name": "Drama"}), "5") for movie in casts],
+    }
+    data_dir, folder = write_data_folder(spark, tmp_path / "data", tables), str(tmp_path / "dataset")
+    Inputs(spark, data_dir).stored_catalogue(folder)
+    humans = models.person_identity_resolution(spark, data_dir, folder).collect()
+    assert {row.personId: row.identity_id for row in humans} == {1: 1, 2: 2, 3: 3, 4: 3, 5: 5, 10: 10, 11: 10}
+    for name, aliases, career in (("Zoë Hart", False, {1}), ("Zoë Hart", True, {1, 2}), ("zoe k. hart", True, {1, 2})):
+        assert {
+            row.movieId for row in search_movies(spark, folder, name, aliases=aliases).collect() if row.score
+        } == career
+
+
+@pytest.mark.parametrize("job", [models.learn_rating_prediction, models.learn_user_recommendations])
+def test_later_ratings_do_not_influence_a_model(spark, tmp_path, job):
+    tables = odd_tables()
+
+    def result(later_rating: str):
+        later = [(str(user), str(movie), later_rating, "1730000001") for user in range(12) for movie in (user, 30)]
+        rows = {"raw_movies": tables["raw_movies"], "raw_ratings": tables["raw_ratings"] + later}
+        return job(spark, write_data_folder(spark, tmp_path / later_rating, rows)).drop("rating")
+
+    assert_same_rows(result("1"), result("5"))

@@ -11,11 +11,10 @@ import pytest
 
 from facetrank.plans import streams
 from facetrank.sources.inputs import stream_input
-from facetrank.streaming import searches
 from facetrank.streaming.runner import StreamJob
 from tests import samples
 from tests.samples import at, genres
-from tests.support import assert_same_rows, defined, deliver
+from tests.support import assert_same_rows, defined, deliver, rows_of
 
 STREAMED_TABLES = {
     "stream_search_answers": ["search_requests"],
@@ -93,37 +92,43 @@ def test_live_answers_see_earlier_updates_but_not_later_ones(spark, tmp_path):
     assert_same_rows(answers.select("query_id", "title", "score"), expected)
 
 
-def test_live_answers_equal_a_rebuild_as_of_their_snapshot(spark, tmp_path):
-    tables = samples.odd_tables(seed=2)
-    answers = streams.stream_search_live_catalogue(spark, samples.write_data_folder(spark, tmp_path / "all", tables))
-    moments = set(answers.toArrow()["as_of"].to_pylist())
-    assert len(moments) > 1
-    for number, as_of in enumerate(moments):
-        seen = answers.where(answers["as_of"] == as_of).drop("as_of").toArrow()
-        known = {name: [row for row in tables[name] if row[1] <= as_of] for name in ("movie_updates", "credit_updates")}
-        known["search_requests"] = [row for row in tables["search_requests"] if row[0] in seen["query_id"].to_pylist()]
-        rebuilt = samples.write_data_folder(spark, tmp_path / str(number), tables | known)
-        assert_same_rows(seen, defined(rebuilt, "updated_search_answers"))
-
-
-def test_a_lateness_bound_drops_only_what_is_later_still(spark, tmp_path):
-    def run():
-        requests = stream_input(spark, str(tmp_path), "search_requests")
-        feedback = stream_input(spark, str(tmp_path), "search_feedback")
-        return (
-            searches.track_trending_terms(StreamJob(spark, str(tmp_path / "a")), requests, max_lateness="2 days"),
-            searches.match_choices(StreamJob(spark, str(tmp_path / "b")), requests, feedback, max_lateness="2 days"),
-        )
-
-    day = 24 * 60
-    deliver(spark, tmp_path, "search_requests", [(1, at(10 * day), "on time")])
-    deliver(spark, tmp_path, "search_feedback", [(1, "7", at(10 * day + 1), True)])
-    run()
-    deliver(spark, tmp_path, "search_requests", [(2, at(9 * day), "late"), (3, at(0), "too late")])
-    deliver(spark, tmp_path, "search_feedback", [(2, "8", at(9 * day), True), (3, "9", at(0), True)])
-    trending, choices = run()
-    assert_same_rows(trending.select("term"), [("on time",), ("late",)])
-    assert_same_rows(choices, [(1, 7, 60), (2, 8, 0), (3, None, None)])
+@pytest.mark.parametrize("deliveries", [1, 3])
+def test_live_answers_equal_a_rebuild_at_each_requests_own_time(spark, tmp_path, deliveries):
+    tables, feeds = samples.odd_tables(seed=2), ("movie_updates", "credit_updates")
+    fixed = {name: tables[name] for name in ("raw_movies", "raw_credits")}
+    data_dir = samples.write_data_folder(spark, tmp_path / "data", fixed)
+    arrived, expected = {name: [] for name in (*feeds, "search_requests")}, []
+    for delivery in range(deliveries):
+        asked = set(tables["search_requests"][delivery::deliveries]) - set(arrived["search_requests"])
+        for name, rows in arrived.items():
+            deliver(spark, tmp_path / "data", name, tables[name][delivery::deliveries])
+            rows += tables[name][delivery::deliveries]
+        answers = streams.stream_search_live_catalogue(spark, data_dir, str(tmp_path / "out"))
+        for number, moment in enumerate({row[1] for row in asked}):
+            known = {name: [row for row in arrived[name] if row[1] <= moment] for name in feeds}
+            known["search_requests"] = [row for row in asked if row[1] == moment]
+            rebuilt = samples.write_data_folder(spark, tmp_path / f"{delivery}-{number}", fixed | known)
+            expected += rows_of(defined(rebuilt, "updated_search_answers"))
+    assert_same_rows(answers.drop("requested_at"), expected)
+
+
+@pytest.mark.parametrize("name", ["search_answers", "trending_terms", "search_feedback", "movie_rating_totals"])
+def test_state_is_kept_on_disk(spark, finished, name):
+    _, folder = finished[f"stream_{name}"].result()
+    suffixes = {path.suffix for path in folder.glob("out/Streams/*/checkpoint/state/**/*")}
+    assert ".changelog" in suffixes and ".delta" not in suffixes
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_one_rating_rewrites_one_bucket_of_the_totals(spark, tmp_path):
+    def totals(rows: list[tuple]):
+        deliver(spark, tmp_path, "raw_ratings", rows)
+        return streams.stream_movie_rating_totals(spark, str(tmp_path), str(tmp_path / "out"))
+
+    before = totals([(str(user), str(movie), "3", "100") for user in range(2) for movie in range(80)])
+    after = totals([("0", "7", "5", "200")])
+    assert len(set(before.inputFiles()) ^ set(after.inputFiles())) == 2
+    assert after.where("movieId = 7").first()[1:3] == (2, 4.0)
 
 
 def test_a_polling_job_runs_until_it_is_stopped(spark, tmp_path):

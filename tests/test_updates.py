@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from pathlib import Path
+
 import pytest
 
 from facetrank.dataset import refresh, store
 from facetrank.dataset.build import store_catalogue, store_movies
-from facetrank.dataset.queries import list_candidates
-from facetrank.dataset.refresh import CREDIT_FEED, MOVIE_FEED, UpdateLog
+from facetrank.dataset.queries import list_candidates, movies_as_of
+from facetrank.dataset.refresh import CREDIT_FEED, MOVIE_FEED
 from facetrank.dataset.store import Dataset
 from facetrank.operators.credits import people
+from facetrank.plans.maintenance import movies_history
 from facetrank.sources import parquet
+from facetrank.sources.versions import KeyedTable, Versions
 from tests import samples
 from tests.samples import at, genres
 from tests.support import assert_same_rows, table
@@ -45,55 +50,90 @@ def assert_updated(dataset: Dataset) -> None:
     assert_same_rows(dataset.read(store.GENRE_INDEX), [("Comedy", 2), ("035", None)])
 
 
-def test_late_and_repeated_updates_change_nothing(dataset, tmp_path):
+def test_late_and_repeated_updates_change_nothing(dataset):
     update(dataset, UPDATES[::2])
     update(dataset, UPDATES[1::2])
     assert_updated(dataset)
     update(dataset, UPDATES * 2)
     assert_updated(dataset)
-    assert {path.name for path in tmp_path.glob("GenreIndex/genre=*")} == {"genre=035", "genre=Comedy"}
-    assert not list(tmp_path.glob("*.spare-*"))
+    assert dataset.read(store.GENRE_INDEX).where("genre = 'Western'").isEmpty()
+
 
+def test_one_update_writes_one_bucket_and_disturbs_no_reader(dataset):
+    update(dataset, [(number, at(0), False, str(number), "Added", "2000", None, "5") for number in range(10, 90)])
+    before = dataset.read(store.MOVIES)
+    update(dataset, [(99, at(1), False, "10", "Changed", "2000", None, "5")])
+    after = dataset.read(store.MOVIES)
+    replaced = [Path(file) for file in set(before.inputFiles()) - set(after.inputFiles())]
+    assert sorted(file.parents[2].name for file in replaced) == ["ChangedMovies", "MovieUpdates"]
+    assert [rows.where("movieId = 10").first().title for rows in (before, after)] == ["Added", "Changed"]
 
-def test_a_run_that_stops_while_overwriting_can_be_repeated(dataset, monkeypatch):
+
+def stop_at(monkeypatch, name: str, action) -> None:
+    """Run an action that fails while it writes the table `name`."""
     write_table = parquet.write_table
 
-    def stopping(rows, path, *args, **kwargs):
-        is_overwrite = path == dataset.path(store.MOVIES)
-        write_table(rows.where("assert_true(title = 'stop') IS NULL") if is_overwrite else rows, path, *args, **kwargs)
+    def stopping(rows, path, *args):
+        write_table(rows.where("assert_true(movieId < 0, 'stop') IS NULL") if name in path else rows, path, *args)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stop"):
         patch.setattr(parquet, "write_table", stopping)
-        update(dataset, UPDATES)
-    assert parquet.complete_copy(dataset.spark, dataset.path(store.MOVIES)) != dataset.path(store.MOVIES)
-    assert_updated(dataset)
+        action()
 
-    UpdateLog(dataset, MOVIE_FEED).merge()
-    assert parquet.complete_copy(dataset.spark, dataset.path(store.MOVIES)) == dataset.path(store.MOVIES)
+
+def test_an_interrupted_update_changes_no_table_and_can_be_repeated(dataset, monkeypatch):
+    stop_at(monkeypatch, "ChangedGenreIndex", lambda: update(dataset, UPDATES))
+    assert dataset.read(store.MOVIES).count() == len(MOVIES) and dataset.versions.unused_folders()
+    update(dataset, UPDATES)
     assert_updated(dataset)
 
 
+def test_an_interrupted_rebuild_never_serves_older_rows(spark, dataset, monkeypatch):
+    update(dataset, UPDATES)
+    stop_at(monkeypatch, "Movies", lambda: store_movies(dataset, table(spark, "raw_movies", MOVIES)))
+    assert not dataset.has(store.MOVIES) and not dataset.has(store.GENRE_INDEX)
+
+
 def test_a_rebuild_forgets_earlier_updates(spark, dataset):
     update(dataset, UPDATES)
     store_movies(dataset, table(spark, "raw_movies", MOVIES))
-    assert UpdateLog(dataset, MOVIE_FEED).current(store.MOVIES)[0].count() == len(MOVIES)
-    update(dataset, UPDATES)
-    assert_updated(dataset)
+    update(dataset, UPDATES[3:])
+    assert_same_rows(dataset.read(store.MOVIES).select("title"), [("One",), ("Outdated",), ("No id",)])
 
 
-def test_searches_see_recorded_updates_before_they_are_merged(spark, dataset):
+def test_searches_people_and_copies_follow_updates(spark, dataset, tmp_path):
     store_catalogue(dataset, table(spark, "raw_movies", MOVIES), table(spark, "raw_credits", samples.CREDITS[:2]))
     dataset.write(store.PEOPLE, people(dataset.read(store.ROLES)))
     recast = [(1, at(0), "2", None, samples.cell(samples.person(30, "Di Fox"))), (2, at(0), "1", "junk")]
-    UpdateLog(dataset, MOVIE_FEED).record(table(spark, "movie_updates", UPDATES))
-    UpdateLog(dataset, CREDIT_FEED).record(table(spark, "credit_updates", recast))
+    update(dataset, UPDATES)
+    refresh.apply_updates(dataset, CREDIT_FEED, table(spark, "credit_updates", recast))
 
     matches = list_candidates(spark, dataset.folder, "Ada Stone, Di Fox", "Comedy")
     assert_same_rows(matches.select("title", "matched_genres", "matched_names", "matched_crew"), [("Newest", 1, 1, 1)])
-    assert dataset.read(store.MOVIES).count() == len(MOVIES)
-
-    UpdateLog(dataset, CREDIT_FEED).merge()
     assert_same_rows(dataset.read(store.PEOPLE), [(30, "Di Fox", 1, 1)])
+    dataset.copy_to(Dataset(spark, str(tmp_path / "copy")))
+    assert {path.name for path in tmp_path.glob("copy/GenreIndex/genre=*")} == {"genre=035", "genre=Comedy"}
+
+
+def test_a_lookup_reads_no_more_as_a_table_grows(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path), bucket_rows=50, retention=timedelta(0))
+    numbers, read = KeyedTable("Numbers", "id bigint", ("id",)), []
+    for rows in (spark.range(300), spark.range(200, 3000), spark.range(1)):
+        versions.replace(rows, {numbers: rows})
+        read.append(spark.read.parquet(*versions.look_up(numbers, spark.range(1)).inputFiles()).count())
+    assert max(read) < 100
+    assert_same_rows(versions.read(numbers), spark.range(3000))
+    # Of the buckets that went out of use, only the one that the last change replaced is left.
+    assert len(versions.unused_folders()) == 1
+
+
+def test_any_past_moment_can_be_read_back(spark, tmp_path: Path):
+    data_dir = samples.write_data_folder(spark, tmp_path / "data", {"raw_movies": MOVIES, "movie_updates": UPDATES * 2})
+    movies_history(spark, data_dir, str(tmp_path))
+    expected = {0.9: ["One", "Two", "Two again"], 1: ["One", "Outdated"], 2: ["Outdated"], 3: ["Newest"]}
+    for minute, titles in expected.items():
+        held = movies_as_of(spark, str(tmp_path / "MoviesHistory"), at(minute))
+        assert_same_rows(held.select("title"), zip([*titles, "No id"]))
 
 
 def test_updates_need_a_dataset(spark, tmp_path):
