@@ -21,10 +21,15 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [future.result() for future in running]
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks fill the cluster. Its executors may still be starting, so the shuffle width counts too."""
     cores = spark.sparkContext.defaultParallelism
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         return cores
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 

@@ -16,7 +16,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from facetrank.runtime import files
-from facetrank.runtime.concurrency import together
+from facetrank.runtime.concurrency import is_local, together
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _LOCAL_FOLDERS: list[tempfile.TemporaryDirectory] = []
@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return _local_folder()
 
