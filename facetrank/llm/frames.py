@@ -22,15 +22,19 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """The given working columns, with the input set aside in the struct `row` where none of its names can clash."""
-    return rows.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in columns.items()])
+    """The given working columns, with the input's set aside as `<number>:<name>`, where they cannot clash."""
+    aside = [f"{number}:{name}" for number, name in enumerate(rows.columns)]
+    return rows.select("*", *columns.values()).toDF(*aside, *columns)
+
+
+def packed_column(rows: DataFrame, name: str) -> Column:
+    """One of the input columns that were `packed`."""
+    return next(column for own, column in _set_aside(rows) if own.lower() == name)
 
 
 def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     """The input that was `packed`, with `columns` added. Each replaces an input column of the same name."""
-    original = [
-        columns.pop(name.lower(), F.col("row")[name]).alias(name) for name in rows.schema["row"].dataType.names
-    ]
+    original = [columns.pop(name.lower(), column).alias(name) for name, column in _set_aside(rows)]
     return rows.select(*original, *[column.alias(name) for name, column in columns.items()])
 
 
@@ -43,3 +47,7 @@ def settled(rows: DataFrame) -> DataFrame:
         return materialize(rows)
     finally:
         conf.set(_RELEASE_SHUFFLES, before)
+
+
+def _set_aside(rows: DataFrame) -> list[tuple[str, Column]]:
+    return [(name.partition(":")[2], F.col(f"`{name.replace('`', '``')}`")) for name in rows.columns if ":" in name]

@@ -75,7 +75,8 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, reach: int = 200, placeholder: str = "[REDACTED]") -> DataFrame:
     """The same rows and columns, with each run of overlapping findings in `text` replaced. Null stays null."""
-    gaps = F.col("gaps")
+    scanned = _scanned(docs, reach)
+    text, gaps = packed_column(scanned, "text"), F.col("gaps")
 
     def kept_text(characters: Column) -> Column:
         pieces = F.transform(gaps, lambda gap: F.array_join(F.slice(characters, gap.start + 1, gap.length), ""))
@@ -83,15 +84,16 @@ def redact_secrets(docs: DataFrame, reach: int = 200, placeholder: str = "[REDAC
         return F.concat_ws(placeholder, pieces, F.array_join(tail, ""))
 
     # Cutting an array of characters takes no longer at the end of a text than at its start, unlike `substring`.
-    redacted = F.transform(F.array(F.split("row.text", "")), kept_text)[0]
-    return unpacked(_scanned(docs, reach), text=F.when(gaps.isNotNull(), redacted).otherwise(F.col("row.text")))
+    redacted = F.transform(F.array(F.split(text, "")), kept_text)[0]
+    return unpacked(scanned, text=F.when(gaps.isNotNull(), redacted).otherwise(text))
 
 
 def _scanned(docs: DataFrame, reach: int) -> DataFrame:
     """Packed rows with `secrets` and the `gaps` before them. Only texts that may hold a secret are shuffled."""
     if reach < 1:
         raise ValueError("reach must be positive.")
-    rows, text = packed(docs), or_empty("row.text")
+    rows = packed(docs)
+    text = or_empty(packed_column(rows, "text"))
     suspects = settled(rows.where(_may_hold_secret(text)).withColumn("digest", F.unhex(F.sha2(text, 256))))
     parts = settled(_parts(suspects.select("digest", text.alias("text")).distinct()))
     scanned = suspects.join(settled(_findings(parts, reach)), "digest", "left")

@@ -62,6 +62,13 @@ def test_results_replace_columns_of_their_name(spark):
     assert result.select("n_words").first()[0] == 2
 
 
+def test_any_choice_of_the_input_columns_can_be_kept(spark, tmp_path):
+    frame(spark, [(1, "a b")]).write.parquet(str(tmp_path / "docs"))
+    assert assess_quality(
+        spark.read.parquet(str(tmp_path / "docs"))
+    ).drop("text", "clean_text").first()["a.b"] == "extra"
+
+
 def test_empty_table(spark):
     assert assess_quality(frame(spark, [])).isEmpty() and keep_clean(frame(spark, [])).isEmpty()
 
