@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetrank.llm.frames import or_empty, packed, settled, unpacked
+from facetrank.llm.frames import or_empty, packed, packed_column, settled, unpacked
 
 
 class Detector(NamedTuple):
