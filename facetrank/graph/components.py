@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,28 +16,39 @@ from facetrank.runtime.scratch import materialize
 
 # How many Arrow batches of links a task holds in memory at once.
 _BATCHES_AT_ONCE = 200
+_LINKS_PER_TASK = 100_000
 
 
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each distinct `node` with the smallest node, `group_id`, and the `group_size` of its connected group.
+    """Each distinct `node` with the smallest node, `group_id`, and the `group_size` of its connected group."""
+    labelled = materialize(_relabel(nodes.select("node", F.col("node").alias("label")), "label", group_labels(links)))
+    groups = labelled.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    return join_summary(labelled, groups, "label").drop("label")
+
 
-    `links` joins a `node` to an `other`. In each pass every node merges into whichever of itself and
-    its neighbours has the least hash, which shrinks even a chain by a constant factor. So the passes
-    are logarithmic in number, and each works on a smaller graph (Lacki, Mirrokni and Wlodarczyk, 2018).
-    Tasks shorten the chains within their own links first, which saves most of the passes.
+def group_labels(links: DataFrame) -> DataFrame:
+    """Each `node` that is linked to an `other`, at either end, with a `label` that just its connected group has.
+
+    In each pass every node merges into whichever of itself and its neighbours has the least hash,
+    which shrinks even a chain by a constant factor. So the passes are logarithmic in number, and each
+    works on a smaller graph, with fewer tasks (Lacki, Mirrokni and Wlodarczyk, 2018). Tasks shorten
+    the chains within their own links first, which saves most of the passes.
     """
-    merges = []
-    while not (links := materialize(_as_stars(links, seed=len(merges)))).isEmpty():
-        choices = links.select(F.stack(F.lit(2), "node", "other", "other", "other").alias("node", "other"))
+    links, merges = materialize(links.select("node", "other").where(F.col("node") != F.col("other"))), []
+    while tasks := ceil(links.count() / _LINKS_PER_TASK):
+        stars = materialize(_as_stars(links, len(merges), tasks))
+        choices = stars.select(F.stack(F.lit(2), "node", "other", "other", "other").alias("node", "other"))
         least = F.min_by("other", F.xxhash64("other", F.lit(len(merges))))
-        merges.append(materialize(choices.groupBy("node").agg(least.alias("label"))))
-        links = _relabel(_relabel(links, "node", merges[-1]), "other", merges[-1])
+        merge = materialize(choices.groupBy("node").agg(least.alias("label")).coalesce(tasks))
+        merges.append((merge, tasks))
+        merged = _relabel(_relabel(stars, "node", merge).coalesce(tasks), "other", merge)
+        links = materialize(merged.where(F.col("node") != F.col("other")).coalesce(tasks))
 
     # The merges are chained from the last and smallest, so that all nodes are joined only once.
-    steps = [*reversed(merges), nodes.select("node", F.col("node").alias("label"))]
-    labelled = materialize(reduce(lambda later, earlier: _relabel(earlier, "label", later), steps))
-    groups = labelled.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return join_summary(labelled, groups, "label").drop("label")
+    labels = merges.pop()[0] if merges else links.toDF("node", "label")
+    for merge, tasks in reversed(merges):
+        labels = materialize(_relabel(merge, "label", labels).coalesce(tasks))
+    return labels
 
 
 def collaboration_components(appearances: DataFrame) -> DataFrame:
@@ -48,7 +59,7 @@ def collaboration_components(appearances: DataFrame) -> DataFrame:
     return groups.toDF("personId", "component_id", "component_size")
 
 
-def _as_stars(links: DataFrame, seed: int) -> DataFrame:
+def _as_stars(links: DataFrame, seed: int, tasks: int) -> DataFrame:
     """Links that connect the same nodes, but lead straight to the node of least hash that their task can reach."""
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +81,7 @@ def _as_stars(links: DataFrame, seed: int) -> DataFrame:
     ends = links.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
     distinct = ends.where(F.col("node") != F.col("other")).distinct()
     hashed = distinct.select("*", *[F.xxhash64(end, F.lit(seed)) for end in ends.columns])
-    return hashed.mapInArrow(shorten, "node bigint, other bigint")
+    return hashed.coalesce(tasks).mapInArrow(shorten, "node bigint, other bigint")
 
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
