@@ -1,11 +1,8 @@
-"""A chosen-path join on word shingles (Christiani, Pagh and Sivertsen, 2018).
+"""A Jaccard join on word shingles.
 
 1. Documents with the same shingle set become one node, with a sketch of MinHash tokens.
-2. In each run all nodes start in one bucket. A bucket samples token positions and splits by the
-   nodes' tokens there, often enough that a pair at the threshold expects to stay together once.
-3. Buckets that have become small are searched by brute force on the sketches. A bucket that is still
-   large at the last level holds near copies, and is passed on whole.
-4. Nodes that this connects are compared exactly on their shingles, in tiles of bounded size. A tile
+2. A chosen-path search connects the nodes whose sketches are alike.
+3. Nodes that this connects are compared exactly on their shingles, in tiles of bounded size. A tile
    returns link counts and a spanning star, so no step emits all the pairs of a group.
 """
 
@@ -14,9 +11,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import accumulate, count, groupby
-from math import comb, floor
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,62 +20,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from facetrank.graph.components import connected_groups
+from facetrank.graph.components import group_labels
 from facetrank.llm.batches import batches_of, rows_of, slices
+from facetrank.llm.chosen_path import PathSearch, candidate_links
 from facetrank.llm.frames import or_empty, packed, settled, unpacked
-from facetrank.llm.shingles import SKETCH_TOKENS, connected_labels, shingle_sets, similarities, sketch
+from facetrank.llm.shingles import connected_labels, shingle_sets, similarities, sketch
 from facetrank.runtime.concurrency import parallelism
 
-# Bucket sizes are looked at after every few splits, since each look costs a shuffle.
-_SPLITS_PER_LEVEL = 3
-_LEVELS = 3
 # In the size of a tile, what a node counts for besides its shingles.
 _NODE_LOAD = 256
-
-_LINKS = pa.schema({"node": pa.int64(), "other": pa.int64()})
-_VERIFIED = _LINKS.append(pa.field("n_links", pa.int64()))
+_SUSPECTS_PER_TASK = 100_000
+_VERIFIED = pa.schema({"node": pa.int64(), "other": pa.int64(), "n_links": pa.int64()})
 
 
 @dataclass(frozen=True)
-class JoinSettings:
-    """`recall` is the chance of finding a pair whose similarity is just the `threshold`; closer pairs do better."""
-
-    threshold: float = 0.8
+class JoinSettings(PathSearch):
     shingle_words: int = 5
-    recall: float = 0.999
-    small_bucket: int = 128
     block_shingles: int = 2**19
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
-            raise ValueError("threshold must be in (0, 1] and recall in (0, 1).")
-
-    @property
-    def least_agreement(self) -> int:
-        """How many tokens two sketches must share. This filter may use up a tenth of the allowed misses."""
-        return sum(missed <= (1 - self.recall) / 10 for missed in accumulate(self._agreement_odds()))
-
-    @property
-    def runs(self) -> int:
-        """How often the splitting is repeated to reach the target recall."""
-        odds = list(enumerate(self._agreement_odds()))[self.least_agreement :]
-        cases = [(chance, self._separation_odds(agreeing / SKETCH_TOKENS)) for agreeing, chance in odds]
-        return next(runs for runs in count(1) if sum(chance * (1 - apart**runs) for chance, apart in cases) >= self.recall)
-
-    def _agreement_odds(self) -> list[float]:
-        """The distribution of the number of tokens that a pair at the threshold shares."""
-        share, tokens = self.threshold, SKETCH_TOKENS
-        return [comb(tokens, same) * share**same * (1 - share) ** (tokens - same) for same in range(tokens + 1)]
-
-    def _separation_odds(self, agreement: float) -> float:
-        """The chance that a run leaves a pair in no common bucket, which is that of a branching process dying out."""
-        samples, extra = divmod(1 / self.threshold, 1)
-        apart = 0.0
-        for _ in range(_LEVELS * _SPLITS_PER_LEVEL):
-            branch_lost = 1 - agreement * (1 - apart)
-            apart = branch_lost**samples * (1 - extra + extra * branch_lost)
-        return apart
 
 
 def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -117,12 +74,22 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     nodes = distinct.agg(F.min("key").alias("key"), F.count("*").alias("copies"))
     nodes = settled(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    suspects = _groups(_candidate_links(nodes.select("node", "sketch"), settings))
-    verified = settled(_verify(nodes.drop("digest", "sketch").join(suspects, "node"), texts, settings))
+    suspects = group_labels(candidate_links(nodes.select("node", "sketch"), settings))
+    # Suspects are usually few, and their tables should not be strewn over as many files as the corpus is.
+    tasks = suspects.count() // _SUSPECTS_PER_TASK + 1
+    suspects = settled(nodes.drop("sketch").join(suspects, "node").repartition(tasks))
+    load = F.least(F.col("n_shingles") + _NODE_LOAD, F.lit(settings.block_shingles))
+    blocks = suspects.groupBy("label").agg(F.ceil(F.sum(load) / settings.block_shingles).alias("blocks"))
+    verified = _verify(suspects.join(settled(blocks.coalesce(tasks)), "label"), texts, settings)
+    verified = settled(verified.repartition(tasks))
+
     link_counts = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = settled(_groups(verified).join(link_counts, "node").join(nodes.select("node", "key", "copies"), "node"))
-    totals = settled(linked.groupBy("group_id").agg(F.min("key").alias("first"), F.sum("copies").alias("class_size")))
-    per_set = nodes.join(linked.drop("key", "copies").join(totals, "group_id"), "node", "left").select(
+    linked = settled(
+        suspects.drop("label").join(group_labels(verified), "node").join(link_counts, "node").coalesce(tasks)
+    )
+    totals = linked.groupBy("label").agg(F.min("key").alias("first"), F.sum("copies").alias("class_size"))
+    classes = linked.select("node", "label", "n_links").join(settled(totals.coalesce(tasks)), "label")
+    per_set = nodes.join(classes, "node", "left").where(F.isnotnull("label") | (F.col("copies") > 1)).select(
         "digest",
         F.coalesce("first", "key").alias("first"),
         F.coalesce("class_size", "copies").alias("class_size"),
@@ -132,54 +99,11 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     return rows.withColumn("first", F.coalesce("first", "key")).fillna({"class_size": 1, "n_links": 0})
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    nodes = links.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    return connected_groups(nodes, links).select("node", "group_id")
-
-
-def _candidate_links(sketches: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Links that connect the nodes of every pair that the runs find. All runs go through each level together."""
-    roots = F.array(*[F.xxhash64(F.lit(settings.seed), F.lit(run)) for run in range(settings.runs)])
-    members, small_buckets = sketches.withColumn("path", F.explode(roots)), []
-    for _ in range(_LEVELS):
-        for _ in range(_SPLITS_PER_LEVEL):
-            members = _split(members, settings.threshold)
-        sizes = settled(members.groupBy("path").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-        placed = settled(members.drop("sketch").join(sizes, "path"))
-        is_small = F.col("size") <= settings.small_bucket
-        small_buckets.append(placed.where(is_small))
-        large = placed.where(~is_small).select("path", "node")
-        if large.isEmpty():
-            break
-        members = large.join(sketches, "node")
-
-    # A few near copies come out together from most runs, and are searched once.
-    lists = reduce(DataFrame.unionByName, small_buckets).groupBy("path").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    buckets = lists.groupBy("nodes").agg(F.min("path").alias("path")).select("path", F.explode("nodes").alias("node"))
-    gathered = buckets.join(sketches, "node").select("path", "node", "sketch")
-    gathered = gathered.repartition(parallelism(sketches.sparkSession), "path").sortWithinPartitions("path", "node")
-    searched = gathered.mapInArrow(partial(_search_buckets, settings.least_agreement), from_arrow_schema(_LINKS))
-    centres = settled(large.groupBy("path").agg(F.min("node").alias("other")))
-    return settled(searched.unionByName(large.join(centres, "path").drop("path")))
-
-
-def _split(members: DataFrame, threshold: float) -> DataFrame:
-    """The members of the buckets one step further down. A bucket samples `1 / threshold` tokens on average."""
-    luck = F.shiftrightunsigned("path", 11) / 2**53
-    samples = F.sequence(F.lit(1), floor(1 / threshold) + (luck < 1 / threshold % 1).cast("int"))
-    branch = F.xxhash64("path", "sample")
-    token = F.substring("sketch", (2 * F.pmod(branch, F.lit(SKETCH_TOKENS)) + 1).cast("int"), F.lit(2))
-    return members.withColumn("sample", F.explode(samples)).select("node", "sketch", F.xxhash64(branch, token).alias("path"))
-
-
 def _verify(suspects: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Cut each group of suspects into blocks, and compare every two blocks of a group in a tile."""
-    suspects = settled(suspects)
-    blocks = F.ceil(F.sum(F.least(F.col("n_shingles") + _NODE_LOAD, F.lit(settings.block_shingles))) / settings.block_shingles)
-    sized = suspects.join(settled(suspects.groupBy("group_id").agg(blocks.alias("blocks"))), "group_id")
-    tile = ["group_id", "row", "column"]
+    """Cut each group of suspects into its `blocks`, and compare every two of them in a tile."""
+    tile = ["label", "row", "column"]
     tiles = (
-        sized.join(texts, "key")
+        suspects.join(texts, "key")
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"row": F.least("block", "partner"), "column": F.greatest("block", "partner")})
@@ -201,18 +125,6 @@ def _sketch_texts(settings: JoinSettings, batches: Iterator[pa.RecordBatch]):
         yield pa.record_batch({"key": batch["key"], **columns})
 
 
-def _search_buckets(least_agreement: int, batches: Iterator[pa.RecordBatch]):
-    def links() -> Iterator[tuple]:
-        for _, rows in groupby(rows_of(batches), key=lambda row: row[0]):
-            _, nodes, sketches = zip(*rows)
-            tokens = np.frombuffer(b"".join(sketches), "<u2").reshape(len(nodes), -1)
-            alike = np.count_nonzero(tokens[:, None] == tokens, axis=2) >= least_agreement
-            np.fill_diagonal(alike, False)
-            yield from ((node, nodes[label]) for node, label in zip(nodes, connected_labels(alike)) if node != nodes[label])
-
-    return batches_of(links(), _LINKS)
-
-
 def _verify_tiles(settings: JoinSettings, batches: Iterator[pa.RecordBatch]):
     def members() -> Iterator[tuple]:
         for batch in slices(batches, "text"):

@@ -39,7 +39,9 @@ def near_copies():
     return [*rows, (400, "Two words"), (401, " two\nWORDS "), (402, "two"), (403, ""), *odd_documents()]
 
 
-@pytest.mark.parametrize("settings", [JoinSettings(), JoinSettings(small_bucket=4, block_shingles=8000)])
+@pytest.mark.parametrize(
+    "settings", [JoinSettings(), JoinSettings(small_bucket=4, task_bucket=30, block_shingles=8000)]
+)
 def test_equals_brute_force_with_small_and_tiled_groups(spark, settings):
     rows = near_copies()
     assert bag(similarity_classes(frame(spark, rows), settings)) == bag(brute_force(rows))
