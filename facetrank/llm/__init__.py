@@ -3,9 +3,9 @@
 Every operator reads only the columns that it names, so other columns may be called anything.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import facetrank
+
 # Task code travels with each job, so that executors need only the third-party packages.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(facetrank)
