@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetrank.llm import bpe, jaccard_join, mixing, quality, secret_scan
-from facetrank.llm.frames import settled
 from facetrank.llm.jobs import read_table
+from facetrank.runtime import scratch
+from facetrank.sources import parquet
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,10 +52,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages, applied to the table `documents` of a data folder."""
+    """All stages, applied to the table `documents` of a data folder. Only their results are left on disk."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch.new_folder(spark, name)
+        with scratch.scope(spark):
+            docs = parquet.store(stage(spark, docs, sf_dir), folder, mode="errorifexists")
     return docs
 
 
