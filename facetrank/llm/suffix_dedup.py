@@ -8,7 +8,9 @@ what is removed is decided on the bytes, so the result is exact.
 
 Tasks sort runs of such keys and exchange them as front-coded pieces, one per bucket. A bucket's pieces
 are merged into a sparse suffix array with its LCP array, from which equal windows are read off. Large
-corpora take several exchanges, so that no run is cut into more than `fan_out` pieces.
+corpora take several exchanges, so that no run is cut into more than `fan_out` pieces. The anchors are
+sorted in two shares per exchange, one after the other, so the shuffle files on disk at any time are
+about as large as the text.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import count, groupby
 from math import ceil
 
@@ -35,6 +38,7 @@ from facetrank.runtime.concurrency import parallelism
 ANCHOR_BYTES = 12
 
 _BLOCK_WINDOWS = 2**16
+_SHARES_PER_EXCHANGE = 2
 # In place of the count of bytes before the anchor: the key is one whole window, and is dealt out by all its bytes.
 _LONE_WINDOW = 255
 _SAMPLED_ONE_IN = 64
@@ -76,8 +80,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, run_keys: int = 2**18,
 
     sort = _MergeSort.sized(size or 0, min_length, run_keys, fan_out)
     sort = replace(sort, crowded=sort.crowded_anchors(comparable))
-    spans = sort.repeated_spans(comparable).repartition("doc_id").sortWithinPartitions("doc_id", "start")
-    spans = settled(spans.mapInArrow(_unite_batches, _SPANS))
+    shares = [replace(sort, share=share) for share in range(sort.shares)]
+    spans = reduce(DataFrame.union, [settled(share.repeated_spans(comparable)) for share in shares])
     per_row = spans.groupBy("doc_id", F.shiftleft(F.shiftright("start", 32), 32).alias("origin")).agg(
         F.flatten(F.sort_array(F.collect_list(F.array("start", "end")))).alias("edges")
     )
@@ -87,7 +91,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, run_keys: int = 2**18,
 
 @dataclass(frozen=True)
 class _MergeSort:
-    """The shape of one sort. After exchange n there are `fan_out ** n` buckets.
+    """The shape of a sort of all anchors, or of one `share`. After exchange n there are `fan_out ** n` buckets.
 
     A key is labelled with its `doc_id` and the place of its anchor. Whenever keys are equal, all but
     those of the first document turn into spans at once, so a passage that is everywhere leaves each
@@ -99,12 +103,19 @@ class _MergeSort:
     fan_out: int
     exchanges: int
     crowded: np.ndarray
+    share: int | None = None
 
     @classmethod
     def sized(cls, corpus_bytes: int, window: int, run_keys: int, most_pieces: int) -> _MergeSort:
-        buckets = max(2 * corpus_bytes / (window - ANCHOR_BYTES + 2) / run_keys, 1)
-        exchanges = next(number for number in count(1) if most_pieces**number >= buckets)
-        return cls(window, run_keys, ceil(buckets ** (1 / exchanges)), exchanges, _NO_ANCHORS)
+        runs = 2 * corpus_bytes / (window - ANCHOR_BYTES + 2) / run_keys
+        for exchanges in count(1):
+            fan_out = ceil((runs / _SHARES_PER_EXCHANGE / exchanges) ** (1 / exchanges))
+            if fan_out <= most_pieces:
+                return cls(window, run_keys, max(fan_out, 1), exchanges, _NO_ANCHORS)
+
+    @property
+    def shares(self) -> int:
+        return _SHARES_PER_EXCHANGE * self.exchanges
 
     @property
     def lead(self) -> int:
@@ -136,7 +147,8 @@ class _MergeSort:
 
     def repeated_spans(self, rows: DataFrame) -> DataFrame:
         def exchanged(pieces: DataFrame) -> DataFrame:
-            dealt = pieces.repartition(parallelism(rows.sparkSession), "bucket", "salt")
+            tasks = parallelism(rows.sparkSession)
+            dealt = pieces.repartitionById(tasks, F.pmod(F.col("bucket") + F.col("salt"), F.lit(tasks)).cast("int"))
             return dealt.sortWithinPartitions("bucket", "salt")
 
         def merge_further(exchange: int):
@@ -146,7 +158,8 @@ class _MergeSort:
         pieces = rows.mapInArrow(lambda batches: batches_of(self._sort_runs(batches), _PIECES), schema)
         for exchange in range(2, self.exchanges + 1):
             pieces = exchanged(pieces).mapInArrow(merge_further(exchange), schema)
-        return exchanged(pieces).mapInArrow(lambda batches: map(_span_batch, self._merge_finally(batches)), _SPANS)
+        spans = exchanged(pieces).mapInArrow(lambda batches: map(_span_batch, self._merge_finally(batches)), _SPANS)
+        return spans.repartition("doc_id").sortWithinPartitions("doc_id", "start").mapInArrow(_unite_batches, _SPANS)
 
     def _sort_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for load in _loads(self._keys(batches), lambda block: len(block[0]), self.run_keys):
@@ -184,8 +197,9 @@ class _MergeSort:
         routes = _anchor_hash(run.keys)
         lone = np.flatnonzero(run.keys[np.arange(len(routes)), run.lengths - 2] == _LONE_WINDOW)
         routes[lone] = _key_hash(run.keys[lone])
-        for bucket, piece in sorted_runs.front_coded(run, scrambled(routes) % np.uint64(self.fan_out**exchange)):
-            yield bucket, zlib.crc32(piece[-64:]) % self.fan_out ** (self.exchanges - exchange), piece
+        buckets, salts = self.fan_out**exchange, self.fan_out ** (self.exchanges - exchange)
+        for bucket, piece in sorted_runs.front_coded(run, scrambled(routes) % np.uint64(buckets)):
+            yield bucket, zlib.crc32(piece[-64:]) % salts * buckets, piece
 
     def _keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Blocks of keys, their lengths and their labels. Every window of every text belongs to exactly one key."""
@@ -193,25 +207,32 @@ class _MergeSort:
             (data, offsets), doc_ids = flat_bytes(batch["text"]), batch["doc_id"].to_numpy()
             shifts, padded = batch["origin"].to_numpy() - offsets[:-1], np.pad(data, self.window)
             for block in range(0, len(data) - self.window + 1, _BLOCK_WINDOWS):
-                picks = block + _pick_anchors(data[block : block + _BLOCK_WINDOWS + self.window - 1], self.window)
-                changes = np.flatnonzero(np.diff(picks, prepend=-1, append=-1))
-                anchors = picks[changes[:-1]]
-                rows = np.searchsorted(offsets, anchors, side="right") - 1
-                starts = np.maximum(block + changes[:-1], offsets[rows])
-                ends = np.minimum(block + changes[1:] - 1 + self.window, offsets[rows + 1])
-                rows, anchors, starts, ends = np.stack([rows, anchors, starts, ends])[:, ends - starts >= self.window]
+                rows, anchors, starts, ends, is_lone = self._stretches(data, offsets, block)
                 keys, lengths = self._spell(padded, anchors, anchors - starts, ends - anchors)
-                if (is_crowded := np.isin(_anchor_hash(keys), self.crowded)).any():
-                    spare = (ends - starts - self.window)[is_crowded]
-                    which, step = np.nonzero(np.arange(self.lead + 1) <= spare[:, None])
-                    lone_rows, lone = rows[is_crowded][which], starts[is_crowded][which] + step
-                    lone_keys, lone_lengths = self._spell(padded, lone, 0 * lone, 0 * lone + self.window)
-                    lone_keys[:, self.window] = _LONE_WINDOW
-                    yield lone_keys, lone_lengths, np.column_stack([doc_ids[lone_rows], lone + shifts[lone_rows]])
-                    keys, lengths, rows, anchors = (part[~is_crowded] for part in (keys, lengths, rows, anchors))
+                keys[is_lone == 1, self.window] = _LONE_WINDOW
                 if len(keys):
                     yield keys, lengths, np.column_stack([doc_ids[rows], anchors + shifts[rows]])
 
+    def _stretches(self, data: np.ndarray, offsets: np.ndarray, block: int) -> np.ndarray:
+        """For each run of a block's windows with one anchor: its row, anchor, start, end, and whether it is lone."""
+        picks = block + _pick_anchors(data[block : block + _BLOCK_WINDOWS + self.window - 1], self.window)
+        changes = np.flatnonzero(np.concatenate([[True], picks[1:] != picks[:-1], [True]]))
+        anchors = picks[changes[:-1]]
+        rows = np.searchsorted(offsets, anchors, side="right") - 1
+        starts = np.maximum(block + changes[:-1], offsets[rows])
+        ends = np.minimum(block + changes[1:] - 1 + self.window, offsets[rows + 1])
+
+        hashes, windows = _anchor_hash(
+            sliding_window_view(data, ANCHOR_BYTES)[anchors]
+        ), ends - starts - self.window + 1
+        if self.share is not None:
+            windows[(scrambled(hashes) >> np.uint64(48)) % np.uint64(self.shares) != self.share] = 0
+        is_crowded = np.isin(hashes, self.crowded)
+        whole = np.stack([rows, anchors, starts, ends, is_crowded])[:, (windows > 0) & ~is_crowded]
+        which, step = np.nonzero(np.arange(self.lead + 1) < windows[is_crowded, None])
+        lone = starts[is_crowded][which] + step
+        return np.hstack([whole, [rows[is_crowded][which], lone, lone, lone + self.window, np.ones_like(lone)]])
+
     def _spell(self, padded: np.ndarray, anchors: np.ndarray, before: np.ndarray, after: np.ndarray):
         keys = np.zeros((len(anchors) + 1, self.width), np.uint8)
         keys[:-1, : self.window] = sliding_window_view(padded, self.window)[anchors + self.window]
