@@ -146,16 +146,19 @@ class _MergeSort:
         return np.array([row.anchor for row in worst], np.int64).view(np.uint64)
 
     def repeated_spans(self, rows: DataFrame) -> DataFrame:
+        """Every task gets its input in one order. One that is run again then makes the same runs and pieces."""
+
         def exchanged(pieces: DataFrame) -> DataFrame:
             tasks = parallelism(rows.sparkSession)
             dealt = pieces.repartitionById(tasks, F.pmod(F.col("bucket") + F.col("salt"), F.lit(tasks)).cast("int"))
-            return dealt.sortWithinPartitions("bucket", "salt")
+            return dealt.sortWithinPartitions("bucket", "salt", "piece")
 
         def merge_further(exchange: int):
             return lambda batches: batches_of(self._merge_further(exchange, batches), _PIECES)
 
         schema = from_arrow_schema(_PIECES)
-        pieces = rows.mapInArrow(lambda batches: batches_of(self._sort_runs(batches), _PIECES), schema)
+        ordered = rows.sortWithinPartitions("doc_id", "origin")
+        pieces = ordered.mapInArrow(lambda batches: batches_of(self._sort_runs(batches), _PIECES), schema)
         for exchange in range(2, self.exchanges + 1):
             pieces = exchanged(pieces).mapInArrow(merge_further(exchange), schema)
         spans = exchanged(pieces).mapInArrow(lambda batches: map(_span_batch, self._merge_finally(batches)), _SPANS)
