@@ -4,6 +4,9 @@
 2. A chosen-path search connects the nodes whose sketches are alike.
 3. Nodes that this connects are compared exactly on their shingles, in tiles of bounded size. A tile
    returns link counts and a spanning star, so no step emits all the pairs of a group.
+4. A group that needs several tiles is first compared with its most copied member. The Jaccard distance
+   obeys the triangle inequality, so the *core* of those within half the allowed distance are all linked
+   to each other, and need no tiles among themselves.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,13 +51,15 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     row is a document, also if it is repeated or its `doc_id` is shared or null. Other columns are
     ignored, and an empty table stays empty.
     """
-    classes = _classes(docs, settings)
+    classes = _classes(docs, settings, core_similarity=(1 + settings.threshold) / 2)
     return classes.select("key.doc_id", F.col("first.doc_id").alias("class_id"), "class_size", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of each of the `similarity_classes`, that with the smallest `doc_id`, with all its columns."""
-    firsts = settled(_classes(docs, settings).where(F.col("key") == F.col("first")).groupBy("key").count())
+    # Links are not counted here, so all that are linked to the same member can go without comparing.
+    classes = _classes(docs, settings, core_similarity=settings.threshold)
+    firsts = settled(classes.where(F.col("key") == F.col("first")).groupBy("key").count())
     kept = packed(docs, key=_row_key()).join(firsts, "key", "left_semi")
     rows_repeat = not firsts.where(F.col("count") > 1).isEmpty()
     return unpacked(kept.dropDuplicates(["key"]) if rows_repeat else kept)
@@ -66,7 +71,7 @@ def _row_key() -> Column:
     return F.struct(doc_id.isNull().alias("unnumbered"), doc_id.alias("doc_id"), F.xxhash64("text").alias("variant"))
 
 
-def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _classes(docs: DataFrame, settings: JoinSettings, core_similarity: float) -> DataFrame:
     texts = docs.select(_row_key().alias("key"), or_empty("text").alias("text"))
     schema = f"{texts.select('key').schema.toDDL()}, digest binary, n_shingles int, sketch binary"
     sketched = settled(texts.mapInArrow(partial(_sketch_texts, settings), schema))
@@ -78,10 +83,10 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     # Suspects are usually few, and their tables should not be strewn over as many files as the corpus is.
     tasks = suspects.count() // _SUSPECTS_PER_TASK + 1
     suspects = settled(nodes.drop("sketch").join(suspects, "node").repartition(tasks))
-    load = F.least(F.col("n_shingles") + _NODE_LOAD, F.lit(settings.block_shingles))
-    blocks = suspects.groupBy("label").agg(F.ceil(F.sum(load) / settings.block_shingles).alias("blocks"))
-    verified = _verify(suspects.join(settled(blocks.coalesce(tasks)), "label"), texts, settings)
-    verified = settled(verified.repartition(tasks))
+    members = settled(suspects.join(texts, "key").select("label", "node", "text"))
+    cores = _cores(suspects, members, settings, core_similarity, tasks)
+    placed = suspects.join(cores.select("node", F.lit(True).alias("in_core")), "node", "left").fillna(False)
+    verified = settled(_verify(placed, members, settings, tasks).union(cores).repartition(tasks))
 
     link_counts = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = settled(
@@ -99,16 +104,41 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     return rows.withColumn("first", F.coalesce("first", "key")).fillna({"class_size": 1, "n_links": 0})
 
 
-def _verify(suspects: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Cut each group of suspects into its `blocks`, and compare every two of them in a tile."""
+def _blocks(settings: JoinSettings, among: Column) -> Column:
+    """An aggregate of how many blocks some of a group's nodes fill."""
+    load = F.least(F.col("n_shingles") + _NODE_LOAD, F.lit(settings.block_shingles))
+    return F.ceil(F.sum(F.when(among, load).otherwise(0)) / settings.block_shingles)
+
+
+def _cores(suspects: DataFrame, members: DataFrame, settings: JoinSettings, least: float, tasks: int) -> DataFrame:
+    """What tiles would find within the large groups' cores: the nodes at `least` so similar to a group's pivot."""
+    pivot = F.min_by("node", F.struct(-F.col("copies"), "key")).alias("node")
+    groups = suspects.groupBy("label").agg(pivot, _blocks(settings, F.lit(True)).alias("blocks"))
+    pivots = settled(groups.where(F.col("blocks") > 1).select("node").coalesce(tasks))
+    if pivots.isEmpty():
+        return pivots.select("node", "node", "node").toDF(*_VERIFIED.names)
+    pivots = settled(members.join(pivots, "node").select("label", "node", "text").distinct().coalesce(tasks))
+    paired = members.join(pivots.toDF("label", "other", "other_text"), "label").sortWithinPartitions("other")
+    close = paired.mapInArrow(partial(_close_to_pivot, settings, least), "node bigint, other bigint")
+    cores = settled(close.distinct().join(suspects.select("node", "copies"), "node").coalesce(tasks))
+    totals = settled(cores.groupBy("other").agg(F.sum("copies").alias("total")).coalesce(tasks))
+    return cores.join(totals, "other").select("node", "other", (F.col("total") - F.col("copies")).alias("n_links"))
+
+
+def _verify(suspects: DataFrame, members: DataFrame, settings: JoinSettings, tasks: int) -> DataFrame:
+    """Cut each group into blocks, the core's last, and compare every two in a tile unless both are of the core."""
+    in_core, outer, inner, lot = F.col("in_core"), F.col("outer"), F.col("inner"), F.xxhash64("node")
+    counts = [_blocks(settings, ~in_core).alias("outer"), _blocks(settings, in_core).alias("inner")]
+    blocks = settled(suspects.groupBy("label").agg(*counts).where(outer > 0).coalesce(tasks))
     tile = ["label", "row", "column"]
     tiles = (
-        suspects.join(texts, "key")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        suspects.join(blocks, "label")
+        .join(members.drop("label"), "node")
+        .withColumn("block", F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)))
         .withColumns({"row": F.least("block", "partner"), "column": F.greatest("block", "partner")})
         .select(*tile, "block", "node", "copies", "text")
-        .repartition(parallelism(texts.sparkSession), *tile)
+        .repartition(parallelism(members.sparkSession), *tile)
         .sortWithinPartitions(*tile, "block", "node")
     )
     return tiles.mapInArrow(partial(_verify_tiles, settings), from_arrow_schema(_VERIFIED))
@@ -125,6 +155,16 @@ def _sketch_texts(settings: JoinSettings, batches: Iterator[pa.RecordBatch]):
         yield pa.record_batch({"key": batch["key"], **columns})
 
 
+def _close_to_pivot(settings: JoinSettings, least: float, batches: Iterator[pa.RecordBatch]):
+    for batch in slices(batches, "text"):
+        for start, stop in pairwise([*np.unique(batch["other"].to_numpy(), return_index=True)[1], len(batch)]):
+            own = batch.slice(start, stop - start)
+            pivot, sets = (
+                list(shingle_sets(texts, settings.shingle_words)) for texts in (own["other_text"][:1], own["text"])
+            )
+            yield own.select(["node", "other"]).filter(similarities(pivot, sets)[0] >= least)
+
+
 def _verify_tiles(settings: JoinSettings, batches: Iterator[pa.RecordBatch]):
     def members() -> Iterator[tuple]:
         for batch in slices(batches, "text"):

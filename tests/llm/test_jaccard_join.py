@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from facetrank.llm import jobs
+from facetrank.llm import jaccard_join, jobs
 from facetrank.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_classes
 from tests.llm.corpus import bag, frame, odd_documents, prose, sample
 
@@ -54,6 +54,22 @@ def test_one_row_of_each_class_stays(spark):
     assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == bag(odd_documents()) - copies
 
 
+def test_a_tiled_group_keeps_its_first_document(spark):
+    rows = near_copies()[:180]
+    kept = drop_near_duplicates(frame(spark, rows), JoinSettings(block_shingles=3000))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({class_id for _, class_id, *_ in brute_force(rows)})
+
+
+def test_close_copies_are_counted_without_a_tile(spark, monkeypatch):
+    def no_tiles(settings, batches):
+        assert not list(batches)
+        yield from ()
+
+    monkeypatch.setattr(jaccard_join, "_verify_tiles", no_tiles)
+    docs = frame(spark, [(number, f"{prose(1, 100)} page{number}") for number in range(6000)])
+    assert bag(similarity_classes(docs).drop("doc_id")) == {(0, 6000, 5999): 6000}
+
+
 def test_more_recall_takes_more_runs():
     assert 1 == JoinSettings(threshold=1).runs < JoinSettings(recall=0.9).runs < JoinSettings().runs
 
