@@ -78,7 +78,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, run_keys: int = 2**18,
     rows = rows.withColumn("origin", origin)
     comparable = rows.where(F.col("doc_id").isNotNull())
 
-    sort = _MergeSort.sized(size or 0, min_length, run_keys, fan_out)
+    sort = _MergeSort.sized(size or 0, min_length, run_keys, fan_out, parallelism(docs.sparkSession))
     sort = replace(sort, crowded=sort.crowded_anchors(comparable))
     shares = [replace(sort, share=share) for share in range(sort.shares)]
     spans = reduce(DataFrame.union, [settled(share.repeated_spans(comparable)) for share in shares])
@@ -106,12 +106,13 @@ class _MergeSort:
     share: int | None = None
 
     @classmethod
-    def sized(cls, corpus_bytes: int, window: int, run_keys: int, most_pieces: int) -> _MergeSort:
+    def sized(cls, corpus_bytes: int, window: int, run_keys: int, most_pieces: int, tasks: int) -> _MergeSort:
         runs = 2 * corpus_bytes / (window - ANCHOR_BYTES + 2) / run_keys
         for exchanges in count(1):
             fan_out = ceil((runs / _SHARES_PER_EXCHANGE / exchanges) ** (1 / exchanges))
             if fan_out <= most_pieces:
-                return cls(window, run_keys, max(fan_out, 1), exchanges, _NO_ANCHORS)
+                one_per_task = min(ceil(tasks ** (1 / exchanges)), most_pieces)
+                return cls(window, run_keys, max(fan_out, one_per_task), exchanges, _NO_ANCHORS)
 
     @property
     def shares(self) -> int:
