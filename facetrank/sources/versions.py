@@ -46,7 +46,7 @@ class KeyedTable:
 class Versions:
     """The manifests and buckets under `folder`. The buckets of a table double when they average `bucket_rows`.
 
-    A bucket that this object wrote is removed once it has been out of use for the `retention` time.
+    A bucket or manifest that this object wrote is removed once it has been out of use for the `retention` time.
     """
 
     def __init__(
@@ -70,9 +70,10 @@ class Versions:
             previous = self.manifest()
             merged = {**previous, **entries, "version": previous.get("version", 0) + 1}
             manifest = {name: entry for name, entry in merged.items() if entry is not None}
-            path = files.join(self._folder, "manifests", f"{manifest['version']:012}.json")
-            files.publish_text(self._spark, path, json.dumps(manifest))
-            self._expire(in_use={*self._paths(previous), *self._paths(manifest)})
+            path = files.join("manifests", f"{manifest['version']:012}.json")
+            files.publish_text(self._spark, files.join(self._folder, path), json.dumps(manifest))
+            self._last_used[path] = time.monotonic()
+            self._expire(in_use={path, *self._paths(previous), *self._paths(manifest)})
 
     def read(self, table: KeyedTable, manifest: Mapping | None = None) -> DataFrame:
         """A table as of a manifest, by default the latest. It is empty until its first change."""
