@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from facetrank.llm import bpe, jaccard_join, mixing, quality, secret_scan
 from facetrank.llm.jobs import read_table
 from facetrank.runtime import scratch
-from facetrank.sources import parquet
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +56,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         folder = scratch.new_folder(spark, name)
         with scratch.scope(spark):
-            docs = parquet.store(stage(spark, docs, sf_dir), folder, mode="errorifexists")
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
