@@ -24,8 +24,14 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def cells(column: pa.Array) -> list:
+        if column.type != pa.list_(pa.int32()) or column.null_count:
+            return column.to_pylist()
+        # Arrow would box the numbers one by one.
+        return [cell.tolist() for cell in column.to_numpy(zero_copy_only=False)]
+
     for batch in batches:
-        yield from zip(*[column.to_pylist() for column in batch.columns])
+        yield from zip(*map(cells, batch.columns))
 
 
 def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ DEFAULT_FILE = "word_bpe_49k.json"
 
 _REMEMBERED_WORDS = 400_000
 _REMEMBERED_BYTES = 2**25
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 512
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -61,7 +62,10 @@ class Codec:
         return lists(per_word.values, per_word.offsets.to_numpy()[text_starts])
 
     def count_all(self, texts: pa.Array) -> np.ndarray:
-        return np.diff(self.encode_all(texts).offsets.to_numpy())
+        if not self._by_word:
+            return self.encode_all(texts).value_lengths().to_numpy()
+        entries, text_starts = self._look_up(texts)
+        return np.diff(offsets_of(self._word_ids.value_lengths().to_numpy()[entries])[text_starts])
 
     def decode_all(self, ids: pa.ListArray) -> pa.Array:
         """Ids that are null or not in the vocabulary are skipped."""
@@ -93,9 +97,11 @@ class Codec:
         return entries, words.offsets.to_numpy()
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return lists(np.array(encoding.ids, np.int32), offsets_of(lengths))
+        # One text costs the library less than many. Where a token starts tells which word it is of.
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        return lists(np.array(encoding.ids, np.int32), np.searchsorted(token_starts, word_starts))
 
     def _forget_rare_words(self) -> None:
         while len(self._words) > _REMEMBERED_WORDS or self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:

@@ -8,11 +8,12 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from facetrank.llm import jobs
+from facetrank.llm import jobs, tokenizer
 from facetrank.llm.bpe import Span, concatenate, decode_documents, encode_documents
 from facetrank.llm.token_counts import apply_edits, count_tokens
 from facetrank.llm.tokenizer import DEFAULT_FILE, Codec
@@ -63,6 +64,15 @@ def test_any_cut_is_mended(path):
         assert concatenate(codec, left, right).ids.tolist() == codec.encode(text), seed
 
 
+def test_words_encode_as_whole_texts_do_in_any_script(monkeypatch):
+    monkeypatch.setattr(tokenizer, "_REMEMBERED_WORDS", 500)
+    codec, chance = Codec(Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE).read_text()), random.Random(0)
+    letters = [*map(chr, range(0x3100)), *map(chr, range(0xF900, 0x10000)), *PIECES * 200, *" " * 4000]
+    for _ in range(5):
+        texts = ["".join(chance.choices(letters, k=60)) for _ in range(600)]
+        assert codec.encode_all(pa.array(texts)).to_pylist() == list(map(codec.encode, texts))
+
+
 def test_encoding_and_decoding_equal_the_library(spark, path):
     rows = [*odd_documents(), *[(seed, awkward(seed, 30 * seed)) for seed in range(40)], *[(None, "a" * 3001)] * 2]
     library = Tokenizer.from_file(path)
