@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetrank.operators.skew import top_k_per_group
-from facetrank.runtime.concurrency import spread
+from facetrank.runtime.concurrency import parallelism, spread
 from facetrank.runtime.scratch import materialize
 
 Ranking = Callable[[DataFrame, int], DataFrame]
 
 _HEAD = 200
 _DEEPENING = 4
+_SALTS = 32
 _RESULT = ["userId", "rank", "score", "movieId"]
 
 
@@ -52,7 +53,7 @@ def first_unseen(readers: DataFrame, seen: DataFrame, k: int, ranking: Ranking)
     while not waiting.isEmpty():
         depth *= _DEEPENING
         entries = _entries(waiting, ranking, depth)
-        unseen = waiting.join(entries, "chart").join(seen, ["userId", "movieId"], "left_anti")
+        unseen = _whole_charts(waiting, entries).join(seen, ["userId", "movieId"], "left_anti")
         found = materialize(top_k_per_group(unseen, ["userId"], [F.asc("place")], k))
         short = waiting.join(found.where(F.col("rank") == k), "userId", "left_anti")
         waiting = materialize(short.join(entries.where(F.col("place") == depth), "chart", "left_semi"))
@@ -63,3 +64,11 @@ def first_unseen(readers: DataFrame, seen: DataFrame, k: int, ranking: Ranking)
 def _entries(readers: DataFrame, ranking: Ranking, depth: int) -> DataFrame:
     ranked = ranking(readers.select("chart").distinct(), depth)
     return materialize(ranked.select("chart", F.col("rank").alias("place"), "score", "movieId"))
+
+
+def _whole_charts(readers: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each reader with all entries of their chart. The readers of a popular chart are salted over several tasks."""
+    salted = readers.withColumn("salt", F.pmod(F.hash("userId"), F.lit(_SALTS)))
+    copied = entries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    # The join's output far exceeds its input, so its tasks must not be merged by input size.
+    return salted.repartition(parallelism(readers.sparkSession), "chart", "salt").join(copied, ["chart", "salt"])
