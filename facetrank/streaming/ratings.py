@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +69,7 @@ def track_movie_totals(job: StreamJob, raw_ratings: DataFrame) -> DataFrame:
     # In a stream this is the time of the batch, which a replay keeps.
     batch_time = F.current_timestamp()
     votes = (
-        valid_ratings(raw_ratings)
+        _without_outdated_neighbours(valid_ratings(raw_ratings))
         .withColumn("arrived", batch_time)
         .groupBy("userId", "movieId")
         .agg(F.collect_set(F.struct("ts", "rating", "arrived")).alias("given"))
@@ -118,5 +121,17 @@ def track_genre_activity(job: StreamJob, raw_ratings: DataFrame, genre_index: Da
     return job.keep_current(GENRE_ACTIVITY, ratings, additions, totalled).drop("rating_sum")
 
 
+def _without_outdated_neighbours(ratings: DataFrame) -> DataFrame:
+    """Keep the latest rating per user and movie of each Arrow batch, so that a flood of them cannot fill the state."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = pa.table(batch).sort_by([("ts", "ascending"), ("rating", "ascending")])
+            voters = ordered.append_column("row", pa.array(range(len(ordered)))).group_by(["userId", "movieId"])
+            yield from ordered.take(voters.aggregate([("row", "max")])["row_max"]).to_batches()
+
+    return ratings.mapInArrow(thin, ratings.schema)
+
+
 def _with_mean(sums: DataFrame, count: str) -> DataFrame:
     return sums.withColumn("mean_rating", F.try_divide("rating_sum", count))

@@ -131,6 +131,12 @@ def test_one_rating_rewrites_one_bucket_of_the_totals(spark, tmp_path):
     assert after.where("movieId = 7").first()[1:3] == (2, 4.0)
 
 
+def test_a_flood_of_re_ratings_leaves_little_state(spark, tmp_path):
+    deliver(spark, tmp_path, "raw_ratings", [("1", "2", str(1 + second % 4), str(second)) for second in range(30_000)])
+    assert streams.stream_movie_rating_totals(spark, str(tmp_path), str(tmp_path / "out")).first()[:3] == (2, 1, 4.0)
+    assert max(path.stat().st_size for path in tmp_path.rglob("*.changelog")) < 1000
+
+
 def test_a_polling_job_runs_until_it_is_stopped(spark, tmp_path):
     deliver(spark, tmp_path, "search_requests", [(1, at(0))])
     sizes: Queue[int] = Queue()
