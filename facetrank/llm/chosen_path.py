@@ -17,7 +17,7 @@ from math import comb, floor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetrank.llm.batches import flat_bytes, scrambled
@@ -58,6 +58,15 @@ class PathSearch:
         recalls = (sum(chance * (1 - apart**runs) for chance, apart in cases) for runs in count())
         return next(runs for runs, recall in enumerate(recalls) if recall >= self.recall)
 
+    @property
+    def band_tokens(self) -> int:
+        """How wide the bands of a sketch can be if linked pairs with no equal band make a thousandth of the misses."""
+        allowed = (1 - self.recall) / 1000
+        for width in range(SKETCH_TOKENS, 0, -1):
+            if (1 - self.threshold**width) ** (SKETCH_TOKENS // width) <= allowed:
+                return width
+        return 0
+
     def _agreement_odds(self) -> list[float]:
         """The distribution of the number of tokens that a pair at the threshold shares."""
         share, tokens = self.threshold, SKETCH_TOKENS
@@ -97,6 +106,13 @@ def candidate_links(sketches: DataFrame, search: PathSearch) -> DataFrame:
     return reduce(DataFrame.unionByName, links, searched)
 
 
+def sketch_bands(search: PathSearch) -> Column:
+    """Hashes of the bands of `sketch`. Under a threshold too low for any band to be safe, all sketches get the same."""
+    band_bytes = 2 * search.band_tokens
+    starts = range(1, 2 * SKETCH_TOKENS - band_bytes + 2, band_bytes) if band_bytes else [1]
+    return F.array(*[F.xxhash64(F.lit(start), F.substring("sketch", start, band_bytes)) for start in starts])
+
+
 def _split(members: DataFrame, threshold: float) -> DataFrame:
     """The members of the buckets one step further down. A bucket samples `1 / threshold` tokens on average."""
     luck = F.shiftrightunsigned("path", 11) / 2**53

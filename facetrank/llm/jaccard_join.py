@@ -7,6 +7,8 @@
 4. A group that needs several tiles is first compared with its most copied member. The Jaccard distance
    obeys the triangle inequality, so the *core* of those within half the allowed distance are all linked
    to each other, and need no tiles among themselves.
+5. In a group of many blocks, a node visits only those in which some sketch has a band equal to its own.
+   So a long chain of revisions costs as much as its links, and not the square of its length.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from facetrank.graph.components import group_labels
 from facetrank.llm.batches import batches_of, rows_of, slices
-from facetrank.llm.chosen_path import PathSearch, candidate_links
+from facetrank.llm.chosen_path import PathSearch, candidate_links, sketch_bands
 from facetrank.llm.frames import or_empty, packed, settled, unpacked
 from facetrank.llm.shingles import connected_labels, shingle_sets, similarities, sketch
 from facetrank.runtime.concurrency import parallelism
@@ -33,13 +35,17 @@ from facetrank.runtime.concurrency import parallelism
 # In the size of a tile, what a node counts for besides its shingles.
 _NODE_LOAD = 256
 _SUSPECTS_PER_TASK = 100_000
+_BLOCKS_PER_MASK = 64
 _VERIFIED = pa.schema({"node": pa.int64(), "other": pa.int64(), "n_links": pa.int64()})
 
 
 @dataclass(frozen=True)
 class JoinSettings(PathSearch):
+    """A tile holds two blocks of about `block_shingles`. Up to `few_blocks`, a group's nodes simply visit them all."""
+
     shingle_words: int = 5
     block_shingles: int = 2**19
+    few_blocks: int = 8
 
 
 def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -79,14 +85,16 @@ def _classes(docs: DataFrame, settings: JoinSettings, core_similarity: float) ->
     nodes = distinct.agg(F.min("key").alias("key"), F.count("*").alias("copies"))
     nodes = settled(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    suspects = group_labels(candidate_links(nodes.select("node", "sketch"), settings))
+    sketches = nodes.select("node", "sketch")
+    suspects = group_labels(candidate_links(sketches, settings))
     # Suspects are usually few, and their tables should not be strewn over as many files as the corpus is.
     tasks = suspects.count() // _SUSPECTS_PER_TASK + 1
     suspects = settled(nodes.drop("sketch").join(suspects, "node").repartition(tasks))
     members = settled(suspects.join(texts, "key").select("label", "node", "text"))
     cores = _cores(suspects, members, settings, core_similarity, tasks)
     placed = suspects.join(cores.select("node", F.lit(True).alias("in_core")), "node", "left").fillna(False)
-    verified = settled(_verify(placed, members, settings, tasks).union(cores).repartition(tasks))
+    visits = _visits(placed, sketches, settings, tasks)
+    verified = settled(_verify(visits, members, settings).union(cores).repartition(tasks))
 
     link_counts = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = settled(
@@ -125,17 +133,47 @@ def _cores(suspects: DataFrame, members: DataFrame, settings: JoinSettings, leas
     return cores.join(totals, "other").select("node", "other", (F.col("total") - F.col("copies")).alias("n_links"))
 
 
-def _verify(suspects: DataFrame, members: DataFrame, settings: JoinSettings, tasks: int) -> DataFrame:
-    """Cut each group into blocks, the core's last, and compare every two in a tile unless both are of the core."""
+def _visits(suspects: DataFrame, sketches: DataFrame, settings: JoinSettings, tasks: int) -> DataFrame:
+    """Cut each group into blocks, the core's last, and give each node its `block` and the `partners` that it visits."""
     in_core, outer, inner, lot = F.col("in_core"), F.col("outer"), F.col("inner"), F.xxhash64("node")
     counts = [_blocks(settings, ~in_core).alias("outer"), _blocks(settings, in_core).alias("inner")]
     blocks = settled(suspects.groupBy("label").agg(*counts).where(outer > 0).coalesce(tasks))
+    block = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    placed = suspects.join(blocks, "label").withColumn("block", block)
+
+    all_partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
+    has_many = outer + inner > settings.few_blocks
+    visits = placed.where(~has_many).withColumn("partners", all_partners)
+    if blocks.where(has_many).isEmpty():
+        return visits
+    choosy = settled(placed.where(has_many).join(sketches, "node"))
+    return visits.unionByName(choosy.drop("sketch").join(_likely_partners(choosy, settings), "node"))
+
+
+def _likely_partners(placed: DataFrame, settings: JoinSettings) -> DataFrame:
+    """For each `node` lists of the blocks that hold one of its bands. A node of the core needs none of the core's.
+
+    Sets of blocks are bit masks, so that a band which every block holds still joins few rows.
+    """
+    band = ["label", "band", "in_core"]
+    bands = placed.withColumn("band", F.explode(sketch_bands(settings)))
+    place = (F.col("block") % _BLOCKS_PER_MASK).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    held = settled(bands.groupBy(*band, (F.col("block") - place).alias("base")).agg(F.bit_or(bit).alias("mask")))
+
+    sides = F.when(F.col("in_core"), F.lit([False])).otherwise(F.lit([False, True]))
+    found = bands.withColumn("in_core", F.explode(sides)).join(held, band)
+    masks = found.groupBy("node", "base").agg(F.bit_or("mask").alias("mask"))
+    places = F.filter(F.lit(list(range(_BLOCKS_PER_MASK))), lambda at: F.bit_get("mask", at) == 1)
+    return masks.select("node", F.transform(places, lambda at: F.col("base") + at).alias("partners"))
+
+
+def _verify(visits: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Compare nodes exactly, in a tile for every two blocks of which one visits the other."""
     tile = ["label", "row", "column"]
     tiles = (
-        suspects.join(blocks, "label")
-        .join(members.drop("label"), "node")
-        .withColumn("block", F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)))
+        visits.join(members.drop("label"), "node")
+        .withColumn("partner", F.explode("partners"))
         .withColumns({"row": F.least("block", "partner"), "column": F.greatest("block", "partner")})
         .select(*tile, "block", "node", "copies", "text")
         .repartition(parallelism(members.sparkSession), *tile)

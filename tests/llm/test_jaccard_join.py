@@ -40,7 +40,12 @@ def near_copies():
 
 
 @pytest.mark.parametrize(
-    "settings", [JoinSettings(), JoinSettings(small_bucket=4, task_bucket=30, block_shingles=8000)]
+    "settings",
+    [
+        JoinSettings(),
+        JoinSettings(small_bucket=4, task_bucket=30, block_shingles=8000),
+        JoinSettings(block_shingles=700, few_blocks=1),
+    ],
 )
 def test_equals_brute_force_with_small_and_tiled_groups(spark, settings):
     rows = near_copies()
@@ -70,6 +75,27 @@ def test_close_copies_are_counted_without_a_tile(spark, monkeypatch):
     assert bag(similarity_classes(docs).drop("doc_id")) == {(0, 6000, 5999): 6000}
 
 
+def test_a_chain_of_revisions_costs_as_much_as_its_links(spark, monkeypatch):
+    visits, verify_tiles = spark.sparkContext.accumulator(0), jaccard_join._verify_tiles
+
+    def counted(batch):
+        visits.add(len(batch))
+        return batch
+
+    monkeypatch.setattr(jaccard_join, "_verify_tiles", lambda own, batches: verify_tiles(own, map(counted, batches)))
+    # Each revision moves on by six words, which links it to just the one before and the one after.
+    length, words = 2000, prose(5, 12_100).split()
+    docs = frame(spark, [(step, " ".join(words[6 * step : 6 * step + 80])) for step in range(length)])
+    classes = similarity_classes(docs, JoinSettings(block_shingles=4000))
+    assert bag(classes.drop("doc_id")) == {(0, length, 2): length - 2, (0, length, 1): 2}
+    # The chain fills 166 blocks, but a revision has words in common with only 24 others.
+    assert visits.value <= 25 * length
+
+
+def test_bands_narrow_as_the_threshold_falls():
+    assert [JoinSettings(threshold).band_tokens for threshold in (1, 0.8, 0.5, 0.05)] == [128, 4, 2, 0]
+
+
 def test_more_recall_takes_more_runs():
     assert 1 == JoinSettings(threshold=1).runs < JoinSettings(recall=0.9).runs < JoinSettings().runs
 
