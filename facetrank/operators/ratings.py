@@ -49,10 +49,13 @@ def sorted_out(raw_ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Of valid ratings, each user's latest for each movie; at equal times, the highest."""
+    # One number orders by time and then rating. Unlike a struct, it lets Spark aggregate without sorting.
+    # It is exact, since a double from 0.5 to 5 is a whole number, below 2^56, of steps of 2^-53.
+    precedence = F.unix_micros("ts").cast("decimal(19)") * 2**56 + (F.col("rating") * 2**53).cast("long")
     return (
-        ratings.groupBy("userId", "movieId")
-        .agg(F.max(F.struct("ts", "rating")).alias("latest"))
-        .select("userId", "movieId", "latest.rating", "latest.ts")
+        ratings.withColumn("precedence", precedence)
+        .groupBy("userId", "movieId")
+        .agg(F.max_by("rating", "precedence").alias("rating"), F.max("ts").alias("ts"))
     )
 
 

@@ -8,10 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from facetrank.operators.ratings import current_ratings
 from facetrank.operators.skew import join_summary, take_rows, top_k_per_group
 from facetrank.runtime import scratch
 from facetrank.runtime.concurrency import together
-from tests.support import assert_same_rows, executed_plan, settings
+from tests.support import assert_same_rows, executed_plan, settings, table
 
 SMALL_SKEW_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -36,6 +37,15 @@ def test_groups_are_trimmed_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in plan
 
 
+@pytest.mark.parametrize("second", [-62_000_000_000, 0, 253_402_300_799])
+def test_the_latest_rating_is_found_exactly_without_a_sort(spark, second):
+    given = [("5", second - 1), ("0.5", second), ("0.5000000000000001", second), ("0.5", second)]
+    current = current_ratings(table(spark, "raw_ratings", [("1", "2", rating, str(at)) for rating, at in given]))
+    current = current.select("rating", F.unix_seconds("ts"))
+    assert "Sort" not in executed_plan(current)
+    assert current.collect() == [(0.5000000000000001, second)]
+
+
 def test_a_large_k_gives_the_same_ranks_without_a_window_over_the_group(spark, skewed):
     order = [F.desc("id")]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
