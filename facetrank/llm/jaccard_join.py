@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby, pairwise
 
@@ -36,12 +36,14 @@ from facetrank.runtime.concurrency import parallelism
 _NODE_LOAD = 256
 _SUSPECTS_PER_TASK = 100_000
 _BLOCKS_PER_MASK = 64
+# Cutting blocks finer to occupy idle tasks copies a large group's texts up to this many times as often.
+_FINEST_CUT = 4
 _VERIFIED = pa.schema({"node": pa.int64(), "other": pa.int64(), "n_links": pa.int64()})
 
 
 @dataclass(frozen=True)
 class JoinSettings(PathSearch):
-    """A tile holds two blocks of about `block_shingles`. Up to `few_blocks`, a group's nodes simply visit them all."""
+    """A tile holds two blocks of up to `block_shingles`. Up to `few_blocks`, a group's nodes simply visit them all."""
 
     shingle_words: int = 5
     block_shingles: int = 2**19
@@ -90,6 +92,7 @@ def _classes(docs: DataFrame, settings: JoinSettings, core_similarity: float) ->
     # Suspects are usually few, and their tables should not be strewn over as many files as the corpus is.
     tasks = suspects.count() // _SUSPECTS_PER_TASK + 1
     suspects = settled(nodes.drop("sketch").join(suspects, "node").repartition(tasks))
+    settings = _with_fair_blocks(settings, suspects)
     members = settled(suspects.join(texts, "key").select("label", "node", "text"))
     cores = _cores(suspects, members, settings, core_similarity, tasks)
     placed = suspects.join(cores.select("node", F.lit(True).alias("in_core")), "node", "left").fillna(False)
@@ -112,10 +115,20 @@ def _classes(docs: DataFrame, settings: JoinSettings, core_similarity: float) ->
     return rows.withColumn("first", F.coalesce("first", "key")).fillna({"class_size": 1, "n_links": 0})
 
 
+def _load(settings: JoinSettings) -> Column:
+    return F.least(F.col("n_shingles") + _NODE_LOAD, F.lit(settings.block_shingles))
+
+
 def _blocks(settings: JoinSettings, among: Column) -> Column:
     """An aggregate of how many blocks some of a group's nodes fill."""
-    load = F.least(F.col("n_shingles") + _NODE_LOAD, F.lit(settings.block_shingles))
-    return F.ceil(F.sum(F.when(among, load).otherwise(0)) / settings.block_shingles)
+    return F.ceil(F.sum(F.when(among, _load(settings)).otherwise(0)) / settings.block_shingles)
+
+
+def _with_fair_blocks(settings: JoinSettings, suspects: DataFrame) -> JoinSettings:
+    """Smaller blocks if one would exceed a task's share of the suspects, so that a large group is shared out."""
+    share = (suspects.agg(F.sum(_load(settings))).first()[0] or 0) // parallelism(suspects.sparkSession)
+    smallest = max(settings.block_shingles // _FINEST_CUT, 1)
+    return replace(settings, block_shingles=min(max(share, smallest), settings.block_shingles))
 
 
 def _cores(suspects: DataFrame, members: DataFrame, settings: JoinSettings, least: float, tasks: int) -> DataFrame:
@@ -170,13 +183,15 @@ def _likely_partners(placed: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _verify(visits: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
     """Compare nodes exactly, in a tile for every two blocks of which one visits the other."""
-    tile = ["label", "row", "column"]
+    tile, tasks = ["label", "row", "column"], parallelism(members.sparkSession)
+    # A group's tiles are dealt to the tasks in turn. By their hashes, some task would get several of the largest.
+    number = F.shiftright(F.col("column") * (F.col("column") + 1), 1) + F.col("row")
     tiles = (
         visits.join(members.drop("label"), "node")
         .withColumn("partner", F.explode("partners"))
         .withColumns({"row": F.least("block", "partner"), "column": F.greatest("block", "partner")})
         .select(*tile, "block", "node", "copies", "text")
-        .repartition(parallelism(members.sparkSession), *tile)
+        .repartitionById(tasks, F.pmod(F.hash("label") + number, F.lit(tasks)).cast("int"))
         .sortWithinPartitions(*tile, "block", "node")
     )
     return tiles.mapInArrow(partial(_verify_tiles, settings), from_arrow_schema(_VERIFIED))
