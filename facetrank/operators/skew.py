@@ -24,6 +24,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     return rows.join(summary.repartition(parallelism(rows.sparkSession)), on, how)
 
 
+def look_up(rows: DataFrame, details: DataFrame, on: str | list[str]) -> DataFrame:
+    """Join rows to a far smaller table of `details`. The rows are not sorted, so a hot key takes no memory."""
+    return rows.join(details.hint("shuffle_hash"), on)
+
+
 def map_side_limit(rows: DataFrame) -> int:
     """The largest `k` for which Spark trims each group to its first `k` rows in every task, before the shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from facetrank.functions.keys import name_key
 from facetrank.operators.credits import ACTOR
-from facetrank.operators.skew import join_summary, map_side_limit, top_k_per_group
-from facetrank.runtime.concurrency import together
+from facetrank.operators.skew import join_summary, look_up, map_side_limit, top_k_per_group
+from facetrank.runtime.concurrency import tasks_for, together
 from facetrank.runtime.scratch import materialize
 from facetrank.search import scoring
 from facetrank.search.catalogue import Catalogue
@@ -64,33 +64,40 @@ class PoolRanker:
         return ranked.union(self._rank(searches.where(is_long), long_depth, rows_per_movie)) if long_depth else ranked
 
     def _rank(self, searches: DataFrame, depth: int, rows_per_movie: int | None) -> DataFrame:
+        spark, number = searches.sparkSession, F.monotonically_increasing_id()
         split, rows = together(
-            searches.sparkSession,
-            lambda: materialize(self._matcher.split_searches(searches, "pool")),
+            spark,
+            lambda: materialize(self._matcher.split_searches(searches, "pool").withColumn("search", number)),
             lambda: self._rows(rows_per_movie or depth),
         )
-        found = self._matcher.rare_hits(split).unionByName(
-            self._best_by_common_terms(split, rows, depth), allowMissingColumns=True
-        )
-        hits = found.groupBy("search_key", "pool", *COMMON_PART, "k", "movieId").agg(*match_counts())
+        # There are dozens of hits to a search, so they carry only its number, and meet its terms when they are ranked.
+        hit = ["search", "pool", "movieId"]
+        rare = self._matcher.rare_hits(split).select(*hit, "term_kind", "from_crew")
+        found = materialize(rare.unionByName(self._best_by_common_terms(split, rows, depth), allowMissingColumns=True))
+        tasks = tasks_for(spark, found.count())
+        hits = found.repartition(tasks, "search").groupBy(*hit).agg(*match_counts())
+        matches = look_up(hits, rows, ["pool", "movieId"]).drop("pool").repartition(tasks, "search")
+        best = _first_k(with_common_matches(matches.join(split, "search")), ["search"], depth)
         search = ["search_key", "pool"]
-        best = _first_k(with_common_matches(hits.join(rows, ["pool", "movieId"])), search, depth)
-        answers = best.select(*search, "rank", "score", *SHOWN, *MATCH_COUNTS)
-        answered = join_summary(searches.withColumn("search_key", search_key()), answers, search)
+        answers = materialize(best.select(*search, "rank", "score", *SHOWN, *MATCH_COUNTS))
+        answered = searches.withColumn("search_key", search_key()).join(answers, search)
         return answered.where(F.col("rank") <= F.col("k")).drop("search_key")
 
     def _rows(self, depth: int) -> DataFrame:
         """The coded candidates, less those that `depth` better rows of their own id rule out."""
         if depth <= self._prepared_depth:
             return self._prepared
-        contenders = self._best_by_merit(self._candidates, "movieId", depth).drop("place")
+        contenders = self._best_by_merit(self._candidates, "movieId", depth, scoring.tie_breaks()).drop("place")
         return materialize(self._matcher.with_codes(contenders))
 
     def _best_by_common_terms(self, split: DataFrame, rows: DataFrame, depth: int) -> DataFrame:
         """Each search's best movies if its rare terms matched nothing; worked out once for searches that agree."""
         part, shortlist = [*COMMON_PART, "pool"], ["combination", "pool"]
         parts = self._matcher.with_combinations(split.groupBy(*part).agg(F.max("k").alias("k")))
-        holders = self._matcher.holders(parts.select(shortlist).distinct(), rows, "pool")
+        tasks = tasks_for(split.sparkSession, _listed_rows(split, rows))
+        holders = self._matcher.holders(parts.select(shortlist).distinct(), rows, "pool", tasks=tasks)
+        # Only ids are passed on, so the rows of one id need no order among themselves.
+        lists = self._best_by_merit(holders.drop(*SHOWN[1:], "crew_codes"), "combination", depth, [F.asc("movieId")])
         parts = parts.withColumns(
             {
                 "matched_names": shared("combination", "name_codes"),
@@ -99,22 +106,26 @@ class PoolRanker:
             }
         )
         # A movie is on several of a search's shortlists. Take it from the one that names all it matches.
-        shortlisted = join_summary(parts, self._best_by_merit(holders, "combination", depth), shortlist).where(
+        shortlisted = join_summary(parts, lists, shortlist).where(
             (F.col("place") <= F.col("k")) & ~F.arrays_overlap("codes", "other_codes")
         )
-        best = _first_k(shortlisted, part, depth).select(*part, "rank", "movieId")
-        return join_summary(split, best, part).where(F.col("rank") <= F.col("k"))
-
-    def _best_by_merit(self, rows: DataFrame, key: str, depth: int) -> DataFrame:
+        scored = shortlisted.select(*part, "k", "movieId", F.round(_score(), scoring.SCORE_DECIMALS).alias("score"))
+        ranked = top_k_per_group(scored.repartition(tasks, *part), part, [F.desc("score"), F.asc("movieId")], depth)
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "movieId")))["movieId"]
+        best = ranked.where(F.col("rank") <= F.col("k")).groupBy(*part).agg(in_order.alias("best"))
+        own = F.explode(F.slice("best", 1, F.col("k"))).alias("movieId")
+        return join_summary(split, best, part).select("search", "pool", own)
+
+    def _best_by_merit(self, rows: DataFrame, key: str, depth: int, tie_breaks: Sequence[Column]) -> DataFrame:
         """The rows that can make a top `depth` when all rows of their key match equally, with their best `place`."""
         group = [key, "pool"]
-        best = top_k_per_group(rows, group, [F.desc("merit"), *scoring.tie_breaks()], depth, "place")
+        best = top_k_per_group(rows, group, [F.desc("merit"), *tie_breaks], depth, "place")
         if not self._has_near_ties:
             return best
         # Rounding can let a row of marginally less merit tie and then win by its id, so those stay in too.
         lowest = materialize(best.groupBy(*group).agg(F.min("merit").alias("lowest_merit")))
         near = rows.join(lowest, group).where(F.col("merit") >= F.col("lowest_merit") - TIE_MARGIN)
-        kept = top_k_per_group(near, [*group, "merit"], scoring.tie_breaks(), depth, "place")
+        kept = top_k_per_group(near, [*group, "merit"], tie_breaks, depth, "place")
         return kept.select(*rows.columns, F.lit(1).alias("place"))
 
 
@@ -169,9 +180,20 @@ def with_cast_counts(results: DataFrame, roles: DataFrame) -> DataFrame:
     return join_summary(results, counts, result, "left").fillna(0, ["matched_actors"])
 
 
+def _listed_rows(split: DataFrame, rows: DataFrame) -> int:
+    """About how many rows are sorted into shortlists or, if that is more, taken from them."""
+    holders = rows.agg(F.sum(2 * F.size("codes") + 1).alias("rows"))
+    parts = split.groupBy(*COMMON_PART, "pool").agg(F.least(F.max("k"), F.lit(map_side_limit(split))).alias("k"))
+    taken = parts.agg(F.sum(F.col("k") * (F.size("name_codes") + F.size("genre_codes") + 1)))
+    return holders.union(taken).agg(F.max("rows")).first()[0] or 0
+
+
+def _score() -> Column:
+    return scoring.total_score(F.col("name_weight"), F.col("genre_weight"), F.col("merit"))
+
+
 def _first_k(matches: DataFrame, search: Sequence[str], depth: int) -> DataFrame:
-    score = scoring.total_score(F.col("name_weight"), F.col("genre_weight"), F.col("merit"))
-    ranked = top_k_per_group(matches.withColumn("score", score), search, scoring.result_order(), depth)
+    ranked = top_k_per_group(matches.withColumn("score", _score()), search, scoring.result_order(), depth)
     return ranked.where(F.col("rank") <= F.col("k"))
 
 

@@ -124,17 +124,22 @@ class Matcher:
         combined = {"combination": F.sort_array(F.concat(names.codes, genres.codes)), "sign": names.sign * genres.sign}
         return parts.withColumns(combined).drop("of_name_codes", "of_genre_codes")
 
-    def holders(self, combinations: DataFrame, coded_movies: DataFrame, *within: str) -> DataFrame:
+    def holders(
+        self, combinations: DataFrame, coded_movies: DataFrame, *within: str, tasks: int | None = None
+    ) -> DataFrame:
         """Join each `combination` to the movies that hold all of it, by way of its least frequent term.
 
         A long list is salted by its length. The empty combination always comes back, with every movie.
+        A caller that sorts the result says how many `tasks` should share the join.
         """
         length = F.pow(2, F.shiftright("code", _SERIAL_BITS) / _STEPS_PER_DOUBLING)
         salts = F.ceil(length / _MOVIES_PER_SALT)
         anchored = combinations.where(F.size("combination") > 0).withColumn("code", F.get("combination", 0))
         anchored = anchored.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        postings = spread(coded_movies).withColumn("code", F.explode("codes"))
+        postings = (coded_movies if tasks else spread(coded_movies)).withColumn("code", F.explode("codes"))
         postings = postings.withColumn("salt", F.pmod(F.xxhash64("movieId"), salts))
+        if tasks:
+            postings, anchored = (side.repartition(tasks, "code", "salt", *within) for side in (postings, anchored))
         # Written out term by term, because a lambda here would take the join out of generated code.
         members = [F.get("combination", place) for place in range(1, _SPELT_OUT_MEMBERS)]
         holds = [member.isNull() | F.array_contains("codes", member) for member in members]

@@ -11,7 +11,7 @@ from facetrank.operators.indexes import genre_pairs, genre_sets
 from facetrank.operators.ratings import genre_profiles, is_liked
 from facetrank.operators.skew import join_summary, top_k_per_group
 from facetrank.operators.unseen import first_unseen
-from facetrank.runtime.concurrency import spread, together
+from facetrank.runtime.concurrency import spread, tasks_for, together
 from facetrank.runtime.scratch import materialize
 from facetrank.search import scoring
 from facetrank.search.batch import Ranker
@@ -51,7 +51,9 @@ def similar_movies(
         .join(terms, "movieId", "left")
         .select(F.col("movieId").alias("source_id"), "k", *_search_for(F.col("leading"), F.col("genre_set")))
     )
-    others = ranker.rank(spread(materialize(searches)), rows_per_movie=k).where(F.col("movieId") != F.col("source_id"))
+    searches = materialize(searches)
+    others = ranker.rank(spread(searches), rows_per_movie=k).where(F.col("movieId") != F.col("source_id"))
+    others = others.repartition(tasks_for(searches.sparkSession, k * searches.count()), "source_id")
     ranked = top_k_per_group(others.withColumnRenamed("rank", "place"), ["source_id"], [F.asc("place")], k)
     return ranked.select("source_id", "rank", "score", "movieId")
 

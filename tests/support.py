@@ -88,6 +88,11 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(result: DataFrame) -> int:
+    """The most rows that one task of a query's last stage returns."""
+    return max(result.rdd.glom().map(len).collect())
+
+
 def _ordered(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple[str, str]:
         floats = [round(value, 6) + 0.0 for value in row if isinstance(value, float)]
