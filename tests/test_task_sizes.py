@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from facetrank.operators.ratings import latest_ratings
 from facetrank.search import shelves
 from facetrank.search.catalogue import Catalogue
 from tests.support import assert_same_rows, largest_share
@@ -33,3 +35,10 @@ def test_similar_movies_are_ranked_in_small_shares(spark, catalogue):
     others = {source: [movie for movie in range(11) if movie != source][:10] for source in range(200)}
     assert_same_rows(similar.drop("score"), [(key, *entry) for key in others for entry in enumerate(others[key], 1)])
     assert largest_share(similar) < 250
+
+
+def test_latest_ratings_are_found_in_small_shares(ratings):
+    earlier = ratings.withColumns({"rating": F.lit(1.0), "ts": F.timestamp_seconds(F.lit(1))})
+    latest = latest_ratings(ratings.withColumn("ts", F.timestamp_seconds(F.lit(2))).union(earlier))
+    assert_same_rows(latest.drop("ts"), ratings)
+    assert largest_share(latest) < 100
