@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from facetrank.operators import indexes, ratings, reports
 from facetrank.plans.inputs import Inputs
+from facetrank.runtime.scratch import materialize
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +18,7 @@ def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's taste by genre, from their ratings."""
     inputs = Inputs(spark, data_dir)
-    return ratings.genre_profiles(inputs.ratings(), inputs.genre_index())
+    return ratings.genre_profiles(materialize(inputs.ratings().drop("ts")), inputs.genre_index())
 
 
 def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from facetrank.operators.ratings import latest_ratings
+from facetrank.operators.ratings import genre_profiles, latest_ratings
 from facetrank.search import shelves
 from facetrank.search.catalogue import Catalogue
 from tests.support import assert_same_rows, largest_share
@@ -37,6 +37,12 @@ def test_similar_movies_are_ranked_in_small_shares(spark, catalogue):
     assert largest_share(similar) < 250
 
 
+def test_genre_profiles_are_summed_in_small_shares(catalogue, ratings):
+    profiles = genre_profiles(ratings, catalogue.genre_index)
+    assert_same_rows(profiles, [(user, "A", 2, 2, 4.5, 1.0) for user in range(1000)])
+    assert largest_share(profiles) < 100
+
+
 def test_latest_ratings_are_found_in_small_shares(ratings):
     earlier = ratings.withColumns({"rating": F.lit(1.0), "ts": F.timestamp_seconds(F.lit(1))})
     latest = latest_ratings(ratings.withColumn("ts", F.timestamp_seconds(F.lit(2))).union(earlier))
