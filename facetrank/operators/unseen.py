@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetrank.operators.skew import top_k_per_group
-from facetrank.runtime.concurrency import parallelism, spread
+from facetrank.runtime.concurrency import parallelism, spread, tasks_for
 from facetrank.runtime.scratch import materialize
 
 Ranking = Callable[[DataFrame, int], DataFrame]
@@ -30,8 +30,11 @@ def first_unseen(readers: DataFrame, seen: DataFrame, k: int, ranking: Ranking)
     """
     depth = _HEAD + k
     heads = _entries(readers, ranking, depth)
+    seen_in_heads = materialize(seen.join(heads.select("movieId").distinct(), "movieId", "left_semi"))
+    tasks = tasks_for(readers.sparkSession, seen_in_heads.count() + readers.count())
+    readers = readers.repartition(tasks, "userId")
     met = (
-        seen.join(heads.select("movieId"), "movieId", "left_semi")
+        seen_in_heads.repartition(tasks, "userId")
         .join(readers, "userId")
         .join(heads, ["chart", "movieId"])
         .groupBy("userId")
@@ -53,6 +56,7 @@ def first_unseen(readers: DataFrame, seen: DataFrame, k: int, ranking: Ranking)
     while not waiting.isEmpty():
         depth *= _DEEPENING
         entries = _entries(waiting, ranking, depth)
+        seen = materialize(seen.join(waiting, "userId", "left_semi"))
         unseen = _whole_charts(waiting, entries).join(seen, ["userId", "movieId"], "left_anti")
         found = materialize(top_k_per_group(unseen, ["userId"], [F.asc("place")], k))
         short = waiting.join(found.where(F.col("rank") == k), "userId", "left_anti")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from facetrank.operators import unseen
 from facetrank.operators.ratings import genre_profiles, latest_ratings
+from facetrank.runtime.scratch import materialize
 from facetrank.search import shelves
 from facetrank.search.catalogue import Catalogue
 from tests.support import assert_same_rows, largest_share
@@ -43,6 +45,20 @@ def test_genre_profiles_are_summed_in_small_shares(catalogue, ratings):
     assert largest_share(profiles) < 100
 
 
+def test_readers_are_placed_in_small_shares(spark, ratings, monkeypatch):
+    def ranking(charts, depth):
+        return charts.crossJoin(spark.range(depth).selectExpr("int(id + 1) rank", "-id score", "id movieId"))
+
+    stored = []
+    monkeypatch.setattr(unseen, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    readers = spark.range(1000).selectExpr("id userId", "'A' chart")
+    lists = unseen.first_unseen(materialize(readers.coalesce(1)), ratings.drop("rating"), 1, ranking)
+    expected = [(user, min({0, 1, 2} - {2 * user % 7, (2 * user + 1) % 7})) for user in range(1000)]
+    assert_same_rows(lists.select("userId", "movieId"), expected)
+    (placed,) = [rows for rows in stored if "met" in rows.columns]
+    assert largest_share(placed) < 100
+
+
 def test_latest_ratings_are_found_in_small_shares(ratings):
     earlier = ratings.withColumns({"rating": F.lit(1.0), "ts": F.timestamp_seconds(F.lit(1))})
     latest = latest_ratings(ratings.withColumn("ts", F.timestamp_seconds(F.lit(2))).union(earlier))
