@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from facetrank.operators import indexes, updates
 from facetrank.operators.credits import flatten_roles
-from facetrank.operators.skew import top_k_per_group
+from facetrank.operators.skew import look_up, top_k_per_group
 from facetrank.operators.timelines import join_during, running
-from facetrank.runtime.concurrency import together
+from facetrank.runtime.concurrency import tasks_for, together
 from facetrank.runtime.scratch import materialize, materialize_all
 from facetrank.search import scoring
 from facetrank.search.batch import TIE_MARGIN, check_weights
@@ -109,8 +109,12 @@ def rank_as_of(history: History, searches: DataFrame, weights: Weights = STANDAR
         lambda: _shortlisted(matcher, asked, rows, moments, _period_starts(states, first), weights, depth),
     )
     found = by_rare_terms.unionByName(by_common_terms.select("query_id", "state"), allowMissingColumns=True)
-    matches = found.groupBy("query_id", "state").agg(*match_counts()).join(rows, "state").join(asked, "query_id")
-    scaled = with_common_matches(matches).join(moments, "moment").withColumns(scoring.scaled_columns())
+    found = materialize(found.select("query_id", "state", "term_kind", "from_crew"))
+    tasks = tasks_for(searches.sparkSession, found.count())
+    hits = found.repartition(tasks, "query_id").groupBy("query_id", "state").agg(*match_counts())
+    matches = look_up(hits, rows, "state").repartition(tasks, "query_id")
+    matches = matches.join(asked.join(moments, "moment"), "query_id")
+    scaled = with_common_matches(matches).withColumns(scoring.scaled_columns())
     ranked = top_k_per_group(scaled.withColumn("score", weights.score()), ["query_id"], scoring.result_order(), depth)
     return ranked.where(F.col("rank") <= F.col("k"))
 

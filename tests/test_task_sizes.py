@@ -10,7 +10,10 @@ from facetrank.operators.ratings import genre_profiles, latest_ratings
 from facetrank.runtime.scratch import materialize
 from facetrank.search import shelves
 from facetrank.search.catalogue import Catalogue
-from tests.support import assert_same_rows, largest_share
+from facetrank.search.live import History, rank_as_of
+from facetrank.search.terms import keyed_searches
+from tests import samples
+from tests.support import assert_same_rows, largest_share, table
 
 
 @pytest.fixture(autouse=True)
@@ -59,6 +62,17 @@ def test_readers_are_placed_in_small_shares(spark, ratings, monkeypatch):
     assert largest_share(placed) < 100
 
 
+def test_live_searches_are_ranked_in_small_shares(spark, catalogue):
+    names = catalogue.actor_index.select("name_norm", "movieId")
+    feeds = table(spark, "movie_updates", []), table(spark, "credit_updates", [])
+    requests = table(spark, "search_requests", [(number, samples.at(number), None, "A", 10) for number in range(200)])
+    searches = keyed_searches(requests, "query_id", "requested_at")
+    ranked = rank_as_of(History.of(catalogue.movies, names, names, *feeds), searches)
+    ranked = ranked.select("query_id", "rank", "movieId")
+    assert_same_rows(ranked, [(number, movie + 1, movie) for number in range(200) for movie in range(10)])
+    assert largest_share(ranked) < 250
+
+
 def test_latest_ratings_are_found_in_small_shares(ratings):
     earlier = ratings.withColumns({"rating": F.lit(1.0), "ts": F.timestamp_seconds(F.lit(1))})
     latest = latest_ratings(ratings.withColumn("ts", F.timestamp_seconds(F.lit(2))).union(earlier))
