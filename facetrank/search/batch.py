@@ -23,10 +23,11 @@ SHOWN = ["movieId", "title", "year", "vote_average", "vote_count"]
 
 # Merits further apart than this stay apart when scores are rounded.
 TIE_MARGIN = 2 * 10.0**-scoring.SCORE_DECIMALS
+_NEARLY_TIES = "nearly_ties"
 
 
 class PoolRanker:
-    """Ranks every search of a table within its `pool`: a set of candidates that have been `weighted`.
+    """Ranks every search of a table within its `pool`: a set of candidates, `weighted` and `with_near_ties`.
 
     Among movies that match the same terms, only *merit* decides: the rating and recency part of the
     score, which no search can change. So a winner is either found by a rare term, or is among
@@ -34,8 +35,8 @@ class PoolRanker:
     there would match at least as much and beat it. Only these few are scored.
     """
 
-    def __init__(self, matcher: Matcher, pools: DataFrame, near_ties: bool):
-        self._matcher, self._candidates, self._has_near_ties = matcher, pools, near_ties
+    def __init__(self, matcher: Matcher, pools: DataFrame):
+        self._matcher, self._candidates = matcher, pools
         self._prepared: DataFrame | None = None
         self._prepared_depth = 0
 
@@ -120,13 +121,15 @@ class PoolRanker:
         """The rows that can make a top `depth` when all rows of their key match equally, with their best `place`."""
         group = [key, "pool"]
         best = top_k_per_group(rows, group, [F.desc("merit"), *tie_breaks], depth, "place")
-        if not self._has_near_ties:
+        if _NEARLY_TIES not in rows.columns:
             return best
         # Rounding can let a row of marginally less merit tie and then win by its id, so those stay in too.
-        lowest = materialize(best.groupBy(*group).agg(F.min("merit").alias("lowest_merit")))
-        near = rows.join(lowest, group).where(F.col("merit") >= F.col("lowest_merit") - TIE_MARGIN)
+        best = materialize(best)
+        lowest = best.where(F.col("place") == depth).select(*group, (F.col("merit") - TIE_MARGIN).alias("floor"))
+        near = rows.where(_NEARLY_TIES).join(lowest, group, "left")
+        near = near.where(F.isnull("floor") | (F.col("merit") >= F.col("floor"))).drop("floor")
         kept = top_k_per_group(near, [*group, "merit"], tie_breaks, depth, "place")
-        return kept.select(*rows.columns, F.lit(1).alias("place"))
+        return best.where(~F.col(_NEARLY_TIES)).unionByName(kept)
 
 
 class Ranker(PoolRanker):
@@ -135,12 +138,12 @@ class Ranker(PoolRanker):
     def __init__(self, catalogue: Catalogue, *weightings: Weights, term_split: TermSplit | None = None):
         self._weightings = weightings or (STANDARD_WEIGHTS,)
         check_weights(*weightings)
-        matcher, (pools, near_ties) = together(
+        matcher, pools = together(
             catalogue.movies.sparkSession,
             lambda: Matcher(catalogue, term_split),
             lambda: _pool_per_weighting(catalogue.candidates, self._weightings),
         )
-        super().__init__(matcher, pools, near_ties)
+        super().__init__(matcher, pools)
 
     def rank(self, searches: DataFrame, rows_per_movie: int | None = None) -> DataFrame:
         """The rankings, numbered from 0 by their `weighting`."""
@@ -162,12 +165,19 @@ def weighted(weights: Weights) -> list[Column]:
     ]
 
 
-def has_near_ties(pools: DataFrame) -> bool:
-    """Whether two merits of a pool may nearly tie. Such merits lie in one cell of a grid, or in neighbouring cells."""
+def with_near_ties(pools: DataFrame) -> DataFrame:
+    """Mark the rows whose merit may nearly tie with a greater one of their pool, if there are any such rows.
+
+    Such merits lie in one cell of a grid, or in neighbouring cells.
+    """
     cell = F.floor(F.col("merit") / TIE_MARGIN)
     cells = pools.select("pool", "merit", F.explode(F.array(cell, cell + 1)).alias("cell"))
-    spreads = cells.groupBy("pool", "cell").agg((F.max("merit") - F.min("merit")).alias("spread"))
-    return not spreads.where(F.col("spread") > 0).isEmpty()
+    spreads = cells.groupBy("pool", "cell").agg((F.max("merit") > F.min("merit")).alias(_NEARLY_TIES))
+    crowded = materialize(spreads.where(_NEARLY_TIES))
+    if crowded.isEmpty():
+        return pools
+    marked = pools.withColumn("cell", cell + 1).join(crowded, ["pool", "cell"], "left")
+    return marked.drop("cell").fillna(False, [_NEARLY_TIES])
 
 
 def with_cast_counts(results: DataFrame, roles: DataFrame) -> DataFrame:
@@ -197,11 +207,10 @@ def _first_k(matches: DataFrame, search: Sequence[str], depth: int) -> DataFrame
     return ranked.where(F.col("rank") <= F.col("k"))
 
 
-def _pool_per_weighting(candidates: DataFrame, weightings: Sequence[Weights]) -> tuple[DataFrame, bool]:
+def _pool_per_weighting(candidates: DataFrame, weightings: Sequence[Weights]) -> DataFrame:
     # The statistics are fixed here, so that every later job computes the very same merits.
     statistics = candidates.agg(scoring.scale()).first()["scale"].asDict()
     scale = F.struct(*[F.lit(value).cast("double").alias(name) for name, value in statistics.items()])
     scaled = candidates.withColumn("scale", scale).withColumns(scoring.scaled_columns())
     merits = [F.struct(F.lit(number).alias("pool"), *weighted(weights)) for number, weights in enumerate(weightings)]
-    pools = scaled.select(*SHOWN, F.inline(F.array(*merits)))
-    return pools, has_near_ties(pools)
+    return with_near_ties(scaled.select(*SHOWN, F.inline(F.array(*merits))))

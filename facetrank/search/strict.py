@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from facetrank.runtime.scratch import materialize, materialize_all
 from facetrank.search import scoring
-from facetrank.search.batch import SHOWN, PoolRanker, check_weights, has_near_ties, weighted
+from facetrank.search.batch import SHOWN, PoolRanker, check_weights, weighted, with_near_ties
 from facetrank.search.catalogue import Catalogue
 from facetrank.search.matcher import COMMON_PART, Matcher, TermSplit, search_key, with_common_matches
 from facetrank.search.scoring import STANDARD_WEIGHTS, Weights
@@ -29,26 +29,32 @@ def rank_strictly(
         return F.when(F.col(flag), F.col(keys)).otherwise(F.array())
 
     names, genres = demanded("all_names", "name_keys"), demanded("all_genres", "genre_keys")
-    searches = materialize(searches.where(F.col("k") > 0).withColumn("pool", search_key(names, genres)))
+    searches = materialize(searches.where(F.col("k") > 0).withColumn("demand", search_key(names, genres)))
     demands = searches.withColumns(
         {"name_keys": names, "genre_keys": genres, "n_names": F.size(names), "n_genres": F.size(genres)}
     )
     matcher = Matcher(catalogue, term_split)
-    survivors = materialize(_survivors(matcher, catalogue, demands).join(catalogue.candidates.select(SHOWN), "movieId"))
-    scaled = survivors.join(materialize(survivors.groupBy("pool").agg(scoring.scale())), "pool")
-    pools = scaled.withColumns(scoring.scaled_columns()).select("pool", *SHOWN, *weighted(weights))
-    return PoolRanker(matcher, pools, has_near_ties(pools)).rank(searches).drop("pool")
+    # Pools go by number, since every survivor and every hit carries its pool along.
+    split, movies = materialize_all(
+        matcher.split_searches(demands).withColumn("pool", F.monotonically_increasing_id()),
+        matcher.with_codes(catalogue.candidates.select("movieId").distinct()),
+    )
+    survivors = materialize(_survivors(matcher, split, movies).join(catalogue.candidates.select(SHOWN), "movieId"))
+    scales = materialize(survivors.groupBy("pool").agg(scoring.scale()))
+    scaled = survivors.join(scales, "pool").withColumns(scoring.scaled_columns())
+    met = split.join(scales, "pool", "left_semi").select(F.col("search_key").alias("demand"), "pool")
+    pools, searches = materialize_all(
+        scaled.select("pool", *SHOWN, *weighted(weights)), searches.join(met, "demand").drop("demand")
+    )
+    return PoolRanker(matcher, with_near_ties(pools)).rank(searches).drop("pool")
 
 
-def _survivors(matcher: Matcher, catalogue: Catalogue, demands: DataFrame) -> DataFrame:
-    """Each distinct demand, as its `pool`, with the movies that meet it. They are found by its rarest terms."""
-    ids = catalogue.candidates.select("movieId").distinct()
-    split, movies = materialize_all(matcher.split_searches(demands), matcher.with_codes(ids))
-    hits = matcher.rare_hits(split).groupBy("search_key", *COMMON_PART, "movieId").agg(*match_counts())
+def _survivors(matcher: Matcher, split: DataFrame, movies: DataFrame) -> DataFrame:
+    """The `pool` of each split demand with the coded movies that meet it. They are found by its rarest terms."""
+    hits = matcher.rare_hits(split).groupBy("pool", *COMMON_PART, "movieId").agg(*match_counts())
     by_rare_terms = with_common_matches(hits.join(movies, "movieId")).where(has_all_names() & has_all_genres())
 
     all_common = split.withColumn("combination", F.sort_array(F.concat("name_codes", "genre_codes")))
     all_common = all_common.where(F.size("combination") == F.col("n_names") + F.col("n_genres"))
     by_common_terms = matcher.holders(all_common.select("combination"), movies).join(all_common, "combination")
-    found = [rows.select(F.col("search_key").alias("pool"), "movieId") for rows in (by_rare_terms, by_common_terms)]
-    return found[0].union(found[1])
+    return by_rare_terms.select("pool", "movieId").union(by_common_terms.select("pool", "movieId"))

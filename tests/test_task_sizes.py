@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from facetrank.operators import unseen
 from facetrank.operators.ratings import genre_profiles, latest_ratings
 from facetrank.runtime.scratch import materialize
-from facetrank.search import shelves
+from facetrank.search import batch, shelves
 from facetrank.search.catalogue import Catalogue
 from facetrank.search.live import History, rank_as_of
 from facetrank.search.terms import keyed_searches
@@ -73,6 +73,12 @@ def test_live_searches_are_ranked_in_small_shares(spark, catalogue):
     assert largest_share(ranked) < 250
 
 
+def test_a_near_tie_concerns_only_the_rows_that_it_could_lift(spark):
+    merits = [(0, 1.0, True), (0, 1.0 + 1e-10, False), (0, 0.5, False), (0, 0.5, False), (1, 1.0, False)]
+    pools = spark.createDataFrame([row[:2] for row in merits], "pool bigint, merit double")
+    assert_same_rows(batch.with_near_ties(pools), merits)
+
+
 def test_latest_ratings_are_found_in_small_shares(ratings):
     earlier = ratings.withColumns({"rating": F.lit(1.0), "ts": F.timestamp_seconds(F.lit(1))})
     latest = latest_ratings(ratings.withColumn("ts", F.timestamp_seconds(F.lit(2))).union(earlier))
