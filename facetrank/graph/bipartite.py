@@ -6,24 +6,34 @@ Every node of a two-sided graph has a value x, and they satisfy
 
 The left side follows directly from the right, so it is eliminated, and conjugate gradients solve for
 the right. That takes a handful of passes over the edges where plain iteration takes dozens.
+
+The edges are packed once into blocks, each with all edges of its left nodes. A pass sends a block the
+values of its right nodes and gets one sum back for each, so nothing is joined or shuffled edge by edge.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from facetrank.operators.skew import join_summary
+from facetrank.runtime.concurrency import tasks_for
 from facetrank.runtime.scratch import materialize
 
 _MOST_STEPS = 200
+# An edge is so much smaller than a usual row. The larger a block, the more edges share each value sent to it.
+_EDGES_PER_ROW = 4
 
 
 @dataclass(frozen=True)
 class BipartiteSystem:
-    """`edges` is a stored table of distinct `left` and `right` nodes with a `load`."""
+    """`edges` is a stored table of distinct `left` and `right` nodes with a `load`, none of them null."""
 
     edges: DataFrame
     coupling: float
@@ -57,43 +67,104 @@ class BipartiteSystem:
 
     def solve_left(self, right: DataFrame) -> DataFrame:
         """Each `left` node's `degree` and `value`, given the solved right side."""
-        return (
-            self.edges.join(right.select("right", "value"), "right")
-            .groupBy("left")
-            .agg(F.count("*").alias("degree"), F.sum(F.col("load") + self.coupling * F.col("value")).alias("pull"))
-            .select("left", "degree", ((self.base + F.col("pull")) / self._weight()).alias("value"))
-        )
+        coupling, ridge = self.coupling, self.ridge
+
+        def solve(_, values, left, degrees, pulls, places):
+            pulls = pulls + coupling * np.add.reduceat(values[places], degrees.cumsum() - degrees)
+            return {"left": left, "degree": degrees, "value": pulls / (degrees + ridge)}
+
+        blocks = self._blocks.select("block", "left", "degrees", "pulls", "places")
+        sent = right.join(self._right_nodes.select("right", "blocks"), "right")
+        return self._visit(blocks, sent, "value", solve, f"left {self._type_of('left')}, degree bigint, value double")
 
     def _weight(self) -> Column:
         return F.col("degree") + self.ridge
 
-    def _first_state(self, tolerance: float, relative: bool) -> DataFrame:
-        left = (
-            self.edges.groupBy("left")
-            .agg(F.count("*").alias("degree"), (self.base + F.sum("load")).alias("pull"))
-            .withColumns({"alone": F.col("pull") / self._weight(), "echo": F.col("degree") / self._weight()})
-            .select("left", "alone", "echo")
+    def _type_of(self, side: str) -> str:
+        return self.edges.schema[side].dataType.simpleString()
+
+    @cached_property
+    def _block_count(self) -> int:
+        return tasks_for(self.edges.sparkSession, ceil(self.edges.count() / _EDGES_PER_ROW))
+
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        # With twice as many tasks as blocks, few blocks hash to the same one.
+        return rows.repartition(2 * self._block_count, "block").groupBy("block")
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        """One row per block. Its edges come by `left` node, as the `places` of their ends in the sorted `right`."""
+        coupling, ridge, base = self.coupling, self.ridge, self.base
+
+        def pack(edges):
+            edges = edges.sort_by("left")
+            left, starts, degrees = np.unique(edges["left"].to_numpy(), return_index=True, return_counts=True)
+            right, places = np.unique(edges["right"].to_numpy(), return_inverse=True)
+            loads = edges["load"].to_numpy()
+            pulls, weights = base + np.add.reduceat(loads, starts), degrees + ridge
+            lists = {
+                "left": left,
+                "degrees": degrees,
+                "pulls": pulls,
+                "places": places.astype(np.int32),
+                "right": right,
+                "degree": np.bincount(places),
+                "residual": np.bincount(places, loads + coupling * np.repeat(pulls / weights, degrees)),
+                "echo": np.bincount(places, np.repeat(degrees / weights, degrees)),
+            }
+            row = {name: pa.ListArray.from_arrays([0, len(items)], pa.array(items)) for name, items in lists.items()}
+            return pa.table({"block": edges["block"][:1], **row})
+
+        schema = (
+            f"block int, left array<{self._type_of('left')}>, degrees array<bigint>, pulls array<double>,"
+            f" places array<int>, right array<{self._type_of('right')}>, degree array<bigint>,"
+            " residual array<double>, echo array<double>"
         )
-        right = (
-            join_summary(self.edges, left, "left")
+        block = F.pmod(F.xxhash64("left"), F.lit(self._block_count)).cast("int").alias("block")
+        edges = self.edges.select(block, "left", "right", F.col("load").cast("double"))
+        return materialize(self._by_block(edges).applyInArrow(pack, schema))
+
+    @cached_property
+    def _right_nodes(self) -> DataFrame:
+        """Each `right` node with its sums over all edges, and the `blocks` that hold those."""
+        shares = self._blocks.select("block", F.inline(F.arrays_zip("right", "degree", "residual", "echo")))
+        return materialize(
+            shares.repartition(2 * self._block_count, "right")
             .groupBy("right")
             .agg(
-                F.count("*").alias("degree"),
-                (self.base + F.sum(F.col("load") + self.coupling * F.col("alone"))).alias("residual"),
+                F.sum("degree").alias("degree"),
+                (self.base + F.sum("residual")).alias("residual"),
                 F.sum("echo").alias("echo"),
+                F.sort_array(F.collect_list("block")).alias("blocks"),
             )
         )
+
+    def _visit(self, blocks: DataFrame, nodes: DataFrame, value: str, work: Callable, schema: str) -> DataFrame:
+        """The columns that `work` makes of each block's `right` nodes, their `values` and the block's own lists."""
+
+        def visit(block, sent):
+            sent = sent.sort_by("right")
+            lists = {name: block[name][0].values.to_numpy(zero_copy_only=False) for name in block.column_names[1:]}
+            return pa.table(work(sent["right"], sent[value].to_numpy(), **lists))
+
+        sent = nodes.select(F.explode("blocks").alias("block"), "right", value)
+        return self._by_block(blocks).cogroup(self._by_block(sent)).applyInArrow(visit, schema)
+
+    def _first_state(self, tolerance: float, relative: bool) -> DataFrame:
         yardstick = F.col("residual") if relative else self._weight() - self.coupling**2 * F.col("echo")
         start = {"allowance": tolerance * yardstick, "value": F.lit(0.0), "direction": F.lit(0.0)}
-        return materialize(right.withColumns(start).drop("echo"))
+        return self._right_nodes.withColumns(start).drop("echo")
 
     def _with_image(self, state: DataFrame) -> DataFrame:
         """Add the reduced matrix times `direction`: one trip to the left side and back."""
-        there = (
-            self.edges.join(state.select("right", "direction"), "right")
-            .groupBy("left")
-            .agg((F.sum("direction") / (F.count("*") + self.ridge)).alias("echo"))
-        )
-        back = join_summary(self.edges, there, "left").groupBy("right").agg(F.sum("echo").alias("echo"))
+        ridge = self.ridge
+
+        def round_trip(right, values, degrees, places):
+            there = np.add.reduceat(values[places], degrees.cumsum() - degrees) / (degrees + ridge)
+            return {"right": right, "echo": np.bincount(places, np.repeat(there, degrees))}
+
+        blocks = self._blocks.select("block", "degrees", "places")
+        echoes = self._visit(blocks, state, "direction", round_trip, f"right {self._type_of('right')}, echo double")
+        back = echoes.groupBy("right").agg(F.sum("echo").alias("echo"))
         image = self._weight() * F.col("direction") - self.coupling**2 * F.col("echo")
         return materialize(state.join(back, "right").withColumn("image", image).drop("echo"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from facetrank.graph.bipartite import BipartiteSystem
 from facetrank.operators import unseen
 from facetrank.operators.ratings import genre_profiles, latest_ratings
 from facetrank.runtime.scratch import materialize
@@ -79,6 +80,16 @@ def test_a_near_tie_concerns_only_the_rows_that_it_could_lift(spark):
     assert_same_rows(batch.with_near_ties(pools), merits)
 
 
+def test_offsets_are_solved_in_small_blocks(spark):
+    edges = spark.range(8000).selectExpr("id div 2 AS left", "id % 2 AS right", "2D * (id % 2) - 1 AS load")
+    system = BipartiteSystem(edges, coupling=-1.0, ridge=10.0)
+    right = system.solve_right(1e-9)
+    assert_same_rows(right, [(0, 4000, -4000 / 4010), (1, 4000, 4000 / 4010)])
+    left = system.solve_left(right)
+    assert_same_rows(left, [(node, 2, 0.0) for node in range(4000)])
+    assert largest_share(left) < 1000
+
+
 def test_latest_ratings_are_found_in_small_shares(ratings):
     earlier = ratings.withColumns({"rating": F.lit(1.0), "ts": F.timestamp_seconds(F.lit(1))})
     latest = latest_ratings(ratings.withColumn("ts", F.timestamp_seconds(F.lit(2))).union(earlier))
