@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,7 +128,7 @@ def _without_outdated_neighbours(ratings: DataFrame) -> DataFrame:
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ordered = pa.table(batch).sort_by([("ts", "ascending"), ("rating", "ascending")])
-            voters = ordered.append_column("row", pa.array(range(len(ordered)))).group_by(["userId", "movieId"])
+            voters = ordered.append_column("row", pa.array(np.arange(len(ordered)))).group_by(["userId", "movieId"])
             yield from ordered.take(voters.aggregate([("row", "max")])["row_max"]).to_batches()
 
     return ratings.mapInArrow(thin, ratings.schema)

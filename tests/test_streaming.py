@@ -8,6 +8,7 @@ from pathlib import Path
 from queue import Queue
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from facetrank.plans import streams
 from facetrank.sources.inputs import stream_input
@@ -137,6 +138,15 @@ def test_a_flood_of_re_ratings_leaves_little_state(spark, tmp_path):
     assert max(path.stat().st_size for path in tmp_path.rglob("*.changelog")) < 1000
 
 
+def test_votes_are_stored_without_a_lookup_to_count_them(spark, tmp_path, monkeypatch):
+    reports, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: reports.extend(query.recentProgress) or stop(query))
+    deliver(spark, tmp_path, "raw_ratings", [(str(user), "2", "3", "100") for user in range(50)])
+    assert streams.stream_movie_rating_totals(spark, str(tmp_path), str(tmp_path / "out")).first()[:3] == (2, 50, 3.0)
+    (state,) = reports[0].stateOperators
+    assert state.numRowsUpdated == 50 and state.numRowsTotal <= 0
+
+
 def test_a_polling_job_runs_until_it_is_stopped(spark, tmp_path):
     deliver(spark, tmp_path, "search_requests", [(1, at(0))])
     sizes: Queue[int] = Queue()
