@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from facetrank.graph.bipartite import BipartiteSystem
+from facetrank.learning.rating_offsets import predict_ratings
 from facetrank.operators import unseen
 from facetrank.operators.ratings import genre_profiles, latest_ratings
+from facetrank.runtime import concurrency
 from facetrank.runtime.scratch import materialize
 from facetrank.search import batch, shelves
 from facetrank.search.catalogue import Catalogue
@@ -90,6 +92,14 @@ def test_offsets_are_solved_in_small_blocks(spark):
     assert largest_share(left) < 1000
 
 
+def test_training_does_not_go_back_to_the_ratings_in_every_pass(spark, ratings):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda user: reads.add(1) or user, "bigint").asNondeterministic()
+    predicted = predict_ratings(ratings.withColumn("userId", counted("userId")), ratings).collect()
+    assert len(predicted) == 2000 and all(4 < row.predicted < 5 for row in predicted)
+    assert reads.value == 2000
+
+
 def test_latest_ratings_are_found_in_small_shares(ratings):
     earlier = ratings.withColumns({"rating": F.lit(1.0), "ts": F.timestamp_seconds(F.lit(1))})
     latest = latest_ratings(ratings.withColumn("ts", F.timestamp_seconds(F.lit(2))).union(earlier))
