@@ -7,20 +7,26 @@ Every node of a two-sided graph has a value x, and they satisfy
 The left side follows directly from the right, so it is eliminated, and conjugate gradients solve for
 the right. That takes a handful of passes over the edges where plain iteration takes dozens.
 
-The edges are packed once into blocks, each with all edges of its left nodes. A pass sends a block the
-values of its right nodes and gets one sum back for each, so nothing is joined or shuffled edge by edge.
+The nodes of each side are dealt into blocks, and a left block is packed once with all edges of its nodes.
+A left and a right block are partners if an edge joins them, and both list the right nodes that they share
+in the same order. So the blocks stay where they are, and in a pass partners swap parcels of bare numbers:
+one each way for a shared node, which is at most 16 bytes for an edge however many blocks there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetrank.runtime.concurrency import tasks_for
@@ -29,6 +35,11 @@ from facetrank.runtime.scratch import materialize
 _MOST_STEPS = 200
 # An edge is so much smaller than a usual row. The larger a block, the more edges share each value sent to it.
 _EDGES_PER_ROW = 4
+_PARCELS = "block int, sender int, values array<double>"
+_ROUTES = "partners array<int>, sizes array<bigint>, places array<int>"
+
+# The tasks' helpers travel with each job, so that executors need only the third-party packages.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
@@ -47,7 +58,27 @@ class BipartiteSystem:
         within a share of the row sums bound the absolute error by that share, and residuals within
         a share of a positive right-hand side bound the relative error.
         """
-        state = self._first_state(tolerance, relative)
+        with (
+            self._kept_in_place(self._left_blocks, "degrees") as left_blocks,
+            self._kept_in_place(self._right_blocks, "right") as right_blocks,
+        ):
+            return self._settle(self._first_state(tolerance, relative), left_blocks, right_blocks)
+
+    def solve_left(self, right: DataFrame) -> DataFrame:
+        """Each `left` node's `degree` and `value`, given the solved right side."""
+        coupling, ridge = self.coupling, self.ridge
+
+        def solve(block, values):
+            degrees, places = _items(block, "degrees"), _items(block, "places")
+            pulls = _items(block, "pulls") + coupling * np.add.reduceat(values[places], degrees.cumsum() - degrees)
+            return pa.table({"left": _items(block, "left"), "degree": degrees, "value": pulls / (degrees + ridge)})
+
+        right_blocks = self._by_block(self._right_blocks.select("block", "partners", "sizes", "places", "right"))
+        left_blocks = self._by_block(self._left_blocks.select("block", "left", "degrees", "pulls", "places"))
+        schema = f"left {self._type_of('left')}, degree bigint, value double"
+        return self._deliver(self._send(right_blocks, right, "value"), left_blocks, solve, schema)
+
+    def _settle(self, state: DataFrame, left_blocks: DataFrame, right_blocks: DataFrame) -> DataFrame:
         residual, weight = F.col("residual"), self._weight()
         previous_energy = None
         for _ in range(_MOST_STEPS):
@@ -57,7 +88,8 @@ class BipartiteSystem:
             if not unsettled:
                 return state.select("right", "degree", "value")
             carried = energy / previous_energy if previous_energy else 0.0
-            state = self._with_image(state.withColumn("direction", residual / weight + carried * F.col("direction")))
+            state = state.withColumn("direction", residual / weight + carried * F.col("direction"))
+            state = self._with_image(state, left_blocks, right_blocks)
             step = energy / state.agg(F.sum(F.col("direction") * F.col("image"))).first()[0]
             state = state.withColumns(
                 {"value": F.col("value") + step * F.col("direction"), "residual": residual - step * F.col("image")}
@@ -65,106 +97,169 @@ class BipartiteSystem:
             previous_energy = energy
         raise ArithmeticError(f"The system did not settle within {_MOST_STEPS} steps.")
 
-    def solve_left(self, right: DataFrame) -> DataFrame:
-        """Each `left` node's `degree` and `value`, given the solved right side."""
-        coupling, ridge = self.coupling, self.ridge
-
-        def solve(_, values, left, degrees, pulls, places):
-            pulls = pulls + coupling * np.add.reduceat(values[places], degrees.cumsum() - degrees)
-            return {"left": left, "degree": degrees, "value": pulls / (degrees + ridge)}
-
-        blocks = self._blocks.select("block", "left", "degrees", "pulls", "places")
-        sent = right.join(self._right_nodes.select("right", "blocks"), "right")
-        return self._visit(blocks, sent, "value", solve, f"left {self._type_of('left')}, degree bigint, value double")
-
     def _weight(self) -> Column:
         return F.col("degree") + self.ridge
 
     def _type_of(self, side: str) -> str:
         return self.edges.schema[side].dataType.simpleString()
 
+    def _sums_schema(self) -> str:
+        sums = "degree array<bigint>, residual array<double>, echo array<double>"
+        return f"right array<{self._type_of('right')}>, {sums}"
+
     @cached_property
     def _block_count(self) -> int:
         return tasks_for(self.edges.sparkSession, ceil(self.edges.count() / _EDGES_PER_ROW))
 
-    def _by_block(self, rows: DataFrame) -> GroupedData:
+    def _block_of(self, side: str) -> Column:
+        return F.pmod(F.xxhash64(side), F.lit(self._block_count)).cast("int")
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
         # With twice as many tasks as blocks, few blocks hash to the same one.
-        return rows.repartition(2 * self._block_count, "block").groupBy("block")
+        return rows.repartition(2 * self._block_count, "block")
 
     @cached_property
-    def _blocks(self) -> DataFrame:
-        """One row per block. Its edges come by `left` node, as the `places` of their ends in the sorted `right`."""
+    def _left_blocks(self) -> DataFrame:
+        """One row per block. Its edges come by `left` node, as the `places` of their ends in `right`.
+
+        `right` holds a sorted run of nodes for each of the `partners`, and `sizes` are the lengths of those runs.
+        """
         coupling, ridge, base = self.coupling, self.ridge, self.base
 
         def pack(edges):
             edges = edges.sort_by("left")
             left, starts, degrees = np.unique(edges["left"].to_numpy(), return_index=True, return_counts=True)
-            right, places = np.unique(edges["right"].to_numpy(), return_inverse=True)
+            right, firsts, places = np.unique(edges["right"].to_numpy(), return_index=True, return_inverse=True)
+            homes = edges["partner"].to_numpy()[firsts]
+            partners, sizes = np.unique(homes, return_counts=True)
+            by_partner = np.argsort(homes, kind="stable")
+            right, places = right[by_partner], np.argsort(by_partner)[places]
             loads = edges["load"].to_numpy()
             pulls, weights = base + np.add.reduceat(loads, starts), degrees + ridge
-            lists = {
-                "left": left,
-                "degrees": degrees,
-                "pulls": pulls,
-                "places": places.astype(np.int32),
-                "right": right,
-                "degree": np.bincount(places),
-                "residual": np.bincount(places, loads + coupling * np.repeat(pulls / weights, degrees)),
-                "echo": np.bincount(places, np.repeat(degrees / weights, degrees)),
-            }
-            row = {name: pa.ListArray.from_arrays([0, len(items)], pa.array(items)) for name, items in lists.items()}
-            return pa.table({"block": edges["block"][:1], **row})
+            return _block_row(
+                edges["block"],
+                partners=partners,
+                sizes=sizes,
+                places=places.astype(np.int32),
+                left=left,
+                degrees=degrees,
+                pulls=pulls,
+                right=right,
+                degree=np.bincount(places),
+                residual=np.bincount(places, loads + coupling * np.repeat(pulls / weights, degrees)),
+                echo=np.bincount(places, np.repeat(degrees / weights, degrees)),
+            )
 
         schema = (
-            f"block int, left array<{self._type_of('left')}>, degrees array<bigint>, pulls array<double>,"
-            f" places array<int>, right array<{self._type_of('right')}>, degree array<bigint>,"
-            " residual array<double>, echo array<double>"
+            f"block int, {_ROUTES}, left array<{self._type_of('left')}>, degrees array<bigint>,"
+            f" pulls array<double>, {self._sums_schema()}"
         )
-        block = F.pmod(F.xxhash64("left"), F.lit(self._block_count)).cast("int").alias("block")
-        edges = self.edges.select(block, "left", "right", F.col("load").cast("double"))
-        return materialize(self._by_block(edges).applyInArrow(pack, schema))
+        edges = self.edges.select(self._block_of("left").alias("block"), "left", "right", F.col("load").cast("double"))
+        edges = self._by_block(edges).withColumn("partner", self._block_of("right"))
+        return materialize(edges.groupBy("block").applyInArrow(pack, schema))
 
     @cached_property
-    def _right_nodes(self) -> DataFrame:
-        """Each `right` node with its sums over all edges, and the `blocks` that hold those."""
-        shares = self._blocks.select("block", F.inline(F.arrays_zip("right", "degree", "residual", "echo")))
-        return materialize(
-            shares.repartition(2 * self._block_count, "right")
-            .groupBy("right")
-            .agg(
-                F.sum("degree").alias("degree"),
-                (self.base + F.sum("residual")).alias("residual"),
-                F.sum("echo").alias("echo"),
-                F.sort_array(F.collect_list("block")).alias("blocks"),
+    def _right_blocks(self) -> DataFrame:
+        """One row per block, with its sorted `right` nodes and their sums over all edges.
+
+        `places` holds a run of those nodes for each of the `partners`, and `sizes` are the lengths of those runs.
+        """
+        sums = ("degree", "residual", "echo")
+
+        def share_out(batches):
+            for batch in batches:
+                for row in range(len(batch)):
+                    block = batch.slice(row, 1)
+                    yield from _parcels(block, **{name: _items(block, name) for name in ("right", *sums)}).to_batches()
+
+        def pack(parcels):
+            parcels = parcels.sort_by("sender")
+            right, places = np.unique(_items(parcels, "right"), return_inverse=True)
+            degree, residual, echo = (np.bincount(places, _items(parcels, name)) for name in sums)
+            return _block_row(
+                parcels["block"],
+                partners=parcels["sender"].to_numpy(),
+                sizes=pc.list_value_length(parcels["right"]).to_numpy().astype(np.int64),
+                places=places.astype(np.int32),
+                right=right,
+                degree=degree.astype(np.int64),
+                residual=residual,
+                echo=echo,
             )
-        )
 
-    def _visit(self, blocks: DataFrame, nodes: DataFrame, value: str, work: Callable, schema: str) -> DataFrame:
-        """The columns that `work` makes of each block's `right` nodes, their `values` and the block's own lists."""
+        shares = self._left_blocks.select("block", "partners", "sizes", "right", *sums)
+        parcels = self._by_block(shares.mapInArrow(share_out, f"block int, sender int, {self._sums_schema()}"))
+        return materialize(parcels.groupBy("block").applyInArrow(pack, f"block int, {_ROUTES}, {self._sums_schema()}"))
+
+    @contextmanager
+    def _kept_in_place(self, blocks: DataFrame, nodes: str) -> Iterator[DataFrame]:
+        """The blocks' routes and their list of `nodes`, cached in the partitions that their parcels arrive in."""
+        placed = self._by_block(blocks.select("block", "partners", "sizes", "places", nodes))
+        placed = placed.sortWithinPartitions("block").persist()
+        try:
+            # The planner relies on the partitioning of a cache only once that is filled.
+            placed.count()
+            yield placed
+        finally:
+            placed.unpersist()
+
+    def _send(self, right_blocks: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
+        """Parcels that bring every left block the `value` of its right `nodes`."""
+
+        def send(block, own):
+            values = own[value].take(pc.index_in(pc.list_flatten(block["right"]), own["right"])).to_numpy()
+            return _parcels(block, values=values[_items(block, "places")])
+
+        nodes = self._by_block(nodes.select(self._block_of("right").alias("block"), "right", value))
+        return right_blocks.groupBy("block").cogroup(nodes.groupBy("block")).applyInArrow(send, _PARCELS)
 
-        def visit(block, sent):
-            sent = sent.sort_by("right")
-            lists = {name: block[name][0].values.to_numpy(zero_copy_only=False) for name in block.column_names[1:]}
-            return pa.table(work(sent["right"], sent[value].to_numpy(), **lists))
+    def _deliver(self, parcels: DataFrame, blocks: DataFrame, work: Callable, schema: str) -> DataFrame:
+        """The rows that `work` makes of each block and the values in its parcels, partner by partner."""
 
-        sent = nodes.select(F.explode("blocks").alias("block"), "right", value)
-        return self._by_block(blocks).cogroup(self._by_block(sent)).applyInArrow(visit, schema)
+        def deliver(block, received):
+            return work(block, _items(received.sort_by("sender"), "values"))
+
+        return blocks.groupBy("block").cogroup(self._by_block(parcels).groupBy("block")).applyInArrow(deliver, schema)
 
     def _first_state(self, tolerance: float, relative: bool) -> DataFrame:
+        nodes = self._right_blocks.select(F.inline(F.arrays_zip("right", "degree", "residual", "echo")))
+        nodes = nodes.withColumn("residual", self.base + F.col("residual"))
         yardstick = F.col("residual") if relative else self._weight() - self.coupling**2 * F.col("echo")
         start = {"allowance": tolerance * yardstick, "value": F.lit(0.0), "direction": F.lit(0.0)}
-        return self._right_nodes.withColumns(start).drop("echo")
+        return nodes.withColumns(start).drop("echo")
 
-    def _with_image(self, state: DataFrame) -> DataFrame:
+    def _with_image(self, state: DataFrame, left_blocks: DataFrame, right_blocks: DataFrame) -> DataFrame:
         """Add the reduced matrix times `direction`: one trip to the left side and back."""
         ridge = self.ridge
 
-        def round_trip(right, values, degrees, places):
+        def round_trip(block, values):
+            degrees, places = _items(block, "degrees"), _items(block, "places")
             there = np.add.reduceat(values[places], degrees.cumsum() - degrees) / (degrees + ridge)
-            return {"right": right, "echo": np.bincount(places, np.repeat(there, degrees))}
+            return _parcels(block, values=np.bincount(places, np.repeat(there, degrees)))
+
+        def add_up(block, values):
+            return pa.table({"right": _items(block, "right"), "echo": np.bincount(_items(block, "places"), values)})
 
-        blocks = self._blocks.select("block", "degrees", "places")
-        echoes = self._visit(blocks, state, "direction", round_trip, f"right {self._type_of('right')}, echo double")
-        back = echoes.groupBy("right").agg(F.sum("echo").alias("echo"))
+        echoes = self._deliver(self._send(right_blocks, state, "direction"), left_blocks, round_trip, _PARCELS)
+        back = self._deliver(echoes, right_blocks, add_up, f"right {self._type_of('right')}, echo double")
+        # Hashed in as many tasks as the blocks take, since a sort in a fixed number of them would spill.
+        state, back = (rows.repartition(2 * self._block_count, "right") for rows in (state, back))
         image = self._weight() * F.col("direction") - self.coupling**2 * F.col("echo")
-        return materialize(state.join(back, "right").withColumn("image", image).drop("echo"))
+        return materialize(state.join(back.hint("shuffle_hash"), "right").withColumn("image", image).drop("echo"))
+
+
+def _items(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    """The lists of a column, end to end."""
+    return pc.list_flatten(rows[name]).to_numpy(zero_copy_only=False)
+
+
+def _block_row(block: pa.ChunkedArray, **lists: np.ndarray) -> pa.Table:
+    row = {name: pa.ListArray.from_arrays([0, len(items)], pa.array(items)) for name, items in lists.items()}
+    return pa.table({"block": block[:1], **row})
+
+
+def _parcels(block: pa.Table | pa.RecordBatch, **lists: np.ndarray) -> pa.Table:
+    """One row for each partner of a block, with its run of the `lists`."""
+    partners, ends = _items(block, "partners"), np.append(0, _items(block, "sizes").cumsum())
+    runs = {name: pa.ListArray.from_arrays(ends, pa.array(items)) for name, items in lists.items()}
+    return pa.table({"block": partners, "sender": pa.repeat(block["block"][0], len(partners)), **runs})

@@ -30,9 +30,10 @@ def debiased_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_rating_prediction(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """Each rating given after the end of training, beside what the earlier ratings predict for it."""
-    ratings = materialize(Inputs(spark, data_dir).ratings())
-    is_training = F.col("ts") < training_end
-    return rating_offsets.predict_ratings(ratings.where(is_training), ratings.where(~is_training).drop("ts"))
+    ratings = Inputs(spark, data_dir).ratings()
+    ratings = materialize(ratings.withColumn("is_training", F.col("ts") < training_end).drop("ts"))
+    later = ratings.where(~F.col("is_training")).drop("is_training")
+    return rating_offsets.predict_ratings(ratings.where("is_training"), later)
 
 
 def learn_user_recommendations(

@@ -88,6 +88,21 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """Run a query and give the size of all that it shuffled, before compression."""
+
+    def below(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return below(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(below(plan.children().apply(place)) for place in range(plan.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def largest_share(result: DataFrame) -> int:
     """The most rows that one task of a query's last stage returns."""
     return max(result.rdd.glom().map(len).collect())

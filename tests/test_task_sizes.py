@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from facetrank.graph import bipartite
 from facetrank.graph.bipartite import BipartiteSystem
 from facetrank.learning.rating_offsets import predict_ratings
 from facetrank.operators import unseen
@@ -16,7 +17,7 @@ from facetrank.search.catalogue import Catalogue
 from facetrank.search.live import History, rank_as_of
 from facetrank.search.terms import keyed_searches
 from tests import samples
-from tests.support import assert_same_rows, largest_share, table
+from tests.support import assert_same_rows, largest_share, shuffled_bytes, table
 
 
 @pytest.fixture(autouse=True)
@@ -100,6 +101,26 @@ def test_training_does_not_go_back_to_the_ratings_in_every_pass(spark, ratings):
     assert reads.value == 2000
 
 
+def test_a_pass_shuffles_bare_values_and_no_edges(spark, monkeypatch):
+    users, movies, blocks, passes = 200, 1000, 6, []
+
+    def measured(rows):
+        if "image" in rows.columns:
+            passes.append(shuffled_bytes(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(bipartite, "materialize", measured)
+    monkeypatch.setattr(bipartite, "tasks_for", lambda *_: blocks)
+    columns = [f"id div {movies} AS left", f"id % {movies} AS right", "2D * (id % 2) - 1 AS load"]
+    system = BipartiteSystem(spark.range(users * movies).selectExpr(*columns), coupling=-1.0, ridge=3.0)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    expected = [(movie, users, (2 * (movie % 2) - 1) * users / (users + 3)) for movie in range(movies)]
+    assert_same_rows(system.solve_right(1e-9), expected)
+    # A double each way for every block and movie, and the movie's own state.
+    assert 16 * blocks * movies <= max(passes) <= (16 * blocks + 128) * movies
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_latest_ratings_are_found_in_small_shares(ratings):
     earlier = ratings.withColumns({"rating": F.lit(1.0), "ts": F.timestamp_seconds(F.lit(1))})
     latest = latest_ratings(ratings.withColumn("ts", F.timestamp_seconds(F.lit(2))).union(earlier))
