co_liked_movies: count pairs in the task that makes them

Symptom: co_liked_movies shuffled 939 MB for 58 MB of ratings, and its largest task grew with the number of movie pairs.
Evidence: One exchange held 620 MB: 39.6 million partly counted pairs, of which 1.3 million reach three shared fans. The survivors were then shuffled whole once more before ranking.
Fix: Keep unfinished pairs out of the shuffle. Each movie is sent a list of each fan's more popular likes, and pairs are made, counted and filtered there, then trimmed to the leading ones before ranking. Tasks scale with the pairs, and no broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1883 -> 1296 s, shuffle 11.00 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.69 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 470 -> 285 MB; at 6 GB of input CPU 13074 -> 6352 s, shuffle 69.18 -> 32.90 GB, spill 81.67 -> 0.28 GB, read 8.72 -> 8.69 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 2786 -> 2786 MB; with hot keys, at 1 GB of input CPU 1240 -> 1048 s, shuffle 6.14 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.36 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 451 -> 264 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetrank.operators.skew import join_summary, top_k_per_group
-from facetrank.runtime.concurrency import parallelism
+from facetrank.runtime.concurrency import parallelism, tasks_for
 from facetrank.runtime.scratch import materialize
 
 # Owners of one element meet in tiles of about this many by this many, each of which can go to its own task.
@@ -69,9 +69,11 @@ def most_similar(rows: DataFrame, owner: str, element: str, k: int, minimum: int
     and `contenders` adds the few that can win without sharing one of those.
     """
     pairs = contenders(rows.select(F.col(owner).alias("owner"), F.col(element).alias("element")), k, minimum, crowd)
-    scored = pairs.groupBy("a", "b", "size_a", "size_b").agg(F.max("shared").alias("shared"))
-    ranked = top_k_per_group(scored.withColumn("similarity", _jaccard()), ["a"], [F.desc("similarity"), F.asc("b")], k)
-    return ranked.select("a", "rank", "b", "shared", "similarity")
+    best_first = [F.desc("similarity"), F.asc("b")]
+    # A pair has at most two rows, so an owner's first 2k rows hold the right ones of its k best partners.
+    leading = top_k_per_group(pairs.withColumn("similarity", _jaccard()), ["a"], best_first, 2 * k)
+    scored = leading.groupBy("a", "b").agg(F.max("shared").alias("shared"), F.max("similarity").alias("similarity"))
+    return top_k_per_group(scored, ["a"], best_first, k).select("a", "rank", "b", "shared", "similarity")
 
 
 def contenders(held: DataFrame, k: int, minimum: int, crowd: int = _TILE) -> DataFrame:
@@ -89,15 +91,21 @@ def contenders(held: DataFrame, k: int, minimum: int, crowd: int = _TILE) -> Dat
     listed = F.sort_array(F.collect_list("element")).alias("crowded")
     members = materialize(held.join(crowds, "element").groupBy("owner", "size").agg(listed))
 
-    plain = held.join(crowds, "element", "left_anti")
-    met = _meet(plain, plain, F.col("a.owner") < F.col("b.owner")).groupBy(*_pair_columns()).count()
-    for side in ("a", "b"):
-        met = met.join(members.select("owner", "crowded").toDF(side, f"crowded_{side}"), side, "left")
-    met = met.withColumn(
-        "shared", F.col("count") + F.zeroifnull(F.array_size(F.array_intersect("crowded_a", "crowded_b")))
-    )
+    def shared_with(crowded: Column | str) -> Column:
+        return F.col("count") + F.zeroifnull(F.array_size(crowded))
+
     both_ways = F.stack(F.lit(2), "a", "b", "size_a", "size_b", "b", "a", "size_b", "size_a")
-    met = met.where(F.col("shared") >= minimum).select(both_ways.alias("a", "b", "size_a", "size_b"), "shared")
+    met = (
+        _count_meetings(held.join(crowds, "element", "left_anti"))
+        .join(members.select("owner", "crowded").toDF("a", "crowded_a"), "a", "left")
+        # Most pairs fall short whatever `b` holds, and so never leave the task that counted them.
+        .where(shared_with("crowded_a") >= minimum)
+        .join(members.select("owner", "crowded").toDF("b", "crowded_b"), "b", "left")
+        .withColumn("shared", shared_with(F.array_intersect("crowded_a", "crowded_b")))
+        .where(F.col("shared") >= minimum)
+        .join(sizes.toDF("b", "size_b"), "b")
+        .select(both_ways.alias("a", "b", "size_a", "size_b"), "shared")
+    )
     members = members.where(F.size("crowded") >= minimum)
     return met if members.isEmpty() else met.unionByName(_by_crowded_elements(members, k, minimum))
 
@@ -185,20 +193,57 @@ def _with_holders(held: DataFrame) -> DataFrame:
     return join_summary(held, held.groupBy("element").agg(F.count("*").alias("holders")), "element")
 
 
+def _count_meetings(held: DataFrame) -> DataFrame:
+    """Each owner `a` of `size_a` with the `count` of elements that it shares with each later owner `b`.
+
+    Few pairs meet twice, so counting them before a shuffle saves little. Instead, each element sends each of its
+    owners a list of the later ones, and the pairs are made in the task that counts them. Owners are ordered by
+    size, so one that holds nearly every element comes last and is sent next to nothing.
+    """
+    spark = held.sparkSession
+    rows, partners = held.agg(F.count("*"), F.zeroifnull(F.sum(F.col("holders") - 1))).first()
+    # Both steps make far more than they read, so their tasks must not be merged by input size.
+    listing_tasks, counting_tasks = (max(parallelism(spark), tasks_for(spark, work)) for work in (rows, partners // 2))
+    tiles = (
+        held.withColumn("tile", _own_tile("holders"))
+        .repartition(listing_tasks, "element", "tile")
+        .groupBy("element", "tile", "holders")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "owner"))).alias("owners"))
+    )
+    within = tiles.select(F.posexplode("owners").alias("place", "own"), F.col("owners.owner").alias("ids"))
+    within = within.select("own", F.slice("ids", F.col("place") + 2, F.size("ids")).alias("later"))
+
+    # The tiles of an element that has several meet one another as single owners would.
+    several = tiles.where(F.col("holders") > _TILE).withColumnRenamed("tile", "owner")
+    across = _meet(several, several, F.col("a.owner") != F.col("b.owner"))
+    across = across.select(F.explode("a.owners").alias("own"), "b.owners")
+    across = across.select("own", F.filter("owners", lambda other: other > F.col("own"))["owner"].alias("later"))
+    return (
+        within.unionByName(across)
+        .select(F.col("own.owner").alias("a"), F.col("own.size").alias("size_a"), "later")
+        .repartition(counting_tasks, "a")
+        .select("a", "size_a", F.explode("later").alias("b"))
+        .where(F.col("a") != F.col("b"))
+        .groupBy("a", "size_a", "b")
+        .count()
+    )
+
+
+def _own_tile(rows: str) -> Column:
+    return F.pmod(F.xxhash64("owner"), F.ceil(F.col(rows) / _TILE))
+
+
 def _meet(a: DataFrame, b: DataFrame, condition: Column, in_a: str = "holders", in_b: str = "holders") -> DataFrame:
     """Join two sides, as `a` and `b`, on their element, salted by how many rows it has `in_a` and `in_b`."""
 
-    def own_tile(rows: str) -> Column:
-        return F.pmod(F.xxhash64("owner"), F.ceil(F.col(rows) / _TILE))
-
     def every_tile(rows: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(rows) / _TILE) - 1))
 
     key = ["element", "tile_a", "tile_b"]
     # The join's output far exceeds its input, so its tasks must not be merged by input size.
     tasks = parallelism(a.sparkSession)
-    a = a.select("*", own_tile(in_a).alias("tile_a"), every_tile(in_b).alias("tile_b")).repartition(tasks, *key)
-    b = b.select("*", every_tile(in_a).alias("tile_a"), own_tile(in_b).alias("tile_b")).repartition(tasks, *key)
+    a = a.select("*", _own_tile(in_a).alias("tile_a"), every_tile(in_b).alias("tile_b")).repartition(tasks, *key)
+    b = b.select("*", every_tile(in_a).alias("tile_a"), _own_tile(in_b).alias("tile_b")).repartition(tasks, *key)
     return a.alias("a").hint("merge").join(b.alias("b"), key).where(condition)
 
 

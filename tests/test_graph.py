@@ -15,7 +15,7 @@ from facetrank.graph.prominence import prominence
 from facetrank.operators import overlap
 from facetrank.plans import networks
 from facetrank.sources.literals import literal_table
-from tests.support import assert_same_rows, defined, rows_of
+from tests.support import assert_same_rows, defined, largest_share, rows_of, settings, shuffled_bytes
 
 
 def frame(spark, edges):
@@ -78,7 +78,7 @@ def test_an_element_that_everyone_holds_makes_no_pairs(spark):
     assert overlap.nearly_equal(rows, "owner", "element", 0.6).count() == 100_000
 
 
-@pytest.mark.parametrize(("crowd", "most_crowded"), [(256, 4096), (20, 4096), (0, 5)])
+@pytest.mark.parametrize(("crowd", "most_crowded"), [(256, 4096), (20, 4096), (0, 5), (256, 0)])
 def test_most_similar_is_exact(spark, crowded, monkeypatch, crowd, most_crowded):
     monkeypatch.setattr(overlap, "_MOST_CROWDED", most_crowded)
     partners = defaultdict(list)
@@ -91,6 +91,31 @@ def test_most_similar_is_exact(spark, crowded, monkeypatch, crowd, most_crowded)
     assert_same_rows(found, [(a, rank, b, shared, -similarity) for a, rank, (similarity, b, shared) in best])
 
 
+def test_most_similar_with_null_keys_and_repeated_rows(spark):
+    rows = [(owner, element) for owner in (1, 2, None) for element in (7, 8, 9, None)] + [(3, 7), (3, 7), (3, 8)]
+    held = literal_table(spark, rows, "owner bigint, element bigint")
+    expected = [(1, 1, 3, 3, 0.75), (1, 2, 2, 3, 0.6), (2, 1, 3, 3, 0.75), (2, 2, 1, 3, 0.6)]
+    expected += [(3, 1, 1, 3, 0.75), (3, 2, 2, 3, 0.75)]
+    assert_same_rows(overlap.most_similar(held, "owner", "element", k=5, minimum=1), expected)
+    assert overlap.most_similar(held.limit(0), "owner", "element", k=5, minimum=1).isEmpty()
+
+
+def test_pairs_are_counted_without_being_shuffled(spark):
+    users, liked, rng = 200, 100, random.Random(3)
+    likes = frame(spark, {(movie, user) for user in range(users) for movie in rng.sample(range(4000), liked)})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffled = shuffled_bytes(overlap.most_similar(likes, "personId", "movieId", k=10, minimum=3))
+    # Less than the two ids of each pair.
+    assert shuffled < 16 * users * liked * (liked - 1) / 2
+
+
+def test_a_movie_that_everyone_likes_is_paired_in_many_tasks(spark):
+    likes = spark.range(4000).selectExpr("id AS element", "explode(array(-1, id)) AS owner")
+    counted = overlap._count_meetings(likes.selectExpr("*", "if(owner < 0, 4000, 1) AS size", "2 AS holders"))
+    assert counted.count() == 4000
+    assert largest_share(counted) <= 1.5 * 4000 / spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("movies", [1000, 4000])
 def test_three_users_who_like_everything_make_few_pairs(spark, movies):
     likes = spark.range(movies).selectExpr("id AS owner", "explode(array(1, 2, 3)) AS element")
