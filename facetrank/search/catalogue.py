search_rank_shift: stop rescanning the whole name index

Symptom: search_rank_shift read 16.4 million rows for about 224,000 rows of input.
Evidence: Sixteen scans of whole name indexes made up 13.9 million of them. The actor and crew indexes were updated apart from the same table, and each ranking then passed over them seven times for 32 searches.
Fix: Pass over all names only once per step. Both indexes are updated as one table, and each ranking first picks out the names that the searches ask for. The searches are keyed once for both rankings, and both catalogues are still built in full.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 974 -> 998 s, shuffle 1.80 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.23 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2588 -> 2190 s, shuffle 12.40 -> 9.61 GB, spill 0.00 -> 0.00 GB, read 18.96 -> 7.27 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 892 -> 804 s, shuffle 1.66 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.23 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -19,7 +19,10 @@ _NAME_ENTRY = ["name_norm", "movieId"]
 
 @dataclass(frozen=True)
 class Catalogue:
-    """Movies and its three indexes. Of the name indexes only `name_norm` and `movieId` are read."""
+    """Movies and its three indexes. Of the name indexes only `name_norm` and `movieId` are read.
+
+    If the actor index also has a column `in_crew`, the crew index must be the rows that it marks.
+    """
 
     movies: DataFrame
     genre_index: DataFrame
@@ -34,17 +37,23 @@ class Catalogue:
             names = literal_table(movies.sparkSession, [], "name_norm string, movieId bigint, in_crew boolean")
         else:
             movies, names = materialize_all(movies, _names(roles))
-        return cls(movies, indexes.genre_index(movies), names, names.where("in_crew"))
+        return cls(movies, indexes.genre_index(movies), *_name_indexes(names))
 
     def updated(self, movie_winners: DataFrame, credit_winners: DataFrame) -> Catalogue:
         """The catalogue as the winning movie and credit updates would leave it. Nothing stored is changed."""
         new_names = _names(flatten_roles(credit_winners))
-        movies, actor_index, crew_index = materialize_all(
+        name_changes = zip(self._name_tables, _name_indexes(new_names))
+        movies, *names = materialize_all(
             updates.replace_rows(self.movies, movie_winners, updates.updated_movies(movie_winners)),
-            updates.replace_rows(self.actor_index.select(_NAME_ENTRY), credit_winners, new_names),
-            updates.replace_rows(self.crew_index.select(_NAME_ENTRY), credit_winners, new_names.where("in_crew")),
+            *[updates.replace_rows(table, credit_winners, new_rows) for table, new_rows in name_changes],
         )
-        return Catalogue(movies, indexes.genre_index(movies), actor_index, crew_index)
+        return Catalogue(movies, indexes.genre_index(movies), *_name_indexes(*names))
+
+    def for_searches(self, searches: DataFrame) -> Catalogue:
+        """The same movies and genres with only the names that keyed searches ask for, which changes no answer."""
+        asked = searches.select(F.explode("name_keys").alias("name_norm"))
+        names = materialize_all(*[table.join(asked, "name_norm", "left_semi") for table in self._name_tables])
+        return Catalogue(self.movies, self.genre_index, *_name_indexes(*names))
 
     def naming(self, roles: DataFrame) -> Catalogue:
         """The same movies, found by the names in other roles."""
@@ -77,6 +86,18 @@ class Catalogue:
             .toDF(*TERM, "movieId", "from_crew")
         )
 
+    @property
+    def _name_tables(self) -> list[DataFrame]:
+        """The one table that holds both name indexes, or else the table of each."""
+        if "in_crew" in self.actor_index.columns:
+            return [self.actor_index.select(*_NAME_ENTRY, "in_crew")]
+        return [self.actor_index.select(_NAME_ENTRY), self.crew_index.select(_NAME_ENTRY)]
+
+
+def _name_indexes(names: DataFrame, crew: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The actor index and the crew index, from one table of both or from a table of each."""
+    return names, names.where("in_crew") if crew is None else crew
+
 
 def _names(roles: DataFrame) -> DataFrame:
     """Both name indexes in one table."""

@@ -77,9 +77,12 @@ def weight_ablation(catalogue: Catalogue, searches: DataFrame, weights: Weights
 
 def rank_shift(old: Catalogue, new: Catalogue, searches: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Each movie in a search's top `k` of either catalogue, with its best `old_rank` and `new_rank`."""
+    # Keyed once for both rankings. Spark keys a literal table while planning, which two threads cannot do at once.
+    searches = materialize(searches)
 
     def ranking(catalogue: Catalogue, rank: str) -> DataFrame:
-        ranked = Ranker(catalogue, weights).rank(searches)
+        # The ranker passes over the name indexes several times, and a short list of searches needs few of the names.
+        ranked = Ranker(catalogue.for_searches(searches), weights).rank(searches)
         return ranked.select("search_id", "movieId", F.col("rank").alias(rank))
 
     before, after = together(

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import random
+from copy import copy
+from dataclasses import replace
 from statistics import fmean, pstdev
 
 import pytest
+from pyspark.sql import functions as F
 
 from facetrank import Weights, schemas
+from facetrank.operators.updates import latest_updates
 from facetrank.search import shelves, standing
 from facetrank.search.batch import Ranker
 from facetrank.search.catalogue import Catalogue
@@ -118,6 +122,50 @@ def test_negative_match_weights_are_refused(spark, world):
         Ranker(world.catalogue(spark), Weights(name_match=-1))
 
 
+@pytest.fixture
+def winners(spark):
+    """Movie 5 is withdrawn, 7 loses its credits and 0 gets new ones, sent twice. Two updates name no movie."""
+    sent = samples.at(0)
+    recast = (1, sent, "0", "[{'id': 1, 'name': 'nobody'}]", "[{'id': 2, 'name': 'n3'}]")
+    movies = table(spark, "movie_updates", [(1, sent, True, "5"), (2, sent, True)])
+    credits = table(spark, "credit_updates", [recast, recast, (2, sent, "7"), (3, sent)])
+    return latest_updates(movies), latest_updates(credits)
+
+
+@pytest.mark.parametrize("apart", [False, True], ids=["one name table", "two name tables"])
+def test_rank_shifts_are_exact(spark, world, winners, apart):
+    before = copy(world)
+    before.roles = [*world.roles, (None, "n0", "actor"), (3, None, "crew")]
+    before.searches = [(["n0", "n3", "n3"], ["A"], 60), (["nobody"], [], 5), ([], ["B"], 3), (["n1"], [], 0)]
+    after = copy(before)
+    after.movies = [row for row in before.movies if row[0] != 5]
+    after.roles = [row for row in before.roles if row[0] not in (0, 7)] + [(0, "nobody", "actor"), (0, "n3", "crew")]
+    expected = {}
+    for side, state in enumerate([before, after]):
+        for number, (names, genres, k) in enumerate(state.searches):
+            for rank, row in enumerate(state.ranking(names, genres, Weights())[:k], start=1):
+                expected.setdefault((number, row[1]), {}).setdefault(side, rank)
+
+    old = before.catalogue(spark)
+    if apart:
+        old = Catalogue(*[index.drop("in_crew") for index in old.tables])
+    new = old.updated(*winners)
+    crew = {(name, movie) for movie, name, role in after.roles if role == "crew"}
+    assert_same_rows(new.crew_index.select("name_norm", "movieId"), crew)
+    shifts = standing.rank_shift(old, new, before.keyed(spark))
+    assert_same_rows(shifts, [(*key, ranks.get(0), ranks.get(1)) for key, ranks in expected.items()])
+
+
+def test_names_are_read_once_to_update_them_and_once_to_rank(spark, world, winners):
+    catalogue, reads = world.catalogue(spark), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda name: reads.add(1) or name, "string").asNondeterministic()
+    names = catalogue.actor_index.withColumn("name_norm", counted("name_norm"))
+    old = replace(catalogue, actor_index=names, crew_index=names.where("in_crew"))
+    searches = keyed_searches(table(spark, "saved_searches", [(1, "n0", "A", 3), (2,)]), "search_id")
+    assert {row.search_id for row in standing.rank_shift(old, old.updated(*winners), searches).collect()} == {1, 2}
+    assert reads.value == 2 * catalogue.actor_index.count()
+
+
 @pytest.mark.parametrize("split", SPLITS)
 def test_match_counts_are_exact(spark, world, split):
     expected = []
