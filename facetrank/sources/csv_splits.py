@@ -3,13 +3,14 @@
 Spark cannot split a file whose cells may hold line breaks, because a split cannot know whether it
 starts inside quotes. So files are split as plain lines. What a line does to being inside quotes can be
 told from the line alone, and one pass sums that up per split. Knowing how it starts, each split then
-rejoins its own lines. Only the summaries and the records that are cut in two are shuffled.
+rejoins its own lines. Only the summaries and the records that are cut in two are shuffled, and only
+the splits that hold such a record are read a third time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,43 +32,49 @@ _RECORD = ["file", "is_header", "record"]
 
 def file_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Each `record` with its `file` and whether it `is_header`; and each `file` with its first `record`, if any."""
-    lines = _lines(spark, path)
-    splits = materialize(_splits(lines))
-    facts = splits.select("split", "starts_inside", "last_lone_quote", "header_at")
-    place = F.struct("block", "position")
-    # A few numbers per split, which is less than the plan holds about it anyway.
-    lines = lines.join(F.broadcast(facts), "split").withColumn("is_header", place.eqNullSafe(F.col("header_at")))
-    blank = splits.where(F.isnull("header_at") & (F.col("block") == 0)).select("file", F.lit(True), "first.line")
-    if splits.where("opens").isEmpty():
-        records = lines.withColumnRenamed("line", "record").where(_is_filled("record")).select(_RECORD)
-        headers = splits.where(F.col("block") == F.col("header_at.block")).select("file", F.lit(True), "first.line")
-    else:
-        # A cell that never closes must not swallow the rest of its file.
-        effect = F.when(place < F.col("last_lone_quote"), F.col("effect")).otherwise(_ENDS_OUTSIDE_ALWAYS)
-        starts_inside = F.when(F.col("block") <= F.col("last_lone_quote.block"), F.col("starts_inside")).otherwise(0)
-        pieces = _rejoined(lines.withColumns({"effect": effect, "starts_inside": starts_inside}))
-        is_cut = F.col("continues") | F.col("is_unfinished")
+    scan = _scan(spark, path)
+    splits = materialize(_splits(_lines(scan)))
+    opens, edge_tasks = splits.agg(F.max("opens"), F.collect_set(F.when(F.col("has_edge"), F.col("task")))).first()
+    lines = _placed(_lines(scan), splits)
+    is_cut = F.col("continues") | F.col("is_unfinished")
+    records = _rejoined(lines).where(~is_cut) if opens else lines.withColumnRenamed("line", "record")
+    records = records.where(_is_filled("record")).select(_RECORD)
+
+    is_blank = F.isnull("header_at") & (F.col("block") == 0)
+    has_plain_header = (F.col("block") == F.col("header_at.block")) & ~F.col("has_edge")
+    blank = splits.where(is_blank).select("file", F.lit(True), "first.line")
+    headers = splits.where(is_blank | has_plain_header).select("file", F.lit(True), "first.line")
+    if edge_tasks:
+        pieces = _rejoined(_placed(_lines(scan, edge_tasks), splits.where("has_edge")))
         edges = materialize(pieces.where(is_cut | F.col("is_header")))
-        records, headers = pieces.where(
-            ~is_cut & _is_filled("record")
-        ).select(_RECORD), edges.where(~is_cut).select(_RECORD)
+        headers = headers.union(edges.where(~is_cut).select(_RECORD))
         if not edges.where(is_cut).isEmpty():
             mended = materialize(_mended(edges.where(is_cut)))
             records, headers = records.union(mended), headers.union(mended.where("is_header"))
     checked = records.withColumn("record", _unless_too_long(F.octet_length("record"), F.col("record")))
-    return checked.union(blank), headers.union(blank).toDF(*_RECORD).drop("is_header")
+    return checked.union(blank), headers.toDF(*_RECORD).drop("is_header")
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each `line` with its `effect`, ordered within its `file` by `block` and `position`."""
-    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` with the `task` that reads it, ordered within its `file` by `block` and `position`."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
+
+
+def _lines(scan: DataFrame, tasks: list[int] | None = None) -> DataFrame:
+    """The lines of a scan, or of only some of its `tasks`, with their `split` and `effect`."""
+    spark = scan.sparkSession
     # Spark sizes splits by the cores that it has at the time. Planned once, they are the same in every pass.
-    planned = DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+    rows = scan._jdf.rdd()
+    if tasks is not None:
+        wanted = spark._jvm.PythonUtils.toSeq(tasks).toSet()
+        rows = spark._jvm.org.apache.spark.rdd.PartitionPruningRDD.create(rows, wanted)
+    planned = DataFrame(spark._jsparkSession.createDataFrame(rows, scan._jdf.schema()), spark)
     line = F.col("line")
     has_lone_quote = F.replace(line, F.lit('""')).contains('"')
     from_outside, from_inside = (text.rlike(_ENDS_INSIDE).cast("int") for text in (line, F.concat(F.lit('"'), line)))
@@ -81,14 +88,15 @@ def _splits(lines: DataFrame) -> DataFrame:
     """Per split whether it `starts_inside` quotes, and where its file has its header and its last lone quote.
 
     The state after a line is that of the last line which forces one, flipped by each flipping line since.
+    A split `has_edge` if it may start or end within a record, or hold a header of several lines.
     """
     effect, position = F.col("effect"), F.col("position")
     forces = effect.isin(_ENDS_OUTSIDE_ALWAYS, _ENDS_INSIDE_ALWAYS)
-    summaries = lines.groupBy("file", "block", "split").agg(
+    summaries = lines.groupBy("file", "block", "split", "task").agg(
         F.max(F.when(forces, F.struct(position, (effect % 2).alias("state")))).alias("forced"),
         F.collect_list(F.when(effect == _FLIPS, position)).alias("flips"),
         F.max(F.when(F.col("has_lone_quote"), F.struct("block", position))).alias("lone_quote"),
-        F.min(F.when(_is_filled("line"), F.struct(position, "line"))).alias("first"),
+        F.min(F.when(_is_filled("line"), F.struct(position, "line", effect))).alias("first"),
         F.max(effect % 2 == 1).alias("opens"),
     )
     in_file = Window.partitionBy("file")
@@ -96,17 +104,33 @@ def _splits(lines: DataFrame) -> DataFrame:
     flips = F.size(F.filter("flips", lambda flip: flip > F.coalesce("forced.position", F.lit(-1))))
     base = F.last(F.col("forced.state") - F.col("earlier_flips"), ignorenulls=True).over(earlier)
     first = F.when(F.isnotnull("first"), F.struct("block", F.col("first.position").alias("position")))
+    ends_inside = F.lead("starts_inside", default=0).over(in_file.orderBy("block"))
+    header_goes_on = F.col("block").eqNullSafe(F.col("header_at.block")) & (F.col("first.effect") % 2 == 1)
     return (
         summaries.withColumn("flips", flips)
         .withColumn("earlier_flips", F.zeroifnull(F.sum("flips").over(earlier)))
         .withColumn("starts_inside", F.pmod(F.zeroifnull(base) + F.col("earlier_flips"), F.lit(2)))
         .withColumns({"last_lone_quote": F.max("lone_quote").over(in_file), "header_at": F.min(first).over(in_file)})
+        .withColumn("has_edge", (F.col("starts_inside") == 1) | (ends_inside == 1) | header_goes_on)
+    )
+
+
+def _placed(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The lines of the given splits, each with how its split starts and whether it `is_header`."""
+    facts = splits.select("split", "starts_inside", "last_lone_quote", "header_at")
+    place = F.struct("block", "position")
+    # A cell that never closes must not swallow the rest of its file.
+    effect = F.when(place < F.col("last_lone_quote"), F.col("effect")).otherwise(_ENDS_OUTSIDE_ALWAYS)
+    starts_inside = F.when(F.col("block") <= F.col("last_lone_quote.block"), F.col("starts_inside")).otherwise(0)
+    # A few numbers per split, which is less than the plan holds about it anyway.
+    return lines.join(F.broadcast(facts), "split").withColumns(
+        {"is_header": place.eqNullSafe(F.col("header_at")), "effect": effect, "starts_inside": starts_inside}
     )
 
 
 def _rejoined(lines: DataFrame) -> DataFrame:
-    """Records, and pieces of one that `continues` from before a batch or `is_unfinished` at its end."""
-    carried = ["file", "block", "position", "is_header"]
+    """Records, and pieces of one that `continues` from before its split or `is_unfinished` at its end."""
+    carried, complaint = ["file", "block", "position", "is_header"], _too_long()
 
     def rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, split = 0, None
@@ -128,8 +152,29 @@ def _rejoined(lines: DataFrame) -> DataFrame:
                 columns = [*own.select(carried).take(cuts[:-1]).columns, states[cuts[:-1]], states[cuts[1:]], texts]
                 yield pa.record_batch(columns, [*carried, "continues", "is_unfinished", "record"])
 
+    def joined(pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(pieces).to_pylist()
+        whole = {"is_unfinished": rows[-1]["is_unfinished"], "record": "\n".join(row["record"] for row in rows)}
+        return pa.RecordBatch.from_pylist([rows[0] | whole], pieces[0].schema)
+
+    def rejoin_across_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file, _), own in groupby(rejoin(batches), lambda batch: (batch["file"][0], batch["block"][0])):
+            held, length = [], 0
+            # Only the first and the last record of a batch can be pieces.
+            for part in (part for batch in own for part in (batch[:1], batch[1:-1], batch[1:][-1:]) if len(part)):
+                if part["is_unfinished"][0].as_py():
+                    held.append(part.take([0]))
+                    length += pc.binary_length(part["record"])[0].as_py()
+                    if length > LONGEST_RECORD:
+                        raise ValueError(f"{file}{complaint}")
+                else:
+                    yield joined([*held, part]) if held else part
+                    held, length = [], 0
+            if held:
+                yield joined(held)
+
     schema = f"{lines.select(carried).schema.toDDL()}, continues boolean, is_unfinished boolean, record string"
-    return lines.select(*carried, "split", "starts_inside", "effect", "line").mapInArrow(rejoin, schema)
+    return lines.select(*carried, "split", "starts_inside", "effect", "line").mapInArrow(rejoin_across_batches, schema)
 
 
 def _mended(pieces: DataFrame) -> DataFrame:
@@ -145,8 +190,11 @@ def _mended(pieces: DataFrame) -> DataFrame:
 
 
 def _unless_too_long(length: Column, value: Column) -> Column:
-    complaint = F.concat("file", F.lit(f" has a record of over {LONGEST_RECORD} bytes. Is a quote missing?"))
-    return F.when(length > LONGEST_RECORD, F.raise_error(complaint)).otherwise(value)
+    return F.when(length > LONGEST_RECORD, F.raise_error(F.concat("file", F.lit(_too_long())))).otherwise(value)
+
+
+def _too_long() -> str:
+    return f" has a record of over {LONGEST_RECORD} bytes. Is a quote missing?"
 
 
 def _is_filled(column: str) -> Column:

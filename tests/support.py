@@ -103,6 +103,11 @@ def shuffled_bytes(result: DataFrame) -> int:
     return below(result._jdf.queryExecution().executedPlan())
 
 
+def file_bytes_read(spark: SparkSession) -> int:
+    """How much a local session has read from files so far."""
+    return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+
 def largest_share(result: DataFrame) -> int:
     """The most rows that one task of a query's last stage returns."""
     return max(result.rdd.glom().map(len).collect())

@@ -12,7 +12,7 @@ from facetrank import schemas
 from facetrank.operators.audits import audit_folder
 from facetrank.sources import csv_files, csv_splits
 from facetrank.sources.literals import literal_table
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, file_bytes_read, settings
 
 
 @pytest.fixture(autouse=True, params=[2**20, 61], ids=["whole", "split"])
@@ -50,6 +50,25 @@ def test_a_cell_may_span_many_splits(spark, tmp_path):
     assert_same_rows(rows, [("a", "1", long_cell, "x"), ("a", "2", "y", "z")])
 
 
+@pytest.mark.parametrize("lines_per_batch", [1, 2, 5])
+def test_a_record_may_span_many_batches(spark, tmp_path, lines_per_batch):
+    rows = [(str(number % 3), "\n" * (number % 4) + "a\n" * number or None, None) for number in range(12)] * 2
+    text = 'id,"no\nte",cast,crew\n' + "".join(f'{key},,"{cast or ""}",\n\n' for key, cast, _ in rows) + ",,,"
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": lines_per_batch}):
+        assert_same_rows(read(spark, tmp_path, "credits", a=text, b="").drop("file_name"), [*rows, (None, None, None)])
+
+
+def test_only_splits_with_a_cut_record_are_read_a_third_time(spark, tmp_path):
+    split, record = 2**20, f'1,"{"a" * 1017}",b\n'
+    # The first split ends within the long line.
+    text = "id,cast,crew\n" + record * 1000 + f'2,"{"a" * 50_000}\nb",c\n' + record * 9000
+    (tmp_path / "a").write_text(text)
+    before = file_bytes_read(spark)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split}):
+        assert_same_rows(read(spark, tmp_path, "credits").groupBy("crew_list").count(), [("b", 10_000), ("c", 1)])
+    assert 2 < (file_bytes_read(spark) - before) / len(text) < 2.6
+
+
 def test_ragged_records_and_incomplete_headers(spark, tmp_path):
     rows = read(spark, tmp_path, "credits", a='id,cast,crew\n1\n2,"", c ,d\n', b="id,cast\n3,x\n", c="id,cast,crew")
     assert_same_rows(rows, [("a", "1", None, None), ("a", "2", None, " c ")])
@@ -104,3 +123,8 @@ def test_a_runaway_cell_fails_instead_of_being_gathered(spark, tmp_path, monkeyp
     monkeypatch.setattr(csv_splits, "LONGEST_RECORD", 200)
     with pytest.raises(Exception, match="Is a quote missing"):
         read(spark, tmp_path, "credits", a='id,cast,crew\n1,"a,b\n' + "2,c,d\n" * 50 + '3,e",f\n').collect()
+
+
+def test_a_runaway_cell_is_not_gathered_from_many_batches(spark, tmp_path, monkeypatch):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        test_a_runaway_cell_fails_instead_of_being_gathered(spark, tmp_path, monkeypatch)
