@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from facetrank import Dataset, Weights, answer_requests, build_dataset, cli, list_candidates, search_movies
 from facetrank.dataset import evaluation, inspection, store
+from facetrank.dataset.build import store_credits
+from facetrank.operators.credits import flatten_roles
 from facetrank.search.terms import Search
+from facetrank.sources import parquet
 from tests import samples
-from tests.support import assert_same_rows, executed_plan, settings, table
+from tests.support import assert_same_rows, executed_plan, settings, shuffled_bytes, table
 
 NAMES, GENRES = "Ada Stone, Ben Cole", "Drama, Romance"
 SIZES = [("Movies", 8, 7), ("Roles", 8, 4), ("GenreIndex", 11, 7), ("ActorIndex", 6, 4), ("CrewIndex", 3, 3)]
@@ -87,6 +90,40 @@ def test_a_name_lies_in_the_range_of_few_files(spark, tmp_path):
     assert len(ranges) == 8 and max(sum(low <= name <= high for _, low, high in ranges) for _, name, _ in ranges) <= 2
 
 
+def test_roles_and_name_indexes_share_one_shuffle(spark, tmp_path, monkeypatch):
+    def measured(rows, path, *options):
+        work[Path(path).name] = shuffled_bytes(rows), rows.inputFiles()
+        write_table(rows, path, *options)
+
+    work, write_table, dataset = {}, parquet.write_table, Dataset(spark, str(tmp_path), partitions=8)
+    monkeypatch.setattr(parquet, "write_table", measured)
+    # One name has half of all roles.
+    lead = "[{'id': 0, 'name': 'Ada Stone'}]"
+    credits = [(str(movie), lead, str([{"id": movie, "name": f"n{movie % 90}"}])) for movie in range(400)]
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    store_credits(dataset, table(spark, "raw_credits", credits))
+    assert work["ActorIndex"] == work["CrewIndex"] == (0, [])
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+    entry = F.struct("name_norm", "movieId")
+    files = dataset.read(store.ACTOR_INDEX).groupBy("_metadata.file_name").agg(F.min(entry), F.max(entry), F.count("*"))
+    files = sorted(files.collect())
+    bounds = [bound for _, low, high, _ in files for bound in (low, high)]
+    assert len(files) == 8 and bounds == sorted(bounds) and max(rows for *_, rows in files) < 150
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_odd_credits_are_stored_alike_in_a_set_number_of_partitions(spark, tmp_path, copies):
+    # Made-up cells: namesakes in two spellings, a blank and a missing name, and a list that is cut off.
+    people = str([{"id": key, "name": name} for key, name in enumerate(["Ada Stone", "ada  STONE", " ", None])])
+    odd = [("1", people, people), (None, people, people), ("2", None, people), ("3", "[{'id': 1"), ("4", "[]"), ()]
+    credits, dataset = table(spark, "raw_credits", odd * copies), Dataset(spark, str(tmp_path), partitions=3)
+    store_credits(dataset, credits)
+    roles = flatten_roles(credits)
+    for stored, expected in {store.ROLES: roles, **store.role_indexes(roles)}.items():
+        assert_same_rows(dataset.read(stored), expected)
+
+
 def test_matching_shuffles_each_side_once(spark, folder):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}):
         assert executed_plan(list_candidates(spark, folder, NAMES, GENRES)).count("Exchange") == 2
